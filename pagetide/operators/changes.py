@@ -1,0 +1,23 @@
+"""What an upsert did to a lookup table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.operators.events import EVENT_KEY
+
+
+def with_novelty(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of a set ``after`` an upsert, each with whether it ``is_new``."""
+    known = before.withColumn("is_new", F.lit(False))
+    return after.join(known, before.columns, "left").fillna({"is_new": True})
+
+
+def with_outcome(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The dated pages ``after`` an upsert, each ``inserted``, ``updated`` or ``unchanged``."""
+    known = before.select(*EVENT_KEY, F.struct("user_name").alias("stored"))
+    outcome = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("stored.user_name").eqNullSafe(F.col("user_name")), "unchanged")
+        .otherwise("updated")
+    )
+    return after.join(known, list(EVENT_KEY), "left").withColumn("outcome", outcome).drop("stored")

@@ -1,0 +1,99 @@
+"""Small operations on the cluster's file system, through Spark's Hadoop client."""
+
+import posixpath
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+# What a Spark writer leaves beside its data files.
+_WRITER_LEFTOVERS = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
+
+
+class Location:
+    """A file or folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, posixpath.join(self.path, name))
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._handle)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._handle)
+
+    def make_folder(self) -> "Location":
+        self._files.mkdirs(self._handle)
+        return self
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of this folder's entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches a glob pattern."""
+        return len(self._entries(pattern)) > 0
+
+    def mark(self) -> bool:
+        """Create an empty marker file. False if it was there already."""
+        return self._files.createNewFile(self._handle)
+
+    def read_text(self) -> str:
+        """The content of a small file, or the empty string if there is none."""
+        if not self.exists():
+            return ""
+        stream = self._files.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._handle, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        if not self._files.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def require_only(self, patterns: Sequence[str]) -> None:
+        """Refuse a folder that holds anything but the output that is about to be replaced."""
+        expected = "{" + ",".join([*patterns, *_WRITER_LEFTOVERS]) + "}"
+        if self.is_file() or len(self._entries("*")) > len(self._entries(expected)):
+            raise FileExistsError(f"{self.path} holds files that this job does not write")
+
+    def _entries(self, pattern: str) -> Sequence:
+        if not self.exists():
+            return []
+        name_filter = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files.listStatus(self._handle, name_filter)
+
+
+class OwnFolder(Location):
+    """A folder that this run makes under a fresh name: the only thing the library ever deletes."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, posixpath.join(parent.path, prefix + uuid.uuid4().hex))
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._handle, True)
+
+    def remove_entries(self, names: Sequence[str]) -> None:
+        """Delete those of this folder's own entries that are listed in ``names``."""
+        for entry in self._entries("*"):
+            if entry.getPath().getName() in names:
+                self._files.delete(entry.getPath(), True)

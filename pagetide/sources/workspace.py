@@ -1,0 +1,50 @@
+"""Working storage that all executors share and that outlives any one of them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagetide.sources.files import Location, OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh, empty folder in shared storage."""
+    return OwnFolder(shared_folder(spark), f"{purpose}-").path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back.
+
+    That cuts the lineage, survives lost executors, and gives the planner the true size, so that it
+    broadcasts the result only if it really is small.
+    """
+    spark = rows.sparkSession
+    path = f"{new_workspace(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for a ``with`` block. Lost blocks are recomputed from the lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
