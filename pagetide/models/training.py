@@ -1,0 +1,10 @@
+"""Shared preparation of training data."""
+
+from pyspark.sql import DataFrame
+
+ROWS_PER_PARTITION = 100_000
+
+
+def in_fixed_order(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Lay out ``count`` rows by their unique key alone, so that a fit ignores the input's layout."""
+    return rows.repartition(count // ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key)
