@@ -11,6 +11,8 @@ from pagetide.operators import messages
 from pagetide.operators.events import EVENT_KEY, append_events, last_deliveries, retain_recent
 from pagetide.sources import buffer_csv
 from pagetide.sources.event_table import EventTable, feed_rows, history_rows, topic_rows
+from pagetide.sources.lookups import create_lookups
+from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import Topic, as_records
 from pagetide.sources.workspace import cached, materialize
@@ -39,6 +41,13 @@ def merge_replay(records: DataFrame, events: EventTable, rejects: ParquetTable)
         rejects.append_missing(messages.rejected(decoded).distinct())
 
 
+def load_history(history: DataFrame, store: Store) -> None:
+    """Load a history into a store's event table and lookup tables."""
+    store.events().append_missing(history_rows(history))
+    for table in create_lookups(store.spark, store.folder).values():
+        table.upsert(history)
+
+
 def append_in_increments(history: DataFrame, events: EventTable, increments: int = 3) -> None:
     """Append a history in stretches of arrival time, as a consumer would have over that time."""
     first, last = time_span(history, "arrived_at")

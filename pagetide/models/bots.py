@@ -5,10 +5,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.models.training import in_fixed_order
-
 REGULARIZATION = 0.003
 SCORE_DECIMALS = 6
+EXAMPLES_PER_TASK = 100_000
 
 # The pauses between a creator's events are counted in bands that end at these seconds.
 PAUSE_BANDS = (4, 16, 64, 256, 1024, 86_400)
@@ -57,7 +56,9 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     sizes = [row["count"] for row in examples.groupBy("is_bot").count().collect()]
     if len(sizes) < 2:
         return None
-    rows = _with_features(in_fixed_order(examples, sum(sizes), *_EXAMPLE))
+    # Laying the examples out by their key makes the fit independent of the input's files.
+    tasks = sum(sizes) // EXAMPLES_PER_TASK + 1
+    rows = _with_features(examples.repartition(tasks, *_EXAMPLE).sortWithinPartitions(_EXAMPLE))
     regression = LogisticRegression(regParam=REGULARIZATION)
     return regression.fit(rows.withColumn("label", F.col("is_bot").cast("double")))
 

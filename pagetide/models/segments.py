@@ -1,20 +1,26 @@
-"""Kinds of creators, found by k-means on volume, reach, persistence and bot share."""
+"""Kinds of creators, found by k-means on volume, reach, persistence and bot share.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+K-means from random centers needs dozens of passes over the data, and may still settle in a poor
+optimum. So the starting centers are fitted to a small histogram of the creators, after which a few
+exact passes over all of them suffice.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.models.training import in_fixed_order
-from pagetide.sources.workspace import cached
-
 SEGMENTS = 5
-# K-means can settle in a poor optimum, so the best fit from these seeds is kept.
-SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 50
+MAX_PASSES = 100
 CENTER_TOLERANCE = 1e-3
 
-_MEASURES = ["amount", "domain_count", "active_hours", "bot_share"]
+# The histogram only chooses where the passes start, so leaving out its lightest cells is harmless.
+CELLS_PER_UNIT = 50
+MAX_CELLS = 20_000
+RESTARTS = 10
+
+# Rounding the means hides the order in which the tasks' sums were added up.
+_DECIMALS = 9
+_AXES = ("log_amount", "log_domain_count", "log_active_hours", "bot_share")
 
 
 def creator_profiles(events: DataFrame) -> DataFrame:
@@ -31,35 +37,69 @@ def creator_profiles(events: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """Add each profile's ``segment``, from 0 to ``k - 1``.
-
-    Most creators share their profile with many others, so the fit runs on the distinct profiles,
-    each weighted by its number of names.
-    """
-    features = array_to_vector(F.array(*_coordinates().values())).alias("features")
-    weighted = profiles.groupBy(_MEASURES).agg(F.count("*").alias("names"))
-    count = weighted.count()
-    if not count:
+    """Add each profile's ``segment``, from 0 to ``k - 1``. The profiles are read once per pass."""
+    centers = _starting_centers(profiles, k)
+    if not len(centers):
         return profiles.withColumn("segment", F.lit(0))
-    k_means = KMeans(
-        k=k,
-        predictionCol="segment",
-        weightCol="names",
-        maxIter=MAX_ITERATIONS,
-        tol=CENTER_TOLERANCE,
-    )
-    with cached(in_fixed_order(weighted, count, *_MEASURES).select("names", features)) as points:
-        fits = k_means.fit(points, [{k_means.seed: seed} for seed in SEEDS])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(profiles.select("*", features)).drop("features")
+    for _ in range(MAX_PASSES):
+        segmented = profiles.withColumn("segment", _nearest(centers))
+        before = centers.copy()
+        for center in segment_centers(segmented).collect():
+            centers[center["segment"]] = [center[axis] for axis in _AXES]
+        if np.abs(centers - before).max() <= CENTER_TOLERANCE:
+            break
+    return segmented
 
 
 def segment_centers(segmented: DataFrame) -> DataFrame:
-    """Each segment's number of names and its mean point."""
-    means = [F.avg(value).alias(name) for name, value in _coordinates().items()]
-    return segmented.groupBy("segment").agg(F.count("*").alias("size"), *means)
+    """Each segment's ``size`` and mean point."""
+    return segmented.groupBy("segment").agg(*_size_and_mean())
+
+
+def _point() -> list[Column]:
+    return [F.log("amount"), F.log("domain_count"), F.log("active_hours"), F.col("bot_share")]
+
+
+def _size_and_mean() -> list[Column]:
+    means = [F.round(F.avg(value), _DECIMALS).alias(axis) for axis, value in zip(_AXES, _point())]
+    return [F.count("*").alias("size"), *means]
+
+
+def _nearest(centers: np.ndarray) -> Column:
+    point = _point()
+    distances = [
+        F.struct(sum((x - c) ** 2 for x, c in zip(point, center)), F.lit(index).alias("segment"))
+        for index, center in enumerate(centers.tolist())
+    ]
+    return F.array_min(F.array(*distances))["segment"]
+
+
+def _starting_centers(profiles: DataFrame, k: int) -> np.ndarray:
+    cell = [F.floor(value * CELLS_PER_UNIT) for value in _point()]
+    histogram = profiles.groupBy(cell).agg(*_size_and_mean()).select("size", *_AXES)
+    cells = np.array(histogram.orderBy(F.desc("size"), *_AXES).limit(MAX_CELLS).collect())
+    if len(cells) <= k:
+        return cells.reshape(-1, len(_AXES) + 1)[:, 1:]
+    fits = [_fit(cells[:, 1:], cells[:, 0], k, seed) for seed in range(RESTARTS)]
+    _, best = min(fits, key=lambda fit: fit[0])
+    return best[np.argsort(best[:, 0])]
+
+
+def _fit(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and centers of weighted k-means from a k-means++ start."""
 
+    def distances(centers: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centers) ** 2).sum(axis=2)
 
-def _coordinates() -> dict[str, Column]:
-    counts = {f"log_{name}": F.log(name) for name in ("amount", "domain_count", "active_hours")}
-    return counts | {"bot_share": F.col("bot_share")}
+    draw = np.random.default_rng(seed)
+    centers, pull = points[:0], weights
+    while len(centers) < k:
+        centers = np.vstack([centers, draw.choice(points, p=pull / pull.sum())])
+        pull = weights * distances(centers).min(axis=1)
+    for _ in range(MAX_PASSES):
+        nearest, before = distances(centers).argmin(axis=1), centers.copy()
+        for index in np.unique(nearest):
+            centers[index] = np.average(points, axis=0, weights=weights * (nearest == index))
+        if np.array_equal(centers, before):
+            break
+    return weights @ distances(centers).min(axis=1), centers

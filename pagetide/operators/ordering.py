@@ -44,14 +44,14 @@ class SplitOrder:
         carried = self._with_carry(rows, F.sum(value), F.sum(_CARRY).over(earlier))
         so_far = self._within_block().rowsBetween(Window.unboundedPreceding, 0)
         total = F.sum(value).over(so_far) + F.coalesce(_CARRY, F.lit(0))
-        return carried.withColumn(name, total).drop(_BLOCK, _CARRY)
+        return carried.select(*rows.columns, total.alias(name))
 
     def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value of ``column``, which is never null, in the row before; null in the first."""
         last = F.max_by(column, F.struct(*self.order))
         carried = self._with_carry(rows, last, F.lag(_CARRY).over(self._across_blocks()))
         before = F.coalesce(F.lag(column).over(self._within_block()), _CARRY)
-        return carried.withColumn(name, before).drop(_BLOCK, _CARRY)
+        return carried.select(*rows.columns, before.alias(name))
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.group, _BLOCK).orderBy(*self.order)

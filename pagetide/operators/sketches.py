@@ -56,7 +56,8 @@ def estimate_window_creators(summaries: DataFrame) -> DataFrame:
 def heavy_creators(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The names with about ``share`` of all events or more, from a frequent-items sketch.
 
-    The tasks' sketches are merged in groups first, so the last merge has few inputs.
+    The tasks' sketches are merged in groups first, so the last merge has few inputs. It has a
+    constant key because merging no sketches at all is an error.
     """
     tracked = F.lit(TRACKED_NAMES)
     accumulated = F.call_function("approx_top_k_accumulate", F.col("user_name"), tracked)
@@ -66,6 +67,7 @@ def heavy_creators(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         events.select("user_name", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(accumulated.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
         .agg(combined.alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.inline(top).alias("user_name", "amount_estimate"))
         .where(F.col("amount_estimate") >= share * F.col("total"))

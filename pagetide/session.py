@@ -17,6 +17,9 @@ _PREFERRED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Recording the Python call site of every column expression makes plans several times slower to build.
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, the zone of all days, labels and partitions, and tune it."""
@@ -32,7 +35,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

@@ -48,40 +48,22 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_id`` is taken from ``file_id=<id>`` in the path, or else is a hash of the path.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*HEADER, "misshapen"))
-    raw = configure(spark).read.csv(
-        folder,
-        schema,
-        multiLine=True,
-        columnNameOfCorruptRecord="misshapen",
-        recursiveFileLookup=True,
-        **_DIALECT,
-    )
-    path = F.col("_metadata.file_path")
-    file_id = F.regexp_extract(path, "/file_id=(-?[0-9]+)/", 1).try_cast("bigint")
     values = {
         "event_time": parse_time(F.col("time")),
         **{name: F.nullif(name, F.lit("")) for name in ("domain", "page_title", "user_name")},
         "user_id": parse_integer(F.col("user_id")),
         "is_bot": parse_flag(F.col("is_bot")),
-        "event_hour": parse_time(F.regexp_replace("interval", r"\r\z", "")),
+        "event_hour": parse_time(F.col("interval")),
     }
+    misshapen = F.col("misshapen")
     has_bad_value = F.greatest(*(value.isNull() for value in values.values()))
-    reason = F.when(F.col("misshapen").isNotNull(), WRONG_FIELD_COUNT).when(has_bad_value, BAD_VALUE)
-    record = F.coalesce("misshapen", F.to_csv(F.struct(*HEADER), {"escape": '"'}))
-    # The reader counts a record's fields only if it is asked for all of them. Passing the whole
-    # record through a generator keeps later steps from narrowing or filtering the scan.
-    whole = F.inline(F.array(F.struct(*HEADER, "misshapen")))
-    is_blank = F.coalesce(F.col("misshapen").rlike(r"\A[\r\n]*\z"), F.lit(False))
-    return (
-        raw.select(F.coalesce(file_id, F.xxhash64(path)).alias("file_id"), whole)
-        .where(~is_blank)
-        .select(
-            "file_id",
-            *(value.alias(name) for name, value in values.items()),
-            reason.alias("reason"),
-            F.when(reason.isNotNull(), record).alias("record"),
-        )
+    reason = F.when(misshapen.isNotNull(), WRONG_FIELD_COUNT).when(has_bad_value, BAD_VALUE)
+    record = F.coalesce(misshapen, F.to_csv(F.struct(*HEADER), _DIALECT))
+    return _read_fields(spark, folder).select(
+        "file_id",
+        *(value.alias(name) for name, value in values.items()),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), record).alias("record"),
     )
 
 
@@ -104,3 +86,27 @@ def save_buffer(buffer: DataFrame, folder: str) -> None:
         }
     )
     written.select(*RECORD_COLUMNS).toDF(*HEADER).write.csv(folder, "overwrite", **_DIALECT)
+
+
+def _read_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of each record as text, and the whole of one that is ``misshapen``."""
+    names = [*HEADER, "misshapen"]
+    raw = configure(spark).read.csv(
+        folder,
+        ", ".join(f"`{name}` string" for name in names),
+        multiLine=True,
+        columnNameOfCorruptRecord="misshapen",
+        recursiveFileLookup=True,
+        **_DIALECT,
+    )
+    path = F.col("_metadata.file_path")
+    file_id = F.regexp_extract(path, "/file_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    # The reader counts a record's fields only if it is asked for all of them. Passing the whole
+    # record through a generator keeps later steps from narrowing or filtering the scan.
+    whole = F.inline(F.array(F.struct(*names)))
+    is_blank = F.coalesce(F.col("misshapen").rlike(r"\A[\r\n]*\z"), F.lit(False))
+    return (
+        raw.select(F.coalesce(file_id, F.xxhash64(path)).alias("file_id"), whole)
+        .where(~is_blank)
+        .withColumn("interval", F.regexp_replace("interval", r"\r\z", ""))
+    )

@@ -3,7 +3,9 @@
 import posixpath
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # What a Spark writer leaves beside its data files.
@@ -16,8 +18,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
@@ -75,11 +75,21 @@ class Location:
         if self.is_file() or len(self._entries("*")) > len(self._entries(expected)):
             raise FileExistsError(f"{self.path} holds files that this job does not write")
 
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return self._hadoop_class("Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _entries(self, pattern: str) -> Sequence:
         if not self.exists():
             return []
-        name_filter = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return self._files.listStatus(self._handle, name_filter)
+        return self._files.listStatus(self._handle, self._hadoop_class("GlobFilter")(pattern))
 
 
 class OwnFolder(Location):

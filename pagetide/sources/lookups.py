@@ -50,7 +50,8 @@ class LookupTable:
 
     def compact(self) -> None:
         """Rewrite the files with one row per key, each file covering its own range of keys."""
-        self.files.rewrite(self._one_per_key, arrange=self.files.clustered)
+        if self.files.has_rows():
+            self.files.rewrite(self._one_per_key, arrange=self.files.clustered)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.key).distinct()

@@ -38,6 +38,13 @@ class Store:
     def rejected_lines(self) -> ParquetTable:
         return quarantine.rejected_lines(self.spark, f"{self.folder}/rejected_lines")
 
+    def compact(self) -> None:
+        """Merge the small files that streams leave, and drop the lookup tables' repeated keys."""
+        self.events().compact()
+        self.snapshots().compact()
+        for table in self.lookups().values():
+            table.compact()
+
     def lookup_rows(self) -> DataFrame:
         """The rows of all four lookup tables in one shape."""
         parts = [
