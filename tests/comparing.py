@@ -42,7 +42,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found = Counter(as_tuples(actual))
     wanted = Counter(map(_plain, expected) if isinstance(expected, list) else as_tuples(expected))
     surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())
-    assert (surplus[:3], lacking[:3]) == ([], []), f"{len(surplus)} surplus, {len(lacking)} lacking"
+    assert found == wanted, f"surplus rows start {surplus[:3]}, lacking rows start {lacking[:3]}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: Path) -> None:

@@ -1,9 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from pagetide.session import create_session
+from pagetide.schemas import INPUT_TABLES
+from pagetide.session import create_session, overridden
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,3 +28,25 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[tuple]]:
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, odd_rows, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_TABLES, []))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(overridden(spark, values))
