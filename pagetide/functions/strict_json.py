@@ -8,6 +8,8 @@ only if the text was one whole value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.columns import with_evaluated
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -34,12 +36,3 @@ def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str) -> Dat
     items = wrapper["sealed_items"]
     intact = wrapper["damage"].isNull() & (wrapper["seal"] == seal) & (F.size(items) == 2)
     return with_evaluated(rows, name, parsed).withColumn(name, F.when(intact, F.get(items, 0)))
-
-
-def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often it is used.
-
-    A filter on a plain projection gets its own copy of the expression for every mention. Filters
-    do not pass through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(costly)))

@@ -25,14 +25,19 @@ _AXES = ("log_amount", "log_domain_count", "log_active_hours", "bot_share")
 
 def creator_profiles(events: DataFrame) -> DataFrame:
     """Per name: its events, distinct domains, distinct active hours and share of bot events."""
-    cells = events.groupBy("user_name", "domain", "event_hour").agg(
+    by_domain, by_hour = ["user_name", "domain"], ["user_name", "event_hour"]
+    cells = events.groupingSets([by_domain, by_hour], "user_name", "domain", "event_hour").agg(
         F.count("*").alias("events"), F.count_if("is_bot").alias("bot_events")
     )
+    # Every event is in one cell of each kind, so the domain cells alone give the totals.
+    amount, bot_amount = (
+        F.sum(F.when(F.col("domain").isNotNull(), F.col(name))) for name in ("events", "bot_events")
+    )
     return cells.groupBy("user_name").agg(
-        F.sum("events").alias("amount"),
-        F.count_distinct("domain").alias("domain_count"),
-        F.count_distinct("event_hour").alias("active_hours"),
-        (F.sum("bot_events") / F.sum("events")).alias("bot_share"),
+        amount.alias("amount"),
+        F.count("domain").alias("domain_count"),
+        F.count("event_hour").alias("active_hours"),
+        (bot_amount / amount).alias("bot_share"),
     )
 
 

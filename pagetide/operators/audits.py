@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.strict_json import is_well_formed, with_evaluated
+from pagetide.functions.columns import with_evaluated
+from pagetide.functions.strict_json import is_well_formed
 from pagetide.functions.times import floor_to_hour, hour_number, hours
 from pagetide.operators.events import EVENT_KEY, append_events, count_by
 from pagetide.operators.messages import RECORD_KEY, is_data_line, strip_data_prefix

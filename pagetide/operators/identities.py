@@ -6,13 +6,15 @@ under another title. These operators show where that makes the answers by id amb
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.events import EVENT_KEY, append_events, by_registered, count_by, last_names
 from pagetide.operators.graphs import connected_components
-from pagetide.operators.ordering import SplitOrder
+from pagetide.operators.ordering import BLOCK, SplitOrder
 from pagetide.operators.ranking import leading_name
+from pagetide.operators.repeats import with_repeated
+from pagetide.sources.workspace import materialize
 
 ACCOUNT = ("domain", "user_id")
 PAGE = ("domain", "uri")
@@ -41,7 +43,7 @@ def shared_page_ids(events: DataFrame) -> DataFrame:
     """The page ids with several addresses, and whether one site alone has several."""
     latest = F.max("latest").alias("latest")
     return (
-        _with_repeated(events, ["page_id"])
+        with_repeated(events, ["page_id"])
         .groupBy("page_id", "domain", "uri")
         .agg(F.max(F.struct("event_time", "seq", "uri")).alias("latest"))
         .groupBy("page_id")
@@ -57,7 +59,7 @@ def shared_page_ids(events: DataFrame) -> DataFrame:
 
 def recreated_pages(events: DataFrame) -> DataFrame:
     """The pages that were created more than once, as opposed to merely delivered again."""
-    creations = _with_repeated(events, PAGE).select("domain", *EVENT_KEY).distinct()
+    creations = with_repeated(events, PAGE).select("domain", *EVENT_KEY).distinct()
     return (
         creations.groupBy(*PAGE)
         .agg(
@@ -72,24 +74,22 @@ def recreated_pages(events: DataFrame) -> DataFrame:
 
 def user_name_history(events: DataFrame) -> DataFrame:
     """The names that each account went by, in order, with their periods of validity."""
-    registered = by_registered(events)
-    order = SplitOrder(registered, ACCOUNT, ["event_time", "uri"])
-    entries = last_names(registered, ["event_time", "uri", *ACCOUNT])
-    renamed = ~F.col("user_name").eqNullSafe(F.col("previous_name"))
-    compared = order.previous(entries, "user_name", "previous_name")
-    numbered = order.running_sum(compared, renamed.cast("int"), "own_number")
-    # The first entry under a new name also goes to the period before, which it ends.
+    stretches = materialize(_name_stretches(by_registered(events)), "name-stretches")
+    order = SplitOrder(stretches, ACCOUNT, ["part", "stretch"])
+    compared = order.previous(stretches, "user_name", "previous_name")
+    numbered = order.running_sum(compared, _is_renamed().cast("int"), "own_number")
+    # The first stretch under a new name also goes to the period before, which it ends.
     own = F.col("own_number")
-    periods = F.when(renamed & (own > 1), F.array(own, own - 1)).otherwise(F.array(own))
+    periods = F.when(_is_renamed() & (own > 1), F.array(own, own - 1)).otherwise(F.array(own))
     is_inside = F.col("name_number") == own
     return (
         numbered.withColumn("name_number", F.explode(periods.cast("array<int>")))
         .groupBy(*ACCOUNT, "name_number")
         .agg(
             F.min(F.when(is_inside, F.col("user_name"))).alias("user_name"),
-            F.min("event_time").alias("valid_from"),
-            F.min(F.when(~is_inside, F.col("event_time"))).alias("valid_to"),
-            F.count_if(is_inside).alias("page_count"),
+            F.min("since").alias("valid_from"),
+            F.min(F.when(~is_inside, F.col("since"))).alias("valid_to"),
+            F.sum(F.when(is_inside, F.col("page_count"))).alias("page_count"),
         )
     )
 
@@ -122,7 +122,7 @@ def page_lineage_groups(events: DataFrame) -> DataFrame:
     # The length keeps pages apart whose domain and address would run together alike.
     pages = events.withColumn("node", F.concat_ws(" ", F.length("domain"), *PAGE))
     site_id = ["domain", "page_id"]
-    titled = _with_repeated(pages, site_id).select(*site_id, "node").distinct()
+    titled = with_repeated(pages, site_id).select(*site_id, "node").distinct()
     members = pages.join(connected_components(_links_through(titled, site_id)), "node")
     versions = members.groupBy("component", *PAGE, "page_id").agg(
         F.max(F.struct("event_time", "seq", "uri")).alias("latest")
@@ -136,15 +136,21 @@ def page_lineage_groups(events: DataFrame) -> DataFrame:
     return addresses.join(lineages, "component").drop("component")
 
 
-def _with_repeated(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All events whose ``key`` occurs more than once, and perhaps a few others.
+def _name_stretches(events: DataFrame) -> DataFrame:
+    """Collapse an account's consecutive events of one name, as far as one block shows them."""
+    order = SplitOrder(events, ACCOUNT, ["event_time", "uri"])
+    entries = order.with_block(last_names(events, ["event_time", "uri", *ACCOUNT]))
+    so_far = order.within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        entries.withColumn("previous_name", F.lag("user_name").over(order.within_block()))
+        .withColumn("stretch", F.count_if(_is_renamed()).over(so_far))
+        .groupBy(*ACCOUNT, F.col(BLOCK).alias("part"), "stretch", "user_name")
+        .agg(F.min("event_time").alias("since"), F.count("*").alias("page_count"))
+    )
+
 
-    Most pages occur once. Counting hashes finds the rest without shuffling any text; a collision
-    only lets extra rows through.
-    """
-    hashed = events.withColumn("key_hash", F.xxhash64(*key))
-    repeated = count_by(hashed, "key_hash").where(F.col("amount") > 1)
-    return hashed.join(repeated, "key_hash", "left_semi").drop("key_hash")
+def _is_renamed() -> Column:
+    return ~F.col("user_name").eqNullSafe(F.col("previous_name"))
 
 
 def _links_through(uses: DataFrame, shared: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.strict_json import is_object, is_well_formed, with_evaluated, with_parsed
+from pagetide.functions.columns import with_evaluated
+from pagetide.functions.strict_json import is_object, is_well_formed, with_parsed
 from pagetide.functions.times import MESSAGE_FORMAT, floor_to_hour, parse_event_time
 from pagetide.functions.values import ANONYMOUS_ID, default_user_id
 from pagetide.operators.events import topic_seq
@@ -47,8 +48,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def checked_payloads(lines: DataFrame) -> DataFrame:
-    """The feed's data lines with their ``payload`` and whether it is ``well_formed`` JSON."""
-    return data_lines(lines).withColumn("well_formed", is_well_formed(F.col("payload")))
+    """Data lines and whether their payload is ``well_formed``. Only others keep ``line_text``."""
+    checked = data_lines(lines).withColumn("well_formed", is_well_formed(F.col("payload")))
+    return checked.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
 
 
 def message_text(payload: Column) -> Column:

@@ -1,7 +1,7 @@
 """Window functions for groups that are too large for one task.
 
 A window partitioned by user sends all rows of the busiest bot to one task. :class:`SplitOrder`
-cuts the sort order into blocks of about equal size, runs the window per block, and carries one
+cuts such groups into blocks of about equal size, runs the window per block, and carries one
 summary row across each cut. The cuts come from a sample but only balance the work: any cuts give
 the same result. They are fixed before the job runs, so a retried task sees the same blocks.
 """
@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pagetide.functions.columns import with_evaluated
+
 # Up to this many rows are sorted faster by one task than they can be sampled.
 UNSPLIT_ROWS = 200_000
-BLOCK_ROWS = 25_000
+BLOCK_ROWS = 50_000
 MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 8
 
-_BLOCK = "_block"
+BLOCK = "block"
 _CARRY = "_carry"
 
 
@@ -32,7 +34,7 @@ class SplitOrder:
 
     def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[str]):
         self.group, self.order = list(group), list(order)
-        self._cuts, self._cut_count = _sample_cuts(like, F.struct(*group, *order))
+        self._cuts, self._cut_count = _sample_cuts(like, group, order)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
@@ -42,7 +44,7 @@ class SplitOrder:
         """Add the sum of ``value`` over the group up to and including each row."""
         earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._with_carry(rows, F.sum(value), F.sum(_CARRY).over(earlier))
-        so_far = self._within_block().rowsBetween(Window.unboundedPreceding, 0)
+        so_far = self.within_block().rowsBetween(Window.unboundedPreceding, 0)
         total = F.sum(value).over(so_far) + F.coalesce(_CARRY, F.lit(0))
         return carried.select(*rows.columns, total.alias(name))
 
@@ -50,50 +52,59 @@ class SplitOrder:
         """Add the value of ``column``, which is never null, in the row before; null in the first."""
         last = F.max_by(column, F.struct(*self.order))
         carried = self._with_carry(rows, last, F.lag(_CARRY).over(self._across_blocks()))
-        before = F.coalesce(F.lag(column).over(self._within_block()), _CARRY)
+        before = F.coalesce(F.lag(column).over(self.within_block()), _CARRY)
         return carried.select(*rows.columns, before.alias(name))
 
-    def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, _BLOCK).orderBy(*self.order)
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``block``: the number of cuts at or before it, found by binary search."""
+        rows = rows.withColumn(BLOCK, F.lit(0))
+        if not self._cut_count:
+            return rows
+        key, passed = F.struct(*self.group, *self.order), F.col(BLOCK)
+        for power in reversed(range(self._cut_count.bit_length())):
+            step = 2**power
+            reached = F.get(self._cuts, passed + (step - 1)) <= key
+            rows = rows.withColumn(BLOCK, F.when(reached, passed + step).otherwise(passed))
+        return with_evaluated(rows, BLOCK, passed)
+
+    def within_block(self) -> WindowSpec:
+        """The window over the rows of one group in one block."""
+        return Window.partitionBy(*self.group, BLOCK).orderBy(*self.order)
 
     def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(_BLOCK)
+        return Window.partitionBy(*self.group).orderBy(BLOCK)
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         if not self._cut_count:
-            return rows.withColumns({_BLOCK: F.lit(0), _CARRY: F.lit(None)})
+            return rows.withColumns({BLOCK: F.lit(0), _CARRY: F.lit(None)})
         # Only groups that hold a cut span blocks, so neither broadcast exceeds 2 * MAX_BLOCKS rows.
         cut_groups = rows.sparkSession.range(1).select(F.inline(self._cuts)).select(self.group)
         carries = (
-            self._with_block(rows.join(F.broadcast(cut_groups), self.group, "left_semi"))
-            .groupBy(*self.group, _BLOCK)
+            self.with_block(rows.join(F.broadcast(cut_groups), self.group, "left_semi"))
+            .groupBy(*self.group, BLOCK)
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, carry)
         )
-        return self._with_block(rows).join(F.broadcast(carries), [*self.group, _BLOCK], "left")
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row, found by binary search."""
-        key = F.struct(*self.group, *self.order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= key
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-        return rows.withColumn(_BLOCK, F.aggregate(F.lit(steps), F.lit(0), advance))
+        return self.with_block(rows).join(F.broadcast(carries), [*self.group, BLOCK], "left")
 
 
-def _sample_cuts(rows: DataFrame, key: Column) -> tuple[Column | None, int]:
-    """Evenly spaced keys as a sorted constant array, and their number."""
+def _sample_cuts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str]
+) -> tuple[Column | None, int]:
+    """Evenly spaced keys of the groups that fill several blocks, as a sorted constant array."""
     size = rows.count()
     if size <= UNSPLIT_ROWS:
         return None, 0
-    keys = rows.select(key.alias("key"))
     samples = SAMPLES_PER_BLOCK * min(size // BLOCK_ROWS, MAX_BLOCKS)
-    sampled = F.sort_array(F.collect_set("key"))
-    spaced = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-    cuts = F.slice(spaced, 1, MAX_BLOCKS)
-    sample = keys.sample(fraction=min(samples / size, 1.0), seed=0)
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), count
+    spaced = F.filter("keys", lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+    cuts = (
+        rows.select(*group, *order)
+        .sample(fraction=min(samples / size, 1.0), seed=0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_set(F.struct(*group, *order))).alias("keys"))
+        .where(F.size("keys") >= 2 * SAMPLES_PER_BLOCK)
+        .select(F.explode(spaced).alias("cut"))
+    )
+    texts = [row[0] for row in cuts.select(F.to_json("cut")).take(MAX_BLOCKS)]
+    parsed = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(cuts.schema["cut"].dataType))
+    return F.sort_array(parsed), len(texts)

@@ -1,0 +1,21 @@
+"""Narrowing a table to the keys that repeat, before any costly work on them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.operators.events import count_by
+from pagetide.sources.workspace import materialize
+
+
+def with_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose ``key`` occurs more than once, and perhaps a few others.
+
+    Most pages occur once. Counting hashes finds the rest without shuffling any text; a collision
+    only lets extra rows through. The hashes are written out, so Spark knows their size: it
+    broadcasts few, and for many it falls back on a shuffle in which it splits hot keys.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = count_by(hashed, "key_hash").where(F.col("amount") > 1).drop("amount")
+    return hashed.join(materialize(repeated, "repeats"), "key_hash", "left_semi").drop("key_hash")

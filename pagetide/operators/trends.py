@@ -10,6 +10,7 @@ from pagetide.functions.times import hour_number
 from pagetide.functions.values import ANONYMOUS_ID
 from pagetide.operators.events import append_events, by_registered_humans, count_by
 from pagetide.operators.ranking import TOP_CREATORS, leading_name, top_places
+from pagetide.operators.repeats import with_repeated
 from pagetide.operators.reports import in_sliding_windows
 
 # A burst has at least this many pages, and more than this multiple of the earlier hourly mean.
@@ -24,8 +25,8 @@ _GRAINS = ["day_domain", "day", "domain", "total"]
 def activity_rollup(events: DataFrame) -> DataFrame:
     """The reports' measures per day and domain, with subtotals and a total. All counts are exact.
 
-    Each distinct count has its own narrow pass. Asking for both in one cube would copy every event
-    twelve times.
+    A cube of two distinct counts would copy every event twelve times. Here names are summed before
+    the cube, and pages are the events less the repeats among those few whose address recurs.
     """
     cell = ["event_day", "domain"]
     grain = F.lit(_GRAINS)[F.grouping_id().cast("int")].alias("grain")
@@ -39,9 +40,14 @@ def activity_rollup(events: DataFrame) -> DataFrame:
     creators = per_creator.cube(cell).agg(
         grain, *totals, F.count_distinct("user_name").alias("creator_count")
     )
-    pages = dated.cube(cell).agg(grain, F.count_distinct("uri").alias("page_count"))
-    distinct_counts = [F.sum(name).alias(name) for name in ("page_count", "creator_count")]
-    return append_events(creators, pages).groupBy("grain", *cell).agg(*totals, *distinct_counts)
+    surplus = (F.count("*") - F.count_distinct("uri")).alias("repeats")
+    repeats = with_repeated(dated, ["uri"]).cube(cell).agg(grain, surplus)
+    page_count = F.sum("amount") - F.coalesce(F.sum("repeats"), F.lit(0))
+    return (
+        append_events(creators, repeats)
+        .groupBy("grain", *cell)
+        .agg(*totals, page_count.alias("page_count"), F.sum("creator_count").alias("creator_count"))
+    )
 
 
 def domain_page_growth(events: DataFrame, stored_pages: DataFrame) -> DataFrame:

@@ -17,17 +17,24 @@ _PREFERRED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Recording the Python call site of every column expression makes plans several times slower to build.
-_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These can only be given when a session starts.
+_AT_START = {
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the consumer generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, the zone of all days, labels and partitions, and tune it."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # List partition folders with one task per core rather than one task per folder.
-    cores = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    for key, value in (_PREFERRED | listing).items():
+    for key, value in (_PREFERRED | _for_one_machine(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -61,3 +68,15 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) ->
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for outcome in running:
         outcome.result()
+
+
+def _for_one_machine(spark: SparkSession) -> dict[str, str]:
+    """On one machine, give every stage about one task per core, however small the data is."""
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }

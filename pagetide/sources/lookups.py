@@ -17,7 +17,6 @@ from pagetide import schemas
 from pagetide.operators.events import EVENT_KEY, last_names, stored_seq
 from pagetide.session import in_parallel
 from pagetide.sources.tables import ParquetTable, by_day
-from pagetide.sources.workspace import cached
 
 _SETS = {
     "domain_pages": (schemas.DOMAIN_PAGES, ("domain", "uri")),
@@ -69,8 +68,8 @@ class UserDates(LookupTable):
         super().seed(stored.withColumn("seq", unknown))
 
     def upsert(self, events: DataFrame) -> None:
-        with cached(self._one_per_key(events)) as rows:
-            self.files.merge(rows, lambda stored, new: self._one_per_key(stored.unionByName(new)))
+        rows = events.withColumn("seq", stored_seq(events)).select(self.files.columns)
+        self.files.merge(rows, lambda stored, new: self._one_per_key(new.unionByName(stored)))
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return last_names(rows).withColumn("seq", stored_seq(rows)).select(self.files.columns)

@@ -117,23 +117,17 @@ class ParquetTable:
         self.append(rows)
 
     def merge(self, rows: DataFrame, combine: Combine, on: Sequence[str] | None = None) -> None:
-        """Merge ``rows``, which are read several times and best cached, into the table.
+        """Make the table ``combine(stored, rows)``, where only rows equal ``on`` the key interact.
 
-        A partition in which a stored row meets a new one ``on`` the key is rewritten as
-        ``combine(stored, new)``. Everywhere else the new rows are simply appended.
+        A partition is rewritten only if a stored row meets a new one in it. Everywhere else the
+        new rows are appended. ``rows`` are read several times, so they should be cheap or cached.
         """
         self._finish_rewrite()
-        on = list(on or self.key)
-        clashing = set(self.periods())
+        clashing = self._clashing_periods(rows, list(on or self.key))
+        clashes = self._in_periods(clashing)
         if clashing:
-            clashing &= self._periods_of(rows)
-        if clashing:
-            met = self._read_periods(clashing).join(rows.select(on), on, "left_semi")
-            clashing = self._periods_of(met)
-        if clashing:
-            overlapping = rows.where(self._in_periods(clashing))
-            self.rewrite(lambda stored: combine(stored, overlapping), clashing)
-        self.append(rows.where(~self._in_periods(clashing)))
+            self.rewrite(lambda stored: combine(stored, rows.where(clashes)), clashing)
+        self.append(combine(self._read_periods(()).limit(0), rows.where(~clashes)))
 
     def replace(self, rows: DataFrame, time_column: str) -> None:
         """Replace all stored rows of the times that occur in ``rows``, and keep the others."""
@@ -243,6 +237,17 @@ class ParquetTable:
     def _require_own_files(self) -> None:
         self.folder.require_only([f"{self.layout.column}=*" if self.layout else "part-*.parquet"])
 
+    def _clashing_periods(self, rows: DataFrame, on: list[str]) -> set[str]:
+        stored = set(self.periods())
+        shared = stored and stored & self._periods_of(rows)
+        if not shared:
+            return set()
+        # Hashes keep the join narrow. A collision costs a needless rewrite and nothing else.
+        key_hash = F.xxhash64(*on).alias("key_hash")
+        new = rows.where(self._in_periods(shared)).select(key_hash).distinct()
+        known = self._read_periods(shared).select(self.layout.source, key_hash)
+        return self._periods_of(known.join(new, "key_hash", "left_semi"))
+
     def _periods_of(self, rows: DataFrame) -> set[str]:
         values = rows.select(self.layout.value().alias("period")).distinct()
         return {row[0] for row in values.select(F.col("period").cast("string")).collect()}

@@ -21,7 +21,6 @@ from pagetide.session import in_parallel
 from pagetide.sources.report_tables import snapshot_table, top_creators_table
 from pagetide.sources.rolling_buffer import RollingBuffer
 from pagetide.sources.tables import ParquetTable
-from pagetide.sources.workspace import cached
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
 
 _HOUR = timedelta(hours=1)
@@ -100,13 +99,7 @@ def keep_buffer(
 ) -> None:
     """Keep the last eight hours of a stream of events."""
     buffer = RollingBuffer(events.sparkSession, buffer_path)
-    roll = rolling(buffer, publish)
-
-    def step(batch: MicroBatch) -> None:
-        with cached(batch.rows):
-            roll(batch)
-
-    for_each_batch(buffer.as_rows(events), step, progress)
+    for_each_batch(buffer.as_rows(events), rolling(buffer, publish), progress)
 
 
 def refresh_reports(events: DataFrame, target: str, progress: Progress) -> None:

@@ -1,10 +1,12 @@
 """Tables that a stream of events keeps current. No event is too late for them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import time_span
-from pagetide.operators.events import EVENT_KEY, append_events, last_names
+from pagetide.operators.events import EVENT_KEY, append_events
 from pagetide.operators.reports import late_events
 from pagetide.operators.sessions import SESSION_GAP, as_fragments, merge_sessions
 from pagetide.schemas import USER_DATES
@@ -39,9 +41,8 @@ def route_late_events(events: DataFrame, target: str, late_target: str, progress
     late = late_table(events.sparkSession, late_target).create()
 
     def route(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            batch.append_once(everything, history_rows(rows))
-            batch.append_once(late, late_events(rows))
+        batch.append_once(everything, history_rows(batch.rows))
+        batch.append_once(late, late_events(batch.rows))
 
     for_each_batch(events, route, progress)
 
@@ -61,26 +62,25 @@ def deduplicate(events: DataFrame, target: str, progress: Progress) -> None:
     table = deduplicated_table(events.sparkSession, target).create()
 
     def merge(batch: MicroBatch) -> None:
-        fresh = last_names(batch.rows).withColumnRenamed("seq", "last_seq")
-        with cached(fresh.withColumn("batch_id", F.lit(batch.id).cast("bigint"))) as rows:
-            table.merge(rows, _add_deliveries)
+        table.merge(batch.rows, partial(_add_deliveries, batch_id=batch.id))
 
-    for_each_batch(events.select(*EVENT_KEY, "user_name", "seq"), merge, progress)
+    deliveries = events.select(*EVENT_KEY, "user_name", F.col("seq").alias("last_seq"))
+    for_each_batch(deliveries, merge, progress)
 
 
-def _add_deliveries(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _add_deliveries(stored: DataFrame, fresh: DataFrame, batch_id: int) -> DataFrame:
     # A stored row with the batch's own stamp comes from a failed attempt and holds the sum already.
-    one_batch = F.min("batch_id") == F.max("batch_id")
-    deliveries = F.when(one_batch, F.max("deliveries")).otherwise(F.sum("deliveries"))
+    is_counted = F.max("batch_id") == batch_id
+    total = F.sum(F.coalesce("deliveries", F.lit(1)))
     return (
-        stored.unionByName(fresh)
+        append_events(fresh, stored)
         .groupBy(*EVENT_KEY)
         .agg(
             F.max_by("user_name", "last_seq").alias("user_name"),
             F.max("last_seq").alias("last_seq"),
-            deliveries.alias("deliveries"),
-            F.max("batch_id").alias("batch_id"),
+            F.when(is_counted, F.max("deliveries")).otherwise(total).alias("deliveries"),
         )
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     )
 
 
