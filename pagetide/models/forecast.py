@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time, require_hour
 from pagetide.functions.times import hour_number, hours
 from pagetide.operators.reports import hourly_counts
+from pagetide.sources.workspace import materialize
 
 HOURS_PER_DAY = 24
 TRAINING_DAYS = 7
@@ -25,7 +26,8 @@ def forecast_day(events: DataFrame, start: Time) -> DataFrame:
     """
     start = require_hour(start)
     offset = hour_number("event_hour") - hour_number(F.lit(start))
-    counts = hourly_counts(events.where(F.col("event_time") < start + timedelta(days=1))).select(
+    hourly = hourly_counts(events.where(F.col("event_time") < start + timedelta(days=1)))
+    counts = materialize(hourly, "hourly-counts").select(
         "domain",
         "amount",
         F.floor(offset / HOURS_PER_DAY).alias("day"),

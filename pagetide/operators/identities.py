@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.events import EVENT_KEY, append_events, by_registered, count_by, last_names
 from pagetide.operators.graphs import connected_components
+from pagetide.operators.joins import join_summary, with_repeated
 from pagetide.operators.ordering import BLOCK, SplitOrder
 from pagetide.operators.ranking import leading_name
-from pagetide.operators.repeats import with_repeated
 from pagetide.sources.workspace import materialize
 
 ACCOUNT = ("domain", "user_id")
@@ -96,7 +96,8 @@ def user_name_history(events: DataFrame) -> DataFrame:
 
 def creator_identity_groups(events: DataFrame) -> DataFrame:
     """Each registered name's group: all names and accounts that it is linked with by any chain."""
-    uses = count_by(by_registered(events), *ACCOUNT, F.col("user_name").alias("node"))
+    name = F.col("user_name").alias("node")
+    uses = materialize(count_by(by_registered(events), *ACCOUNT, name), "name-uses")
     components = connected_components(_links_through(uses, ACCOUNT))
     grouped = uses.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -114,7 +115,7 @@ def creator_identity_groups(events: DataFrame) -> DataFrame:
         )
     )
     members = names.select("component", F.col("node").alias("user_name"))
-    return members.join(groups, "component").drop("component")
+    return join_summary(members, groups, ["component"]).drop("component")
 
 
 def page_lineage_groups(events: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def page_lineage_groups(events: DataFrame) -> DataFrame:
         F.count_distinct("page_id").alias("id_count"),
     )
     addresses = versions.select("component", *PAGE).distinct()
-    return addresses.join(lineages, "component").drop("component")
+    return join_summary(addresses, lineages, ["component"]).drop("component")
 
 
 def _name_stretches(events: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def _links_through(uses: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Link each ``node`` with the lowest one that has the same ``shared`` key: a star, not pairs."""
     hubs = uses.groupBy(*shared).agg(F.min("node").alias("left"), F.count("*").alias("nodes"))
     return (
-        uses.join(hubs.where(F.col("nodes") > 1), list(shared))
+        join_summary(uses, hubs.where(F.col("nodes") > 1), shared)
         .where(F.col("node") != F.col("left"))
         .select("left", F.col("node").alias("right"))
     )

@@ -1,14 +1,26 @@
-"""Narrowing a table to the keys that repeat, before any costly work on them."""
+"""Joins of a large table, in which one key may be hot, with something derived per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.columns import with_evaluated
 from pagetide.operators.events import count_by
 from pagetide.sources.workspace import materialize
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with an aggregate on the same ``key``, in a way that lets Spark split a hot key.
+
+    Spark would run the end of the aggregate and the join in one stage, and it cannot split such a
+    stage. Recomputing a key column hides that the two are partitioned alike.
+    """
+    return rows.join(with_evaluated(summary, key[0], F.col(key[0])), list(key), how)
+
+
 def with_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose ``key`` occurs more than once, and perhaps a few others.
 

@@ -14,9 +14,8 @@ from pyspark.sql.types import ArrayType
 
 from pagetide.functions.columns import with_evaluated
 
-# Up to this many rows are sorted faster by one task than they can be sampled.
-UNSPLIT_ROWS = 200_000
-BLOCK_ROWS = 50_000
+# Blocks have about this many rows, or more where there would be too many of them.
+BLOCK_ROWS = 10_000
 MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 8
 
@@ -93,7 +92,7 @@ def _sample_cuts(
 ) -> tuple[Column | None, int]:
     """Evenly spaced keys of the groups that fill several blocks, as a sorted constant array."""
     size = rows.count()
-    if size <= UNSPLIT_ROWS:
+    if size < 2 * BLOCK_ROWS:
         return None, 0
     samples = SAMPLES_PER_BLOCK * min(size // BLOCK_ROWS, MAX_BLOCKS)
     spaced = F.filter("keys", lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import format_time, parse_time
 from pagetide.functions.values import parse_requested_id
 from pagetide.operators.events import append_events, count_by, last_names
+from pagetide.operators.joins import join_summary
 from pagetide.operators.ordering import SplitOrder
 from pagetide.operators.questions import distinct_domains
 from pagetide.operators.snapshots import latest_reports
@@ -67,7 +68,7 @@ def distinct_asks(requests: DataFrame, question: Question) -> DataFrame:
 def requested_user_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Question 2 for every requested user id."""
     asks = distinct_asks(requests, Question.USER_PAGES)
-    return pages.select("user_id", "uri").join(asks, "user_id").distinct()
+    return join_summary(pages.select("user_id", "uri"), asks, ["user_id"]).distinct()
 
 
 def requested_user_activity(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -79,12 +80,13 @@ def requested_page_uris(requests: DataFrame, page_uris: DataFrame) -> DataFrame:
     """Question 4 per request: the ascending ``uris`` of its page id, null if that is ill-formed."""
     asking = requests_for(requests, Question.PAGE_BY_ID)
     found = (
-        page_uris.join(asking.select("page_id"), "page_id", "left_semi")
+        _asked_rows(page_uris, requests, Question.PAGE_BY_ID)
         .groupBy("page_id")
         .agg(F.sort_array(F.collect_list("uri")).alias("uris"))
     )
     uris = F.when(F.col("page_id").isNotNull(), F.coalesce("uris", F.array()))
-    return asking.join(found, "page_id", "left").select("request_id", "page_id", uris.alias("uris"))
+    answered = join_summary(asking, found, ["page_id"], "left")
+    return answered.select("request_id", "page_id", uris.alias("uris"))
 
 
 def domain_count_at_request(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -122,9 +124,6 @@ def full_answers(
     def asks(question: Question) -> DataFrame:
         return distinct_asks(requests, question).drop("request_count")
 
-    def matching(table: str, question: Question) -> DataFrame:
-        return lookups[table].join(asks(question), list(_PARAMETERS[question]), "left_semi")
-
     def if_asked(answer: DataFrame, question: Question) -> DataFrame:
         return answer.where(requests_for(requests, question).exists())
 
@@ -138,9 +137,9 @@ def full_answers(
     reports = latest_reports(snapshots).withColumn("as_of", format_time("as_of"))
     answers = {
         Question.DOMAINS: if_asked(distinct_domains(domain_sizes), Question.DOMAINS),
-        Question.USER_PAGES: matching("user_pages", Question.USER_PAGES).select("user_id", "uri"),
+        Question.USER_PAGES: _asked_rows(lookups["user_pages"], requests, Question.USER_PAGES),
         Question.DOMAIN_PAGE_COUNT: page_counts,
-        Question.PAGE_BY_ID: matching("page_uris", Question.PAGE_BY_ID).select("page_id", "uri"),
+        Question.PAGE_BY_ID: _asked_rows(lookups["page_uris"], requests, Question.PAGE_BY_ID),
         Question.USER_ACTIVITY: activity.withColumns(
             {bound: format_time(bound) for bound in _PARAMETERS[Question.USER_ACTIVITY]}
         ),
@@ -169,11 +168,15 @@ def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     size = F.when(status == OK, F.coalesce("answer_size", F.lit(0)))
-    return (
-        requests.select("request_id", "query_number", _ask_key(asked).alias("ask"))
-        .join(sizes, ["query_number", "ask"], "left")
-        .select("request_id", status.alias("status"), size.alias("answer_size"))
-    )
+    keyed = requests.select("request_id", "query_number", _ask_key(asked).alias("ask"))
+    sized = join_summary(keyed, sizes, ["query_number", "ask"], "left")
+    return sized.select("request_id", status.alias("status"), size.alias("answer_size"))
+
+
+def _asked_rows(lookup: DataFrame, requests: DataFrame, question: Question) -> DataFrame:
+    """The rows of a lookup table under the keys that some request asks for."""
+    asks = distinct_asks(requests, question)
+    return join_summary(lookup, asks, list(_PARAMETERS[question]), "left_semi")
 
 
 def _typed_parameters(question: Question) -> dict[str, Column]:

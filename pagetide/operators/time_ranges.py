@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROS_PER_SECOND
+from pagetide.operators.joins import join_summary
 from pagetide.operators.questions import first_entry
 from pagetide.sources.workspace import materialize
 
@@ -28,9 +29,9 @@ def activity_in_ranges(entries: DataFrame, ranges: DataFrame) -> DataFrame:
     covers = materialize(_covering_cells(ranges), "range-cells")
     tick = _tick("event_time")
     cells = [_cell(F.shiftright(tick, level * _LEVEL_BITS), level) for level in range(_LEVELS)]
+    in_cells = entries.withColumn("cell", F.explode(F.array(*cells)))
     per_cell = (
-        entries.withColumn("cell", F.explode(F.array(*cells)))
-        .join(covers.select("cell"), "cell", "left_semi")
+        join_summary(in_cells, covers.select("cell").distinct(), ["cell"], "left_semi")
         .groupBy("user_id", "cell")
         .agg(first_entry().alias("first"), F.count("*").alias("page_count"))
     )

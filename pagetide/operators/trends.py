@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import hour_number
 from pagetide.functions.values import ANONYMOUS_ID
 from pagetide.operators.events import append_events, by_registered_humans, count_by
+from pagetide.operators.joins import with_repeated
 from pagetide.operators.ranking import TOP_CREATORS, leading_name, top_places
-from pagetide.operators.repeats import with_repeated
 from pagetide.operators.reports import in_sliding_windows
 
 # A burst has at least this many pages, and more than this multiple of the earlier hourly mean.

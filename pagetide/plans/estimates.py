@@ -32,7 +32,7 @@ def approx_top_creators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the arrival delay per domain, to judge the hour of grace."""
+    """Percentiles of the arrival delay per domain, to see if an hour of grace is enough."""
     return sketches.arrival_delays(Dataset(spark, data_dir).events())
 
 

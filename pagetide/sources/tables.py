@@ -108,12 +108,15 @@ class ParquetTable:
         self._write(self._balanced(self._conform(rows)), "append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Append the rows whose key is not stored, reading only the partitions they fall in."""
+        """Append the rows whose key is not stored, reading only the partitions they fall in.
+
+        ``key`` compares by other columns than the table's key, in which stored rows may repeat.
+        """
         self._finish_rewrite()
         if self.has_rows():
-            key = list(key or self.key)
             stored = self._read_periods(self._periods_of(rows) if self.layout else None)
-            rows = rows.join(stored.select(key), key, "left_anti")
+            known = stored.select(*key).distinct() if key else stored.select(self.key)
+            rows = rows.join(known, known.columns, "left_anti")
         self.append(rows)
 
     def merge(self, rows: DataFrame, combine: Combine, on: Sequence[str] | None = None) -> None:

@@ -19,28 +19,29 @@ _SIGHTINGS = (
     "source string, source_partition int, source_offset bigint, arrived_at timestamp, "
     "uri string, event_time timestamp"
 )
-_VERDICTS = "line_id bigint, uri string, event_time timestamp, matches bigint"
+_MATCHES = "line_id bigint, uri string, event_time timestamp, matches bigint"
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """Each settled feed event with its number of matching topic events; 0 means it was lost."""
-    verdicts = _verdict_table(spark, path).read()
-    return verdicts.groupBy("line_id", "uri", "event_time").agg(F.max("matches").alias("matches"))
+    counts = _match_table(spark, path).read()
+    return counts.groupBy("line_id", "uri", "event_time").agg(F.max("matches").alias("matches"))
 
 
 def watch_delivery(lines: DataFrame, records: DataFrame, target: str, progress: Progress) -> None:
-    """Judge each feed event once the topic has moved on so far that no match can follow.
+    """Count each feed event's matches once the topic's clock has moved past the tolerance.
 
-    A batch recounts only the stretch of time that it touches or settles. If a lagging partition
-    brings a match after all, the event is judged again, so neither stream needs to be in order.
+    A batch counts only over the stretch of time that it touches or settles. If a lagging partition
+    brings a match after all, the event is counted again and the higher count holds. So neither
+    stream needs to be in order, and repeating a batch changes nothing.
     """
     spark = lines.sparkSession
-    verdicts = _verdict_table(spark, target).create()
+    matches = _match_table(spark, target).create()
     path = f"{progress.folder}/sightings"
     sightings = ParquetTable(spark, path, _SIGHTINGS, ORIGIN, by_day("arrived_at"))
     clocks = Location(spark, progress.folder) / "clocks"
 
-    def judge(batch: MicroBatch) -> None:
+    def settle(batch: MicroBatch) -> None:
         noted = (clocks / str(batch.id - 1)).read_text()
         before = datetime.fromisoformat(noted) if noted else None
         with cached(batch.rows) as rows:
@@ -49,21 +50,21 @@ def watch_delivery(lines: DataFrame, records: DataFrame, target: str, progress:
             clock = max(filter(None, [before, latest]), default=None)
             writes = [lambda: sightings.append(rows)]
             if earliest and clock:
-                since = min(earliest, before or earliest) - TOLERANCE
-                oldest = since - TOLERANCE if before else None
-                stored = sightings.read_between(oldest, clock)
-                settled = _settled(rows.unionByName(stored), since if before else None, clock)
-                writes.append(lambda: verdicts.append(settled))
+                # Until the topic had a clock, nothing was settled, however old it is.
+                since = min(earliest, before) - TOLERANCE if before else None
+                stored = sightings.read_between(since - TOLERANCE if since else None, clock)
+                settled = _settled(rows.unionByName(stored), since, clock)
+                writes.append(lambda: matches.append(settled))
             in_parallel(spark, writes)
         (clocks / str(batch.id)).write_text(clock.isoformat() if clock else "")
 
     seen_in_feed = feed_rows(feed_events(decode_lines(lines))).select(sightings.columns)
     seen_on_topic = topic_rows(topic_events(decode_records(records))).select(sightings.columns)
-    for_each_batch(seen_in_feed.union(seen_on_topic), judge, progress)
+    for_each_batch(seen_in_feed.union(seen_on_topic), settle, progress)
 
 
-def _verdict_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, _VERDICTS, ["line_id", "matches"])
+def _match_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, _MATCHES, ["line_id", "matches"])
 
 
 def _settled(sightings: DataFrame, since: datetime | None, clock: datetime) -> DataFrame:

@@ -1,7 +1,9 @@
 """Tables that a stream of events keeps current. No event is too late for them."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def count_domain_pages(events: DataFrame, target: str, progress: Progress) -> No
     over all partitions, and it lives in RocksDB, where a batch touches only its own keys.
     """
     table = page_count_table(events.sparkSession, target).create()
-    new_pages = events.select("domain", "uri").dropDuplicates()
+    new_pages = _thinned(events.select("domain", "uri")).dropDuplicates()
     counts = (
         append_events(new_pages, events.select("domain", "arrived_at"))
         .groupBy("domain")
@@ -114,6 +116,17 @@ def count_domain_pages(events: DataFrame, target: str, progress: Progress) -> No
     for_each_batch(counts, update, progress, "complete", _STATE_ON_DISK)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop nearby repeats in each task, since a stream's deduplication would shuffle them all."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def session_changes(spark: SparkSession, path: str) -> ParquetTable:
     """A log of changes to sessions. A row with negative amounts cancels a session that grew."""
     schema = (

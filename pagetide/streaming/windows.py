@@ -62,6 +62,7 @@ def replay_daily(events: DataFrame, target: str, progress_folder: str) -> None:
     loads = Location(spark, progress_folder) / "loads"
     inbox = (Location(spark, progress_folder) / "inbox").make_folder()
     if not (loads / "_SUCCESS").exists():
+        loads.require_only(["day=*"])
         daily = events.select("event_time", "domain", F.to_date("arrived_at").alias("day"))
         daily.hint("rebalance", "day").write.parquet(loads.path, "overwrite", "day")
 

@@ -145,6 +145,8 @@ def _payloads(events: list[tuple]) -> list[tuple[datetime, str]]:
         ('"ignored"', '"\\q"'),
         ('"meta": {', '"meta": 1, "other": {'),
         ("01-30", "02-30"),
+        ("2024-01-30", "1500-03-01"),
+        ("2024-01-30", "9999-12-30"),
         ("20:00:00Z", "24:00:00Z"),
         ("00Z", "60Z"),
         ("00Z", "00"),

@@ -12,7 +12,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows, plan_sql
 
 @pytest.fixture(autouse=True)
 def tiny_blocks(monkeypatch):
-    monkeypatch.setattr(ordering, "UNSPLIT_ROWS", 0)
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 10)
     monkeypatch.setattr(ranking, "TITLES_PER_PIECE", 3)
     monkeypatch.setattr(ranking, "MAX_BROADCAST_LEADERS", 0)
