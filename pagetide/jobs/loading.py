@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time, require_hour
 from pagetide.functions.times import time_span
 from pagetide.operators import messages
-from pagetide.operators.events import EVENT_KEY, append_events, last_deliveries, retain_recent
+from pagetide.operators.events import EVENT_KEY, last_deliveries, retain_recent, union_all
 from pagetide.sources import buffer_csv
 from pagetide.sources.event_table import EventTable, feed_rows, history_rows, topic_rows
 from pagetide.sources.lookups import create_lookups
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import Topic, as_records
-from pagetide.sources.workspace import cached, materialize
+from pagetide.workspace import cached, materialize
 
 
 def load_feed(lines: DataFrame, events: EventTable, rejects: ParquetTable) -> None:
@@ -62,11 +62,11 @@ def append_in_increments(history: DataFrame, events: EventTable, increments: int
 
 def publish_history(events: DataFrame, topic: Topic) -> None:
     """Replay a history to the topic, one JSON message per delivery."""
-    topic.publish(as_records(events, messages.encode_event(), "seq", "arrived_at"), is_retry=True)
+    topic.publish(as_records(events, messages.encode_event(), "seq", "arrived_at"), maybe_sent=True)
 
 
 def load_buffer(spark: SparkSession, folder: str, rejects: ParquetTable) -> DataFrame:
-    """The good records in a folder of buffer files, which are parsed once; bad ones are set aside."""
+    """The good records in a folder of buffer files. Bad ones are set aside."""
     records = materialize(buffer_csv.read_records(spark, folder), "buffer-records")
     rejects.append_missing(buffer_csv.bad_records(records))
     return buffer_csv.good_records(records)
@@ -82,6 +82,6 @@ def restore_buffer(saved: DataFrame, events: DataFrame, as_of: Time, target: str
         rows.select(F.lit(origin).alias("origin"), *buffer_csv.RECORD_COLUMNS)
         for origin, rows in {"saved": saved, "new": arrived}.items()
     ]
-    buffer = retain_recent(append_events(*parts), as_of)
+    buffer = retain_recent(union_all(*parts), as_of)
     buffer_csv.save_buffer(buffer, target)
     return buffer

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time, require_hour
 from pagetide.functions.times import hour_number, hours
 from pagetide.operators.reports import hourly_counts
-from pagetide.sources.workspace import materialize
+from pagetide.workspace import materialize
 
 HOURS_PER_DAY = 24
 TRAINING_DAYS = 7

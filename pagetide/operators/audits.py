@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.columns import with_evaluated
 from pagetide.functions.strict_json import is_well_formed
 from pagetide.functions.times import floor_to_hour, hour_number, hours
-from pagetide.operators.events import EVENT_KEY, append_events, count_by
+from pagetide.operators.events import EVENT_KEY, count_by, union_all
 from pagetide.operators.messages import RECORD_KEY, is_data_line, strip_data_prefix
 from pagetide.operators.ordering import SplitOrder
 from pagetide.operators.reports import arrived_in_time
@@ -23,7 +23,7 @@ def lookup_consistency(lookups: Mapping[str, DataFrame]) -> DataFrame:
     counts = [
         F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(lookups)
     ]
-    return append_events(*tagged).groupBy("uri").agg(*counts).where(F.least(*lookups) == 0)
+    return union_all(*tagged).groupBy("uri").agg(*counts).where(F.least(*lookups) == 0)
 
 
 def report_count_drift(events: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def by_registered_humans(events: DataFrame) -> DataFrame:
     return by_registered(events).where(~F.col("is_bot"))
 
 
-def append_events(*parts: DataFrame) -> DataFrame:
+def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, repeats included. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 

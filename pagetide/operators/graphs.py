@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.union_find import ROOTS_SCHEMA, local_roots
-from pagetide.sources.workspace import materialize
+from pagetide.operators.events import union_all
+from pagetide.workspace import materialize
 
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-13
+RANK_TOLERANCE = 1e-12
 # A graph of at most this many nodes and links is ranked in memory rather than by many small jobs.
 MAX_IN_MEMORY_LINKS = 1_000_000
-STEPS_PER_WRITE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -66,46 +66,45 @@ def page_rank(
 ) -> DataFrame:
     """``(node, score)`` for weighted links ``(source, target, weight)`` between distinct nodes.
 
-    A walk jumps to any node from one without links. The scores are then proportional to the
-    expected visits of walks that start once at each node and stop instead of jumping, and those
-    are what is summed here, step by step.
+    Whatever share of the walk does not follow a link, as from a node without any, jumps to all
+    nodes alike. So a node's score is its inflow along links plus an equal part of the rest.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
     steps = links.join(totals, "source").select("source", "target", chance)
     max_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    node_count = nodes.count()
-    if node_count + links.count() <= MAX_IN_MEMORY_LINKS:
-        return _rank_in_memory(nodes, steps, max_steps)
-    return _rank_by_joins(nodes, materialize(steps, "steps"), max_steps, tolerance * node_count)
+    size = max(nodes.count(), 1)
+    if size + links.count() <= MAX_IN_MEMORY_LINKS:
+        return _rank_in_memory(nodes, size, steps, max_steps)
+    return _rank_by_joins(nodes, size, materialize(steps, "steps"), max_steps, tolerance)
 
 
-def _rank_in_memory(nodes: DataFrame, steps: DataFrame, max_steps: int) -> DataFrame:
+def _rank_in_memory(nodes: DataFrame, size: int, steps: DataFrame, max_steps: int) -> DataFrame:
     names = nodes.toArrow().sort_by("node")["node"]
     table = steps.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
     sources, targets = (pc.index_in(table[end], names).to_numpy() for end in ("source", "target"))
     chances = table["chance"].to_numpy()
-    visits = np.ones(len(names))
+    scores = np.full(len(names), 1 / size)
     for _ in range(max_steps):
-        visits = 1.0 + np.bincount(targets, visits[sources] * chances, len(names))
-    scores = pa.table({"node": names, "score": visits / visits.sum()})
-    return nodes.sparkSession.createDataFrame(scores)
+        inflow = np.bincount(targets, scores[sources] * chances, len(names))
+        scores = inflow + (1 - inflow.sum()) / size
+    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
 
 
 def _rank_by_joins(
-    nodes: DataFrame, steps: DataFrame, max_steps: int, negligible: float
+    nodes: DataFrame, size: int, steps: DataFrame, max_steps: int, tolerance: float
 ) -> DataFrame:
-    starts = nodes.select("node", F.lit(1.0).alias("visits"))
-    visits, total = starts, 0.0
-    for _ in range(math.ceil(max_steps / STEPS_PER_WRITE)):
-        for _ in range(STEPS_PER_WRITE):
-            arrivals = steps.join(visits.withColumnRenamed("node", "source"), "source").select(
-                F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
-            )
-            visits = starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits, "visits")
-        # Visits only ever grow, so the growth of their total bounds the change of each.
-        before, total = total, visits.agg(F.sum("visits")).first()[0]
-        if total - before <= negligible:
+    ranks = nodes.select("node", F.lit(0.0).alias("inflow"), F.lit(1 / size).alias("score"))
+    for _ in range(max_steps):
+        arrivals = steps.join(ranks.withColumnRenamed("node", "source"), "source").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("arriving")
+        )
+        inflow = F.coalesce(F.sum("arriving"), F.lit(0.0))
+        change = F.abs(inflow - F.sum("inflow")).alias("change")
+        flows = union_all(ranks, arrivals).groupBy("node").agg(inflow.alias("inflow"), change)
+        flows = materialize(flows, "ranks")
+        followed, moved = flows.agg(F.sum("inflow"), F.sum("change")).first()
+        ranks = flows.withColumn("score", F.col("inflow") + (1 - followed) / size)
+        if moved <= tolerance:
             break
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+    return ranks.select("node", "score")

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.events import EVENT_KEY, append_events, by_registered, count_by, last_names
+from pagetide.operators.events import EVENT_KEY, by_registered, count_by, last_names, union_all
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import join_summary, with_repeated
 from pagetide.operators.ordering import BLOCK, SplitOrder
 from pagetide.operators.ranking import leading_name
-from pagetide.sources.workspace import materialize
+from pagetide.workspace import materialize
 
 ACCOUNT = ("domain", "user_id")
 PAGE = ("domain", "uri")
@@ -105,7 +105,7 @@ def creator_identity_groups(events: DataFrame) -> DataFrame:
     names = grouped.groupBy("component", "node").agg(F.sum("amount").alias("amount"))
     accounts = grouped.select("component", *ACCOUNT).distinct()
     groups = (
-        append_events(names, accounts)
+        union_all(names, accounts)
         .groupBy("component")
         .agg(
             F.min("node").alias("group_name"),
@@ -155,7 +155,7 @@ def _is_renamed() -> Column:
 
 
 def _links_through(uses: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Link each ``node`` with the lowest one that has the same ``shared`` key: a star, not pairs."""
+    """Link each ``node`` with the lowest one of the same ``shared`` key: a star, not pairs."""
     hubs = uses.groupBy(*shared).agg(F.min("node").alias("left"), F.count("*").alias("nodes"))
     return (
         join_summary(uses, hubs.where(F.col("nodes") > 1), shared)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.columns import with_evaluated
 from pagetide.operators.events import count_by
-from pagetide.sources.workspace import materialize
+from pagetide.workspace import materialize
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with an aggregate on the same ``key``, in a way that lets Spark split a hot key.
+    """Join ``rows`` with an aggregate on the same ``key``, so that Spark can split a hot key.
 
     Spark would run the end of the aggregate and the join in one stage, and it cannot split such a
     stage. Recomputing a key column hides that the two are partitioned alike.

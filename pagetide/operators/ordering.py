@@ -48,7 +48,7 @@ class SplitOrder:
         return carried.select(*rows.columns, total.alias(name))
 
     def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add the value of ``column``, which is never null, in the row before; null in the first."""
+        """Add the row before's value of a ``column`` without nulls; null in the first row."""
         last = F.max_by(column, F.struct(*self.order))
         carried = self._with_carry(rows, last, F.lag(_CARRY).over(self._across_blocks()))
         before = F.coalesce(F.lag(column).over(self.within_block()), _CARRY)

@@ -4,8 +4,6 @@ Each takes events or the lookup table that has its columns, and gives the same a
 unlike the reports, the questions count a redelivered event once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +40,7 @@ def domain_page_count(pages: DataFrame, *domains: str) -> DataFrame:
 
 
 def page_by_id(pages: DataFrame, page_id: int | str) -> DataFrame:
-    """Question 4: the addresses recorded for a page id. Sites share ids, so there may be several."""
+    """Question 4: the addresses of a page id. Sites share ids, so there may be several."""
     return sorted_uris(with_key(pages, "page_id", [require_id(page_id)]), "page_id").drop("page_id")
 
 

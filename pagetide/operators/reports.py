@@ -33,13 +33,13 @@ WINDOW_COLUMNS = ("include_last_hour", "time_start", "time_end")
 class ReportWindow:
     """The hours ``[start, end)`` that the reports cover at ``as_of``, which is floored to the hour.
 
-    With ``include_last_hour`` the window runs up to ``as_of`` and so is seven hours long.
+    The window is ``length`` hours long. With ``include_last_hour`` it also runs on up to ``as_of``.
     """
 
-    def __init__(self, as_of: Time, include_last_hour: bool = False):
+    def __init__(self, as_of: Time, include_last_hour: bool = False, length: int = REPORT_HOURS):
         self.as_of = require_hour(as_of)
         self.include_last_hour = include_last_hour
-        self.start = self.as_of - timedelta(hours=LAST_REPORT_DELAY)
+        self.start = self.as_of - timedelta(hours=GRACE_HOURS + length)
         self.end = self.as_of - timedelta(hours=0 if include_last_hour else GRACE_HOURS)
 
     def select(self, events: DataFrame) -> DataFrame:

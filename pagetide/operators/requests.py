@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import format_time, parse_time
 from pagetide.functions.values import parse_requested_id
-from pagetide.operators.events import append_events, count_by, last_names
+from pagetide.operators.events import count_by, last_names, union_all
 from pagetide.operators.joins import join_summary
 from pagetide.operators.ordering import SplitOrder
 from pagetide.operators.questions import distinct_domains
@@ -145,7 +145,7 @@ def full_answers(
         ),
         Question.LATEST_REPORTS: if_asked(reports, Question.LATEST_REPORTS),
     }
-    return append_events(
+    return union_all(
         *(rows.withColumn("query_number", F.lit(asked.value)) for asked, rows in answers.items())
     )
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.events import append_events, by_registered_humans, count_by
+from pagetide.operators.events import by_registered_humans, count_by, union_all
 from pagetide.operators.graphs import page_rank
 from pagetide.operators.ordering import SplitOrder
 from pagetide.operators.questions import distinct_domains
-from pagetide.sources.workspace import materialize
+from pagetide.workspace import materialize
 
 
 def domain_creator_overlap(events: DataFrame) -> DataFrame:
@@ -17,20 +17,19 @@ def domain_creator_overlap(events: DataFrame) -> DataFrame:
     equal remainders of those rows are merged again before they are added to the pairs' totals.
     """
     presence = by_registered_humans(events).select("user_name", "domain").distinct()
-    footprints = presence.groupBy("user_name").agg(
-        F.sort_array(F.collect_list("domain")).alias("domains")
-    )
+    domains = F.sort_array(F.collect_list("domain")).alias("domains")
+    per_creator = presence.groupBy("user_name").agg(domains)
+    footprints = materialize(count_by(per_creator, "domains"), "footprints")
+    members = footprints.select("*", F.posexplode("domains").alias("index", "domain_a"))
     later = F.slice("domains", F.col("index") + 2, F.size("domains")).alias("later_domains")
     shared = (
-        count_by(footprints.where(F.size("domains") > 1), "domains")
-        .select("*", F.posexplode("domains").alias("index", "domain_a"))
-        .groupBy("domain_a", later)
+        members.groupBy("domain_a", later)
         .agg(F.sum("amount").alias("amount"))
         .select("domain_a", F.explode("later_domains").alias("domain_b"), "amount")
         .groupBy("domain_a", "domain_b")
         .agg(F.sum("amount").alias("shared_creators"))
     )
-    sizes = count_by(presence, "domain")
+    sizes = members.groupBy("domain_a").agg(F.sum("amount"))
     common = F.col("shared_creators")
     jaccard = common / (F.col("size_a") + F.col("size_b") - common)
     return (
@@ -55,7 +54,7 @@ def domain_moves(events: DataFrame) -> DataFrame:
 def domain_flow_rank(events: DataFrame) -> DataFrame:
     """Every domain's moves in and out, and its PageRank along those moves."""
     moves = materialize(domain_moves(events), "moves")
-    ends = append_events(
+    ends = union_all(
         distinct_domains(events),
         moves.select(F.col("target").alias("domain"), F.col("weight").alias("moves_in")),
         moves.select(F.col("source").alias("domain"), F.col("weight").alias("moves_out")),

@@ -29,7 +29,7 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
     return pages.groupBy("domain").agg(_distinct_sketch("uri"))
 
 
-def update_page_summaries(summaries: DataFrame, pages: DataFrame) -> DataFrame:
+def add_pages(summaries: DataFrame, pages: DataFrame) -> DataFrame:
     """The summaries with more pages taken in. Pages that they already hold change nothing."""
     both = summaries.unionByName(summarize_pages(pages))
     return both.groupBy("domain").agg(F.hll_union_agg("sketch").alias("sketch"))
@@ -98,7 +98,7 @@ def build_page_filter(pages: DataFrame) -> DataFrame:
 
 
 def screen_pages(pages: DataFrame, page_filter: DataFrame) -> DataFrame:
-    """The distinct pages with ``maybe_stored``, which is false only for a page that surely is new."""
+    """The distinct pages with ``maybe_stored``, which is false only if a page surely is new."""
     words = F.coalesce(page_filter.agg(F.max("words")).scalar(), F.lit(1))
     probes = pages.select("domain", "uri").distinct()
     probes = probes.select("*", _word(words).alias("word"), _page_bits().alias("wanted"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time
 from pagetide.functions.strict_json import with_parsed
 from pagetide.functions.times import format_time, hours, parse_time
-from pagetide.operators.events import append_events, by_bots, count_by, retain_recent
+from pagetide.operators.events import by_bots, count_by, retain_recent, union_all
 from pagetide.operators.ranking import creators_with_titles
 from pagetide.operators.reports import (
     ReportWindow,
@@ -155,7 +155,7 @@ def _reports(
 
 def _serialized(reports: dict[int, DataFrame]) -> DataFrame:
     response = F.to_json("report").alias("response")
-    return append_events(
+    return union_all(
         *(rows.select("as_of", F.lit(rid).alias("rid"), response) for rid, rows in reports.items())
     )
 
@@ -187,7 +187,7 @@ def _window_reports(rows: DataFrame, entry: Column, order: str, refreshes: DataF
     items = rows.select("as_of", F.struct(order, entry.alias("entry")).alias("item"))
     statistics = F.sort_array(F.collect_list("item"))["entry"]
     report = _report(*report_bounds(F.col("as_of")), statistics)
-    return append_events(items, refreshes).groupBy("as_of").agg(report.alias("report"))
+    return union_all(items, refreshes).groupBy("as_of").agg(report.alias("report"))
 
 
 def _hourly_entry(hour: Column, counts: Column) -> Column:

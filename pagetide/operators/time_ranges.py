@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import MICROS_PER_SECOND
 from pagetide.operators.joins import join_summary
 from pagetide.operators.questions import first_entry
-from pagetide.sources.workspace import materialize
+from pagetide.workspace import materialize
 
 _LEVEL_BITS = 5
 # The widest cell spans about 550 years.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import hour_number
 from pagetide.functions.values import ANONYMOUS_ID
-from pagetide.operators.events import append_events, by_registered_humans, count_by
+from pagetide.operators.events import by_registered_humans, count_by, union_all
 from pagetide.operators.joins import with_repeated
 from pagetide.operators.ranking import TOP_CREATORS, leading_name, top_places
 from pagetide.operators.reports import in_sliding_windows
@@ -44,7 +44,7 @@ def activity_rollup(events: DataFrame) -> DataFrame:
     repeats = with_repeated(dated, ["uri"]).cube(cell).agg(grain, surplus)
     page_count = F.sum("amount") - F.coalesce(F.sum("repeats"), F.lit(0))
     return (
-        append_events(creators, repeats)
+        union_all(creators, repeats)
         .groupBy("grain", *cell)
         .agg(*totals, page_count.alias("page_count"), F.sum("creator_count").alias("creator_count"))
     )
@@ -52,7 +52,7 @@ def activity_rollup(events: DataFrame) -> DataFrame:
 
 def domain_page_growth(events: DataFrame, stored_pages: DataFrame) -> DataFrame:
     """Each domain's new and total distinct pages by hour, on top of the stored pages."""
-    sightings = append_events(
+    sightings = union_all(
         events.select("domain", "uri", "event_hour"), stored_pages.select("domain", "uri")
     )
     # Stored pages have no hour. They sort first and so open each domain's running total.

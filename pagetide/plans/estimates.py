@@ -1,29 +1,27 @@
 """Estimates from stored summaries, and predictions from learned models."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagetide.functions.arguments import Time, require_time
-from pagetide.models import bots, forecast, segments
+from pagetide.functions.arguments import Time
+from pagetide.jobs import estimating
+from pagetide.models import forecast
 from pagetide.operators import sketches
 from pagetide.plans.defaults import FIRST_SCORED_DAY, FORECAST_DAY
 from pagetide.sources.dataset import Dataset
-from pagetide.sources.workspace import materialize, new_workspace
+from pagetide.workspace import new_target
 
 
 def approx_domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 for all domains, from written summaries of the stored pages plus the events."""
-    data = Dataset(spark, data_dir)
-    stored = materialize(sketches.summarize_pages(data.table("stored_domain_pages")), "summaries")
-    updated = materialize(sketches.update_page_summaries(stored, data.events()), "summaries")
-    return sketches.estimate_page_counts(updated)
+    data, target = Dataset(spark, data_dir), new_target(spark, "page-summaries")
+    estimating.update_page_summaries(data.table("stored_domain_pages"), target)
+    return sketches.estimate_page_counts(estimating.update_page_summaries(data.events(), target))
 
 
 def approx_window_creators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct creators of every report window, from written hourly summaries."""
-    hours = sketches.summarize_hours(Dataset(spark, data_dir).events())
-    return sketches.estimate_window_creators(materialize(hours, "summaries"))
+    events, target = Dataset(spark, data_dir).events(), new_target(spark, "hour-summaries")
+    return sketches.estimate_window_creators(estimating.write_hour_summaries(events, target))
 
 
 def approx_top_creators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +36,17 @@ def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_known_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events' pages, screened against a written Bloom filter of the stored ones."""
-    data = Dataset(spark, data_dir)
-    page_filter = sketches.build_page_filter(data.table("stored_domain_pages"))
-    return sketches.screen_pages(data.events(), materialize(page_filter, "page-filter"))
+    data, target = Dataset(spark, data_dir), new_target(spark, "page-filter")
+    page_filter = estimating.write_page_filter(data.table("stored_domain_pages"), target)
+    return sketches.screen_pages(data.events(), page_filter)
 
 
 def bot_classifier(
     spark: SparkSession, data_dir: str, first_day: Time = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Learn bots' behavior from the days before ``first_day``, and score the days from then on."""
-    examples = materialize(bots.daily_examples(Dataset(spark, data_dir).events()), "examples")
-    is_past = F.col("event_day") < require_time(first_day).date()
-    model = bots.train(examples.where(is_past))
-    if model is not None:
-        path = f"{new_workspace(spark, 'bot-classifier')}/model"
-        model.save(path)
-        model = LogisticRegressionModel.load(path)
-    return bots.score(examples.where(~is_past), model)
+    events = Dataset(spark, data_dir).events()
+    return estimating.classify_bots(events, first_day, new_target(spark, "bot-model"))
 
 
 def hourly_volume_forecast(
@@ -66,7 +58,5 @@ def hourly_volume_forecast(
 
 def creator_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All creators clustered into five kinds. Each kind's center and size is written out."""
-    profiles = materialize(segments.creator_profiles(Dataset(spark, data_dir).events()), "profiles")
-    segmented = segments.assign_segments(profiles)
-    materialize(segments.segment_centers(segmented), "segment-centers")
-    return segmented
+    events = Dataset(spark, data_dir).events()
+    return estimating.segment_creators(events, new_target(spark, "segment-centers"))

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.jobs import loading
-from pagetide.operators.events import append_events
+from pagetide.operators.events import union_all
 from pagetide.operators.messages import OK, RECORD_KEY
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.event_table import history_rows, numbered_events, record_events
 from pagetide.sources.store import Store
 from pagetide.sources.topic import FolderTopic
-from pagetide.sources.workspace import new_workspace
 from pagetide.streaming import consumer, end_to_end, producer
 from pagetide.streaming.runner import Progress
+from pagetide.workspace import new_target
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history to a topic as nested JSON. Returns the topic's messages."""
-    topic = FolderTopic(spark, new_workspace(spark, "topic"))
+    topic = FolderTopic(spark, new_target(spark, "topic"))
     loading.publish_history(Dataset(spark, data_dir).events(), topic)
     return _messages(topic, "seq").drop("topic")
 
@@ -70,7 +70,7 @@ def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     loading.load_feed(Dataset(spark, data_dir).table("feed_lines"), events, rejects)
     accepted = numbered_events(events.read(), "line_id").withColumn("status", F.lit(OK))
     rejected = rejects.read().select("line_id", F.col("reason").alias("status"))
-    return append_events(accepted, rejected).select("line_id", "status", *EVENT_COLUMNS)
+    return union_all(accepted, rejected).select("line_id", "status", *EVENT_COLUMNS)
 
 
 def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +86,11 @@ def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from the raw feed to the exported pages per user."""
     lines = Dataset(spark, data_dir).stream("feed_lines")
-    return end_to_end.run_chain(lines, new_workspace(spark, "chain"))
+    return end_to_end.run_chain(lines, new_target(spark, "chain"))
 
 
 def _new_store(spark: SparkSession) -> tuple[Store, Progress]:
-    folder = new_workspace(spark, "store")
+    folder = new_target(spark, "store")
     return Store(spark, folder), Progress(f"{folder}/progress")
 
 

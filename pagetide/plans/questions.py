@@ -11,7 +11,7 @@ from pagetide.operators.events import last_names
 from pagetide.plans.defaults import DOMAINS, PAGE_ID, RANGE_END, RANGE_START, USER_IDS
 from pagetide.sources import exports
 from pagetide.sources.dataset import Dataset
-from pagetide.sources.workspace import new_workspace
+from pagetide.workspace import new_target
 
 
 def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def user_activity(
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 5 over all time, saved as JSON files and read back."""
     answer = questions.pages_per_user(last_names(Dataset(spark, data_dir).events()))
-    folder = new_workspace(spark, "export")
+    folder = new_target(spark, "export")
     exports.export_json(answer, folder)
     return exports.read_export(spark, folder, answer.schema)
 
@@ -60,7 +60,7 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         data.table("api_requests"),
         data.stored_lookups(),
         data.table("report_snapshots"),
-        new_workspace(spark, "answers"),
+        new_target(spark, "answers"),
     )
 
 

@@ -9,7 +9,7 @@ from pagetide.operators.reports import ReportWindow
 from pagetide.plans.defaults import AS_OF
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.report_tables import snapshot_table
-from pagetide.sources.workspace import new_workspace
+from pagetide.workspace import new_target
 
 
 def hourly_domain_counts(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -> DataFrame:
@@ -48,7 +48,7 @@ def top_creator_pages(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -
 def publish_reports(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -> DataFrame:
     """Publish one hour's three reports as JSON, into a copy of the snapshot table."""
     data = Dataset(spark, data_dir)
-    table = snapshot_table(spark, f"{new_workspace(spark, 'publish')}/report_snapshots")
+    table = snapshot_table(spark, new_target(spark, "report-snapshots"))
     table.seed(data.table("report_snapshots"))
     return reporting.publish_reports(data.events(), as_of, table)
 
@@ -83,4 +83,4 @@ def _both_windows(as_of: Time) -> list[ReportWindow]:
 
 
 def _target(spark: SparkSession) -> str:
-    return f"{new_workspace(spark, 'backfill')}/report"
+    return new_target(spark, "report")

@@ -18,8 +18,8 @@ from pagetide.schemas import EVENT_COLUMNS, EVENT_JSON
 from pagetide.sources.buffer_csv import HEADER, RECORD_COLUMNS
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.topic import open_topic
-from pagetide.sources.workspace import new_workspace
 from pagetide.streaming.runner import Progress, run_stream
+from pagetide.workspace import new_target
 
 
 def filter_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     records = open_topic(spark, Dataset(spark, data_dir).path("topic_records")).subscribe()
     text = messages.message_text(F.col("msg_value")).alias("message")
     received = records.select(*messages.RECORD_KEY, "msg_time", text)
-    folder = new_workspace(spark, "subscription")
+    folder = new_target(spark, "subscription")
     writer = received.writeStream.format("parquet").option("path", f"{folder}/messages")
     run_stream(spark, writer, Progress(f"{folder}/progress"))
     return spark.read.schema(received.schema).parquet(f"{folder}/messages")
@@ -75,7 +75,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with the topic's events appended, repeats kept."""
-    both = events.append_events(_events(spark, data_dir), normalize_events(spark, data_dir))
+    both = events.union_all(_events(spark, data_dir), normalize_events(spark, data_dir))
     return both.select(*EVENT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pagetide.sources.event_table import EventTable, history_rows, numbered_even
 from pagetide.sources.lookups import open_lookup
 from pagetide.sources.quarantine import rejected_csv_records
 from pagetide.sources.report_tables import snapshot_table
-from pagetide.sources.workspace import new_workspace
+from pagetide.workspace import new_target
 
 
 def upsert_domain_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived buffer files and read them as CSV, setting bad records aside."""
-    folder = new_workspace(spark, "saved-buffer")
+    folder = new_target(spark, "saved-buffer")
     unpack_files(Dataset(spark, data_dir).table("buffer_files"), f"{folder}/files")
     rejects = rejected_csv_records(spark, f"{folder}/rejects")
     return loading.load_buffer(spark, f"{folder}/files", rejects)
@@ -81,25 +81,25 @@ def buffer_restore(
     spark: SparkSession, data_dir: str, as_of: Time = BUFFER_RESTARTED_AT
 ) -> DataFrame:
     """Restart the report buffer from its saved files and the events that arrived since."""
-    events, target = Dataset(spark, data_dir).events(), new_workspace(spark, "restored-buffer")
+    events, target = Dataset(spark, data_dir).events(), new_target(spark, "restored-buffer")
     return loading.restore_buffer(csv_scan(spark, data_dir), events, as_of, target)
 
 
 def buffer_reports(spark: SparkSession, data_dir: str, as_of: Time = BUFFER_SAVED_AT) -> DataFrame:
     """Publish the three reports from the saved buffer files alone."""
-    table = snapshot_table(spark, f"{new_workspace(spark, 'publish')}/report_snapshots")
+    table = snapshot_table(spark, new_target(spark, "report-snapshots"))
     return reporting.publish_buffer_reports(csv_scan(spark, data_dir), as_of, table).drop("as_of")
 
 
 def _new_event_table(spark: SparkSession) -> EventTable:
-    return EventTable(spark, f"{new_workspace(spark, 'history')}/events").create()
+    return EventTable(spark, new_target(spark, "events")).create()
 
 
 def _upsert(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Upsert the events into a copy of a stored table. Returns its rows before and after."""
     data = Dataset(spark, data_dir)
     stored = data.table(f"stored_{name}")
-    table = open_lookup(spark, new_workspace(spark, "lookups"), name)
+    table = open_lookup(spark, new_target(spark, "lookups"), name)
     table.seed(stored)
     table.upsert(data.events())
     return stored, table.files.read().select(stored.columns)

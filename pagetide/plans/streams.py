@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pagetide.sources import report_tables
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.rolling_buffer import RollingBuffer
-from pagetide.sources.workspace import new_workspace
 from pagetide.streaming import delivery, refresh, requests, tables, windows
 from pagetide.streaming.runner import Progress
+from pagetide.workspace import new_target
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession) -> tuple[str, Progress]:
-    folder = new_workspace(spark, "stream")
+    folder = new_target(spark, "stream")
     return f"{folder}/output", Progress(f"{folder}/progress")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.files import Location
 from pagetide.functions.times import format_time, parse_time
 from pagetide.functions.values import format_flag, parse_flag, parse_integer
 from pagetide.session import configure
-from pagetide.sources.files import Location
 
 # The header of a buffer file, and the event columns that its fields hold.
 HEADER = ("time", "domain", "page_title", "user_name", "user_id", "is_bot", "interval")

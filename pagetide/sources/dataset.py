@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.files import Location
 from pagetide.operators.events import from_history
 from pagetide.schemas import INPUT_TABLES
 from pagetide.session import configure
-from pagetide.sources.files import Location
 
 
 def stream_parquet(

@@ -14,8 +14,9 @@ TOPIC = "topic"
 
 # Where a delivery came from. The offset is the topic's, the feed's line id or the history's seq.
 ORIGIN = ("source", "source_partition", "source_offset")
+ORIGIN_SCHEMA = "source string, source_partition int, source_offset bigint"
 
-_SCHEMA = f"source string, source_partition int, source_offset bigint, arrived_at timestamp, {EVENT}"
+_SCHEMA = f"{ORIGIN_SCHEMA}, arrived_at timestamp, {EVENT}"
 
 
 class EventTable(ParquetTable):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagetide.sources.files import Location
+from pagetide.files import Location
 
 
 def export_json(rows: DataFrame, folder: str, split_by: str | None = None) -> None:

@@ -6,10 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagetide.files import Location, OwnFolder
 from pagetide.operators.events import BUFFER_HOURS, retain_recent, stored_seq
 from pagetide.schemas import STORED_SEQ
 from pagetide.session import configure
-from pagetide.sources.files import Location, OwnFolder
 from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable, period_start
 
 _SCHEMA = (
@@ -47,7 +47,8 @@ class RollingBuffer:
 
     def as_rows(self, events: DataFrame) -> DataFrame:
         """``events`` with just the columns that the buffer keeps."""
-        return events.withColumn("seq", stored_seq(events)).select(StructType.fromDDL(_SCHEMA).names)
+        columns = StructType.fromDDL(_SCHEMA).names
+        return events.withColumn("seq", stored_seq(events)).select(columns)
 
     def add(self, events: DataFrame) -> None:
         self._own_table.append(self.as_rows(events))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.events import append_events
+from pagetide.operators.events import union_all
 from pagetide.operators.snapshots import latest_reports
 from pagetide.sources import quarantine
 from pagetide.sources.event_table import EventTable
@@ -54,7 +54,7 @@ class Store:
             for name, table in self.lookups().items()
         ]
         columns = ["table_name", "lookup_key", "uri", "event_time", "user_name"]
-        return append_events(*parts).select(columns)
+        return union_all(*parts).select(columns)
 
     def status(self) -> DataFrame:
         """A consumer's state: a ``row_count`` per table and the ``response`` of each report."""
@@ -66,4 +66,4 @@ class Store:
         reports = latest_reports(self.snapshots().read()).select(
             F.concat(F.lit("report_"), "rid").alias("item"), F.lit(1).alias("row_count"), "response"
         )
-        return append_events(*sizes, reports)
+        return union_all(*sizes, reports)

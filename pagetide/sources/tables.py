@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetide.files import Location, OwnFolder
 from pagetide.session import configure
-from pagetide.sources.files import Location, OwnFolder
-from pagetide.sources.workspace import cached
+from pagetide.workspace import cached
 
 TARGET_FILE_BYTES = 256 * 1024**2
 

@@ -70,9 +70,12 @@ class FolderTopic:
         table = self._table
         return stream_parquet(table.spark, table.folder.path, TOPIC_RECORDS, self._batch_limit)
 
-    def publish(self, records: DataFrame, is_retry: bool = False) -> None:
-        """Add records. A retry adds only those that the first attempt did not."""
-        (self._table.append_missing if is_retry else self._table.append)(records)
+    def publish(self, records: DataFrame, maybe_sent: bool = False) -> None:
+        """Add records. If they were ``maybe_sent`` before, add only those that are missing."""
+        if maybe_sent:
+            self._table.append_missing(records)
+        else:
+            self._table.append(records)
 
 
 class BrokerTopic:
@@ -97,8 +100,8 @@ class BrokerTopic:
         options = self.read_options | self._limit
         return from_kafka(self._spark.readStream.load(format="kafka", **options))
 
-    def publish(self, records: DataFrame, is_retry: bool = False) -> None:
-        """Send records. A retry sends them all again, which consumers see as redeliveries."""
+    def publish(self, records: DataFrame, maybe_sent: bool = False) -> None:
+        """Send all records. Any that were sent before reach the consumers as redeliveries."""
         to_kafka(records).write.save(format="kafka", mode="append", **self.write_options)
 
 

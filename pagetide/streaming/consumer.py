@@ -15,9 +15,9 @@ from pagetide.sources.event_table import topic_rows
 from pagetide.sources.lookups import LookupTable, create_lookups
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable, by_day
-from pagetide.sources.workspace import cached
 from pagetide.streaming.refresh import buffering, rolling, snapshot_publisher
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
+from pagetide.workspace import cached
 
 _CONSUMED = "msg_partition int, msg_offset bigint, msg_time timestamp, batch_id bigint"
 

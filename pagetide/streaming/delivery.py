@@ -5,20 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.files import Location
 from pagetide.functions.times import fetch_times
 from pagetide.operators.matching import TOLERANCE, count_matches
 from pagetide.operators.messages import decode_lines, decode_records, feed_events, topic_events
 from pagetide.session import in_parallel
-from pagetide.sources.event_table import FEED, ORIGIN, TOPIC, feed_rows, topic_rows
-from pagetide.sources.files import Location
+from pagetide.sources.event_table import FEED, ORIGIN, ORIGIN_SCHEMA, TOPIC, feed_rows, topic_rows
 from pagetide.sources.tables import ParquetTable, by_day
-from pagetide.sources.workspace import cached
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
+from pagetide.workspace import cached
 
-_SIGHTINGS = (
-    "source string, source_partition int, source_offset bigint, arrived_at timestamp, "
-    "uri string, event_time timestamp"
-)
+_SIGHTINGS = f"{ORIGIN_SCHEMA}, arrived_at timestamp, uri string, event_time timestamp"
 _MATCHES = "line_id bigint, uri string, event_time timestamp, matches bigint"
 
 

@@ -7,8 +7,8 @@ from pagetide.operators.messages import MALFORMED_JSON, checked_payloads
 from pagetide.session import in_parallel
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import Topic, as_records
-from pagetide.sources.workspace import cached
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
+from pagetide.workspace import cached
 
 
 def produce(lines: DataFrame, topic: Topic, rejects: ParquetTable, progress: Progress) -> None:

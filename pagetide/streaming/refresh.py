@@ -1,8 +1,9 @@
 """Keeping the report buffer and refreshing the reports as the arrival clock advances.
 
 The clock is the greatest ``arrived_at`` so far, so a replay publishes just what a live run would
-have. Micro-batches must come in arrival order; the order of rows inside one does not matter, and
-one batch may span any number of hours.
+have. The order of rows inside a micro-batch does not matter, and one batch may span any number of
+hours. Batches should come in arrival order; if one brings events from before the current hour,
+as a lagging partition may, the current snapshot is corrected but older ones stay as published.
 """
 
 from collections.abc import Callable
@@ -23,23 +24,29 @@ from pagetide.sources.rolling_buffer import RollingBuffer
 from pagetide.sources.tables import ParquetTable
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
 
-_HOUR = timedelta(hours=1)
-
 
 @dataclass(frozen=True)
-class Refresh:
-    """The clock's passage from ``first_hour`` to the last of ``arrival_hours`` in one batch.
+class Arrivals:
+    """What a batch means for the reports.
 
-    ``arrival_hours`` are the new hours in which something arrived. ``events`` are the unexpired
-    events from before the batch and all those of the batch.
+    ``before`` is the hour that the clock had reached, and ``hours`` are the ascending hours in
+    which the batch's events arrived. ``events`` are those events and the buffered ones.
     """
 
-    first_hour: datetime
-    arrival_hours: list[datetime]
+    before: datetime | None
+    hours: list[datetime]
     events: DataFrame
 
+    @property
+    def new_hours(self) -> list[datetime]:
+        return [hour for hour in self.hours if self.before is None or hour > self.before]
+
+    @property
+    def has_stragglers(self) -> bool:
+        return self.before is not None and self.hours[0] < self.before
+
 
-Publisher = Callable[[MicroBatch, Refresh], None]
+Publisher = Callable[[MicroBatch, Arrivals], None]
 
 
 def buffering(buffer: RollingBuffer) -> Step:
@@ -48,26 +55,25 @@ def buffering(buffer: RollingBuffer) -> Step:
 
 
 def rolling(buffer: RollingBuffer, publish: Publisher | None = None) -> Step:
-    """A step that buffers events, calls ``publish`` when the hour changes, and expires old hours.
+    """A step that buffers events, lets ``publish`` report on them, and expires old hours.
 
     The clock moves last, so a retry finds the buffer as the failed attempt did.
     """
 
     def step(batch: MicroBatch) -> None:
-        before = buffer.hour()
-        hours = batch.rows.select(floor_to_hour("arrived_at")).distinct().toArrow()[0].to_pylist()
+        arrival_hours = batch.rows.select(floor_to_hour("arrived_at")).distinct()
+        hours = sorted(arrival_hours.toArrow()[0].to_pylist())
         if not hours:
             return
-        entered = sorted(hour for hour in hours if before is None or hour > before)
-        now = entered[-1] if entered else before
+        before = buffer.hour()
+        now = max(hours[-1], before or hours[-1])
         fresh = _unbuffered(batch, buffer)
         writes = [lambda: buffer.add(retain_recent(fresh, now))]
-        if entered and publish:
-            first_hour = before + _HOUR if before else entered[0]
-            refresh = Refresh(first_hour, entered, fresh.unionByName(buffer.read()))
-            writes.append(lambda: publish(batch, refresh))
+        if publish and hours != [before]:
+            arrivals = Arrivals(before, hours, fresh.unionByName(buffer.read()))
+            writes.append(lambda: publish(batch, arrivals))
         in_parallel(buffer.spark, writes)
-        if entered:
+        if now != before:
             buffer.advance(now)
 
     return step
@@ -76,20 +82,26 @@ def rolling(buffer: RollingBuffer, publish: Publisher | None = None) -> Step:
 def snapshot_publisher(snapshots: ParquetTable) -> Publisher:
     """Publish the three reports for each new hour in which something arrived."""
 
-    def publish(batch: MicroBatch, refresh: Refresh) -> None:
-        batch.append_once(snapshots, live_snapshots(refresh.events, refresh.arrival_hours))
+    def publish(batch: MicroBatch, arrivals: Arrivals) -> None:
+        if arrivals.has_stragglers:
+            snapshots.replace(live_snapshots(arrivals.events, [arrivals.before]), "as_of")
+        if arrivals.new_hours:
+            batch.append_once(snapshots, live_snapshots(arrivals.events, arrivals.new_hours))
 
     return publish
 
 
 def top_creators_publisher(reports: ParquetTable) -> Publisher:
-    """Publish report 3 for each hour that the clock has passed, even one without arrivals."""
+    """Publish report 3 once for each hour that the clock passes, even one without arrivals."""
 
-    def publish(batch: MicroBatch, refresh: Refresh) -> None:
-        first, last = refresh.first_hour, refresh.arrival_hours[-1]
-        windowed = in_live_windows(refresh.events).where(F.col("as_of").between(first, last))
-        hours = (last - first) // _HOUR + 1
-        batch.append_once(reports, creators_with_titles(windowed, ["as_of"], hours))
+    def publish(batch: MicroBatch, arrivals: Arrivals) -> None:
+        if not arrivals.new_hours:
+            return
+        passed, now = arrivals.before or arrivals.hours[0], arrivals.hours[-1]
+        due = (F.col("as_of") > passed) & (F.col("as_of") <= now)
+        windowed = in_live_windows(arrivals.events).where(due)
+        window_count = (now - passed) // timedelta(hours=1)
+        batch.append_once(reports, creators_with_titles(windowed, ["as_of"], window_count))
 
     return publish
 

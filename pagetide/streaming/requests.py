@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators.requests import requested_page_uris
 from pagetide.sources.tables import ParquetTable
-from pagetide.sources.workspace import cached
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
+from pagetide.workspace import cached
 
 
 def page_answers(spark: SparkSession, path: str) -> ParquetTable:

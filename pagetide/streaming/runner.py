@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pagetide.files import Location
 from pagetide.session import configure, overridden
-from pagetide.sources.files import Location
 from pagetide.sources.tables import ParquetTable
 
 
@@ -33,7 +33,10 @@ class MicroBatch:
 
     def append_once(self, table: ParquetTable, rows: DataFrame) -> None:
         """Append rows derived from this batch. Only a retry pays for looking at the table."""
-        (table.append_missing if self.is_retry else table.append)(rows)
+        if self.is_retry:
+            table.append_missing(rows)
+        else:
+            table.append(rows)
 
 
 Step = Callable[[MicroBatch], None]

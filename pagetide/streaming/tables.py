@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import time_span
-from pagetide.operators.events import EVENT_KEY, append_events
+from pagetide.operators.events import EVENT_KEY, union_all
 from pagetide.operators.reports import late_events
 from pagetide.operators.sessions import SESSION_GAP, as_fragments, merge_sessions
 from pagetide.schemas import USER_DATES
 from pagetide.sources.event_table import EventTable, history_rows
 from pagetide.sources.tables import ParquetTable, by_day
-from pagetide.sources.workspace import cached
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
+from pagetide.workspace import cached
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,7 +75,7 @@ def _add_deliveries(stored: DataFrame, fresh: DataFrame, batch_id: int) -> DataF
     is_counted = F.max("batch_id") == batch_id
     total = F.sum(F.coalesce("deliveries", F.lit(1)))
     return (
-        append_events(fresh, stored)
+        union_all(fresh, stored)
         .groupBy(*EVENT_KEY)
         .agg(
             F.max_by("user_name", "last_seq").alias("user_name"),
@@ -101,7 +101,7 @@ def count_domain_pages(events: DataFrame, target: str, progress: Progress) -> No
     table = page_count_table(events.sparkSession, target).create()
     new_pages = _thinned(events.select("domain", "uri")).dropDuplicates()
     counts = (
-        append_events(new_pages, events.select("domain", "arrived_at"))
+        union_all(new_pages, events.select("domain", "arrived_at"))
         .groupBy("domain")
         .agg(
             F.count("uri").alias("page_count"),

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.files import Location
 from pagetide.functions.times import floor_to_hour, hours
 from pagetide.operators.events import by_bots, count_by
 from pagetide.operators.reports import (
@@ -19,7 +20,6 @@ from pagetide.operators.reports import (
     in_live_windows,
 )
 from pagetide.session import configure
-from pagetide.sources.files import Location
 from pagetide.streaming.runner import Progress, run_stream
 
 _NEVER = "3650000 days"

@@ -1,18 +1,18 @@
 """Working storage that all executors share and that outlives any one of them."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.session import is_local
-from pagetide.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> Location:
+def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -21,12 +21,12 @@ def shared_folder(spark: SparkSession) -> Location:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
         folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    return folder.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh, empty folder in shared storage."""
-    return OwnFolder(shared_folder(spark), f"{purpose}-").path
+def new_target(spark: SparkSession, purpose: str) -> str:
+    """An unused path in shared storage."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts the result only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{new_workspace(spark, purpose)}/rows"
+    path = new_target(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -21,7 +21,10 @@ def stopping_at_write(folder_name: str, mode: str = "append"):
             raise RuntimeError(MESSAGE)
         write(table, rows, asked_mode)
 
-    with mock.patch.object(ParquetTable, "_write", failing), pytest.raises(Exception, match=MESSAGE):
+    with (
+        mock.patch.object(ParquetTable, "_write", failing),
+        pytest.raises(Exception, match=MESSAGE),
+    ):
         yield
 
 

@@ -70,7 +70,8 @@ def test_delay_quantiles_are_own_delays_near_the_right_rank(spark, data):
     assert {row[0]: row[1] for row in rows} == {name: len(own) for name, own in delays.items()}
     for domain, amount, *quantiles in rows:
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
-            first, last = bisect_left(delays[domain], value) + 1, bisect_right(delays[domain], value)
+            first = bisect_left(delays[domain], value) + 1
+            last = bisect_right(delays[domain], value)
             slack = 0.002 * amount + 1
             assert first <= last
             assert first - slack <= share * amount <= last + slack
@@ -78,7 +79,8 @@ def test_delay_quantiles_are_own_delays_near_the_right_rank(spark, data):
 
 def test_page_screen_never_misses_a_stored_page(spark, data):
     stored = set(exact("FROM stored_domain_pages", data))
-    screened = {row[:2]: row[2] for row in as_tuples(estimates.approx_known_pages(spark, str(data)))}
+    rows = as_tuples(estimates.approx_known_pages(spark, str(data)))
+    screened = {(domain, uri): maybe_stored for domain, uri, maybe_stored in rows}
     assert screened.keys() == set(exact("SELECT domain, uri FROM page_creates", data))
     assert all(screened[page] for page in screened.keys() & stored)
     new = screened.keys() - stored
@@ -103,7 +105,8 @@ def test_bot_features_ignore_names_ids_and_labels(spark, odd_data):
     disguised = events.withColumns(
         {"user_name": F.md5("user_name"), "user_id": F.lit(1), "is_bot": ~F.col("is_bot")}
     )
-    assert_same_rows(*(bots.daily_examples(rows).select("behavior") for rows in (disguised, events)))
+    features = [bots.daily_examples(rows).select("behavior") for rows in (disguised, events)]
+    assert_same_rows(*features)
 
 
 def test_forecast_beats_zero_and_the_day_before(spark, large_data):

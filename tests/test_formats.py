@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide import workspace
 from pagetide.jobs import answering
 from pagetide.operators import messages
 from pagetide.schemas import EVENT_COLUMNS
-from pagetide.sources import buffer_csv, exports, feed, topic, workspace
+from pagetide.sources import buffer_csv, exports, feed, topic
 from pagetide.sources.dataset import Dataset
 from tests.comparing import as_tuples, assert_same_rows
 

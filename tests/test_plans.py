@@ -25,7 +25,8 @@ def check_plan(spark, name, folder):
 def checks(request, spark, data_root, odd_data, empty_data):
     """The selected checks, run several at a time because each one's jobs are tiny."""
     folders = {"sample": data_root / "sf0.001", "odd": odd_data, "empty": empty_data}
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if "checks" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

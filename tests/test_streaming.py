@@ -7,10 +7,10 @@ from urllib.parse import unquote
 
 import pytest
 
+from pagetide.operators.events import from_history
 from pagetide.plans import ingest, streams
 from pagetide.plans.catalog import all_plans
 from pagetide.schemas import PAGE_CREATES
-from pagetide.operators.events import from_history
 from pagetide.sources.dataset import stream_parquet
 from pagetide.sources.rolling_buffer import RollingBuffer
 from pagetide.sources.store import Store
@@ -29,13 +29,13 @@ CUTS = [at("27 23:00"), at("30 20:30")]
 class Arrivals:
     """A data folder whose streamed tables grow in three loads, by arrival time."""
 
-    def __init__(self, folder, tables, cuts=CUTS):
-        self.folder, self.tables, self.cuts = folder, tables, cuts
+    def __init__(self, folder, tables):
+        self.folder, self.tables = folder, tables
         write_tables(folder, {name: rows for name, rows in tables.items() if name not in CLOCKS})
 
     def deliver(self, load):
         for name, clock in CLOCKS.items():
-            loads = [(sum(row[clock] >= cut for cut in self.cuts), row) for row in self.tables[name]]
+            loads = [(sum(row[clock] >= cut for cut in CUTS), row) for row in self.tables[name]]
             rows = [row for own_load, row in loads if own_load == load]
             if name == "topic_records":
                 rows += [row for own_load, row in loads if own_load < load][::5]
@@ -46,7 +46,7 @@ class Arrivals:
 def workspace(tmp_path, monkeypatch):
     """Make every call of a plan use the same folder, so that it resumes the call before."""
     for module in (ingest, streams):
-        monkeypatch.setattr(module, "new_workspace", lambda spark, purpose: str(tmp_path / "work"))
+        monkeypatch.setattr(module, "new_target", lambda spark, purpose: str(tmp_path / "work"))
     return tmp_path / "work"
 
 
@@ -86,12 +86,16 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, arrivals,
     run_in_loads(spark, name, arrivals, stopping_before_commit)
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_bot_counts", "stream_state_expiry"])
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_counts", "stream_bot_counts", "stream_state_expiry"]
+)
 def test_open_windows_survive_a_restart(spark, arrivals, name):
     run_in_loads(spark, name, arrivals)
 
 
-@pytest.mark.parametrize("name", ["stream_creator_sessions", "stream_feed_topic_match"])
+@pytest.mark.parametrize(
+    "name", ["consumer_run", "stream_creator_sessions", "stream_feed_topic_match"]
+)
 def test_loads_may_come_out_of_order(spark, arrivals, name):
     run_in_loads(spark, name, arrivals, order=(2, 0, 1))
 
@@ -103,7 +107,8 @@ def test_a_stop_between_buffering_and_publishing_loses_no_refresh(spark, arrival
 def test_a_stop_between_two_writes_leaves_each_event_in_all_outputs(spark, arrivals, workspace):
     run_in_loads(spark, "fanout_write", arrivals, partial(stopping_at_write, "user_pages"))
     store = Store(spark, str(workspace))
-    for table, name in [(store.buffer(), "stream_ingest"), (store.rejected_records(), "topic_rejects")]:
+    outputs = {"stream_ingest": store.buffer(), "topic_rejects": store.rejected_records()}
+    for name, table in outputs.items():
         assert table.read().count() == run_sql(plan_sql(name), arrivals.folder).num_rows
 
 
@@ -111,7 +116,8 @@ def test_expired_hours_leave_the_disk_while_the_stream_runs(spark, arrivals, wor
     for load in range(3):
         arrivals.deliver(load)
     source = stream_parquet(spark, f"{arrivals.folder}/page_creates.parquet", PAGE_CREATES, 1)
-    refresh.keep_buffer(from_history(source), f"{workspace}/buffer", Progress(f"{workspace}/progress"))
+    progress = Progress(f"{workspace}/progress")
+    refresh.keep_buffer(from_history(source), f"{workspace}/buffer", progress)
 
     horizon = RollingBuffer(spark, f"{workspace}/buffer").hour() - timedelta(hours=8)
     kept = [unquote(hour.name.split("=")[1]) for hour in workspace.glob("buffer/*/event_hour=*")]

@@ -35,7 +35,8 @@ def fragmented(data, store):
 def test_compaction_leaves_one_file_per_small_hour_and_the_same_rows(fragmented, tmp_path):
     before = as_tuples(fragmented.read())
     assert fragmented.compact()
-    assert {len(list(hour.glob("*.parquet"))) for hour in tmp_path.glob("events/event_hour=*")} == {1}
+    hours = tmp_path.glob("events/event_hour=*")
+    assert {len(list(hour.glob("*.parquet"))) for hour in hours} == {1}
     assert fragmented.compact() == []
     assert_same_rows(fragmented.read(), before)
 
