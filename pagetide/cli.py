@@ -142,6 +142,13 @@ def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return reporting.publish_reports(_recent_events(spark, args), args.as_of, table)
 
 
+@command("store")
+def fill_missed(spark: SparkSession, args: Arguments) -> None:
+    """Publish the reports of every hour for which the consumer did not."""
+    store = Store(spark, args.store)
+    reporting.fill_missed_refreshes(store.events().events(), store.snapshots())
+
+
 @command("store", "target")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the three reports for every hour of the event table, as flat tables."""

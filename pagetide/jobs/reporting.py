@@ -1,13 +1,18 @@
 """Publishing the reports of one hour, and rebuilding them for the whole history."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time, require_hour
+from pagetide.functions.times import time_span
 from pagetide.operators import reports
-from pagetide.operators.snapshots import buffer_snapshot, snapshot_at
+from pagetide.operators.events import count_by
+from pagetide.operators.snapshots import REPORT_IDS, buffer_snapshot, snapshot_at, snapshots_at
 from pagetide.sources import report_tables
 from pagetide.sources.tables import ParquetTable
+from pagetide.workspace import materialize
 
 
 def publish_reports(events: DataFrame, as_of: Time, snapshots: ParquetTable) -> DataFrame:
@@ -23,6 +28,22 @@ def publish_buffer_reports(records: DataFrame, as_of: Time, snapshots: ParquetTa
     return _publish(buffer_snapshot(records, as_of), as_of, snapshots)
 
 
+def fill_missed_refreshes(events: DataFrame, snapshots: ParquetTable) -> None:
+    """Publish the reports that are missing for any hour from the first arrival to the last.
+
+    That covers outages and refreshes that stopped half way. Published reports stay as they are.
+    """
+    first, last = time_span(events, "arrived_at")
+    if first is None:
+        return
+    start, hour = require_hour(first), timedelta(hours=1)
+    published = count_by(snapshots.read_between(start, last), "as_of")
+    complete = published.where(F.col("amount") >= len(REPORT_IDS)).toArrow()["as_of"].to_pylist()
+    due = {start + step * hour for step in range((last - start) // hour + 1)} - set(complete)
+    if due:
+        snapshots.append_missing(materialize(snapshots_at(events, sorted(due)), "snapshots"))
+
+
 def backfill_hourly_counts(events: DataFrame, target: str) -> DataFrame:
     """Write report 1 for every hour of ``events``, replacing those hours. Returns the table."""
     table = report_tables.hourly_counts_table(events.sparkSession, target)

@@ -17,8 +17,8 @@ from pagetide.functions.times import floor_to_hour, hours
 from pagetide.functions.values import ANONYMOUS_ID, default_user_id
 from pagetide.schemas import STORED_SEQ
 
-# Deliveries that agree in these columns are the same event.
-EVENT_KEY = ("user_id", "event_time", "uri")
+# Deliveries that agree in these columns are the same event. The time leads as it sorts fastest.
+EVENT_KEY = ("event_time", "user_id", "uri")
 
 # An hour leaves the report buffer this many hours after it began.
 BUFFER_HOURS = 8

@@ -76,15 +76,20 @@ class SplitOrder:
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         if not self._cut_count:
             return rows.withColumns({BLOCK: F.lit(0), _CARRY: F.lit(None)})
-        # Only groups that hold a cut span blocks, so neither broadcast exceeds 2 * MAX_BLOCKS rows.
-        cut_groups = rows.sparkSession.range(1).select(F.inline(self._cuts)).select(self.group)
+        # A group spans blocks only at its own cuts, so there are at most 2 * MAX_BLOCKS carries.
+        below, above = (self._owns_cut(F.col(BLOCK) + side) for side in (-1, 0))
+        blocked = self.with_block(rows)
         carries = (
-            self.with_block(rows.join(F.broadcast(cut_groups), self.group, "left_semi"))
+            blocked.where(below | above)
             .groupBy(*self.group, BLOCK)
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, carry)
         )
-        return self.with_block(rows).join(F.broadcast(carries), [*self.group, BLOCK], "left")
+        return blocked.join(F.broadcast(carries), [*self.group, BLOCK], "left")
+
+    def _owns_cut(self, index: Column) -> Column:
+        cut = F.get(self._cuts, index)
+        return F.struct(*self.group) == F.struct(*(cut[name] for name in self.group))
 
 
 def _sample_cuts(

@@ -4,12 +4,13 @@ Equal requests are answered once. A bad request gets a status and never stops th
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import format_time, parse_time
+from pagetide.functions.times import floor_time, format_time, parse_time
 from pagetide.functions.values import parse_requested_id
 from pagetide.operators.events import count_by, last_names, union_all
 from pagetide.operators.joins import join_summary
@@ -17,6 +18,7 @@ from pagetide.operators.ordering import SplitOrder
 from pagetide.operators.questions import distinct_domains
 from pagetide.operators.snapshots import latest_reports
 from pagetide.operators.time_ranges import activity_in_ranges
+from pagetide.workspace import materialize
 
 OK = "ok"
 UNKNOWN_QUERY = "unknown_query"
@@ -97,18 +99,8 @@ def domain_count_at_request(requests: DataFrame, events: DataFrame) -> DataFrame
     """
     asking = requests_for(requests, Question.DOMAIN_PAGE_COUNT).dropna(subset="domain")
     moment = ["domain", "received_at"]
-    arrivals = events.select("domain", "uri", F.col("arrived_at").alias("received_at"))
-    first_arrivals = (
-        arrivals.groupBy("domain", "uri")
-        .agg(F.min("received_at").alias("received_at"))
-        .select(*moment, F.lit(1).alias("new_pages"))
-    )
-    timeline = (
-        first_arrivals.unionByName(asking.select(*moment, F.lit(0).alias("new_pages")))
-        .groupBy(moment)
-        .agg(F.sum("new_pages").alias("new_pages"), (F.min("new_pages") == 0).alias("is_asked"))
-    )
-    order = SplitOrder(arrivals, ["domain"], ["received_at"])
+    timeline = materialize(_timeline(asking.select(moment), events), "timeline")
+    order = SplitOrder(timeline, ["domain"], ["received_at"])
     counts = order.running_sum(timeline, F.col("new_pages"), "page_count").where("is_asked")
     return asking.join(counts, moment).select("request_id", *moment, "page_count")
 
@@ -173,10 +165,29 @@ def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return sized.select("request_id", status.alias("status"), size.alias("answer_size"))
 
 
+def _timeline(asked: DataFrame, events: DataFrame) -> DataFrame:
+    """Per domain and moment, its ``new_pages`` and whether that moment ``is_asked`` about.
+
+    The pages of a minute without requests share one moment, since no answer tells them apart.
+    """
+    time = F.col("received_at")
+    minute = floor_time(time, timedelta(minutes=1)).alias("minute")
+    pages = events.groupBy("domain", "uri").agg(F.min("arrived_at").alias("received_at"))
+    asked_minutes = count_by(asked, "domain", minute)
+    placed = join_summary(pages.select("*", minute), asked_minutes, ["domain", "minute"], "left")
+    moment = F.when(F.col("amount").isNull(), F.col("minute")).otherwise(time)
+    return (
+        placed.select("domain", moment.alias("received_at"), F.lit(1).alias("new_pages"))
+        .unionByName(asked.withColumn("new_pages", F.lit(0)))
+        .groupBy("domain", "received_at")
+        .agg(F.sum("new_pages").alias("new_pages"), (F.min("new_pages") == 0).alias("is_asked"))
+    )
+
+
 def _asked_rows(lookup: DataFrame, requests: DataFrame, question: Question) -> DataFrame:
-    """The rows of a lookup table under the keys that some request asks for."""
-    asks = distinct_asks(requests, question)
-    return join_summary(lookup, asks, list(_PARAMETERS[question]), "left_semi")
+    """The addresses in a lookup table under the keys that some request asks for."""
+    key, asks = list(_PARAMETERS[question]), distinct_asks(requests, question)
+    return join_summary(lookup.select(*key, "uri"), asks, key, "left_semi")
 
 
 def _typed_parameters(question: Question) -> dict[str, Column]:

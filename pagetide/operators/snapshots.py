@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time
 from pagetide.functions.strict_json import with_parsed
 from pagetide.functions.times import format_time, hours, parse_time
-from pagetide.operators.events import by_bots, count_by, retain_recent, union_all
+from pagetide.operators.events import by_bots, count_by, in_hours, retain_recent, union_all
 from pagetide.operators.ranking import creators_with_titles
 from pagetide.operators.reports import (
     ReportWindow,
     arrived_in_time,
     hourly_counts,
     in_live_windows,
+    in_sliding_windows,
     report_bounds,
 )
 
 HOURLY_COUNTS_RID = 1
 BOT_PAGES_RID = 2
 TOP_CREATORS_RID = 3
+REPORT_IDS = (HOURLY_COUNTS_RID, BOT_PAGES_RID, TOP_CREATORS_RID)
 
 _HOURLY_RESPONSE = (
     "array<struct<time_start: string, time_end: string, statistics: array<map<string, bigint>>>>"
@@ -68,12 +70,17 @@ def snapshot_at(events: DataFrame, as_of: Time) -> DataFrame:
     return _serialized(_reports_at(events, as_of))
 
 
+def snapshots_at(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
+    """As :func:`snapshot_at`, for many hours at once."""
+    events = _reported_by(events, refresh_hours)
+    windowed = in_sliding_windows(events).where(_is_due(refresh_hours))
+    return _serialized(_reports(events, windowed, refresh_hours))
+
+
 def live_snapshots(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
     """Three snapshot rows per refresh, each counting only what had arrived in time for it."""
-    due = F.unix_seconds("as_of").isin([int(hour.timestamp()) for hour in refresh_hours])
-    first, last = ReportWindow(min(refresh_hours)), ReportWindow(max(refresh_hours))
-    events = events.where((F.col("event_hour") >= first.start) & (F.col("event_hour") < last.end))
-    windowed = in_live_windows(events).where(due)
+    events = _reported_by(events, refresh_hours)
+    windowed = in_live_windows(events).where(_is_due(refresh_hours))
     return _serialized(_reports(events.where(arrived_in_time()), windowed, refresh_hours))
 
 
@@ -131,6 +138,16 @@ def _is_hourly_entry(entry: Column) -> Column:
     )
 
 
+def _reported_by(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
+    first, last = ReportWindow(min(refresh_hours)), ReportWindow(max(refresh_hours))
+    return in_hours(events, first.start, last.end)
+
+
+def _is_due(refresh_hours: Sequence[datetime]) -> Column:
+    seconds = ", ".join(str(int(hour.timestamp())) for hour in refresh_hours)
+    return F.expr(f"unix_seconds(as_of) IN ({seconds})")
+
+
 def _reports_at(events: DataFrame, as_of: Time) -> dict[int, DataFrame]:
     window = ReportWindow(as_of)
     inside = window.select(events).withColumn("as_of", F.lit(window.as_of))

@@ -9,6 +9,7 @@ from pagetide.operators.reports import ReportWindow
 from pagetide.plans.defaults import AS_OF
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.report_tables import snapshot_table
+from pagetide.sources.tables import ParquetTable
 from pagetide.workspace import new_target
 
 
@@ -48,9 +49,15 @@ def top_creator_pages(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -
 def publish_reports(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -> DataFrame:
     """Publish one hour's three reports as JSON, into a copy of the snapshot table."""
     data = Dataset(spark, data_dir)
-    table = snapshot_table(spark, new_target(spark, "report-snapshots"))
-    table.seed(data.table("report_snapshots"))
-    return reporting.publish_reports(data.events(), as_of, table)
+    return reporting.publish_reports(data.events(), as_of, _copy_of_snapshots(data))
+
+
+def fill_missed_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the snapshot table, with the reports added that any hour of the history lacks."""
+    data = Dataset(spark, data_dir)
+    table = _copy_of_snapshots(data)
+    reporting.fill_missed_refreshes(data.events(), table)
+    return table.read()
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +89,11 @@ def _both_windows(as_of: Time) -> list[ReportWindow]:
     return [ReportWindow(as_of), ReportWindow(as_of, include_last_hour=True)]
 
 
+def _copy_of_snapshots(data: Dataset) -> ParquetTable:
+    table = snapshot_table(data.spark, new_target(data.spark, "report-snapshots"))
+    table.seed(data.table("report_snapshots"))
+    return table
+
+
 def _target(spark: SparkSession) -> str:
     return new_target(spark, "report")

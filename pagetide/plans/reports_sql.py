@@ -57,6 +57,18 @@ FROM {top_twenty(_WINDOW_EVENTS, "as_of")}, generate_series(1, (amount + 999) //
 PUBLISH_REPORTS = f"""
 SELECT * FROM {snapshot_rows(f"(SELECT {HOUR} AS as_of)", _WINDOW_EVENTS, _WINDOW_EVENTS)}"""
 
+_EVERY_HOUR = f"""(
+    SELECT unnest(
+        generate_series(date_trunc('hour', min(arrived_at)), max(arrived_at), INTERVAL 1 HOUR)
+    ) AS as_of
+    FROM {EVENTS}
+)"""
+
+FILL_MISSED_REFRESHES = f"""
+SELECT * FROM {snapshot_rows(_EVERY_HOUR, EVENTS, sliding(EVENTS))}
+ANTI JOIN {SNAPSHOTS} USING (as_of, rid)
+UNION ALL FROM {SNAPSHOTS}"""
+
 LATEST_REPORTS = f"""
 SELECT rid, as_of, response FROM {SNAPSHOTS} QUALIFY as_of = max(as_of) OVER (PARTITION BY rid)"""
 

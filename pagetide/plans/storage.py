@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time
 from pagetide.functions.values import title_from_uri
 from pagetide.jobs import loading, reporting
-from pagetide.operators import changes
 from pagetide.plans.defaults import BUFFER_RESTARTED_AT, BUFFER_SAVED_AT, RANGE_END, RANGE_START
 from pagetide.sources.buffer_csv import unpack_files
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.event_table import EventTable, history_rows, numbered_events
-from pagetide.sources.lookups import open_lookup
+from pagetide.sources.lookups import open_lookup, with_outcome
 from pagetide.sources.quarantine import rejected_csv_records
 from pagetide.sources.report_tables import snapshot_table
 from pagetide.workspace import new_target
@@ -19,22 +18,22 @@ from pagetide.workspace import new_target
 
 def upsert_domain_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events into the stored pages per domain."""
-    return changes.with_novelty(*_upsert(spark, data_dir, "domain_pages"))
+    return _upsert(spark, data_dir, "domain_pages")
 
 
 def upsert_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events into the stored pages per user id."""
-    return changes.with_novelty(*_upsert(spark, data_dir, "user_pages"))
+    return _upsert(spark, data_dir, "user_pages")
 
 
 def upsert_page_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events into the stored addresses per page id."""
-    return changes.with_novelty(*_upsert(spark, data_dir, "page_uris"))
+    return _upsert(spark, data_dir, "page_uris")
 
 
 def upsert_user_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events into the stored dated pages per user, where the last name wins."""
-    return changes.with_outcome(*_upsert(spark, data_dir, "user_dates"))
+    return with_outcome(_upsert(spark, data_dir, "user_dates"))
 
 
 def stored_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +94,10 @@ def _new_event_table(spark: SparkSession) -> EventTable:
     return EventTable(spark, new_target(spark, "events")).create()
 
 
-def _upsert(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert the events into a copy of a stored table. Returns its rows before and after."""
+def _upsert(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Upsert the events into a copy of a stored table. Returns the rows in its files."""
     data = Dataset(spark, data_dir)
-    stored = data.table(f"stored_{name}")
     table = open_lookup(spark, new_target(spark, "lookups"), name)
-    table.seed(stored)
+    table.seed(data.table(f"stored_{name}"))
     table.upsert(data.events())
-    return stored, table.files.read().select(stored.columns)
+    return table.files.read()

@@ -2,9 +2,11 @@
 
 A table has one row per key, and writing a key again replaces its row. There are two ways to write:
 
-* :meth:`LookupTable.upsert` compares with the stored rows, so the files hold each key once.
-* :meth:`LookupTable.put` does not read the table, so a micro-batch costs the same however long the
-  history is. Repeated keys are resolved on reading, until :meth:`LookupTable.compact` drops them.
+* :meth:`LookupTable.upsert` compares with the stored rows, so it adds no key twice.
+* :meth:`LookupTable.put` only appends, so a micro-batch costs the same however long the history
+  is. Repeated keys are resolved on reading, until :meth:`LookupTable.compact` drops them.
+
+A row remembers whether the table was started with its key, so telling what is new takes no join.
 """
 
 from collections.abc import Mapping
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import schemas
-from pagetide.operators.events import EVENT_KEY, last_names, stored_seq
+from pagetide.operators.events import EVENT_KEY, stored_seq
 from pagetide.session import in_parallel
 from pagetide.sources.tables import ParquetTable, by_day
 
@@ -27,7 +29,7 @@ LOOKUP_NAMES = (*_SETS, "user_dates")
 
 
 class LookupTable:
-    """A set of keys. Files are sorted by key, so asking for one skips most row groups."""
+    """A set of keys. Files are sorted by key, so asking for one skips most of each."""
 
     def __init__(self, files: ParquetTable):
         self.files = files
@@ -35,13 +37,13 @@ class LookupTable:
 
     def seed(self, stored: DataFrame) -> None:
         """Start a new table from stored rows. A table that was started before is left alone."""
-        self.files.seed(stored)
+        self.files.seed(stored.withColumn("is_new", F.lit(False)))
 
     def upsert(self, events: DataFrame) -> None:
-        self.files.append_missing(self._one_per_key(events))
+        self.files.append_missing(self._one_per_key(self._rows_of(events)))
 
     def put(self, events: DataFrame) -> None:
-        self.files.append(self._one_per_key(events))
+        self.files.append(self._rows_of(events))
 
     def read(self) -> DataFrame:
         """One row per key. A filter on key columns is applied before the repeats are resolved."""
@@ -52,8 +54,11 @@ class LookupTable:
         if self.files.has_rows():
             self.files.rewrite(self._one_per_key, arrange=self.files.clustered)
 
+    def _rows_of(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("is_new", F.lit(True)).select(self.files.columns)
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.key).distinct()
+        return rows.groupBy(self.key).agg(F.bool_and("is_new").alias("is_new"))
 
 
 class UserDates(LookupTable):
@@ -65,25 +70,46 @@ class UserDates(LookupTable):
 
     def seed(self, stored: DataFrame) -> None:
         unknown = F.struct(F.lit(None), F.lit(None), F.lit(None)).cast(schemas.STORED_SEQ)
-        super().seed(stored.withColumn("seq", unknown))
+        super().seed(stored.withColumns({"seq": unknown, "seeded_name": F.col("user_name")}))
 
     def upsert(self, events: DataFrame) -> None:
-        rows = events.withColumn("seq", stored_seq(events)).select(self.files.columns)
-        self.files.merge(rows, lambda stored, new: self._one_per_key(new.unionByName(stored)))
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._one_per_key(new.unionByName(stored))
+
+        self.files.merge(self._rows_of(events), newest)
+
+    def _rows_of(self, events: DataFrame) -> DataFrame:
+        own = {"seq": stored_seq(events), "seeded_name": F.lit(None).cast("string")}
+        return super()._rows_of(events.withColumns(own))
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return last_names(rows).withColumn("seq", stored_seq(rows)).select(self.files.columns)
+        return rows.groupBy(self.key).agg(
+            F.max_by("user_name", "seq").alias("user_name"),
+            F.max("seq").alias("seq"),
+            F.max("seeded_name").alias("seeded_name"),
+            F.bool_and("is_new").alias("is_new"),
+        )
+
+
+def with_outcome(user_dates: DataFrame) -> DataFrame:
+    """Dated pages, each ``inserted``, ``updated`` or ``unchanged`` since the table was started."""
+    outcome = (
+        F.when(F.col("is_new"), "inserted")
+        .when(F.col("seeded_name").eqNullSafe(F.col("user_name")), "unchanged")
+        .otherwise("updated")
+    )
+    return user_dates.select("user_id", "event_time", "uri", "user_name", outcome.alias("outcome"))
 
 
 def open_lookup(spark: SparkSession, folder: str, name: str) -> LookupTable:
     """The lookup table ``name`` under ``folder``."""
     path = f"{folder}/{name}"
-    if name == "user_dates":
-        schema = f"{schemas.USER_DATES}, seq {schemas.STORED_SEQ}"
-        layout = by_day("event_time")
-        return UserDates(ParquetTable(spark, path, schema, EVENT_KEY, layout, ["event_time"]))
-    schema, key = _SETS[name]
-    return LookupTable(ParquetTable(spark, path, schema, key, sort_by=key))
+    if name in _SETS:
+        schema, key = _SETS[name]
+        return LookupTable(ParquetTable(spark, path, f"{schema}, is_new boolean", key, sort_by=key))
+    schema = f"{schemas.USER_DATES}, seq {schemas.STORED_SEQ}, seeded_name string, is_new boolean"
+    layout = by_day("event_time")
+    return UserDates(ParquetTable(spark, path, schema, EVENT_KEY, layout, sort_by=["event_time"]))
 
 
 def open_lookups(spark: SparkSession, folder: str) -> dict[str, LookupTable]:

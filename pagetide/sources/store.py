@@ -48,9 +48,9 @@ class Store:
     def lookup_rows(self) -> DataFrame:
         """The rows of all four lookup tables in one shape."""
         parts = [
-            table.read().withColumns(
-                {"table_name": F.lit(name), "lookup_key": F.col(table.key[0]).cast("string")}
-            )
+            table.read()
+            .withColumn("table_name", F.lit(name))
+            .withColumn("lookup_key", F.col(table.files.columns[0]).cast("string"))
             for name, table in self.lookups().items()
         ]
         columns = ["table_name", "lookup_key", "uri", "event_time", "user_name"]

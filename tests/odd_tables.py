@@ -249,4 +249,5 @@ def _snapshots() -> list[tuple]:
     responses += [None, json.dumps([whole])[:-1], json.dumps([whole]) + "x"]
     first = at("14 05:00")
     rows = [(first + step * 100 * MINUTE, 1, text) for step, text in enumerate(responses)]
-    return rows + [(first + step * 20 * MINUTE, 2, "{}") for step in (9, 10, 30)]
+    rows += [(first + step * 20 * MINUTE, 2, "{}") for step in (9, 10, 30)]
+    return rows + [(at("26 03:00"), rid, "{}") for rid in (1, 2, 3)] + [(at("26 04:00"), 2, "{}")]
