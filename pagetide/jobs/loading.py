@@ -15,12 +15,12 @@ from pagetide.sources.lookups import create_lookups
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import Topic, as_records
-from pagetide.workspace import cached, materialize
+from pagetide.workspace import materialize, staged
 
 
 def load_feed(lines: DataFrame, events: EventTable, rejects: ParquetTable) -> None:
     """Load captured feed lines: each data line ends up in ``events`` or in ``rejects``."""
-    with cached(messages.decode_lines(lines)) as decoded:
+    with staged(messages.decode_lines(lines), "decoded") as decoded:
         events.append_missing(feed_rows(messages.feed_events(decoded)))
         rejects.append_missing(messages.rejected(decoded))
 
@@ -35,7 +35,7 @@ def merge_replay(records: DataFrame, events: EventTable, rejects: ParquetTable)
 
     Events are recognized by their key, not their offset, so this recovers from lost progress.
     """
-    with cached(messages.decode_records(records)) as decoded:
+    with staged(messages.decode_records(records), "decoded") as decoded:
         latest = last_deliveries(messages.topic_events(decoded))
         events.append_missing(topic_rows(latest), EVENT_KEY)
         rejects.append_missing(messages.rejected(decoded).distinct())

@@ -12,7 +12,7 @@ from pagetide.operators.events import count_by
 from pagetide.operators.snapshots import REPORT_IDS, buffer_snapshot, snapshot_at, snapshots_at
 from pagetide.sources import report_tables
 from pagetide.sources.tables import ParquetTable
-from pagetide.workspace import materialize
+from pagetide.workspace import staged
 
 
 def publish_reports(events: DataFrame, as_of: Time, snapshots: ParquetTable) -> DataFrame:
@@ -41,7 +41,8 @@ def fill_missed_refreshes(events: DataFrame, snapshots: ParquetTable) -> None:
     complete = published.where(F.col("amount") >= len(REPORT_IDS)).toArrow()["as_of"].to_pylist()
     due = {start + step * hour for step in range((last - start) // hour + 1)} - set(complete)
     if due:
-        snapshots.append_missing(materialize(snapshots_at(events, sorted(due)), "snapshots"))
+        with staged(snapshots_at(events, sorted(due)), "snapshots") as rows:
+            snapshots.append_missing(rows)
 
 
 def backfill_hourly_counts(events: DataFrame, target: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A folder of input tables, read in one batch or as streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.files import Location
@@ -7,19 +9,19 @@ from pagetide.operators.events import from_history
 from pagetide.schemas import INPUT_TABLES
 from pagetide.session import configure
 
+# Jobs cache their micro-batch, so a long backlog is taken in parts of at most this size.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": 64 * 1024**3}
+
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, limits: Mapping[str, int] = BOUNDED_BATCHES
 ) -> DataFrame:
     """Stream a Parquet file, or a folder to which files are added, oldest file first."""
     source = Location(spark, path)
     if source.is_file():
         # The file source takes a folder or a pattern, but not the plain path of a file.
         path = source.path.removesuffix(source.name) + "{" + source.name + "}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**limits).parquet(path)
 
 
 class Dataset:
@@ -43,7 +45,9 @@ class Dataset:
         return from_history(self.table("page_creates"))
 
     def event_stream(self) -> DataFrame:
-        return from_history(self.stream("page_creates"))
+        """The history as a stream. Files may be out of arrival order, so a batch takes them all."""
+        path, schema = self.path("page_creates"), INPUT_TABLES["page_creates"]
+        return from_history(stream_parquet(self.spark, path, schema, limits={}))
 
     def stored_lookups(self) -> dict[str, DataFrame]:
         """The four lookup tables as an earlier run left them, by name."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.messages import RECORD_KEY
 from pagetide.schemas import TOPIC_RECORDS
 from pagetide.session import configure
-from pagetide.sources.dataset import stream_parquet
+from pagetide.sources.dataset import BOUNDED_BATCHES, stream_parquet
 from pagetide.sources.tables import ParquetTable
 
 # The name of the topic and its number of partitions.
@@ -57,7 +57,7 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, batch_limit: int | None = None):
         self._table = ParquetTable(spark, path, TOPIC_RECORDS, RECORD_KEY)
-        self._batch_limit = batch_limit
+        self._limits = {"maxFilesPerTrigger": batch_limit} if batch_limit else BOUNDED_BATCHES
 
     def create(self) -> "FolderTopic":
         self._table.create()
@@ -68,7 +68,7 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         table = self._table
-        return stream_parquet(table.spark, table.folder.path, TOPIC_RECORDS, self._batch_limit)
+        return stream_parquet(table.spark, table.folder.path, TOPIC_RECORDS, self._limits)
 
     def publish(self, records: DataFrame, maybe_sent: bool = False) -> None:
         """Add records. If they were ``maybe_sent`` before, add only those that are missing."""
@@ -88,7 +88,7 @@ class BrokerTopic:
         self, spark: SparkSession, servers: str, name: str, batch_limit: int | None = None
     ):
         self._spark = configure(spark)
-        self._limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        self._limits = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
         broker = {"kafka.bootstrap.servers": servers}
         self.read_options = broker | {"subscribe": name, "startingOffsets": "earliest"}
         self.write_options = broker | {"topic": name}
@@ -97,7 +97,7 @@ class BrokerTopic:
         return from_kafka(self._spark.read.load(format="kafka", **self.read_options))
 
     def subscribe(self) -> DataFrame:
-        options = self.read_options | self._limit
+        options = self.read_options | self._limits
         return from_kafka(self._spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, maybe_sent: bool = False) -> None:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.files import Location, OwnFolder
 from pagetide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,6 +42,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are needed only inside a ``with`` block."""
+    spark = rows.sparkSession
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{purpose}-")
+    try:
+        rows.write.parquet(folder.path, "append")
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a ``with`` block. Lost blocks are recomputed from the lineage."""

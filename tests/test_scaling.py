@@ -2,6 +2,8 @@
 
 import pytest
 
+from pagetide.operators.events import count_by
+from pagetide.operators.joins import join_summary
 from pagetide.plans.catalog import all_plans
 
 
@@ -42,3 +44,19 @@ def test_names_are_cut_to_the_top_before_their_shuffle(physical_plan):
 
 def test_a_message_is_parsed_once_into_its_fields(physical_plan):
     assert physical_plan("normalize_events").count('{"sealed_items":[') == 1
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_summary(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id)")
+    joined = join_summary(rows, count_by(rows, "key"), ["key"])
+    assert len(joined.collect()) == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

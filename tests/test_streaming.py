@@ -115,7 +115,8 @@ def test_a_stop_between_two_writes_leaves_each_event_in_all_outputs(spark, arriv
 def test_expired_hours_leave_the_disk_while_the_stream_runs(spark, arrivals, workspace):
     for load in range(3):
         arrivals.deliver(load)
-    source = stream_parquet(spark, f"{arrivals.folder}/page_creates.parquet", PAGE_CREATES, 1)
+    history = f"{arrivals.folder}/page_creates.parquet"
+    source = stream_parquet(spark, history, PAGE_CREATES, {"maxFilesPerTrigger": 1})
     progress = Progress(f"{workspace}/progress")
     refresh.keep_buffer(from_history(source), f"{workspace}/buffer", progress)
 
