@@ -7,9 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# A task merges at most about this many links at a time, which bounds its memory.
-LINKS_PER_CHUNK = 1_000_000
-
 ROOTS_SCHEMA = "node string, root string, root_rank bigint"
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -18,15 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For links ``(left, right, left_rank, right_rank)``, each node's lowest-ranked relative."""
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        size += batch.num_rows
-        if size >= LINKS_PER_CHUNK:
-            yield _roots(pa.Table.from_batches(chunk))
-            chunk, size = [], 0
-    if size:
-        yield _roots(pa.Table.from_batches(chunk))
+    if links := list(batches):
+        yield _roots(pa.Table.from_batches(links))
 
 
 def _roots(links: pa.Table) -> pa.RecordBatch:

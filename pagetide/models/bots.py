@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REGULARIZATION = 0.003
+MAX_ITERATIONS = 15
 SCORE_DECIMALS = 6
 EXAMPLES_PER_TASK = 100_000
 
@@ -59,7 +60,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     # Laying the examples out by their key makes the fit independent of the input's files.
     tasks = sum(sizes) // EXAMPLES_PER_TASK + 1
     rows = _with_features(examples.repartition(tasks, *_EXAMPLE).sortWithinPartitions(_EXAMPLE))
-    regression = LogisticRegression(regParam=REGULARIZATION)
+    regression = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
     return regression.fit(rows.withColumn("label", F.col("is_bot").cast("double")))
 
 

@@ -13,6 +13,8 @@ from pagetide.functions.union_find import ROOTS_SCHEMA, local_roots
 from pagetide.operators.events import union_all
 from pagetide.workspace import materialize
 
+LINKS_PER_TASK = 500_000
+
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
 # A graph of at most this many nodes and links is ranked in memory rather than by many small jobs.
@@ -25,28 +27,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges the nodes that are connected within one task and replaces them by the
     lowest-ranked one. Ranks are hashes drawn anew for each pass, so even a chain shrinks by a
     constant share each time, and the number of passes grows with the logarithm of its length.
+    The last pass is the one whose links fit in a single task.
     """
-    links = materialize(links, "links")
     merges = []
     for seed in itertools.count():
-        merges.append(materialize(_merge_step(links, seed), "merges"))
-        links = _relabelled(links, merges[-1])
-        if links.isEmpty():
-            break
         links = materialize(links.distinct(), "links")
+        tasks = links.count() // LINKS_PER_TASK + 1
+        merges.append(materialize(_merge_step(links, tasks, seed), "merges"))
+        if tasks == 1:
+            break
+        links = _relabelled(links, merges[-1])
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("component", "merged_into")
+        merged = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
         final = F.coalesce("merged_into", "component").alias("component")
-        labels = earlier.join(later, "component", "left").select("node", final)
+        labels = materialize(merged.select("node", final), "components")
     return labels
 
 
-def _merge_step(links: DataFrame, seed: int) -> DataFrame:
+def _merge_step(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
-    # Any split of the links is correct, so rebalancing is free to spread those of a hub.
-    roots = links.hint("rebalance", "left").withColumns(ranks).mapInArrow(local_roots, ROOTS_SCHEMA)
+    # Ranges keep a node's links together, yet cut those of a hub into shares of bounded size.
+    shares = links.repartitionByRange(tasks, "left", "right").withColumns(ranks)
+    roots = shares.mapInArrow(local_roots, ROOTS_SCHEMA)
     lowest = F.min(F.struct("root_rank", "root"))["root"]
     return roots.groupBy("node").agg(lowest.alias("component"))
 

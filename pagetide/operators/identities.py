@@ -16,7 +16,7 @@ from pagetide.operators.ordering import BLOCK, SplitOrder
 from pagetide.operators.ranking import leading_name
 from pagetide.workspace import materialize
 
-ACCOUNT = ("domain", "user_id")
+ACCOUNT = ("user_id", "domain")
 PAGE = ("domain", "uri")
 
 
@@ -84,7 +84,7 @@ def user_name_history(events: DataFrame) -> DataFrame:
     is_inside = F.col("name_number") == own
     return (
         numbered.withColumn("name_number", F.explode(periods.cast("array<int>")))
-        .groupBy(*ACCOUNT, "name_number")
+        .groupBy("domain", "user_id", "name_number")
         .agg(
             F.min(F.when(is_inside, F.col("user_name"))).alias("user_name"),
             F.min("since").alias("valid_from"),

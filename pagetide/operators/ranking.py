@@ -36,38 +36,46 @@ def leading_name() -> Column:
     return F.min(F.struct(-F.col("amount"), "user_name"))["user_name"]
 
 
-def rank_creators(events: DataFrame, by: Sequence[str], k: int = TOP_CREATORS) -> DataFrame:
-    """The ``k`` names with most events per group, and the stretch of ``seq`` that each covers."""
+def creator_counts(events: DataFrame, *by: str | Column) -> DataFrame:
+    """Per name and group, the ``amount`` of events and the stretch of ``seq`` that they cover."""
     position = seq_position(events)
-    counts = events.groupBy(*by, "user_name").agg(
+    return events.groupBy("user_name", *by).agg(
         F.count("*").alias("amount"),
         F.min(position).alias("first_position"),
         F.max(position).alias("last_position"),
     )
-    return top_places(counts, by, k)
 
 
-def leader_events(
-    events: DataFrame, by: Sequence[str], max_groups: int, k: int = TOP_CREATORS
-) -> DataFrame:
-    """The events of each group's top ``k`` names, with the name's ``place`` and ``amount``.
+def add_up_counts(counts: DataFrame, *by: str) -> DataFrame:
+    """Combine :func:`creator_counts` into those of larger groups."""
+    return counts.groupBy("user_name", *by).agg(
+        F.sum("amount").alias("amount"),
+        F.min("first_position").alias("first_position"),
+        F.max("last_position").alias("last_position"),
+    )
 
-    ``max_groups`` is the caller's upper bound on the number of groups.
-    """
-    leaders = rank_creators(events, by, k)
-    if max_groups * k <= MAX_BROADCAST_LEADERS:
+
+def join_leaders(
+    events: DataFrame, leaders: DataFrame, on: Sequence[str], max_leaders: int
+) -> DataFrame:
+    """The events of ranked names. ``max_leaders`` is an upper bound on the rows of ``leaders``."""
+    if max_leaders <= MAX_BROADCAST_LEADERS:
         leaders = F.broadcast(leaders)
-    return events.join(leaders, [*by, "user_name"])
+    return events.join(leaders, [*on, "user_name"])
 
 
-def creators_with_titles(
-    events: DataFrame, by: Sequence[str], max_groups: int, k: int = TOP_CREATORS
+def leader_events(
+    events: DataFrame, by: Sequence[str], groups: int, k: int = TOP_CREATORS
 ) -> DataFrame:
-    """Each group's top ``k`` names with their first ``user_id`` and ``titles`` in arrival order.
+    """The events of the top ``k`` names in each of at most ``groups`` groups, with their place."""
+    return join_leaders(events, top_places(creator_counts(events, *by), by, k), by, groups * k)
+
+
+def with_titles(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From the leaders' events, each leader's first ``user_id`` and ``titles`` in arrival order.
 
-    Only the leaders' titles are shuffled. A long list is sorted in pieces, by different tasks, and
-    the pieces are merely joined end to end. The list must still fit in one row;
-    :func:`title_pages` has no such limit.
+    A long list is sorted in pieces, by different tasks, and the pieces are merely joined end to
+    end. The list must still fit in one row; :func:`title_pages` has no such limit.
     """
     leader = [*by, "place", "user_name", "amount"]
     first, last = F.col("first_position"), F.col("last_position")
@@ -80,8 +88,7 @@ def creators_with_titles(
         F.col("arrivals.page_title").alias("titles"),
     )
     return (
-        leader_events(events, by, max_groups, k)
-        .groupBy(*leader, piece.alias("piece"))
+        events.groupBy(*leader, piece.alias("piece"))
         .agg(arrivals.alias("arrivals"))
         .groupBy(*leader)
         .agg(F.sort_array(F.collect_list(sorted_piece)).alias("pieces"))

@@ -5,6 +5,7 @@ that its stragglers can still arrive. Reports count deliveries, so a redelivered
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,13 @@ from pagetide.functions.times import floor_to_hour, format_time, hour_number, ho
 from pagetide.operators.events import by_bots, count_by, in_hours
 from pagetide.operators.ranking import (
     TOP_CREATORS,
-    creators_with_titles,
+    add_up_counts,
+    creator_counts,
+    join_leaders,
     leader_events,
     title_pages,
+    top_places,
+    with_titles,
 )
 
 REPORT_HOURS = 6
@@ -47,6 +52,42 @@ class ReportWindow:
         return in_hours(events, self.start, self.end)
 
 
+@dataclass(frozen=True)
+class SlidingWindows:
+    """The windows of all ``as_of`` hours, or of those for which the condition ``due`` holds.
+
+    With ``live``, a window counts only the events that arrived before its ``as_of`` hour.
+    """
+
+    live: bool = False
+    due: Column | None = None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row once for each ``as_of`` hour whose window counts it."""
+        return self._counted(rows.withColumn("as_of", _report_delays_from("event_hour", +1)))
+
+    def ranking(self, events: DataFrame, k: int = TOP_CREATORS) -> DataFrame:
+        """Each window's ``k`` busiest names.
+
+        Only hourly totals fan out to the windows, and they do so after the shuffle: a name has a
+        few of them per hour at most, so one task can add up all its windows.
+        """
+        arrival = [floor_to_hour("arrived_at").alias("arrived_at")] if self.live else []
+        hourly = creator_counts(events, "event_hour", *arrival).repartition("user_name")
+        return top_places(add_up_counts(self.spread(hourly), "as_of"), ["as_of"], k)
+
+    def top_creators(self, events: DataFrame, max_windows: int, k: int = TOP_CREATORS) -> DataFrame:
+        """Report 3 for each of at most ``max_windows`` windows. Only leaders' events fan out."""
+        leaders = self.ranking(events, k).withColumn("event_hour", _report_delays_from("as_of", -1))
+        leading = join_leaders(events, leaders, ["event_hour"], max_windows * k * REPORT_HOURS)
+        return with_titles(self._counted(leading), ["as_of"])
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        if self.live:
+            rows = rows.where(F.col("arrived_at") < F.col("as_of"))
+        return rows if self.due is None else rows.where(self.due)
+
+
 def report_bounds(as_of: Column) -> tuple[Column, Column]:
     """The start and end of the six hours that the reports cover at ``as_of``."""
     hour = floor_to_hour(as_of)
@@ -89,18 +130,6 @@ def in_windows(events: DataFrame, windows: Sequence[ReportWindow]) -> DataFrame:
     )
 
 
-def in_sliding_windows(rows: DataFrame) -> DataFrame:
-    """Each row once for each of the six ``as_of`` hours whose window holds its ``event_hour``."""
-    delays = range(FIRST_REPORT_DELAY, LAST_REPORT_DELAY + 1)
-    report_times = F.array(*(F.col("event_hour") + hours(delay) for delay in delays))
-    return rows.withColumn("as_of", F.explode(report_times))
-
-
-def in_live_windows(events: DataFrame) -> DataFrame:
-    """As :func:`in_sliding_windows`, but only for the reports made after the event arrived."""
-    return in_sliding_windows(events).where(F.col("arrived_at") < F.col("as_of"))
-
-
 def hourly_counts(events: DataFrame) -> DataFrame:
     """The number of events per ``event_hour`` and domain."""
     return count_by(events, "event_hour", "domain")
@@ -127,13 +156,13 @@ def bot_pages_by_domain(events: DataFrame, *windows: ReportWindow) -> DataFrame:
 
 def top_creators(events: DataFrame, *windows: ReportWindow, k: int = TOP_CREATORS) -> DataFrame:
     """Report 3: per window, the ``k`` names that created most pages, with id and titles."""
-    windowed = in_windows(events, windows)
-    return _labelled(creators_with_titles(windowed, WINDOW_COLUMNS, len(windows), k))
+    leading = leader_events(in_windows(events, windows), WINDOW_COLUMNS, len(windows), k)
+    return _labelled(with_titles(leading, WINDOW_COLUMNS))
 
 
 def top_creator_events(events: DataFrame, window: ReportWindow, k: int = TOP_CREATORS) -> DataFrame:
     """Every event behind report 3, with its creator's ``place``."""
-    ranked = leader_events(in_windows(events, [window]), WINDOW_COLUMNS, max_groups=1, k=k)
+    ranked = leader_events(in_windows(events, [window]), WINDOW_COLUMNS, groups=1, k=k)
     return ranked.select("place", *events.columns)
 
 
@@ -144,14 +173,20 @@ def top_creator_pages(events: DataFrame, window: ReportWindow, k: int = TOP_CREA
 
 def sliding_bot_counts(events: DataFrame) -> DataFrame:
     """Report 2 for every ``as_of`` hour. Hours are counted first, so only their totals fan out."""
-    windowed = in_sliding_windows(hourly_counts(by_bots(events)))
+    windowed = SlidingWindows().spread(hourly_counts(by_bots(events)))
     return windowed.groupBy("as_of", "domain").agg(F.sum("amount").alias("created_by_bots"))
 
 
 def sliding_top_creators(events: DataFrame, k: int = TOP_CREATORS) -> DataFrame:
     """Report 3 for every ``as_of`` hour."""
     max_windows = REPORT_HOURS * events.select("event_hour").distinct().count()
-    return creators_with_titles(in_sliding_windows(events), ["as_of"], max_windows, k)
+    return SlidingWindows().top_creators(events, max_windows, k)
+
+
+def _report_delays_from(hour: str, direction: int) -> Column:
+    """Generator: from an event hour to its six report times, or back from a report time."""
+    delays = range(FIRST_REPORT_DELAY, LAST_REPORT_DELAY + 1)
+    return F.explode(F.array(*(F.col(hour) + hours(direction * delay) for delay in delays)))
 
 
 def _labelled(report: DataFrame) -> DataFrame:

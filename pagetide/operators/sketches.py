@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROS_PER_SECOND
-from pagetide.operators.reports import in_sliding_windows
+from pagetide.operators.reports import SlidingWindows
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -49,7 +49,7 @@ def summarize_hours(events: DataFrame) -> DataFrame:
 def estimate_window_creators(summaries: DataFrame) -> DataFrame:
     """The events and distinct creators of every report window, from hourly summaries."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("creator_estimate")
-    windows = in_sliding_windows(summaries).groupBy("as_of")
+    windows = SlidingWindows().spread(summaries).groupBy("as_of")
     return windows.agg(F.sum("amount").alias("amount"), estimate)
 
 

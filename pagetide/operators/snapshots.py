@@ -15,13 +15,12 @@ from pagetide.functions.arguments import Time
 from pagetide.functions.strict_json import with_parsed
 from pagetide.functions.times import format_time, hours, parse_time
 from pagetide.operators.events import by_bots, count_by, in_hours, retain_recent, union_all
-from pagetide.operators.ranking import creators_with_titles
+from pagetide.operators.ranking import leader_events, with_titles
 from pagetide.operators.reports import (
     ReportWindow,
+    SlidingWindows,
     arrived_in_time,
     hourly_counts,
-    in_live_windows,
-    in_sliding_windows,
     report_bounds,
 )
 
@@ -70,18 +69,17 @@ def snapshot_at(events: DataFrame, as_of: Time) -> DataFrame:
     return _serialized(_reports_at(events, as_of))
 
 
-def snapshots_at(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
-    """As :func:`snapshot_at`, for many hours at once."""
-    events = _reported_by(events, refresh_hours)
-    windowed = in_sliding_windows(events).where(_is_due(refresh_hours))
-    return _serialized(_reports(events, windowed, refresh_hours))
-
-
-def live_snapshots(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
-    """Three snapshot rows per refresh, each counting only what had arrived in time for it."""
-    events = _reported_by(events, refresh_hours)
-    windowed = in_live_windows(events).where(_is_due(refresh_hours))
-    return _serialized(_reports(events.where(arrived_in_time()), windowed, refresh_hours))
+def snapshots_at(
+    events: DataFrame, refresh_hours: Sequence[datetime], live: bool = False
+) -> DataFrame:
+    """Three snapshot rows per refresh. With ``live`` they count only what had arrived in time."""
+    first, last = ReportWindow(min(refresh_hours)), ReportWindow(max(refresh_hours))
+    events = in_hours(events, first.start, last.end)
+    seconds = ", ".join(str(int(hour.timestamp())) for hour in refresh_hours)
+    windows = SlidingWindows(live, due=F.expr(f"unix_seconds(as_of) IN ({seconds})"))
+    counted = events.where(arrived_in_time()) if live else events
+    creators = windows.top_creators(events, len(refresh_hours))
+    return _serialized(_reports(counted, windows.spread(events), creators, refresh_hours))
 
 
 def buffer_snapshot(records: DataFrame, as_of: Time) -> DataFrame:
@@ -90,10 +88,9 @@ def buffer_snapshot(records: DataFrame, as_of: Time) -> DataFrame:
     Saved records have no arrival order, so their own values order them.
     """
     window = ReportWindow(as_of)
-    buffer = retain_recent(records, window.as_of).withColumns(
-        {"seq": F.struct("event_time", "page_title", "user_id"), "as_of": F.lit(window.as_of)}
-    )
-    return _serialized(_reports(buffer, buffer, [window.as_of]))
+    order = F.struct("event_time", "page_title", "user_id")
+    buffer = retain_recent(records, window.as_of).withColumn("seq", order)
+    return _serialized(_reports_of_one_hour(buffer, window.as_of))
 
 
 def latest_reports(snapshots: DataFrame) -> DataFrame:
@@ -138,30 +135,24 @@ def _is_hourly_entry(entry: Column) -> Column:
     )
 
 
-def _reported_by(events: DataFrame, refresh_hours: Sequence[datetime]) -> DataFrame:
-    first, last = ReportWindow(min(refresh_hours)), ReportWindow(max(refresh_hours))
-    return in_hours(events, first.start, last.end)
-
-
-def _is_due(refresh_hours: Sequence[datetime]) -> Column:
-    seconds = ", ".join(str(int(hour.timestamp())) for hour in refresh_hours)
-    return F.expr(f"unix_seconds(as_of) IN ({seconds})")
-
-
 def _reports_at(events: DataFrame, as_of: Time) -> dict[int, DataFrame]:
     window = ReportWindow(as_of)
-    inside = window.select(events).withColumn("as_of", F.lit(window.as_of))
-    return _reports(inside, inside, [window.as_of])
+    return _reports_of_one_hour(window.select(events), window.as_of)
+
+
+def _reports_of_one_hour(events: DataFrame, as_of: datetime) -> dict[int, DataFrame]:
+    events = events.withColumn("as_of", F.lit(as_of))
+    creators = with_titles(leader_events(events, ["as_of"], groups=1), ["as_of"])
+    return _reports(events, events, creators, [as_of])
 
 
 def _reports(
-    counted: DataFrame, windowed: DataFrame, refresh_hours: Sequence[datetime]
+    counted: DataFrame, windowed: DataFrame, creators: DataFrame, refresh_hours: Sequence[datetime]
 ) -> dict[int, DataFrame]:
-    """``(as_of, report)`` by rid. Report 1 counts ``counted``; the others group ``windowed``."""
+    """``(as_of, report)`` by rid: 1 from ``counted``, 2 from ``windowed``, 3 from ``creators``."""
     refreshes = _refresh_rows(counted.sparkSession, refresh_hours)
     bots = count_by(by_bots(windowed), "as_of", "domain")
     bot_entry = F.struct("domain", F.col("amount").alias("created_by_bots"))
-    creators = creators_with_titles(windowed, ["as_of"], len(refresh_hours))
     creator_entry = F.struct("user_name", "user_id", "amount", "titles")
     return {
         HOURLY_COUNTS_RID: _hourly_reports(counted, refreshes),

@@ -11,7 +11,7 @@ from pagetide.functions.values import ANONYMOUS_ID
 from pagetide.operators.events import by_registered_humans, count_by, union_all
 from pagetide.operators.joins import with_repeated
 from pagetide.operators.ranking import TOP_CREATORS, leading_name, top_places
-from pagetide.operators.reports import in_sliding_windows
+from pagetide.operators.reports import SlidingWindows
 
 # A burst has at least this many pages, and more than this multiple of the earlier hourly mean.
 BURST_MIN_AMOUNT = 5
@@ -81,7 +81,7 @@ def top_creators_per_domain(events: DataFrame, k: int = TOP_CREATORS) -> DataFra
 
 def top_creator_streaks(events: DataFrame, k: int = TOP_CREATORS) -> DataFrame:
     """The runs of consecutive hours that each name spent in the top ``k`` of report 3."""
-    leaders = top_places(count_by(in_sliding_windows(events), "as_of", "user_name"), ["as_of"], k)
+    leaders = SlidingWindows().ranking(events, k)
     # The hour and the count of hours on the list rise together until the name drops off.
     listed_hours = F.row_number().over(Window.partitionBy("user_name").orderBy("as_of"))
     return (

@@ -79,4 +79,5 @@ def _for_one_machine(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     }

@@ -9,15 +9,15 @@ as a lagging partition may, the current snapshot is corrected but older ones sta
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import floor_to_hour
 from pagetide.operators.events import retain_recent
-from pagetide.operators.ranking import creators_with_titles
-from pagetide.operators.reports import in_live_windows
-from pagetide.operators.snapshots import live_snapshots
+from pagetide.operators.reports import SlidingWindows
+from pagetide.operators.snapshots import snapshots_at
 from pagetide.session import in_parallel
 from pagetide.sources.report_tables import snapshot_table, top_creators_table
 from pagetide.sources.rolling_buffer import RollingBuffer
@@ -83,10 +83,11 @@ def snapshot_publisher(snapshots: ParquetTable) -> Publisher:
     """Publish the three reports for each new hour in which something arrived."""
 
     def publish(batch: MicroBatch, arrivals: Arrivals) -> None:
+        reports_at = partial(snapshots_at, arrivals.events, live=True)
         if arrivals.has_stragglers:
-            snapshots.replace(live_snapshots(arrivals.events, [arrivals.before]), "as_of")
+            snapshots.replace(reports_at([arrivals.before]), "as_of")
         if arrivals.new_hours:
-            batch.append_once(snapshots, live_snapshots(arrivals.events, arrivals.new_hours))
+            batch.append_once(snapshots, reports_at(arrivals.new_hours))
 
     return publish
 
@@ -99,9 +100,9 @@ def top_creators_publisher(reports: ParquetTable) -> Publisher:
             return
         passed, now = arrivals.before or arrivals.hours[0], arrivals.hours[-1]
         due = (F.col("as_of") > passed) & (F.col("as_of") <= now)
-        windowed = in_live_windows(arrivals.events).where(due)
         window_count = (now - passed) // timedelta(hours=1)
-        batch.append_once(reports, creators_with_titles(windowed, ["as_of"], window_count))
+        report = SlidingWindows(live=True, due=due).top_creators(arrivals.events, window_count)
+        batch.append_once(reports, report)
 
     return publish
 

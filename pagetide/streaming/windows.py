@@ -14,10 +14,10 @@ from pagetide.operators.events import by_bots, count_by
 from pagetide.operators.reports import (
     FIRST_REPORT_DELAY,
     GRACE_HOURS,
+    SlidingWindows,
     arrived_in_time,
     as_hourly_series,
     first_report_time,
-    in_live_windows,
 )
 from pagetide.session import configure
 from pagetide.streaming.runner import Progress, run_stream
@@ -39,7 +39,7 @@ def count_hours(events: DataFrame, target: str, progress: Progress) -> None:
 
 def count_bots(events: DataFrame, target: str, progress: Progress) -> None:
     """Report 2: emit the bot counts of a sliding window at every hour of the arrival clock."""
-    counts = _count_until_due(in_live_windows(by_bots(events)), events)
+    counts = _count_until_due(SlidingWindows(live=True).spread(by_bots(events)), events)
     report = counts.withColumnRenamed("amount", "created_by_bots")
     _append_closed(report, "as_of", target, progress, _FASTEST_WATERMARK)
 

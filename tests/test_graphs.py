@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pagetide.functions import union_find
 from pagetide.operators import graphs
 from pagetide.plans.trends import domain_flow_rank
 from tests.odd_tables import at, write_tables
@@ -31,11 +30,8 @@ def components_by_search(links):
 
 
 @pytest.mark.parametrize("links_per_task", [40, 1_000_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(
-    spark, settings, monkeypatch, links_per_task
-):
-    monkeypatch.setattr(union_find, "LINKS_PER_CHUNK", links_per_task)
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", links_per_task)
     draw = random.Random(1)
     links = list(pairwise(f"chain {step:04}" for step in range(600)))
     links += [("", f"spoke {spoke}") for spoke in range(400)] + [("😀", "😀")]
