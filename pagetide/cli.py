@@ -19,7 +19,7 @@ from pagetide.sources.feed import read_captures, stream_captures
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import open_topic
-from pagetide.streaming import consumer, end_to_end, producer
+from pagetide.streaming import consumer, delivery, end_to_end, producer, refresh, tables, windows
 from pagetide.streaming.runner import Progress
 
 Arguments = argparse.Namespace
@@ -27,7 +27,19 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 SHOWN_ROWS = 50
 
+_EVENT_STREAM_JOBS = {
+    "hourly-counts": windows.count_hours,
+    "bot-counts": windows.count_bots,
+    "top-creators": refresh.report_top_creators,
+    "snapshots": refresh.refresh_reports,
+    "buffer": refresh.keep_buffer,
+    "deduplicated": tables.deduplicate,
+    "page-counts": tables.count_domain_pages,
+    "sessions": tables.track_sessions,
+}
+
 _OPTIONS = {
+    "job": {"required": True, "choices": list(_EVENT_STREAM_JOBS)},
     "feed": {"required": True, "help": "Parquet table of feed lines"},
     "captures": {"action": "store_true", "help": "the feed is a folder of text captures"},
     "topic": {"required": True, "help": "kafka://host:port/name, or a folder of records"},
@@ -86,6 +98,21 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     consumer.run_consumer(records, store, progress, stored, keep_events=True)
 
 
+@command("job", "history", "target", "progress", "every")
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep one streaming report or table over a folder to which page creations are added."""
+    events = from_history(stream_parquet(spark, args.history, schemas.PAGE_CREATES, limits={}))
+    _EVENT_STREAM_JOBS[args.job](events, args.target, Progress(args.progress, args.every))
+
+
+@command("feed", "captures", "topic", "target", "progress", "every", "output")
+def watch_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare the feed with the topic, and show the events that the producer lost."""
+    lines, records = _feed_stream(spark, args), open_topic(spark, args.topic).subscribe()
+    delivery.watch_delivery(lines, records, args.target, Progress(args.progress, args.every))
+    return delivery.read_matches(spark, args.target).where("matches = 0")
+
+
 @command("feed", "captures", "store")
 def chain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run producer and consumer over the feed, then export the pages per user."""
@@ -129,6 +156,13 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     Store(spark, args.store).compact()
 
 
+@command("store")
+def leftovers(spark: SparkSession, args: Arguments) -> None:
+    """List the expired buffer folders of stopped runs, which are safe to delete."""
+    for folder in Store(spark, args.store).buffer().leftovers():
+        print(folder)
+
+
 @command("store", "output")
 def status(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the size of each table that the consumer keeps, and its latest reports."""

@@ -124,10 +124,10 @@ def page_lineage_groups(events: DataFrame) -> DataFrame:
     pages = events.withColumn("node", F.concat_ws(" ", F.length("domain"), *PAGE))
     site_id = ["domain", "page_id"]
     titled = with_repeated(pages, site_id).select(*site_id, "node").distinct()
-    members = pages.join(connected_components(_links_through(titled, site_id)), "node")
-    versions = members.groupBy("component", *PAGE, "page_id").agg(
-        F.max(F.struct("event_time", "seq", "uri")).alias("latest")
-    )
+    components = connected_components(_links_through(materialize(titled, "titled-ids"), site_id))
+    latest = F.max(F.struct("event_time", "seq", "uri")).alias("latest")
+    members = pages.join(components, "node").groupBy("component", *PAGE, "page_id")
+    versions = materialize(members.agg(latest), "page-versions")
     lineages = versions.groupBy("component").agg(
         F.max("latest")["uri"].alias("latest_uri"),
         F.count_distinct("uri").alias("uri_count"),

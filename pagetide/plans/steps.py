@@ -13,7 +13,7 @@ from pagetide.functions import strict_json, times, values
 from pagetide.functions.arguments import Time, require_id
 from pagetide.operators import events, messages, questions, ranking, reports, snapshots
 from pagetide.operators.reports import ReportWindow
-from pagetide.plans.defaults import AS_OF, DOMAINS, RANGE_END, RANGE_START, USER_IDS
+from pagetide.plans.defaults import AS_OF, DOMAINS, RANGE_END, RANGE_START
 from pagetide.schemas import EVENT_COLUMNS, EVENT_JSON
 from pagetide.sources.buffer_csv import HEADER, RECORD_COLUMNS
 from pagetide.sources.dataset import Dataset
@@ -106,12 +106,10 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir).select(*RECORD_COLUMNS).toDF(*HEADER)
 
 
-def table_scan(
-    spark: SparkSession, data_dir: str, user_ids: Sequence[int | str] = USER_IDS
-) -> DataFrame:
-    """Read the stored pages per user by key, with the filter applied in the scan."""
+def table_scan(spark: SparkSession, data_dir: str, user_id: int | str | None = None) -> DataFrame:
+    """The stored pages per user: the whole table, or one id's with the filter in the scan."""
     stored = Dataset(spark, data_dir).table("stored_user_pages")
-    return events.with_key(stored, "user_id", [require_id(user_id) for user_id in user_ids])
+    return stored if user_id is None else events.with_key(stored, "user_id", [require_id(user_id)])
 
 
 def filter_by_key(

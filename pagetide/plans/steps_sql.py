@@ -1,6 +1,6 @@
 """The results of :mod:`pagetide.plans.steps` in DuckDB SQL, but for the nested reports."""
 
-from pagetide.plans.defaults import DOMAINS, USER_IDS
+from pagetide.plans.defaults import DOMAINS
 from pagetide.plans.ingest_sql import STREAM_INGEST, TOPIC_PUBLISH
 from pagetide.plans.shared_sql import (
     DATA_LINES,
@@ -64,7 +64,7 @@ SELECT event_time AS "time", domain, page_title, user_name, user_id, is_bot,
     event_hour AS "interval"
 FROM {EVENTS}"""
 
-TABLE_SCAN = f"SELECT * FROM stored_user_pages WHERE user_id IN {USER_IDS}"
+TABLE_SCAN = "SELECT * FROM stored_user_pages"
 
 FILTER_BY_KEY = f"{_LISTED} WHERE domain IN {DOMAINS}"
 

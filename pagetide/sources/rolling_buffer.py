@@ -16,7 +16,8 @@ _SCHEMA = (
     f"seq {STORED_SEQ}, arrived_at timestamp, event_time timestamp, domain string, "
     "page_title string, user_name string, user_id bigint, is_bot boolean, event_hour timestamp"
 )
-_CLOCK_FORMAT = "%Y-%m-%dT%H"
+# The clock is an empty marker file per hour, so that moving it is atomic.
+_CLOCK_FORMAT = "%Y-%m-%d/%H"
 
 
 class RollingBuffer:
@@ -24,7 +25,7 @@ class RollingBuffer:
 
     Expiring an hour deletes its folder and rewrites nothing. Each run writes under an id of its
     own and deletes only there. What a stopped run left is read until it expires and ignored from
-    then on; a retention rule of the storage can clear it.
+    then on; :meth:`leftovers` names it for whoever cleans the storage.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,10 +35,11 @@ class RollingBuffer:
 
     def hour(self) -> datetime | None:
         """The latest hour that the buffer was advanced to."""
-        marks = self._clock.names("[0-9]*")
-        if not marks:
-            return None
-        return datetime.strptime(marks[-1], _CLOCK_FORMAT).replace(tzinfo=timezone.utc)
+        for day in reversed(self._clock.names("[0-9]*")):
+            if hours := (self._clock / day).names("[0-9]*"):
+                latest = datetime.strptime(f"{day}/{hours[-1]}", _CLOCK_FORMAT)
+                return latest.replace(tzinfo=timezone.utc)
+        return None
 
     def read(self) -> DataFrame:
         """The events that have not expired."""
@@ -51,21 +53,27 @@ class RollingBuffer:
         return events.withColumn("seq", stored_seq(events)).select(columns)
 
     def add(self, events: DataFrame) -> None:
-        self._own_table.append(self.as_rows(events))
+        self._table(self._own_folder).append(self.as_rows(events))
 
     def advance(self, hour: datetime) -> None:
         """Move the clock to ``hour`` and drop the hours that expire by it."""
         (self._clock / hour.strftime(_CLOCK_FORMAT)).mark()
-        horizon = hour - timedelta(hours=BUFFER_HOURS)
-        periods = self._own_table.periods()
-        self._own_folder.remove_entries(
-            [name for period, name in periods.items() if period_start(period) <= horizon]
-        )
+        self._own_folder.remove_entries(self._expired(self._own_folder, hour))
+
+    def leftovers(self) -> list[str]:
+        """The expired hour folders of earlier runs, which nothing reads any more."""
+        hour = self.hour()
+        runs = [self.folder / name for name in self.folder.names("run=*")] if hour else []
+        return [(run / name).path for run in runs for name in self._expired(run, hour)]
 
     @cached_property
     def _own_folder(self) -> OwnFolder:
         return OwnFolder(self.folder, "run=")
 
-    @cached_property
-    def _own_table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self._own_folder.path, _SCHEMA, ["seq"], BY_EVENT_HOUR)
+    def _table(self, run: Location) -> ParquetTable:
+        return ParquetTable(self.spark, run.path, _SCHEMA, ["seq"], BY_EVENT_HOUR)
+
+    def _expired(self, run: Location, hour: datetime) -> list[str]:
+        horizon = hour - timedelta(hours=BUFFER_HOURS)
+        periods = self._table(run).periods()
+        return [name for period, name in periods.items() if period_start(period) <= horizon]

@@ -36,10 +36,13 @@ def watch_delivery(lines: DataFrame, records: DataFrame, target: str, progress:
     matches = _match_table(spark, target).create()
     path = f"{progress.folder}/sightings"
     sightings = ParquetTable(spark, path, _SIGHTINGS, ORIGIN, by_day("arrived_at"))
-    clocks = Location(spark, progress.folder) / "clocks"
+
+    def clock_note(batch_id: int) -> Location:
+        # Two notes take turns, so a retry still finds the clock of the batch before.
+        return Location(spark, f"{progress.folder}/clock-{batch_id % 2}")
 
     def settle(batch: MicroBatch) -> None:
-        noted = (clocks / str(batch.id - 1)).read_text()
+        noted = clock_note(batch.id - 1).read_text()
         before = datetime.fromisoformat(noted) if noted else None
         with cached(batch.rows) as rows:
             on_topic = F.when(F.col("source") == TOPIC, F.col("arrived_at"))
@@ -53,7 +56,7 @@ def watch_delivery(lines: DataFrame, records: DataFrame, target: str, progress:
                 settled = _settled(rows.unionByName(stored), since, clock)
                 writes.append(lambda: matches.append(settled))
             in_parallel(spark, writes)
-        (clocks / str(batch.id)).write_text(clock.isoformat() if clock else "")
+        clock_note(batch.id).write_text(clock.isoformat() if clock else "")
 
     seen_in_feed = feed_rows(feed_events(decode_lines(lines))).select(sightings.columns)
     seen_on_topic = topic_rows(topic_events(decode_records(records))).select(sightings.columns)

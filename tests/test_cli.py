@@ -5,7 +5,7 @@ import json
 import pytest
 
 from pagetide.cli import main
-from tests.odd_tables import at, message
+from tests.odd_tables import at, message, write_rows
 
 # Made-up events: time, domain, page id, title, address, name, user id, bot flag.
 EVENTS = [
@@ -16,6 +16,11 @@ EVENTS = [
 AS_OF = ["--as-of", "2024-01-01 08:15:00"]
 
 
+def exported(folder, field):
+    lines = [line for file in folder.glob("*.json") for line in file.read_text().splitlines()]
+    return sorted(json.loads(line)[field] for line in lines)
+
+
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     captures, folder = tmp_path_factory.mktemp("captures"), tmp_path_factory.mktemp("deployment")
@@ -45,8 +50,22 @@ def store(spark, tmp_path_factory):
 )
 def test_commands_answer_from_the_store(store, tmp_path, command, field, expected):
     main([*command, "--store", store, "--output", str(tmp_path)])
-    lines = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
-    assert sorted(json.loads(line)[field] for line in lines) == expected
+    assert exported(tmp_path, field) == expected
+
+
+def test_a_loaded_history_is_backfilled_and_answers_a_request_log(spark, odd_data, tmp_path):
+    history = [(seq, at("01 09:00"), *event) for seq, event in enumerate(EVENTS)]
+    write_rows(tmp_path / "history.parquet", "page_creates", history)
+    store = ["--store", f"{tmp_path}/store"]
+    main(["load-history", *store, "--history", f"{tmp_path}/history.parquet"])
+    main(["fill-missed", *store])
+    main(["backfill", *store, "--target", f"{tmp_path}/reports"])
+    requests = ["--requests", f"{odd_data}/api_requests.parquet"]
+    main(["answer", *store, *requests, "--target", f"{tmp_path}/answers"])
+
+    assert spark.read.parquet(f"{tmp_path}/reports/top_creators").count() == 2 * 6
+    assert exported(tmp_path / "answers/query_number=2", "uri") == ["/wiki/A"]
+    assert exported(tmp_path / "answers/query_number=6", "as_of") == ["2024-01-01 09:00:00"] * 3
 
 
 def test_a_plan_runs_by_name(odd_data, capsys):

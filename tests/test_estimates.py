@@ -13,7 +13,7 @@ from pagetide.plans.shared_sql import EVENTS, sliding
 from pagetide.plans.storage_sql import UPSERT_DOMAIN_PAGES
 from pagetide.sources.dataset import Dataset
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-from tests.odd_tables import at
+from tests.odd_tables import at, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,15 @@ def exact(sql, folder):
     return as_tuples(run_sql(sql, folder))
 
 
+def history_of(events, folder):
+    """A data folder with made-up events, each given as time, domain, name and bot flag."""
+    rows = [
+        (seq, time, time, domain, seq, "Page", f"/wiki/{seq}", name, None, is_bot)
+        for seq, (time, domain, name, is_bot) in enumerate(events)
+    ]
+    return str(write_tables(folder, {"page_creates": rows}))
+
+
 def assert_close_counts(estimated, true):
     assert estimated.keys() == true.keys()
     errors = [(abs(estimated[key] - count), count) for key, count in true.items()]
@@ -100,6 +109,20 @@ def test_bot_scores_separate_later_days_and_are_repeatable(spark, large_data):
     assert_same_rows(estimates.bot_classifier(spark, str(large_data)), result)
 
 
+def test_an_unflagged_name_that_works_like_a_bot_scores_like_one(spark, tmp_path):
+    def sitting(name, day, pause, is_bot):
+        times = [at(f"{day} 08:00") + timedelta(seconds=step * pause) for step in range(6)]
+        return [(time, "a.example", name, is_bot) for time in times]
+
+    events = sitting("", 29, 3, False) + sitting("SlowBot", 29, 700, True)
+    for number in range(10):
+        events += sitting(f"Fast {number}", 28, 2 + number, True)
+        events += sitting(f"Slow {number}", 28, 300 + 90 * number, False)
+    scored = estimates.bot_classifier(spark, history_of(events, tmp_path))
+    scores = dict(as_tuples(scored.select("user_name", "bot_score")))
+    assert scores[""] > 0.9 and scores["SlowBot"] < 0.1
+
+
 def test_bot_features_ignore_names_ids_and_labels(spark, odd_data):
     events = Dataset(spark, str(odd_data)).events()
     disguised = events.withColumns(
@@ -122,6 +145,22 @@ def test_forecast_beats_zero_and_the_day_before(spark, large_data):
     assert error < 0.8 * min(baselines)
 
 
+def test_forecast_follows_the_rhythm_and_ignores_a_mass_import(spark, tmp_path):
+    def pages(domain, day, hour, amount):
+        return [(at(f"{day} {hour}:30"), domain, "Ann", False)] * amount
+
+    events = pages("old", 23, 12, 1) + pages("old", 27, 12, 500) + pages("gone", 10, 12, 3)
+    for day in range(24, 30):
+        events += pages("old", day, 12, 8) + pages("old", day, 23, 2)
+    events += pages("", 28, 23, 1) + pages("", 29, 10, 4)
+    result = estimates.hourly_volume_forecast(spark, history_of(events, tmp_path))
+    assert result.count() == 3 * 24
+    assert_same_rows(
+        result.where("forecast > 0").select("domain", F.hour("event_hour"), "forecast"),
+        [("old", 12, 8.0), ("old", 23, 2.0), ("", 10, 4.0)],
+    )
+
+
 def test_forecast_does_not_look_ahead(spark, odd_data):
     events, day = Dataset(spark, str(odd_data)).events(), at("30 00:00")
     with_future = forecast.forecast_day(events, day)

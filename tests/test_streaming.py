@@ -1,8 +1,10 @@
 """Batch boundaries, restarts and repeated batches must not change a stream's result."""
 
+import itertools
 from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
+from unittest import mock
 from urllib.parse import unquote
 
 import pytest
@@ -15,7 +17,7 @@ from pagetide.sources.dataset import stream_parquet
 from pagetide.sources.rolling_buffer import RollingBuffer
 from pagetide.sources.store import Store
 from pagetide.sources.tables import period_start
-from pagetide.streaming import refresh
+from pagetide.streaming import refresh, windows
 from pagetide.streaming.runner import Progress
 from tests.comparing import assert_matches_sql, plan_sql, run_sql
 from tests.failures import stopping_at_write, stopping_before_commit
@@ -123,3 +125,28 @@ def test_expired_hours_leave_the_disk_while_the_stream_runs(spark, arrivals, wor
     horizon = RollingBuffer(spark, f"{workspace}/buffer").hour() - timedelta(hours=8)
     kept = [unquote(hour.name.split("=")[1]) for hour in workspace.glob("buffer/*/event_hour=*")]
     assert min(map(period_start, kept)) == horizon + timedelta(hours=1)
+
+
+def test_expired_hours_of_an_earlier_run_are_named_but_not_deleted(spark, arrivals, workspace):
+    run = partial(streams.stream_state_expiry, spark, str(arrivals.folder))
+    arrivals.deliver(0)
+    run()
+    earlier = sorted(map(str, workspace.glob("output/*/event_hour=*")))
+    arrivals.deliver(2)
+    run()
+    assert earlier and RollingBuffer(spark, f"{workspace}/output").leftovers() == earlier
+
+
+def test_a_stopped_daily_replay_goes_on_with_the_load_that_it_was_given(spark, odd_data, workspace):
+    count, runs = windows.count_hours_by_event_time, itertools.count()
+
+    def stopping_in_third_run(*arguments):
+        if next(runs) == 2:
+            raise InterruptedError
+        count(*arguments)
+
+    with mock.patch.object(windows, "count_hours_by_event_time", stopping_in_third_run):
+        with pytest.raises(InterruptedError):
+            streams.stream_daily_replay(spark, str(odd_data))
+        result = streams.stream_daily_replay(spark, str(odd_data))
+    assert_matches_sql(result, plan_sql("stream_daily_replay"), odd_data)
