@@ -9,6 +9,7 @@ from pagetide.functions.arguments import Time, require_hour
 from pagetide.functions.times import time_span
 from pagetide.operators import messages
 from pagetide.operators.events import EVENT_KEY, last_deliveries, retain_recent, union_all
+from pagetide.session import in_parallel
 from pagetide.sources import buffer_csv
 from pagetide.sources.event_table import EventTable, feed_rows, history_rows, topic_rows
 from pagetide.sources.lookups import create_lookups
@@ -21,8 +22,11 @@ from pagetide.workspace import materialize, staged
 def load_feed(lines: DataFrame, events: EventTable, rejects: ParquetTable) -> None:
     """Load captured feed lines: each data line ends up in ``events`` or in ``rejects``."""
     with staged(messages.decode_lines(lines), "decoded") as decoded:
-        events.append_missing(feed_rows(messages.feed_events(decoded)))
-        rejects.append_missing(messages.rejected(decoded))
+        writes = [
+            lambda: events.append_missing(feed_rows(messages.feed_events(decoded))),
+            lambda: rejects.append_missing(messages.rejected(decoded)),
+        ]
+        in_parallel(events.spark, writes)
 
 
 def quarantine_records(records: DataFrame, rejects: ParquetTable) -> None:
@@ -37,8 +41,11 @@ def merge_replay(records: DataFrame, events: EventTable, rejects: ParquetTable)
     """
     with staged(messages.decode_records(records), "decoded") as decoded:
         latest = last_deliveries(messages.topic_events(decoded))
-        events.append_missing(topic_rows(latest), EVENT_KEY)
-        rejects.append_missing(messages.rejected(decoded).distinct())
+        writes = [
+            lambda: events.append_missing(topic_rows(latest), EVENT_KEY),
+            lambda: rejects.append_missing(messages.rejected(decoded).distinct()),
+        ]
+        in_parallel(events.spark, writes)
 
 
 def load_history(history: DataFrame, store: Store) -> None:

@@ -16,7 +16,7 @@ from pagetide.functions.columns import with_evaluated
 
 # Blocks have about this many rows, or more where there would be too many of them.
 BLOCK_ROWS = 10_000
-MAX_BLOCKS = 20_000
+MAX_BLOCKS = 8000
 SAMPLES_PER_BLOCK = 8
 
 BLOCK = "block"

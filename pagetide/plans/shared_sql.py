@@ -151,7 +151,9 @@ EVENTS = f"""(
 
 SNAPSHOTS = f"(SELECT {utc('as_of')} AS as_of, rid, response FROM report_snapshots)"
 
-STORED_DATES = f"(SELECT * REPLACE ({utc('event_time')} AS event_time) FROM stored_user_dates)"
+STORED_DATES = f"""(
+    SELECT DISTINCT * REPLACE ({utc("event_time")} AS event_time) FROM stored_user_dates
+)"""
 
 REQUESTS = f"""(
     SELECT request_id, {utc("received_at")} AS received_at, query_number, params.domain AS domain,

@@ -20,7 +20,8 @@ WITH fresh AS (
     SELECT domain, event_hour, count(*) AS new_pages FROM fresh GROUP BY ALL
 )
 SELECT *, (sum(new_pages) OVER (PARTITION BY domain ORDER BY event_hour))::BIGINT
-    + (SELECT count(*) FROM stored_domain_pages s WHERE s.domain = hourly.domain) AS total_pages
+    + (SELECT count(DISTINCT uri) FROM stored_domain_pages s WHERE s.domain = hourly.domain)
+    AS total_pages
 FROM hourly"""
 
 TOP_CREATORS_PER_DOMAIN = """

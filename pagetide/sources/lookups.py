@@ -37,7 +37,7 @@ class LookupTable:
 
     def seed(self, stored: DataFrame) -> None:
         """Start a new table from stored rows. A table that was started before is left alone."""
-        self.files.seed(stored.withColumn("is_new", F.lit(False)))
+        self.files.seed(stored.distinct().withColumn("is_new", F.lit(False)))
 
     def upsert(self, events: DataFrame) -> None:
         self.files.append_missing(self._one_per_key(self._rows_of(events)))

@@ -12,6 +12,7 @@ from pagetide.operators.events import EVENT_KEY, union_all
 from pagetide.operators.reports import late_events
 from pagetide.operators.sessions import SESSION_GAP, as_fragments, merge_sessions
 from pagetide.schemas import USER_DATES
+from pagetide.session import in_parallel
 from pagetide.sources.event_table import EventTable, history_rows
 from pagetide.sources.tables import ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
@@ -43,8 +44,11 @@ def route_late_events(events: DataFrame, target: str, late_target: str, progress
     late = late_table(events.sparkSession, late_target).create()
 
     def route(batch: MicroBatch) -> None:
-        batch.append_once(everything, history_rows(batch.rows))
-        batch.append_once(late, late_events(batch.rows))
+        writes = [
+            lambda: batch.append_once(everything, history_rows(batch.rows)),
+            lambda: batch.append_once(late, late_events(batch.rows)),
+        ]
+        in_parallel(events.sparkSession, writes)
 
     for_each_batch(events, route, progress)
 

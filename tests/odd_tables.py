@@ -85,7 +85,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     earlier = draw.sample(history, 80) + _history(draw, 80)
     live = draw.sample(history + earlier, 120) + _history(draw, 120)
     dates = {(row[8] or 0, row[2], row[6]): draw.choice([row[7], "Old", None]) for row in earlier}
-    return {
+    tables = {
         "page_creates": history,
         "topic_records": _records(draw, live),
         "feed_lines": _lines(draw, live),
@@ -99,6 +99,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "api_requests": _requests(draw, history),
         "report_snapshots": _snapshots(),
     }
+    repeats = {name: rows[::7] for name, rows in tables.items() if name.startswith("stored_")}
+    return {name: rows + repeats.get(name, []) for name, rows in tables.items()}
 
 
 def _history(draw: random.Random, size: int) -> list[tuple]:

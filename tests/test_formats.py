@@ -106,7 +106,7 @@ def test_answers_are_written_whole_and_replace_those_of_the_run_before(data, odd
     for_seven = requests.where("query_number = 2 AND params.user_id IN ('7', '007')")
     assert answer(for_seven) == ["query_number=2"]
     written = [(line["user_id"], line["uri"]) for line in json_lines(tmp_path / "query_number=2")]
-    assert sorted(written) == [row for row in odd_rows["stored_user_pages"] if row[0] == 7]
+    assert sorted(written) == sorted(row for row in odd_rows["stored_user_pages"] if row[0] == 7)
 
 
 def test_a_cluster_session_without_a_shared_folder_is_refused():
