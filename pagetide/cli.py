@@ -52,6 +52,7 @@ _OPTIONS = {
     "requests": {"required": True, "help": "Parquet table of logged requests"},
     "target": {"required": True, "help": "folder to write to"},
     "data": {"required": True, "help": "folder of input tables"},
+    "set": {"nargs": "+", "action": "append", "default": [], "metavar": ("PARAMETER", "VALUE")},
     "as-of": {"required": True, "type": require_time, "help": "yyyy-MM-dd HH:mm:ss in UTC"},
     "include-last-hour": {"action": "store_true", "help": "report on seven hours, not six"},
     "start": {"required": True, "type": require_time, "help": "yyyy-MM-dd HH:mm:ss in UTC"},
@@ -260,10 +261,16 @@ def answer(spark: SparkSession, args: Arguments) -> DataFrame:
     return answering.answer_requests(requests, lookups, published, args.target)
 
 
-@command("data", "output")
+@command("data", "set", "output")
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made plan on a folder of input tables."""
-    return all_plans()[args.plan](spark, args.data)
+    plan = all_plans()[args.plan]
+    parameters, given = inspect.signature(plan).parameters, {}
+    for name, *values in args.set:
+        if name not in parameters or not values:
+            raise ValueError(f"--set needs a parameter of {args.plan} and a value, not {name!r}")
+        given[name] = values if isinstance(parameters[name].default, tuple) else values[0]
+    return plan(spark, args.data, **given)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -58,7 +58,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     if len(sizes) < 2:
         return None
     # Laying the examples out by their key makes the fit independent of the input's files.
-    tasks = sum(sizes) // EXAMPLES_PER_TASK + 1
+    tasks = max(2, sum(sizes) // EXAMPLES_PER_TASK)
     rows = _with_features(examples.repartition(tasks, *_EXAMPLE).sortWithinPartitions(_EXAMPLE))
     regression = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
     return regression.fit(rows.withColumn("label", F.col("is_bot").cast("double")))

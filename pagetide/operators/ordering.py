@@ -26,9 +26,9 @@ _CARRY = "_carry"
 class SplitOrder:
     """The order of rows within their groups, cut into blocks.
 
-    ``like`` is a cheap DataFrame with the ``group`` and ``order`` columns and at least as many rows
-    as will be ordered, usually the input before deduplication. These columns must not be null, and
-    must together be unique in the rows that are ordered.
+    ``like`` is sampled for the cuts. It should be cheap to read and distributed like the rows to
+    be ordered; the input before deduplication will do. The ``group`` and ``order`` columns must
+    not be null, and must together be unique in the rows that are ordered.
     """
 
     def __init__(self, like: DataFrame, group: Sequence[str], order: Sequence[str]):
@@ -64,6 +64,7 @@ class SplitOrder:
             step = 2**power
             reached = F.get(self._cuts, passed + (step - 1)) <= key
             rows = rows.withColumn(BLOCK, F.when(reached, passed + step).otherwise(passed))
+        # A filter pushed through the steps would inline each into the next, tripling every time.
         return with_evaluated(rows, BLOCK, passed)
 
     def within_block(self) -> WindowSpec:

@@ -68,8 +68,8 @@ def test_a_loaded_history_is_backfilled_and_answers_a_request_log(spark, odd_dat
     assert exported(tmp_path / "answers/query_number=6", "as_of") == ["2024-01-01 09:00:00"] * 3
 
 
-def test_a_plan_runs_by_name(odd_data, capsys):
-    main(["run", "distinct_domains", "--data", str(odd_data)])
+def test_a_plan_runs_by_name_with_other_arguments(odd_data, capsys):
+    main(["run", "domain_page_count", "--data", str(odd_data), "--set", "domains", "é.example"])
     assert "é.example" in capsys.readouterr().out
 
 

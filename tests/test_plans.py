@@ -27,7 +27,7 @@ def checks(request, spark, data_root, odd_data, empty_data):
     folders = {"sample": data_root / "sf0.001", "odd": odd_data, "empty": empty_data}
     tests = request.session.items
     cases = [test.callspec.params for test in tests if "checks" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(
             check_plan, spark, case["name"], folders[case["data"]]
