@@ -6,7 +6,6 @@ from unittest import mock
 import pytest
 
 from pagetide.sources.tables import ParquetTable
-from pagetide.streaming import runner
 
 MESSAGE = "stopped on purpose"
 
@@ -26,22 +25,3 @@ def stopping_at_write(folder_name: str, mode: str = "append"):
         pytest.raises(Exception, match=MESSAGE),
     ):
         yield
-
-
-@contextmanager
-def stopping_before_commit():
-    """Expect the block's stream to fail after all writes of a batch but before its commit."""
-    register = runner.DataStreamWriter.foreachBatch
-
-    def failing(writer, process):
-        def process_and_fail(rows, batch_id):
-            process(rows, batch_id)
-            raise RuntimeError(MESSAGE)
-
-        return register(writer, process_and_fail)
-
-    with (
-        mock.patch.object(runner.DataStreamWriter, "foreachBatch", failing),
-        pytest.raises(Exception, match=MESSAGE),
-    ):
-        yield

@@ -1,11 +1,10 @@
 """Every plan against its SQL, on sample data, on odd rows and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pagetide.plans.catalog import all_plans
 from tests.comparing import assert_matches_sql, plan_sql
+from tests.side_by_side import started
 
 PLANS = all_plans()
 
@@ -22,22 +21,13 @@ def check_plan(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, odd_data, empty_data):
-    """The selected checks, run several at a time because each one's jobs are tiny."""
+def plan_outcome(request, spark, data_root, odd_data, empty_data):
     folders = {"sample": data_root / "sf0.001", "odd": odd_data, "empty": empty_data}
-    tests = request.session.items
-    cases = [test.callspec.params for test in tests if "checks" in test.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            check_plan, spark, case["name"], folders[case["data"]]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with started(request, lambda name, data: check_plan(spark, name, folders[data])) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name", PLANS)
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_plan_gives_the_result_of_its_sql(checks, data, name):
-    checks[name, data].result()
+def test_plan_gives_the_result_of_its_sql(plan_outcome, data, name):
+    plan_outcome(name=name, data=data)

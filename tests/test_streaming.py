@@ -1,7 +1,7 @@
 """Batch boundaries, restarts and repeated batches must not change a stream's result."""
 
 import itertools
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 from unittest import mock
@@ -20,12 +20,34 @@ from pagetide.sources.tables import period_start
 from pagetide.streaming import refresh, windows
 from pagetide.streaming.runner import Progress
 from tests.comparing import assert_matches_sql, plan_sql, run_sql
-from tests.failures import stopping_at_write, stopping_before_commit
+from tests.failures import stopping_at_write
 from tests.odd_tables import at, write_rows, write_tables
+from tests.side_by_side import started
 
 # The column that holds the arrival time in each table that is streamed.
 CLOCKS = {"page_creates": 1, "topic_records": 2, "feed_lines": 2, "api_requests": 1}
 CUTS = [at("27 23:00"), at("30 20:30")]
+WORK_SETTING = "tests.workFolder"
+
+IN_ARRIVAL_ORDER = [
+    "feed_to_topic",
+    "stream_ingest",
+    "feed_to_answers",
+    "stream_hourly_counts",
+    "stream_bot_counts",
+    "stream_top_creators",
+    "stream_report_refresh",
+    "stream_late_events",
+    "stream_domain_page_counts",
+    "stream_page_requests",
+]
+IN_ANY_ORDER = [
+    "consumer_run",
+    "stream_state_expiry",
+    "stream_dedup",
+    "stream_creator_sessions",
+    "stream_feed_topic_match",
+]
 
 
 class Arrivals:
@@ -44,11 +66,19 @@ class Arrivals:
             write_rows(self.folder / f"{name}.parquet" / f"{load}.parquet", name, rows)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def resuming_plans():
+    """Make plans work in the folder that their session names, so a call resumes the one before."""
+    with ExitStack() as patches:
+        for module in (ingest, streams):
+            patch = mock.patch.object(module, "new_target", lambda s, _: s.conf.get(WORK_SETTING))
+            patches.enter_context(patch)
+        yield
+
+
 @pytest.fixture
-def workspace(tmp_path, monkeypatch):
-    """Make every call of a plan use the same folder, so that it resumes the call before."""
-    for module in (ingest, streams):
-        monkeypatch.setattr(module, "new_target", lambda spark, purpose: str(tmp_path / "work"))
+def workspace(tmp_path, settings):
+    settings({WORK_SETTING: str(tmp_path / "work")})
     return tmp_path / "work"
 
 
@@ -57,57 +87,63 @@ def arrivals(tmp_path, odd_rows, workspace):
     return Arrivals(tmp_path / "data", odd_rows)
 
 
-def run_in_loads(spark, name, arrivals, stopping=nullcontext, order=(0, 1, 2)):
-    """Run a plan after each load. The run for the second one ends as ``stopping`` says."""
-    plan = partial(all_plans()[name], spark, str(arrivals.folder))
-    for load, ending in zip(order, [nullcontext, stopping, nullcontext]):
-        arrivals.deliver(load)
-        with ending():
-            result = plan()
-    assert_matches_sql(result, plan_sql(name), arrivals.folder)
+def undo_last_commits(workspace):
+    """Leave every stream as if it had stopped after its last batch's writes, before the commit."""
+    logs = list(workspace.glob("**/checkpoint/commits"))
+    assert logs
+    for log in logs:
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feed_to_topic",
-        "stream_ingest",
-        "consumer_run",
-        "feed_to_answers",
-        "stream_top_creators",
-        "stream_report_refresh",
-        "stream_late_events",
-        "stream_dedup",
-        "stream_domain_page_counts",
-        "stream_creator_sessions",
-        "stream_page_requests",
-        "stream_feed_topic_match",
-    ],
-)
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, arrivals, name):
-    run_in_loads(spark, name, arrivals, stopping_before_commit)
+@pytest.fixture(scope="module")
+def loads_outcome(request, spark, odd_rows, tmp_path_factory, resuming_plans):
+    def run_in_loads(name, order):
+        folder, session = tmp_path_factory.mktemp(name), spark.newSession()
+        session.conf.set(WORK_SETTING, str(folder / "work"))
+        arrivals = Arrivals(folder / "data", odd_rows)
+        for run, load in enumerate(order):
+            arrivals.deliver(load)
+            result = all_plans()[name](session, str(arrivals.folder))
+            if run == 1:
+                undo_last_commits(folder / "work")
+        assert_matches_sql(result, plan_sql(name), arrivals.folder)
+
+    with started(request, run_in_loads) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_hourly_counts", "stream_bot_counts", "stream_state_expiry"]
+    ("name", "order"),
+    [
+        *((name, (0, 1, 2)) for name in IN_ARRIVAL_ORDER + IN_ANY_ORDER),
+        *((name, (2, 0, 1)) for name in IN_ANY_ORDER),
+    ],
+    ids=str,
 )
-def test_open_windows_survive_a_restart(spark, arrivals, name):
-    run_in_loads(spark, name, arrivals)
+def test_three_loads_with_a_repeated_batch_give_the_batch_result(loads_outcome, name, order):
+    loads_outcome(name=name, order=order)
 
 
-@pytest.mark.parametrize(
-    "name", ["consumer_run", "stream_creator_sessions", "stream_feed_topic_match"]
-)
-def test_loads_may_come_out_of_order(spark, arrivals, name):
-    run_in_loads(spark, name, arrivals, order=(2, 0, 1))
+def run_with_a_stop(spark, name, arrivals, table):
+    """Run a plan after each load, the second time only until it is about to write ``table``."""
+    plan = partial(all_plans()[name], spark, str(arrivals.folder))
+    arrivals.deliver(0)
+    plan()
+    arrivals.deliver(1)
+    with stopping_at_write(table):
+        plan()
+    arrivals.deliver(2)
+    assert_matches_sql(plan(), plan_sql(name), arrivals.folder)
 
 
 def test_a_stop_between_buffering_and_publishing_loses_no_refresh(spark, arrivals):
-    run_in_loads(spark, "stream_report_refresh", arrivals, partial(stopping_at_write, "output"))
+    run_with_a_stop(spark, "stream_report_refresh", arrivals, "output")
 
 
 def test_a_stop_between_two_writes_leaves_each_event_in_all_outputs(spark, arrivals, workspace):
-    run_in_loads(spark, "fanout_write", arrivals, partial(stopping_at_write, "user_pages"))
+    run_with_a_stop(spark, "fanout_write", arrivals, "user_pages")
     store = Store(spark, str(workspace))
     outputs = {"stream_ingest": store.buffer(), "topic_rejects": store.rejected_records()}
     for name, table in outputs.items():
