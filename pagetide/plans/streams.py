@@ -67,7 +67,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event with its last name and number of deliveries, however far apart."""
     target, progress = _locations(spark)
     tables.deduplicate(Dataset(spark, data_dir).event_stream(), target, progress)
-    return tables.deduplicated_table(spark, target).read().drop("batch_id")
+    return tables.deduplicated_table(spark, target).read().drop("batch_id", "event_hour")
 
 
 def stream_domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

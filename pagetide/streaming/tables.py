@@ -14,7 +14,7 @@ from pagetide.operators.sessions import SESSION_GAP, as_fragments, merge_session
 from pagetide.schemas import USER_DATES
 from pagetide.session import in_parallel
 from pagetide.sources.event_table import EventTable, history_rows
-from pagetide.sources.tables import ParquetTable, by_day
+from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
 from pagetide.workspace import cached
 
@@ -55,23 +55,23 @@ def route_late_events(events: DataFrame, target: str, late_target: str, progress
 
 def deduplicated_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per event, stamped with the last batch that delivered it."""
-    schema = f"{USER_DATES}, last_seq bigint, deliveries bigint, batch_id bigint"
-    return ParquetTable(spark, path, schema, EVENT_KEY, by_day("event_time"))
+    details = "last_seq bigint, deliveries bigint, batch_id bigint, event_hour timestamp"
+    return ParquetTable(spark, path, f"{USER_DATES}, {details}", EVENT_KEY, BY_EVENT_HOUR)
 
 
 def deduplicate(events: DataFrame, target: str, progress: Progress) -> None:
     """Keep one row per event, with its last name and its number of deliveries.
 
     The table is the only state. The event's time is part of its key, so a redelivery is looked
-    for in one day's partition, however much later it comes.
+    for in one hour's partition, however much later it comes.
     """
     table = deduplicated_table(events.sparkSession, target).create()
 
     def merge(batch: MicroBatch) -> None:
         table.merge(batch.rows, partial(_add_deliveries, batch_id=batch.id))
 
-    deliveries = events.select(*EVENT_KEY, "user_name", F.col("seq").alias("last_seq"))
-    for_each_batch(deliveries, merge, progress)
+    deliveries = events.select(*EVENT_KEY, "event_hour", "user_name", "seq")
+    for_each_batch(deliveries.withColumnRenamed("seq", "last_seq"), merge, progress)
 
 
 def _add_deliveries(stored: DataFrame, fresh: DataFrame, batch_id: int) -> DataFrame:
@@ -80,7 +80,7 @@ def _add_deliveries(stored: DataFrame, fresh: DataFrame, batch_id: int) -> DataF
     total = F.sum(F.coalesce("deliveries", F.lit(1)))
     return (
         union_all(fresh, stored)
-        .groupBy(*EVENT_KEY)
+        .groupBy(*EVENT_KEY, "event_hour")
         .agg(
             F.max_by("user_name", "last_seq").alias("user_name"),
             F.max("last_seq").alias("last_seq"),
