@@ -1,7 +1,7 @@
 """The consumer: from the topic to the event table, the lookup tables and the reports."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable, by_day
 from pagetide.streaming.refresh import buffering, rolling, snapshot_publisher
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
-from pagetide.workspace import cached
+from pagetide.workspace import cached, staged
 
 _CONSUMED = "msg_partition int, msg_offset bigint, msg_time timestamp, batch_id bigint"
 
@@ -80,25 +80,37 @@ def consume(
     consumed = ParquetTable(spark, path, _CONSUMED, RECORD_KEY, by_day("msg_time"))
 
     def process(batch: MicroBatch) -> None:
-        with ExitStack() as caches:
-            new = caches.enter_context(cached(batch.rows.distinct()))
-            first, last = time_span(new, "msg_time")
-            if first is None:
-                return
-            if consumed.has_rows():
-                earlier = (F.col("batch_id") < batch.id) & F.col("msg_time").between(first, last)
-                seen = consumed.read_between(first, last).where(earlier)
-                new = caches.enter_context(cached(new.join(seen, list(RECORD_KEY), "left_anti")))
+        with _new_records(batch, consumed) as new:
             events = topic_events(new)
             if arrival_order is not None:
                 events = events.withColumn("seq", arrival_order)
-            writes = [partial(step, replace(batch, rows=events)) for step in steps]
-            in_parallel(spark, [*writes, partial(batch.append_once, rejects, rejected(new))])
-            consumed.append(new.withColumn("batch_id", F.lit(batch.id).cast("bigint")))
+            stamped = new.withColumn("batch_id", F.lit(batch.id).cast("bigint"))
+            writes = [
+                *(partial(step, replace(batch, rows=events)) for step in steps),
+                partial(batch.append_once, rejects, rejected(new)),
+                partial(consumed.append, stamped),
+            ]
+            in_parallel(spark, writes)
 
     for_each_batch(decode_records(records), process, progress)
 
 
+@contextmanager
+def _new_records(batch: MicroBatch, consumed: ParquetTable) -> Iterator[DataFrame]:
+    """The batch's records that no earlier batch had, each once and ready to be read many times."""
+    key = list(RECORD_KEY)
+    with cached(batch.rows.distinct()) as records:
+        first, last = time_span(records, "msg_time")
+        if first is not None and consumed.has_rows():
+            earlier = (F.col("batch_id") < batch.id) & F.col("msg_time").between(first, last)
+            seen = consumed.read_between(first, last).where(earlier)
+            if not records.select(key).join(seen, key, "left_semi").isEmpty():
+                with staged(records.join(seen, key, "left_anti"), "new-records") as new:
+                    yield new
+                return
+        yield records
+
+
 def _archiving(store: Store) -> Step:
     table = store.events().create()
     return lambda batch: batch.append_once(table, topic_rows(batch.rows))

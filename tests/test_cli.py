@@ -5,6 +5,7 @@ import json
 import pytest
 
 from pagetide.cli import main
+from tests.comparing import plan_sql, run_sql
 from tests.odd_tables import at, message, write_rows
 
 # Made-up events: time, domain, page id, title, address, name, user id, bot flag.
@@ -68,6 +69,33 @@ def test_a_loaded_history_is_backfilled_and_answers_a_request_log(spark, odd_dat
     assert exported(tmp_path / "answers/query_number=6", "as_of") == ["2024-01-01 09:00:00"] * 3
 
 
+def test_a_replayed_history_is_ingested_or_recovered(spark, tmp_path):
+    history = [(seq, at("01 09:00"), *event) for seq, event in enumerate(EVENTS)]
+    write_rows(tmp_path / "history/0.parquet", "page_creates", history)
+    source, topic = ["--history", f"{tmp_path}/history"], ["--topic", f"{tmp_path}/topic"]
+    main(["replay-history", *source, *topic])
+    main(["ingest", *topic, "--store", f"{tmp_path}/ingested", "--progress", f"{tmp_path}/first"])
+    main(["recover", *topic, "--store", f"{tmp_path}/recovered"])
+    outputs = ["--target", f"{tmp_path}/streamed/events", "--progress", f"{tmp_path}/second"]
+    main(["stream", "--job", "deduplicated", *source, *outputs])
+
+    for store, deliveries in {"ingested": 3, "recovered": 2, "streamed": 2}.items():
+        assert spark.read.parquet(f"{tmp_path}/{store}/events").count() == deliveries
+
+
+def test_feed_commands_agree_with_the_plans(spark, odd_data, tmp_path):
+    feed = ["--feed", f"{odd_data}/feed_lines.parquet"]
+    main(["load-feed", *feed, "--store", f"{tmp_path}/loaded"])
+    valid = run_sql(f"FROM ({plan_sql('feed_backfill')}) WHERE status = 'ok'", odd_data)
+    assert spark.read.parquet(f"{tmp_path}/loaded/events").count() == valid.num_rows
+
+    topic = ["--topic", f"{odd_data}/topic_records.parquet"]
+    outputs = ["--target", f"{tmp_path}/matches", "--progress", f"{tmp_path}/progress"]
+    main(["watch-delivery", *feed, *topic, *outputs, "--output", f"{tmp_path}/lost"])
+    lost = run_sql(f"FROM ({plan_sql('stream_feed_topic_match')}) WHERE matches = 0", odd_data)
+    assert exported(tmp_path / "lost", "line_id") == sorted(lost["line_id"].to_pylist())
+
+
 def test_a_plan_runs_by_name_with_other_arguments(odd_data, capsys):
     main(["run", "domain_page_count", "--data", str(odd_data), "--set", "domains", "é.example"])
     assert "é.example" in capsys.readouterr().out
