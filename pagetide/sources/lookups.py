@@ -35,9 +35,12 @@ class LookupTable:
         self.files = files
         self.key = files.key
 
-    def seed(self, stored: DataFrame) -> None:
-        """Start a new table from stored rows. A table that was started before is left alone."""
-        self.files.seed(stored.distinct().withColumn("is_new", F.lit(False)))
+    def seed(self, stored: DataFrame, keep_repeats: bool = False) -> None:
+        """Start a new table from stored rows. A table that was started before is left alone.
+
+        ``keep_repeats`` saves a shuffle where :meth:`put` is going to add repeats anyway.
+        """
+        self.files.seed(self._seed_rows(stored if keep_repeats else stored.distinct()))
 
     def upsert(self, events: DataFrame) -> None:
         self.files.append_missing(self._one_per_key(self._rows_of(events)))
@@ -54,6 +57,9 @@ class LookupTable:
         if self.files.has_rows():
             self.files.rewrite(self._one_per_key, arrange=self.files.clustered)
 
+    def _seed_rows(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("is_new", F.lit(False))
+
     def _rows_of(self, events: DataFrame) -> DataFrame:
         return events.withColumn("is_new", F.lit(True)).select(self.files.columns)
 
@@ -68,16 +74,17 @@ class UserDates(LookupTable):
     written. That of seeded rows is all nulls, which sorts before any event's.
     """
 
-    def seed(self, stored: DataFrame) -> None:
-        unknown = F.struct(F.lit(None), F.lit(None), F.lit(None)).cast(schemas.STORED_SEQ)
-        super().seed(stored.withColumns({"seq": unknown, "seeded_name": F.col("user_name")}))
-
     def upsert(self, events: DataFrame) -> None:
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             return self._one_per_key(new.unionByName(stored))
 
         self.files.merge(self._rows_of(events), newest)
 
+    def _seed_rows(self, stored: DataFrame) -> DataFrame:
+        unknown = F.struct(F.lit(None), F.lit(None), F.lit(None)).cast(schemas.STORED_SEQ)
+        own = {"seq": unknown, "seeded_name": F.col("user_name")}
+        return super()._seed_rows(stored.withColumns(own))
+
     def _rows_of(self, events: DataFrame) -> DataFrame:
         own = {"seq": stored_seq(events), "seeded_name": F.lit(None).cast("string")}
         return super()._rows_of(events.withColumns(own))
@@ -124,5 +131,8 @@ def create_lookups(
     tables = open_lookups(spark, folder)
     for table in tables.values():
         table.files.create()
-    in_parallel(spark, [partial(tables[name].seed, rows) for name, rows in (stored or {}).items()])
+    seeds = [
+        partial(tables[name].seed, rows, keep_repeats=True) for name, rows in (stored or {}).items()
+    ]
+    in_parallel(spark, seeds)
     return tables
