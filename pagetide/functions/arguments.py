@@ -31,3 +31,10 @@ def require_time(value: Time) -> datetime:
 def require_hour(value: Time) -> datetime:
     """The start of the UTC hour that holds ``value``."""
     return require_time(value).replace(minute=0, second=0, microsecond=0)
+
+
+def require_positive(**values: float) -> None:
+    """Check that sizes and limits, given under their parameter names, are above zero."""
+    for name, value in values.items():
+        if not value > 0:
+            raise ValueError(f"{name} must be positive, not {value!r}")

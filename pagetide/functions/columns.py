@@ -1,5 +1,7 @@
 """Control over how often an expression is computed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     do not pass through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once even if it is read inside an array function."""
+    return F.transform(F.array(costly), lambda value: use(value))[0]

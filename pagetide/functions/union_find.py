@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-ROOTS_SCHEMA = "node string, root string, root_rank bigint"
+ROOTS_SCHEMA = "node {node_type}, root {node_type}, root_rank bigint"
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,11 +26,11 @@ def _roots(links: pa.Table) -> pa.RecordBatch:
     ranks[indexes] = np.concatenate([links["left_rank"], links["right_rank"]])
     by_rank = np.argsort(ranks)
     places = np.argsort(by_rank)
-    roots = by_rank[_lowest_connected(len(nodes), *np.split(places[indexes], 2))[places]]
+    roots = by_rank[lowest_connected(len(nodes), *np.split(places[indexes], 2))[places]]
     return pa.record_batch({"node": nodes, "root": nodes.take(roots), "root_rank": ranks[roots]})
 
 
-def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered below ``count``, the lowest number that each is connected with."""
     parents = np.arange(count)
     while len(left):

@@ -22,7 +22,7 @@ MAX_IN_MEMORY_LINKS = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the links ``(left, right)``, which are text.
+    """``(node, component)`` for every node of the links ``(left, right)``, text or numbers.
 
     Each pass merges the nodes that are connected within one task and replaces them by the
     lowest-ranked one. Ranks are hashes drawn anew for each pass, so even a chain shrinks by a
@@ -50,7 +50,8 @@ def _merge_step(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
     # Ranges keep a node's links together, yet cut those of a hub into shares of bounded size.
     shares = links.repartitionByRange(tasks, "left", "right").withColumns(ranks)
-    roots = shares.mapInArrow(local_roots, ROOTS_SCHEMA)
+    schema = ROOTS_SCHEMA.format(node_type=links.schema["left"].dataType.simpleString())
+    roots = shares.mapInArrow(local_roots, schema)
     lowest = F.min(F.struct("root_rank", "root"))["root"]
     return roots.groupBy("node").agg(lowest.alias("component"))
 

@@ -15,6 +15,8 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached micro-batch shrink to few partitions, and so to few output files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Python workers live outside the executor's heap, so hand them long texts in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These can only be given when a session starts.
