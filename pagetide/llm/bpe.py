@@ -23,7 +23,7 @@ from pagetide.llm.vocabulary import TOKEN, Vocabulary
 
 LEAF_CHARS = 32_768
 
-# A cut moves pre-token borders up to 4 characters, or 16 tokens, away. Agreement must reach further.
+# A cut can move pre-token borders within 4 characters, or 16 tokens. Agreement must reach further.
 _AGREEING_TOKENS = 32
 _LEAVES = "doc_id bigint, version bigint, leaf int"
 

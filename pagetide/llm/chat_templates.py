@@ -7,7 +7,7 @@ from typing import NamedTuple
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
-_MARKED_TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
+_MARKED_TURN = re.compile(f"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n")
 _ESCAPE = re.compile(r"\\(.)")
 
 

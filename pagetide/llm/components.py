@@ -9,7 +9,7 @@ from pagetide.operators.graphs import connected_components
 
 
 class SpanningForest:
-    """Absorbs any number of links between ``size`` numbered rows, in memory that follows ``size``."""
+    """Absorbs any number of links between ``size`` numbered rows, in memory linear in ``size``."""
 
     def __init__(self, size: int):
         self._roots = np.arange(size)

@@ -39,7 +39,7 @@ def uniform_draw(*keys: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same under any partitioning."""
+    """At most ``limit`` rows, chosen by a hash of ``key``, so the same under any partitioning."""
     # Thinning first keeps every partition from sending ``limit`` rows of its own to the final cut.
     share = (1.1 * limit + 100) / max(rows.count(), 1)
     draw = uniform_draw(key)

@@ -56,7 +56,7 @@ class CountMin:
             yield from zip(shards.tolist(), map(bytes, counters), map(bytes, values))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        """``(shard, repeated)``: the summed sketches, as one bit for each counter that reached 2."""
+        """``(shard, repeated)``: the summed sketches, as a bit for each counter that reached 2."""
         by_shard = partials.repartition("shard").sortWithinPartitions("shard")
         return map_rows(by_shard, _add_up, "shard bigint, repeated binary")
 
@@ -77,9 +77,10 @@ class CountMin:
 
         def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
             bits = np.frombuffer(shard["repeated"][0].as_py(), np.uint8)
-            return asked.select(["key"]).filter(CountMin(1).may_repeat(bits, asked["key"].to_numpy()))
+            repeated = CountMin(shards=1).may_repeat(bits, asked["key"].to_numpy())
+            return asked.select(["key"]).filter(repeated)
 
-        routed = keys.select("key").distinct().withColumn("shard", F.pmod("key", F.lit(self.shards)))
+        routed = keys.select("key").distinct().withColumn("shard", F.pmod("key", self.shards))
         paired = routed.groupBy("shard").cogroup(merged.groupBy("shard"))
         return paired.applyInArrow(look_up, "key bigint")
 

@@ -65,5 +65,5 @@ def keep_identified(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 
 def _prediction(model: SubwordModel) -> Column:
-    predict = batch_udf(model.predict, "struct<lang_pred: string, score: double, accepted: boolean>")
-    return predict(text_or_empty())
+    fields = "lang_pred: string, score: double, accepted: boolean"
+    return batch_udf(model.predict, f"struct<{fields}>")(text_or_empty())

@@ -151,7 +151,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens, and where documents begin."""
+    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens, and where pieces begin."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

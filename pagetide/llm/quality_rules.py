@@ -69,7 +69,7 @@ def fit_references(
     texts = docs.select(F.col("lang").cast("string"), text_or_empty())
     texts = texts.where(F.col("lang").isNotNull() & (text != ""))
     counts = statistics.character_counts(text, statistics.words_of(text))
-    # Rounding leaves an exact median at most 1,001 values to count, however many documents there are.
+    # Rounding leaves an exact median at most 1,001 values to count, however large the corpus is.
     medians = [F.median(F.round(F.col("counts")[c] / F.col("size"), 3)) for c in CHARACTER_CLASSES]
     profiles = (
         with_evaluated(texts.withColumn("size", F.length(text)), "counts", counts)
@@ -199,7 +199,7 @@ def _verdict(references: Sequence[Reference], limits: Limits) -> Column:
 
 
 def _compare(found: Column, reference: Column, limits: Limits) -> Column:
-    """Both distances to one reference, led by the ``excess``: the larger as a share of its limit."""
+    """Both distances to a reference, led by the ``excess``: the larger as a share of its limit."""
     n_chars, n_words = (F.greatest(found[size], F.lit(1)) for size in ("n_chars", "n_words"))
     classes = F.array(*(found["classes"][name] / n_chars for name in CHARACTER_CLASSES))
     words = F.transform(
@@ -245,7 +245,9 @@ def _as_constant(references: Sequence[Reference]) -> Column:
         }
         for reference in references
     ]
-    fields = "lang string, class_shares array<double>, words array<string>, word_shares array<double>"
+    fields = (
+        "lang string, class_shares array<double>, words array<string>, word_shares array<double>"
+    )
     return F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
 
 

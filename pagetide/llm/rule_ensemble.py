@@ -60,7 +60,7 @@ class RuleEnsemble:
     def fit(
         cls, statistics: Statistics, labels: np.ndarray, settings: Settings = Settings()
     ) -> "RuleEnsemble":
-        """Learn from rows labelled 0 or 1. With nothing to tell apart, predict their smoothed mean."""
+        """Learn from rows labelled 0 or 1. If no rule parts them, predict their smoothed mean."""
         rules = _propose_rules(statistics, labels, settings) if len(set(labels)) > 1 else []
         if not rules:
             return cls(_prior_log_odds(labels), {})

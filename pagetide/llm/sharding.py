@@ -43,7 +43,7 @@ def document_bytes() -> Column:
 
 
 def hash_bits() -> Column:
-    """The hash of a row's id, spelled like a shard name. The name of its shard is a prefix of it."""
+    """The hash of a row's id, spelled like a shard name. Its shard's name is a prefix of it."""
     return _name(_hash())
 
 
@@ -51,10 +51,10 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with the column ``shard``: ``h`` and the hash prefix, such as ``h0110``.
 
     No shard has more than ``shard_bytes`` of :func:`document_bytes`, except one that holds a single
-    larger document. Rows with the same id, or with none, cannot be parted by any bit. If they exceed
-    the limit, they go to overflow shards such as ``h0110-3-1``, whose numbers alone depend on how
-    the input is partitioned. A null text counts as empty. All rows and columns are kept, but an
-    existing column ``shard`` is replaced.
+    larger document. Rows with the same id, or with none, cannot be parted by any bit. If they
+    exceed the limit, they go to overflow shards such as ``h0110-3-1``, whose numbers alone depend
+    on how the input is partitioned. A null text counts as empty. All rows and columns are kept, but
+    an existing column ``shard`` is replaced.
     """
     require_positive(shard_bytes=shard_bytes)
     rows = docs.select(

@@ -100,7 +100,7 @@ def drop_near_duplicates(
 def spanning_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Links ``(left, right)`` that connect distinct fingerprints ``node`` as all near pairs would."""
+    """Links ``(left, right)`` that connect distinct fingerprints ``node`` as all near pairs do."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}, not {max_distance!r}")
     segments = _segments(max_distance // 2 + 1)

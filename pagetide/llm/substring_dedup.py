@@ -235,4 +235,5 @@ def _cut_out(text: bytes | None, starts: list[int] | None, window: int) -> dict:
     ends = (ordered[np.append(gaps, -1)] + window).tolist()
     offsets = word_offsets(text)
     kept = zip([0, *(offsets[end] for end in ends)], [*(offsets[at] for at in firsts), len(text)])
-    return {"text": b"".join(text[low:high] for low, high in kept), "spans": list(zip(firsts, ends))}
+    rest = b"".join(text[low:high] for low, high in kept)
+    return {"text": rest, "spans": list(zip(firsts, ends))}

@@ -93,7 +93,10 @@ def tally(values: Column) -> Column:
             return F.when(~value.eqNullSafe(F.get(ordered, index + 1)), index + 1)
 
         def as_map(ends: Column) -> Column:
-            lengths = F.transform(ends, lambda end, run: end - F.nvl(F.get(ends, run - 1), F.lit(0)))
+            def length(end: Column, run: Column) -> Column:
+                return end - F.coalesce(F.get(ends, run - 1), F.lit(0))
+
+            lengths = F.transform(ends, length)
             return F.map_from_arrays(F.transform(ends, lambda end: ordered[end - 1]), lengths)
 
         return let(F.filter(F.transform(ordered, end_of_run), lambda end: end.isNotNull()), as_map)

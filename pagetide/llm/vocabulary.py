@@ -16,8 +16,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
 # The pre-tokens of byte-level BPE: contractions, letters, numbers, other marks, white space.
-_PRE_TOKENS = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-# The pattern's look-ahead keeps a stack entry per character of white space, and the stack is finite.
+_PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# The pattern's look-ahead takes a place on a finite stack for each character of white space.
 _LONGEST_BLANK = 100_000
 
 
@@ -27,7 +27,7 @@ class Vocabulary:
 
     The merging is done by ``tiktoken``, which is about five times as fast. It joins any two
     neighbours that spell a token, lowest id first. That equals following the file's list of merges
-    if ids are in the order of that list and every token encodes to itself; :meth:`load` checks both.
+    if ids are in that list's order and every token encodes to itself; :meth:`load` checks both.
     """
 
     tokens: tuple[bytes, ...]
