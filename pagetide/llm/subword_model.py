@@ -56,7 +56,9 @@ class Subwords:
         """The buckets of all subwords, in arrays of bounded length. None without a letter."""
         points = self._letters.take(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4"))
         points = points[np.append(True, (points[1:] | points[:-1]) != 0)]
-        for start in range(0, len(points) - 1, _CHARS_AT_ONCE):
+        if len(points) == 1:
+            return
+        for start in range(0, len(points), _CHARS_AT_ONCE):
             some = points[start : start + _CHARS_AT_ONCE + LONGEST_SUBWORD - 1]
             hashes = [(some + np.uint32(1)) * _SPREAD]
             for extra in range(1, LONGEST_SUBWORD):
