@@ -102,7 +102,8 @@ def _name(prefix: Column) -> Column:
 
 
 def _build_directories(rows: DataFrame, shard_bytes: int) -> list[_Directory]:
-    keys = materialize(rows.groupBy("hash").agg(F.sum("bytes").alias("bytes")), "shard-keys")
+    sizes = F.sum("bytes").alias("bytes"), (F.count("*") > 1).alias("repeated")
+    keys = materialize(rows.groupBy("hash").agg(*sizes), "shard-keys")
     largest = keys.agg(F.sum("bytes")).first()[0] or 1
     directories, depth, spare = [], 0, _SPARE_BITS
     while largest:
@@ -120,13 +121,20 @@ def _build_directories(rows: DataFrame, shard_bytes: int) -> list[_Directory]:
 
 def _split_buckets(keys: DataFrame, top: int, depth: int, shard_bytes: int) -> DataFrame:
     """For each slot, the shortest prefix at which splitting stops; null if it must go deeper."""
-    slots = keys.groupBy("slot").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("keys"))
+    slots = keys.groupBy("slot").agg(
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("keys"),
+        F.bool_or("repeated").alias("repeated"),
+    )
     prefixes = [_prefix(F.col("slot"), depth, length) for length in range(top, depth + 1)]
     paths = slots.withColumn("prefix", F.explode(F.array(*prefixes)))
     oversized = F.sum("bytes") > shard_bytes
     unsplit = (
         paths.groupBy("prefix")
-        .agg(oversized.alias("overflows"), (oversized & (F.sum("keys") > 1)).alias("splits"))
+        .agg(
+            (oversized & (F.sum("keys") > 1)).alias("splits"),
+            (oversized & F.bool_or("repeated")).alias("overflows"),
+        )
         .where(~F.col("splits"))
         .select("prefix", F.col("prefix").alias("bucket"), "overflows")
     )
