@@ -52,7 +52,7 @@ covered AS (
 ),
 lined AS (
     SELECT *, list_filter(
-        string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')
+        string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
     ) AS lines
     FROM words
 )
