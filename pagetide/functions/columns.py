@@ -16,5 +16,5 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def let(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(costly)``, with ``costly`` computed once even if it is read inside an array function."""
+    """``use(costly)``, with ``costly`` computed once even if an array function reads it."""
     return F.transform(F.array(costly), lambda value: use(value))[0]

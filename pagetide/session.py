@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -67,7 +68,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Run independent Spark actions at once. All have ended when the first error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     for outcome in running:
         outcome.result()
 

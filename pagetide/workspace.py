@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from pagetide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[OwnFolder]] = ContextVar("tables to release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -37,21 +40,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts the result only if it really is small.
     """
     spark = rows.sparkSession
-    path = new_target(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{purpose}-")
+    _TO_RELEASE.get([]).append(folder)
+    rows.write.parquet(folder.path, "append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As :func:`materialize`, for rows that are needed only inside a ``with`` block."""
-    spark = rows.sparkSession
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"{purpose}-")
+def temporary_tables() -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the tables that were materialized inside it."""
+    folders: list[OwnFolder] = []
+    outer = _TO_RELEASE.set(folders)
     try:
-        rows.write.parquet(folder.path, "append")
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield
     finally:
-        folder.remove()
+        _TO_RELEASE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are needed only inside a ``with`` block."""
+    with temporary_tables():
+        yield materialize(rows, purpose)
 
 
 @contextmanager
