@@ -3,9 +3,6 @@
 import itertools
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,8 @@ LINKS_PER_TASK = 500_000
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
-# A graph of at most this many nodes and links is ranked in memory rather than by many small jobs.
-MAX_IN_MEMORY_LINKS = 1_000_000
+# PageRank cuts its lineage and tests for convergence once in so many steps.
+STEPS_PER_PASS = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -76,40 +73,30 @@ def page_rank(
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    steps = links.join(totals, "source").select("source", "target", chance)
-    max_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    along_links = links.join(totals, "source").select("source", "target", chance)
+    # A step to itself that is never taken keeps a node without inflow in the result of each step.
+    staying = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("chance"))
+    steps = materialize(staying.union(along_links), "steps")
     size = max(nodes.count(), 1)
-    if size + links.count() <= MAX_IN_MEMORY_LINKS:
-        return _rank_in_memory(nodes, size, steps, max_steps)
-    return _rank_by_joins(nodes, size, materialize(steps, "steps"), max_steps, tolerance)
-
-
-def _rank_in_memory(nodes: DataFrame, size: int, steps: DataFrame, max_steps: int) -> DataFrame:
-    names = nodes.toArrow().sort_by("node")["node"]
-    table = steps.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    sources, targets = (pc.index_in(table[end], names).to_numpy() for end in ("source", "target"))
-    chances = table["chance"].to_numpy()
-    scores = np.full(len(names), 1 / size)
-    for _ in range(max_steps):
-        inflow = np.bincount(targets, scores[sources] * chances, len(names))
-        scores = inflow + (1 - inflow.sum()) / size
-    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
+    ranks = nodes.select("node", F.lit(1 / size).alias("score"))
+    arriving = F.sum(F.col("score") * F.col("chance"))
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
+        # The share that jumps is held fixed within a pass. It is exact once the scores settle.
+        jump = (1 - (steps.join(ranks, "node").agg(arriving).first()[0] or 0)) / size
+        walked = ranks
+        for _ in range(STEPS_PER_PASS):
+            by_target = steps.join(walked, "node").groupBy("target")
+            walked = by_target.agg(arriving + jump).toDF("node", "score")
+        walked = materialize(walked, "ranks")
+        total = walked.agg(F.sum("score")).first()[0] or 1
+        before, ranks = ranks, walked.withColumn("score", F.col("score") / total)
+        if _distance(before, ranks) <= tolerance:
+            break
+    return ranks
 
 
-def _rank_by_joins(
-    nodes: DataFrame, size: int, steps: DataFrame, max_steps: int, tolerance: float
-) -> DataFrame:
-    ranks = nodes.select("node", F.lit(0.0).alias("inflow"), F.lit(1 / size).alias("score"))
-    for _ in range(max_steps):
-        arrivals = steps.join(ranks.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("arriving")
-        )
-        inflow = F.coalesce(F.sum("arriving"), F.lit(0.0))
-        change = F.abs(inflow - F.sum("inflow")).alias("change")
-        flows = union_all(ranks, arrivals).groupBy("node").agg(inflow.alias("inflow"), change)
-        flows = materialize(flows, "ranks")
-        followed, moved = flows.agg(F.sum("inflow"), F.sum("change")).first()
-        ranks = flows.withColumn("score", F.col("inflow") + (1 - followed) / size)
-        if moved <= tolerance:
-            break
-    return ranks.select("node", "score")
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    """The sum of all changes in score."""
+    signed = union_all(after, before.withColumn("score", -F.col("score")))
+    changes = signed.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0] or 0.0

@@ -61,9 +61,7 @@ def solved_flow_rank(history):
     return dict(zip(domains, zip(moves.sum(axis=0), moves.sum(axis=1), scores)))
 
 
-@pytest.mark.parametrize("in_memory_links", [0, graphs.MAX_IN_MEMORY_LINKS])
-def test_flow_rank_equals_the_solved_walk(spark, odd_rows, tmp_path, monkeypatch, in_memory_links):
-    monkeypatch.setattr(graphs, "MAX_IN_MEMORY_LINKS", in_memory_links)
+def test_flow_rank_equals_the_solved_walk(spark, odd_rows, tmp_path):
     last = at("31 20:00")
     history = odd_rows["page_creates"] + [
         (10**6, last, last, "dead-end.example", 1, "T", "/wiki/T", "Ann", 7, False),
