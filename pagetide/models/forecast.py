@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time, require_hour
@@ -11,18 +11,20 @@ from pagetide.operators.reports import hourly_counts
 from pagetide.workspace import materialize
 
 HOURS_PER_DAY = 24
-TRAINING_DAYS = 7
-# A day with less than this share of the median day's events was not recorded in full.
-COMPLETE_DAY_SHARE = 0.5
-# From this many days on, the highest and lowest count are pulled in to their neighbours.
-ROBUST_FROM_DAYS = 4
+# A day of this age weighs half as much as the newest. No day's weight ever reaches zero.
+HALF_WEIGHT_DAYS = 7
+# An hour's record count is a one-off if it exceeds this multiple of the runner-up, plus the slack.
+BURST_FACTOR = 2
+BURST_SLACK = 5
 
 
 def forecast_day(events: DataFrame, start: Time) -> DataFrame:
     """The ``forecast`` and true ``amount`` of the 24 hours from ``start``, per domain seen before.
 
-    An hour's forecast is a robust mean of the same hour on the domain's latest complete days, so
-    one mass import is not expected to come again. Nothing from ``start`` on affects it.
+    An hour's forecast is the mean of the same hour on every day since the domain opened. Days count
+    by their age, and one that was only partly recorded counts as only part of a day. A mass import
+    is not expected to come again, so it counts like the hour's next highest day. Nothing from
+    ``start`` on affects the forecast.
     """
     start = require_hour(start)
     offset = hour_number("event_hour") - hour_number(F.lit(start))
@@ -33,43 +35,52 @@ def forecast_day(events: DataFrame, start: Time) -> DataFrame:
         F.floor(offset / HOURS_PER_DAY).alias("day"),
         F.pmod(offset, HOURS_PER_DAY).alias("hour"),
     )
-    past = counts.where(F.col("day") < 0)
-    recent = counts.where(F.col("day") >= -TRAINING_DAYS)
-    by_day = F.map_from_entries(F.collect_list(F.struct("day", "amount"))).alias("by_day")
-
-    def amount_on(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_day", day), F.lit(0))
-
+    past, actual = counts.where(F.col("day") < 0), counts.where(F.col("day") == 0).drop("day")
+    days = _weighted_days(past)
+    openings = past.groupBy("domain").agg(F.min(F.struct("day", "hour")).alias("opened"))
+    # On its first day, a domain says nothing about the hours before it opened.
+    opening_day = F.when(F.col("hour") >= F.col("opened.hour"), F.col("exposure")).otherwise(0.0)
+    forecast = F.try_divide("weighted_amount", F.col("later_exposure") + opening_day)
     return (
-        _training_days(past)
+        openings.join(days, F.col("opened.day") == F.col("day"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
-        .join(recent.groupBy("domain", "hour").agg(by_day), ["domain", "hour"], "left")
+        .join(_weighted_amounts(past, days), ["domain", "hour"], "left")
+        .join(actual, ["domain", "hour"], "left")
         .select(
             "domain",
             (F.lit(start) + hours(1) * F.col("hour")).alias("event_hour"),
-            amount_on(F.lit(0)).alias("amount"),
-            _robust_mean(F.transform("days", amount_on)).alias("forecast"),
+            F.coalesce("amount", F.lit(0)).alias("amount"),
+            F.round(F.coalesce(forecast, F.lit(0.0)), 9).alias("forecast"),
         )
     )
 
 
-def _training_days(past: DataFrame) -> DataFrame:
-    """Per domain, the complete ``days`` after its first, which it may have joined part way."""
-    totals = past.where(F.col("day") >= -TRAINING_DAYS).groupBy("day")
-    daily = totals.agg(F.sum("amount").alias("total"))
-    summary = daily.agg(
-        F.collect_list(F.struct("day", "total")).alias("days"), F.median("total").alias("usual")
+def _weighted_days(past: DataFrame) -> DataFrame:
+    """Each day's ``weight``, the ``exposure`` that it adds, and that of all later days.
+
+    A day's coverage is its share of the median day's events, up to 1. There is one row per day, so
+    the calendar bounds the windows.
+    """
+    totals = past.groupBy("day").agg(F.sum("amount").alias("total"))
+    coverage = F.least(F.col("total") / F.median("total").over(Window.partitionBy()), F.lit(1.0))
+    age = -1 - F.col("day")
+    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        totals.select("day", coverage.alias("coverage"))
+        .withColumn("weight", F.col("coverage") / (1 + (age / HALF_WEIGHT_DAYS) ** 2))
+        .withColumn("exposure", F.col("weight") * F.col("coverage"))
+        .withColumn("later_exposure", F.coalesce(F.sum("exposure").over(later), F.lit(0.0)))
     )
-    complete = F.filter("days", lambda day: day["total"] >= COMPLETE_DAY_SHARE * F.col("usual"))
-    domains = past.groupBy("domain").agg(F.min("day").alias("first_day"))
-    later = F.filter("complete_days", lambda day: day > F.col("first_day"))
-    days = F.when(F.size(later) > 0, later).otherwise(F.array("first_day"))
-    known = domains.withColumn("complete_days", summary.select(complete["day"]).scalar())
-    return known.select("domain", days.alias("days"))
 
 
-def _robust_mean(amounts: Column) -> Column:
-    ordered, count = F.sort_array(amounts), F.size(amounts)
-    total = F.aggregate(amounts, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
-    pulled_in = (ordered[1] - ordered[0]) - (ordered[count - 1] - ordered[count - 2])
-    return (total + F.when(count >= ROBUST_FROM_DAYS, pulled_in).otherwise(0)) / count
+def _weighted_amounts(past: DataFrame, days: DataFrame) -> DataFrame:
+    by_amount = Window.partitionBy("domain", "hour").orderBy(F.desc("amount"), "day")
+    runner_up = F.lead("amount", default=0).over(by_amount)
+    is_record = F.row_number().over(by_amount) == 1
+    is_burst = is_record & (F.col("amount") > BURST_FACTOR * runner_up + BURST_SLACK)
+    return (
+        past.join(days, "day")
+        .withColumn("usual", F.when(is_burst, runner_up).otherwise(F.col("amount")))
+        .groupBy("domain", "hour")
+        .agg(F.sum(F.col("usual") * F.col("weight")).alias("weighted_amount"))
+    )

@@ -1,22 +1,22 @@
 """Kinds of creators, found by k-means on volume, reach, persistence and bot share.
 
-K-means from random centers needs dozens of passes over the data, and may still settle in a poor
-optimum. So the starting centers are fitted to a small histogram of the creators, after which a few
-exact passes over all of them suffice.
+Most creators share their point with many others, so Spark's k-means runs over the distinct points,
+each weighted by its creators. Seeds and layout are fixed, so the same input gives the same result.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.workspace import cached, staged
+
 SEGMENTS = 5
 MAX_PASSES = 100
-CENTER_TOLERANCE = 1e-3
-
-# The histogram only chooses where the passes start, so leaving out its lightest cells is harmless.
-CELLS_PER_UNIT = 50
-MAX_CELLS = 20_000
-RESTARTS = 10
+# K-means can settle in a poor optimum, so the best of several starts is taken.
+RESTARTS = 3
+POINTS_PER_TASK = 200_000
 
 # Rounding the means hides the order in which the tasks' sums were added up.
 _DECIMALS = 9
@@ -42,69 +42,40 @@ def creator_profiles(events: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """Add each profile's ``segment``, from 0 to ``k - 1``. The profiles are read once per pass."""
-    centers = _starting_centers(profiles, k)
-    if not len(centers):
-        return profiles.withColumn("segment", F.lit(0))
-    for _ in range(MAX_PASSES):
-        segmented = profiles.withColumn("segment", _nearest(centers))
-        before = centers.copy()
-        for center in segment_centers(segmented).collect():
-            centers[center["segment"]] = [center[axis] for axis in _AXES]
-        if np.abs(centers - before).max() <= CENTER_TOLERANCE:
-            break
-    return segmented
+    """Add each profile's ``segment``, from 0 to ``k - 1`` in ascending order of volume."""
+    centers = _fitted_centers(profiles, k)
+    return profiles.withColumn("segment", _nearest(centers) if centers else F.lit(0))
 
 
 def segment_centers(segmented: DataFrame) -> DataFrame:
     """Each segment's ``size`` and mean point."""
-    return segmented.groupBy("segment").agg(*_size_and_mean())
+    means = [F.round(F.avg(value), _DECIMALS).alias(axis) for axis, value in zip(_AXES, _point())]
+    return segmented.groupBy("segment").agg(F.count("*").alias("size"), *means)
 
 
 def _point() -> list[Column]:
     return [F.log("amount"), F.log("domain_count"), F.log("active_hours"), F.col("bot_share")]
 
 
-def _size_and_mean() -> list[Column]:
-    means = [F.round(F.avg(value), _DECIMALS).alias(axis) for axis, value in zip(_AXES, _point())]
-    return [F.count("*").alias("size"), *means]
-
-
-def _nearest(centers: np.ndarray) -> Column:
+def _nearest(centers: list[list[float]]) -> Column:
     point = _point()
     distances = [
         F.struct(sum((x - c) ** 2 for x, c in zip(point, center)), F.lit(index).alias("segment"))
-        for index, center in enumerate(centers.tolist())
+        for index, center in enumerate(centers)
     ]
     return F.array_min(F.array(*distances))["segment"]
 
 
-def _starting_centers(profiles: DataFrame, k: int) -> np.ndarray:
-    cell = [F.floor(value * CELLS_PER_UNIT) for value in _point()]
-    histogram = profiles.groupBy(cell).agg(*_size_and_mean()).select("size", *_AXES)
-    cells = np.array(histogram.orderBy(F.desc("size"), *_AXES).limit(MAX_CELLS).collect())
-    if len(cells) <= k:
-        return cells.reshape(-1, len(_AXES) + 1)[:, 1:]
-    fits = [_fit(cells[:, 1:], cells[:, 0], k, seed) for seed in range(RESTARTS)]
-    _, best = min(fits, key=lambda fit: fit[0])
-    return best[np.argsort(best[:, 0])]
-
-
-def _fit(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centers of weighted k-means from a k-means++ start."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
-
-    draw = np.random.default_rng(seed)
-    centers, pull = points[:0], weights
-    while len(centers) < k:
-        centers = np.vstack([centers, draw.choice(points, p=pull / pull.sum())])
-        pull = weights * distances(centers).min(axis=1)
-    for _ in range(MAX_PASSES):
-        nearest, before = distances(centers).argmin(axis=1), centers.copy()
-        for index in np.unique(nearest):
-            centers[index] = np.average(points, axis=0, weights=weights * (nearest == index))
-        if np.array_equal(centers, before):
-            break
-    return weights @ distances(centers).min(axis=1), centers
+def _fitted_centers(profiles: DataFrame, k: int) -> list[list[float]]:
+    with staged(profiles.groupBy(F.array(*_point()).alias("point")).count(), "points") as points:
+        size = points.count()
+        if not size:
+            return []
+        # The starting centers are drawn per partition, so they depend on where each point lies.
+        laid_out = points.repartition(size // POINTS_PER_TASK + 2, "point")
+        features = array_to_vector("point").alias("features")
+        with cached(laid_out.sortWithinPartitions("point").select(features, "count")) as vectors:
+            k_means = KMeans(k=k, weightCol="count", maxIter=MAX_PASSES)
+            fits = [k_means.setSeed(seed).fit(vectors) for seed in range(RESTARTS)]
+    best = min(fits, key=lambda fit: np.float32(fit.summary.trainingCost))
+    return sorted(np.round(best.clusterCenters(), _DECIMALS).tolist())

@@ -155,10 +155,20 @@ def test_forecast_follows_the_rhythm_and_ignores_a_mass_import(spark, tmp_path):
     events += pages("", 28, 23, 1) + pages("", 29, 10, 4)
     result = estimates.hourly_volume_forecast(spark, history_of(events, tmp_path))
     assert result.count() == 3 * 24
-    assert_same_rows(
-        result.where("forecast > 0").select("domain", F.hour("event_hour"), "forecast"),
-        [("old", 12, 8.0), ("old", 23, 2.0), ("", 10, 4.0)],
-    )
+    expected = result.where("forecast > 0").select("domain", F.hour("event_hour"), "forecast")
+    forecasts = {row[:2]: row[2] for row in as_tuples(expected)}
+    assert 0 < forecasts.pop(("gone", 12)) < 0.1 and 0 < forecasts.pop(("", 23)) < 1
+    rhythm = {("old", 12): 8, ("old", 23): 2, ("", 10): 4}
+    assert forecasts == pytest.approx(rhythm, abs=0.01)
+
+
+def test_a_day_of_a_year_ago_still_affects_the_forecast(spark, tmp_path):
+    def forecast_at_noon(pages_a_year_ago):
+        times = [at("20 12:30").replace(year=2023)] * pages_a_year_ago + [at("29 12:30")] * 4
+        history = history_of([(time, "a", "Ann", False) for time in times], tmp_path)
+        return estimates.hourly_volume_forecast(spark, history).agg(F.max("forecast")).first()[0]
+
+    assert 3.9 < forecast_at_noon(4) < forecast_at_noon(5)
 
 
 def test_forecast_does_not_look_ahead(spark, odd_data):
