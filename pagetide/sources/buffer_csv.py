@@ -43,14 +43,17 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     files.write.partitionBy("file_id").text(folder)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, own_save: bool = False) -> DataFrame:
     """Every record in a folder of buffer files, typed; a bad one has a ``reason`` and its text.
 
-    ``file_id`` is taken from ``file_id=<id>`` in the path, or else is a hash of the path.
+    ``file_id`` is taken from ``file_id=<id>`` in the path, or else is a hash of the path. An empty
+    field makes a record bad, unless the files are an ``own_save``: :func:`save_buffer` writes one
+    only for text that really is empty.
     """
+    as_text = F.coalesce if own_save else F.nullif
     values = {
         "event_time": parse_time(F.col("time")),
-        **{name: F.nullif(name, F.lit("")) for name in ("domain", "page_title", "user_name")},
+        **{name: as_text(name, F.lit("")) for name in ("domain", "page_title", "user_name")},
         "user_id": parse_integer(F.col("user_id")),
         "is_bot": parse_flag(F.col("is_bot")),
         "event_hour": parse_time(F.col("interval")),
@@ -97,6 +100,7 @@ def _read_fields(spark: SparkSession, folder: str) -> DataFrame:
         multiLine=True,
         columnNameOfCorruptRecord="misshapen",
         recursiveFileLookup=True,
+        maxColumns=_most_fields(spark, folder),
         **_DIALECT,
     )
     path = F.col("_metadata.file_path")
@@ -110,3 +114,11 @@ def _read_fields(spark: SparkSession, folder: str) -> DataFrame:
         .where(~is_blank)
         .withColumn("interval", F.regexp_replace("interval", r"\r\z", ""))
     )
+
+
+def _most_fields(spark: SparkSession, folder: str) -> int:
+    """More fields than any record has. The reader fails the whole job on a record with more."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    per_file = lines.groupBy("_metadata.file_path").agg(F.sum(commas).alias("commas"))
+    return (per_file.agg(F.max("commas")).first()[0] or 0) + len(HEADER) + 2
