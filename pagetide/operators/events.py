@@ -81,6 +81,15 @@ def retain_recent(events: DataFrame, as_of: Time) -> DataFrame:
     return events.where(F.col("event_hour") > F.lit(require_hour(as_of)) - hours(BUFFER_HOURS))
 
 
+def recent_events(events: DataFrame, as_of: Time) -> DataFrame:
+    """As :func:`retain_recent`, with a bound on the time that lets the scan skip older history.
+
+    It is not for saved records, whose hour counts as written even if their time disagrees.
+    """
+    oldest_hour = F.lit(require_hour(as_of)) - hours(BUFFER_HOURS - 1)
+    return retain_recent(events.where(F.col("event_time") >= oldest_hour), as_of)
+
+
 def by_bots(events: DataFrame) -> DataFrame:
     """The events of accounts with the bot flag. A name alone makes no bot."""
     return events.where("is_bot")

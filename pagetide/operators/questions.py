@@ -11,6 +11,7 @@ from pagetide.functions.arguments import Time, require_id
 from pagetide.functions.values import ANONYMOUS_ID, default_user_id
 from pagetide.operators.events import count_by, in_time_range, last_names, with_key
 from pagetide.operators.ordering import SplitOrder
+from pagetide.workspace import materialize
 
 
 def distinct_domains(pages: DataFrame) -> DataFrame:
@@ -63,5 +64,11 @@ def first_entry() -> Column:
 
 def sorted_uris(pages: DataFrame, key: str) -> DataFrame:
     """The distinct addresses under each ``key``, with their ``place`` in ascending order."""
-    pages = pages.select(key, "uri")
-    return SplitOrder(pages, [key], ["uri"]).numbered(pages.distinct(), "place")
+    return numbered_uris(pages.select(key, "uri").distinct(), key)
+
+
+def numbered_uris(pages: DataFrame, key: str) -> DataFrame:
+    """Add to each row its address's ``place`` under its ``key``, reading ``pages`` only once."""
+    # Cutting a hot key into blocks takes several passes, which should not go back to the source.
+    found = materialize(pages, "addresses")
+    return SplitOrder(found, [key], ["uri"]).numbered(found, "place")

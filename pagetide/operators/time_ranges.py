@@ -5,7 +5,7 @@ is covered exactly by a few dozen cells per level. Entries are summed per user i
 some range needs, and each range then adds up its cells, so all joins are on equal keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MICROS_PER_SECOND
@@ -16,6 +16,8 @@ from pagetide.workspace import materialize
 _LEVEL_BITS = 5
 # The widest cell spans about 550 years.
 _LEVELS = 8
+# So many stretches between ranges are skipped by the scan. The join drops the rows of any others.
+_PUSHED_GAPS = 32
 
 _RANGE = ["start_time", "end_time"]
 
@@ -27,9 +29,9 @@ def activity_in_ranges(entries: DataFrame, ranges: DataFrame) -> DataFrame:
     seconds; a reversed one holds nothing.
     """
     covers = materialize(_covering_cells(ranges), "range-cells")
-    tick = _tick("event_time")
-    cells = [_cell(F.shiftright(tick, level * _LEVEL_BITS), level) for level in range(_LEVELS)]
-    in_cells = entries.withColumn("cell", F.explode(F.array(*cells)))
+    levels = sorted(covers.agg(F.collect_set(F.pmod("cell", _LEVELS))).first()[0]) or [0]
+    cells = [_cell(F.shiftright(_tick("event_time"), at * _LEVEL_BITS), at) for at in levels]
+    in_cells = entries.where(_in_asked_time(covers)).withColumn("cell", F.explode(F.array(*cells)))
     per_cell = (
         join_summary(in_cells, covers.select("cell").distinct(), ["cell"], "left_semi")
         .groupBy("user_id", "cell")
@@ -46,6 +48,30 @@ def activity_in_ranges(entries: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def _in_asked_time(ranges: DataFrame) -> Column:
+    """A filter for the scan: within the ranges' overall bounds, and in none of the widest gaps."""
+    # Ranges that start on one day are taken together, so the calendar bounds the window below.
+    daily = ranges.groupBy(F.to_date("start_time")).agg(
+        F.min(F.unix_seconds("start_time")).alias("start"),
+        F.max(F.unix_seconds("end_time")).alias("end"),
+    )
+    first, last = daily.agg(F.min("start"), F.max("end")).first()
+    if first is None:
+        return F.lit(False)
+    earlier = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = daily.select(F.max("end").over(earlier).alias("reached"), "start")
+    width = F.col("start") - F.col("reached")
+
+    def at(seconds: int) -> Column:
+        return F.timestamp_seconds(F.lit(seconds))
+
+    time = F.col("event_time")
+    wanted = time.between(at(first), at(last))
+    for reached, start in gaps.where(width > 0).orderBy(width.desc()).take(_PUSHED_GAPS):
+        wanted &= (time <= at(reached)) | (time >= at(start))
+    return wanted
+
+
 def _tick(time: str) -> Column:
     """Two ticks per second: an even one for the whole second, an odd one for its fractions."""
     has_fraction = F.pmod(F.unix_micros(time), MICROS_PER_SECOND) > 0

@@ -139,7 +139,7 @@ def filter_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retain_recent(spark: SparkSession, data_dir: str, as_of: Time = AS_OF) -> DataFrame:
     """The events that have not expired from the report buffer."""
-    return _listed(events.retain_recent(_events(spark, data_dir), as_of))
+    return _listed(events.recent_events(_events(spark, data_dir), as_of))
 
 
 def count_by_key(spark: SparkSession, data_dir: str, key: str = "user_name") -> DataFrame:
