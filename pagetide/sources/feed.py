@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.session import configure
+from pagetide.sources.dataset import BOUNDED_BATCHES
 
 _LINE_BITS = 32
 _OPTIONS = {"wholetext": True, "pathGlobFilter": "[0-9]*.txt"}
@@ -20,7 +21,8 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_captures(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`read_captures`, as a stream that picks up new files."""
-    return _as_lines(configure(spark).readStream.text(folder, **_OPTIONS))
+    reader = configure(spark).readStream.options(**BOUNDED_BATCHES)
+    return _as_lines(reader.text(folder, **_OPTIONS))
 
 
 def _as_lines(files: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pagetide.sources.tables import ParquetTable
 TOPIC_NAME = "wiki"
 TOPIC_PARTITIONS = 3
 
+# Unless a limit is given, a micro-batch takes at most so many records from a broker.
+BATCH_RECORDS = 50_000_000
+
 # The columns of Spark's Kafka source, by record column.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -88,7 +91,7 @@ class BrokerTopic:
         self, spark: SparkSession, servers: str, name: str, batch_limit: int | None = None
     ):
         self._spark = configure(spark)
-        self._limits = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        self.limits = {"maxOffsetsPerTrigger": batch_limit or BATCH_RECORDS}
         broker = {"kafka.bootstrap.servers": servers}
         self.read_options = broker | {"subscribe": name, "startingOffsets": "earliest"}
         self.write_options = broker | {"topic": name}
@@ -97,7 +100,7 @@ class BrokerTopic:
         return from_kafka(self._spark.read.load(format="kafka", **self.read_options))
 
     def subscribe(self) -> DataFrame:
-        options = self.read_options | self._limits
+        options = self.read_options | self.limits
         return from_kafka(self._spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, maybe_sent: bool = False) -> None:
