@@ -5,10 +5,11 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide import schemas
 from pagetide.functions.arguments import require_id, require_time
-from pagetide.jobs import answering, loading, reporting
+from pagetide.jobs import answering, loading, repairing, reporting
 from pagetide.operators import questions, reports, snapshots
 from pagetide.operators.events import from_history
 from pagetide.plans.catalog import all_plans
@@ -20,6 +21,7 @@ from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import open_topic
 from pagetide.streaming import consumer, delivery, end_to_end, producer, refresh, tables, windows
+from pagetide.streaming.requests import serve_requests
 from pagetide.streaming.runner import Progress
 
 Arguments = argparse.Namespace
@@ -60,6 +62,8 @@ _OPTIONS = {
     "user-id": {"required": True, "type": require_id, "help": "0 stands for anonymous users"},
     "page-id": {"required": True, "type": require_id},
     "domain": {"required": True},
+    "question": {"required": True, "type": int, "choices": [2, 3, 4]},
+    "key": {"required": True, "help": "user id, domain or page id"},
     "output": {"help": f"export all rows as JSON to this folder rather than show {SHOWN_ROWS}"},
 }
 
@@ -102,7 +106,7 @@ def consume(spark: SparkSession, args: Arguments) -> None:
 @command("job", "history", "target", "progress", "every")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep one streaming report or table over a folder to which page creations are added."""
-    events = from_history(stream_parquet(spark, args.history, schemas.PAGE_CREATES, limits={}))
+    events = from_history(stream_parquet(spark, args.history, schemas.PAGE_CREATES))
     _EVENT_STREAM_JOBS[args.job](events, args.target, Progress(args.progress, args.every))
 
 
@@ -157,11 +161,11 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     Store(spark, args.store).compact()
 
 
-@command("store")
-def leftovers(spark: SparkSession, args: Arguments) -> None:
-    """List the expired buffer folders of stopped runs, which are safe to delete."""
-    for folder in Store(spark, args.store).buffer().leftovers():
-        print(folder)
+@command("store", "output")
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Restore the pages that only some lookup tables have. Stop the consumer first."""
+    store = Store(spark, args.store)
+    return repairing.repair_lookups(store.events().create().events(), store)
 
 
 @command("store", "output")
@@ -221,23 +225,30 @@ def domains(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("store", "user-id", "output")
 def user_pages(spark: SparkSession, args: Arguments) -> DataFrame:
     """Question 2: the pages created under a user id."""
-    pages = _lookup(spark, args, "user_pages").read()
+    pages = _bucket(spark, args, "user_pages", args.user_id)
     return questions.pages_by_user(pages, args.user_id).orderBy("place")
 
 
 @command("store", "domain", "output")
 def page_count(spark: SparkSession, args: Arguments) -> DataFrame:
     """Question 3: the number of pages on a domain."""
-    return questions.domain_page_count(_lookup(spark, args, "domain_pages").read(), args.domain)
+    pages = _bucket(spark, args, "domain_pages", args.domain)
+    return questions.domain_page_count(pages, args.domain)
 
 
 @command("store", "page-id", "output")
 def page(spark: SparkSession, args: Arguments) -> DataFrame:
     """Question 4: the addresses of a page id."""
-    pages = _lookup(spark, args, "page_uris").read()
+    pages = _bucket(spark, args, "page_uris", args.page_id)
     return questions.page_by_id(pages, args.page_id).orderBy("place")
 
 
+@command("store", "question", "key", "output")
+def look_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Question 2, 3 or 4 by its number, for any key."""
+    return answering.look_up(spark, args.store, args.question, args.key).orderBy("place")
+
+
 @command("store", "start", "end", "output")
 def activity(spark: SparkSession, args: Arguments) -> DataFrame:
     """Question 5: the pages per user in a time range."""
@@ -255,12 +266,20 @@ def latest_reports(spark: SparkSession, args: Arguments) -> DataFrame:
 def answer(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a whole request log as JSON, and show each request's status."""
     store = Store(spark, args.store)
-    lookups = {name: table.read() for name, table in store.lookups().items()}
     requests = spark.read.schema(schemas.API_REQUESTS).parquet(args.requests)
+    lookups = answering.asked_lookups(requests, store.lookups())
     published = store.snapshots().create().read()
     return answering.answer_requests(requests, lookups, published, args.target)
 
 
+@command("requests", "store", "target", "progress", "every")
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Answer the requests that are added to a folder, each once, from a store that may grow."""
+    requests = stream_parquet(spark, args.requests, schemas.API_REQUESTS)
+    store, progress = Store(spark, args.store), Progress(args.progress, args.every)
+    serve_requests(requests, store, args.target, progress)
+
+
 @command("data", "set", "output")
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made plan on a folder of input tables."""
@@ -318,3 +337,8 @@ def _recent_events(spark: SparkSession, args: Arguments) -> DataFrame:
 def _lookup(spark: SparkSession, args: Arguments, name: str) -> ParquetTable:
     # The questions drop repeated keys themselves, after their filters.
     return Store(spark, args.store).lookups()[name].files
+
+
+def _bucket(spark: SparkSession, args: Arguments, name: str, key: int | str) -> DataFrame:
+    table = _lookup(spark, args, name)
+    return table.read_matching(spark.range(1).select(F.lit(key).alias(table.key[0])))

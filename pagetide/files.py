@@ -40,6 +40,14 @@ class Location:
         """The sorted names of this folder's entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
+    def any_name(self, pattern: str) -> str | None:
+        """The name of one of this folder's entries that match a glob pattern, if there is any."""
+        return next((entry.getPath().getName() for entry in self._entries(pattern)), None)
+
+    def size(self) -> int:
+        """The bytes in all files at or below this location."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def holds(self, pattern: str) -> bool:
         """Whether any entry of this folder matches a glob pattern."""
         return len(self._entries(pattern)) > 0
@@ -101,9 +109,3 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._files.delete(self._handle, True)
-
-    def remove_entries(self, names: Sequence[str]) -> None:
-        """Delete those of this folder's own entries that are listed in ``names``."""
-        for entry in self._entries("*"):
-            if entry.getPath().getName() in names:
-                self._files.delete(entry.getPath(), True)

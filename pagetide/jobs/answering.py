@@ -1,11 +1,26 @@
-"""The query service as a batch job."""
+"""The query service as a batch job, and lookups that open only the buckets of their keys."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.operators.requests import ANSWER_ROWS, full_answers, request_outcomes
+from pagetide.functions.arguments import require_id
+from pagetide.functions.times import fetch_times
+from pagetide.operators.events import union_all
+from pagetide.operators.requests import (
+    ANSWER_ROWS,
+    KEYED_QUESTIONS,
+    Question,
+    answers_by_key,
+    distinct_asks,
+    full_answers,
+    request_outcomes,
+    requests_for,
+)
 from pagetide.sources.exports import export_json, read_export
+from pagetide.sources.lookups import LookupTable, open_lookup
+from pagetide.workspace import materialize
 
 
 def answer_requests(
@@ -17,3 +32,40 @@ def answer_requests(
     """
     export_json(full_answers(requests, lookups, snapshots), target, split_by="query_number")
     return request_outcomes(requests, read_export(requests.sparkSession, target, ANSWER_ROWS))
+
+
+def asked_lookups(requests: DataFrame, tables: Mapping[str, LookupTable]) -> dict[str, DataFrame]:
+    """The parts of the lookup tables that answering ``requests`` needs: their buckets and days."""
+    parts = {
+        name: tables[name].read_keys(distinct_asks(requests, question))
+        for question, (name, _) in KEYED_QUESTIONS.items()
+    }
+    if not requests_for(requests, Question.DOMAINS).isEmpty():
+        parts["domains"] = tables["domain_pages"].files.read()
+    ranges = distinct_asks(requests, Question.USER_ACTIVITY)
+    start, end = fetch_times(ranges, F.min("start_time"), F.max("end_time"))
+    dates = tables["user_dates"]
+    if start is None:
+        return parts | {"user_dates": dates.read_keys(ranges.selectExpr("end_time AS event_time"))}
+    return parts | {"user_dates": dates.read_between(start, end)}
+
+
+def look_up(spark: SparkSession, folder: str, query_number: int, key: int | str) -> DataFrame:
+    """Answer question 2, 3 or 4 for one key, from its bucket of a table under ``folder``."""
+    if query_number not in KEYED_QUESTIONS:
+        raise ValueError(f"only questions 2, 3 and 4 are asked by key, not {query_number!r}")
+    question = Question(query_number)
+    name, column = KEYED_QUESTIONS[question]
+    value = str(key) if question == Question.DOMAIN_PAGE_COUNT else require_id(key)
+    keys = spark.range(1).select(F.lit(value).alias(column))
+    pages = open_lookup(spark, folder, name).read_keys(keys).where(F.col(column) == value)
+    return answers_by_key(pages, keys, question)
+
+
+def look_up_requested(requests: DataFrame, tables: Mapping[str, LookupTable]) -> DataFrame:
+    """As :func:`look_up`, for every distinct key that a valid request asks for."""
+    answers = []
+    for question, (name, column) in KEYED_QUESTIONS.items():
+        keys = materialize(distinct_asks(requests, question).select(column), "asked-keys")
+        answers.append(answers_by_key(tables[name].read_keys(keys), keys, question))
+    return union_all(*answers)

@@ -1,6 +1,8 @@
 """Loading, replaying and restoring events in one batch. Running a job again adds nothing."""
 
+from collections.abc import Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,17 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import Time, require_hour
 from pagetide.functions.times import time_span
 from pagetide.operators import messages
-from pagetide.operators.events import EVENT_KEY, last_deliveries, retain_recent, union_all
+from pagetide.operators.events import (
+    EVENT_KEY,
+    last_deliveries,
+    recent_events,
+    retain_recent,
+    union_all,
+)
 from pagetide.session import in_parallel
 from pagetide.sources import buffer_csv
 from pagetide.sources.event_table import EventTable, feed_rows, history_rows, topic_rows
-from pagetide.sources.lookups import create_lookups
+from pagetide.sources.lookups import LookupTable, create_lookups
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable
 from pagetide.sources.topic import Topic, as_records
@@ -51,20 +59,29 @@ def merge_replay(records: DataFrame, events: EventTable, rejects: ParquetTable)
 def load_history(history: DataFrame, store: Store) -> None:
     """Load a history into a store's event table and lookup tables."""
     store.events().append_missing(history_rows(history))
-    for table in create_lookups(store.spark, store.folder).values():
-        table.upsert(history)
+    load_lookups(history, create_lookups(store.spark, store.folder).values())
 
 
-def append_in_increments(history: DataFrame, events: EventTable, increments: int = 3) -> None:
-    """Append a history in stretches of arrival time, as a consumer would have over that time."""
+def in_increments(history: DataFrame, increments: int = 3) -> list[DataFrame]:
+    """A history in stretches of arrival time, as a consumer would have taken it over that time."""
     first, last = time_span(history, "arrived_at")
     if first is None:
-        return
-    length = (last - first) // increments + timedelta(microseconds=1)
+        return []
+    length, arrival = (last - first) // increments + timedelta(microseconds=1), F.col("arrived_at")
+    starts = [first + length * increment for increment in range(increments)]
+    return [history.where((arrival >= start) & (arrival < start + length)) for start in starts]
+
+
+def append_in_increments(history: DataFrame, events: EventTable) -> None:
+    """Append a history to the event table, one of :func:`in_increments` at a time."""
     append = events.append_missing if events.has_rows() else events.append
-    arrival = F.col("arrived_at")
-    for start in (first + length * increment for increment in range(increments)):
-        append(history_rows(history.where((arrival >= start) & (arrival < start + length))))
+    for increment in in_increments(history):
+        append(history_rows(increment))
+
+
+def load_lookups(events: DataFrame, tables: Iterable[LookupTable]) -> None:
+    """Merge events into lookup tables, side by side."""
+    in_parallel(events.sparkSession, [partial(table.upsert, events) for table in tables])
 
 
 def publish_history(events: DataFrame, topic: Topic) -> None:
@@ -72,9 +89,14 @@ def publish_history(events: DataFrame, topic: Topic) -> None:
     topic.publish(as_records(events, messages.encode_event(), "seq", "arrived_at"), maybe_sent=True)
 
 
-def load_buffer(spark: SparkSession, folder: str, rejects: ParquetTable) -> DataFrame:
-    """The good records in a folder of buffer files. Bad ones are set aside."""
-    records = materialize(buffer_csv.read_records(spark, folder), "buffer-records")
+def load_buffer(
+    spark: SparkSession, folder: str, rejects: ParquetTable, own_save: bool = False
+) -> DataFrame:
+    """The good records in a folder of buffer files. Bad ones are set aside.
+
+    ``own_save`` says that :func:`restore_buffer` wrote the files, so that empty text is genuine.
+    """
+    records = materialize(buffer_csv.read_records(spark, folder, own_save), "buffer-records")
     rejects.append_missing(buffer_csv.bad_records(records))
     return buffer_csv.good_records(records)
 
@@ -84,11 +106,11 @@ def restore_buffer(saved: DataFrame, events: DataFrame, as_of: Time, target: str
 
     Returns its rows, each with its ``origin``, ``saved`` or ``new``.
     """
-    arrived = events.where(F.col("arrived_at") < require_hour(as_of))
+    arrived = recent_events(events, as_of).where(F.col("arrived_at") < require_hour(as_of))
     parts = [
         rows.select(F.lit(origin).alias("origin"), *buffer_csv.RECORD_COLUMNS)
-        for origin, rows in {"saved": saved, "new": arrived}.items()
+        for origin, rows in {"saved": retain_recent(saved, as_of), "new": arrived}.items()
     ]
-    buffer = retain_recent(union_all(*parts), as_of)
+    buffer = union_all(*parts)
     buffer_csv.save_buffer(buffer, target)
     return buffer

@@ -1,18 +1,16 @@
 """Publishing the reports of one hour, and rebuilding them for the whole history."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time, require_hour
-from pagetide.functions.times import time_span
+from pagetide.functions.times import SECONDS_PER_HOUR, time_span
 from pagetide.operators import reports
 from pagetide.operators.events import count_by
 from pagetide.operators.snapshots import REPORT_IDS, buffer_snapshot, snapshot_at, snapshots_at
 from pagetide.sources import report_tables
 from pagetide.sources.tables import ParquetTable
-from pagetide.workspace import staged
+from pagetide.workspace import cached, materialize, temporary_tables
 
 
 def publish_reports(events: DataFrame, as_of: Time, snapshots: ParquetTable) -> DataFrame:
@@ -36,13 +34,15 @@ def fill_missed_refreshes(events: DataFrame, snapshots: ParquetTable) -> None:
     first, last = time_span(events, "arrived_at")
     if first is None:
         return
-    start, hour = require_hour(first), timedelta(hours=1)
+    start = require_hour(first)
+    seconds = (int(start.timestamp()), int(require_hour(last).timestamp()) + 1, SECONDS_PER_HOUR)
+    every_hour = events.sparkSession.range(*seconds).select(F.timestamp_seconds("id")).toDF("as_of")
     published = count_by(snapshots.read_between(start, last), "as_of")
-    complete = published.where(F.col("amount") >= len(REPORT_IDS)).toArrow()["as_of"].to_pylist()
-    due = {start + step * hour for step in range((last - start) // hour + 1)} - set(complete)
-    if due:
-        with staged(snapshots_at(events, sorted(due)), "snapshots") as rows:
-            snapshots.append_missing(rows)
+    complete = published.where(F.col("amount") >= len(REPORT_IDS))
+    with temporary_tables():
+        due = materialize(every_hour.join(complete, "as_of", "left_anti"), "due-hours")
+        if not due.isEmpty():
+            snapshots.append_missing(materialize(snapshots_at(events, due), "snapshots"))
 
 
 def backfill_hourly_counts(events: DataFrame, target: str) -> DataFrame:
@@ -53,9 +53,10 @@ def backfill_hourly_counts(events: DataFrame, target: str) -> DataFrame:
 
 
 def backfill_bot_counts(events: DataFrame, target: str) -> DataFrame:
-    """Write report 2 for every window that holds a bot's event. Returns the table."""
+    """Write report 2 for every window that holds an event, by a bot or not. Returns the table."""
     table = report_tables.bot_counts_table(events.sparkSession, target)
-    table.replace(reports.sliding_bot_counts(events), "as_of")
+    with cached(reports.covered_hours(events)) as covered:
+        table.replace(reports.sliding_bot_counts(events), "as_of", covered)
     return table.read()
 
 

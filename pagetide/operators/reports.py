@@ -54,13 +54,13 @@ class ReportWindow:
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """The windows of all ``as_of`` hours, or of those for which the condition ``due`` holds.
+    """The windows of all ``as_of`` hours, or of those ``due`` by a condition or in a table.
 
     With ``live``, a window counts only the events that arrived before its ``as_of`` hour.
     """
 
     live: bool = False
-    due: Column | None = None
+    due: Column | DataFrame | None = None
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Each row once for each ``as_of`` hour whose window counts it."""
@@ -85,6 +85,8 @@ class SlidingWindows:
     def _counted(self, rows: DataFrame) -> DataFrame:
         if self.live:
             rows = rows.where(F.col("arrived_at") < F.col("as_of"))
+        if isinstance(self.due, DataFrame):
+            return rows.join(self.due, "as_of", "left_semi")
         return rows if self.due is None else rows.where(self.due)
 
 
@@ -171,6 +173,12 @@ def top_creator_pages(events: DataFrame, window: ReportWindow, k: int = TOP_CREA
     return title_pages(top_creator_events(events, window, k), ["place", "user_name"])
 
 
+def covered_hours(events: DataFrame) -> DataFrame:
+    """Every ``as_of`` hour whose window holds one of the events."""
+    event_hours = events.select("event_hour").distinct()
+    return SlidingWindows().spread(event_hours).select("as_of").distinct()
+
+
 def sliding_bot_counts(events: DataFrame) -> DataFrame:
     """Report 2 for every ``as_of`` hour. Hours are counted first, so only their totals fan out."""
     windowed = SlidingWindows().spread(hourly_counts(by_bots(events)))

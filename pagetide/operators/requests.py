@@ -15,7 +15,7 @@ from pagetide.functions.values import parse_requested_id
 from pagetide.operators.events import count_by, last_names, union_all
 from pagetide.operators.joins import join_summary
 from pagetide.operators.ordering import SplitOrder
-from pagetide.operators.questions import distinct_domains
+from pagetide.operators.questions import distinct_domains, numbered_uris
 from pagetide.operators.snapshots import latest_reports
 from pagetide.operators.time_ranges import activity_in_ranges
 from pagetide.workspace import materialize
@@ -46,11 +46,20 @@ _PARAMETERS = {
     Question.LATEST_REPORTS: {},
 }
 
+# The lookup table behind each question that is asked by key, and the name of that key.
+KEYED_QUESTIONS = {
+    Question.USER_PAGES: ("user_pages", "user_id"),
+    Question.DOMAIN_PAGE_COUNT: ("domain_pages", "domain"),
+    Question.PAGE_BY_ID: ("page_uris", "page_id"),
+}
+
+URIS_PER_PIECE = 20_000
+
 # The fields of the rows that :func:`full_answers` gives. Each question fills only its own.
 ANSWER_ROWS = (
     "query_number int, start_time string, end_time string, domain string, user_id bigint, "
-    "page_id bigint, uri string, user_name string, page_count bigint, rid int, as_of string, "
-    "response string"
+    "page_id bigint, uri string, place bigint, user_name string, page_count bigint, rid int, "
+    "as_of string, response string"
 )
 
 
@@ -79,18 +88,48 @@ def requested_user_activity(requests: DataFrame, events: DataFrame) -> DataFrame
 
 
 def requested_page_uris(requests: DataFrame, page_uris: DataFrame) -> DataFrame:
-    """Question 4 per request: the ascending ``uris`` of its page id, null if that is ill-formed."""
+    """Question 4 per request: the ascending ``uris`` of its page id, null if that is ill-formed.
+
+    A long list is sorted in pieces, by different tasks, and the pieces are joined end to end.
+    """
     asking = requests_for(requests, Question.PAGE_BY_ID)
+    pieces = F.sort_array(F.collect_list(F.struct("piece", "uris")))
     found = (
         _asked_rows(page_uris, requests, Question.PAGE_BY_ID)
-        .groupBy("page_id")
+        .groupBy("page_id", F.floor(F.col("place") / URIS_PER_PIECE).alias("piece"))
         .agg(F.sort_array(F.collect_list("uri")).alias("uris"))
+        .groupBy("page_id")
+        .agg(F.flatten(pieces["uris"]).alias("uris"))
     )
     uris = F.when(F.col("page_id").isNotNull(), F.coalesce("uris", F.array()))
     answered = join_summary(asking, found, ["page_id"], "left")
     return answered.select("request_id", "page_id", uris.alias("uris"))
 
 
+def answers_by_key(pages: DataFrame, keys: DataFrame, question: Question) -> DataFrame:
+    """Question 2, 3 or 4 for distinct ``keys``, from a lookup table with one row per key.
+
+    Each address is a row with its ``place`` and its key's ``page_count``. A domain, or an id
+    without addresses, is a single row with place 0.
+    """
+    _, key = KEYED_QUESTIONS[question]
+    found = join_summary(pages.select(key, "uri"), keys, [key], "left_semi")
+    if question == Question.DOMAIN_PAGE_COUNT:
+        rows = union_all(keys.join(count_by(found, key), key, "left"), found.limit(0))
+        rows = rows.withColumn("place", F.lit(None))
+    else:
+        found = numbered_uris(found, key)
+        sizes = count_by(found, key)
+        rows = union_all(join_summary(found, sizes, [key]), keys.join(sizes, key, "left_anti"))
+    return rows.select(
+        F.lit(question.value).alias("query_number"),
+        F.col(key).cast("string").alias("lookup_key"),
+        F.coalesce(F.col("place").cast("bigint"), F.lit(0)).alias("place"),
+        "uri",
+        F.coalesce("amount", F.lit(0)).alias("page_count"),
+    )
+
+
 def domain_count_at_request(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Question 3 per request, counting only the pages that had arrived when it was asked.
 
@@ -110,7 +149,8 @@ def full_answers(
 ) -> DataFrame:
     """The whole answer to each distinct valid request, one item per row beside its parameters.
 
-    ``lookups`` holds the four lookup tables by name, with one row per key.
+    ``lookups`` holds the four lookup tables by name, with one row per key. They may be cut down to
+    the asked keys, if a further entry ``domains`` has the pages of all domains for question 1.
     """
 
     def asks(question: Question) -> DataFrame:
@@ -125,10 +165,11 @@ def full_answers(
         .join(domain_sizes, "domain", "left")
         .select("domain", F.coalesce("amount", F.lit(0)).alias("page_count"))
     )
+    domains = distinct_domains(lookups.get("domains", domain_sizes))
     activity = activity_in_ranges(lookups["user_dates"], asks(Question.USER_ACTIVITY))
     reports = latest_reports(snapshots).withColumn("as_of", format_time("as_of"))
     answers = {
-        Question.DOMAINS: if_asked(distinct_domains(domain_sizes), Question.DOMAINS),
+        Question.DOMAINS: if_asked(domains, Question.DOMAINS),
         Question.USER_PAGES: _asked_rows(lookups["user_pages"], requests, Question.USER_PAGES),
         Question.DOMAIN_PAGE_COUNT: page_counts,
         Question.PAGE_BY_ID: _asked_rows(lookups["page_uris"], requests, Question.PAGE_BY_ID),
@@ -142,27 +183,44 @@ def full_answers(
     )
 
 
-def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each request's ``status`` and the size of its answer among the :func:`full_answers`.
+def identify_requests(requests: DataFrame) -> DataFrame:
+    """Each request's ``status`` and, if it is valid, its ``argument``.
 
-    The size is the number of items, but for question 3 it is the counted pages.
+    The argument is the parameters in plain form, joined by ``/``. With the query number it names
+    the question, however the request spelled it.
     """
-    number = F.col("query_number")
-    item_size = F.when(number == Question.DOMAIN_PAGE_COUNT.value, F.col("page_count")).otherwise(1)
-    answered = {question: {n: F.col(n) for n in names} for question, names in _PARAMETERS.items()}
-    sizes = answers.groupBy("query_number", _ask_key(answered).alias("ask")).agg(
-        F.sum(item_size).alias("answer_size")
-    )
-    asked = {question: _typed_parameters(question) for question in Question}
+    ask = _ask_key({question: _typed_parameters(question) for question in Question})
     status = (
         F.when(F.col("ask").isNull(), UNKNOWN_QUERY)
         .when(F.exists("ask", lambda parameter: parameter.isNull()), BAD_PARAMETER)
         .otherwise(OK)
     )
-    size = F.when(status == OK, F.coalesce("answer_size", F.lit(0)))
-    keyed = requests.select("request_id", "query_number", _ask_key(asked).alias("ask"))
-    sized = join_summary(keyed, sizes, ["query_number", "ask"], "left")
-    return sized.select("request_id", status.alias("status"), size.alias("answer_size"))
+    argument = F.when(status == OK, F.array_join("ask", "/"))
+    outcome = {"status": status, "argument": argument}
+    return requests.withColumn("ask", ask).withColumns(outcome).drop("params", "ask")
+
+
+def answer_items(answers: DataFrame) -> DataFrame:
+    """:func:`full_answers` in one shape, with the question's ``argument`` and an ``item``."""
+    ask = _ask_key({asked: {n: F.col(n) for n in names} for asked, names in _PARAMETERS.items()})
+    item = F.coalesce(*(F.col(name).cast("string") for name in ("uri", "domain", "user_id", "rid")))
+    details = ("place", "page_count", "user_name", "response")
+    return answers.select(
+        "query_number", F.array_join(ask, "/").alias("argument"), item.alias("item"), *details
+    )
+
+
+def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each request's ``status`` and the size of its answer among the :func:`full_answers`.
+
+    The size is the number of items, but for question 3 it is the counted pages.
+    """
+    question, number = ["query_number", "argument"], F.col("query_number")
+    item_size = F.when(number == Question.DOMAIN_PAGE_COUNT.value, F.col("page_count")).otherwise(1)
+    sizes = answer_items(answers).groupBy(question).agg(F.sum(item_size).alias("answer_size"))
+    size = F.when(F.col("status") == OK, F.coalesce("answer_size", F.lit(0)))
+    sized = join_summary(identify_requests(requests), sizes, question, "left")
+    return sized.select("request_id", "status", size.alias("answer_size"))
 
 
 def _timeline(asked: DataFrame, events: DataFrame) -> DataFrame:
@@ -185,9 +243,9 @@ def _timeline(asked: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _asked_rows(lookup: DataFrame, requests: DataFrame, question: Question) -> DataFrame:
-    """The addresses in a lookup table under the keys that some request asks for."""
-    key, asks = list(_PARAMETERS[question]), distinct_asks(requests, question)
-    return join_summary(lookup.select(*key, "uri"), asks, key, "left_semi")
+    """The addresses under the keys that some request asks for, each with its ``place``."""
+    (_, key), asks = KEYED_QUESTIONS[question], distinct_asks(requests, question)
+    return numbered_uris(join_summary(lookup.select(key, "uri"), asks, [key], "left_semi"), key)
 
 
 def _typed_parameters(question: Question) -> dict[str, Column]:

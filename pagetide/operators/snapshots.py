@@ -5,7 +5,7 @@ A snapshot row is ``(as_of, rid, response)``. Every report is an object with ``t
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time
 from pagetide.functions.strict_json import with_parsed
-from pagetide.functions.times import format_time, hours, parse_time
+from pagetide.functions.times import format_time, hours, parse_time, time_span
 from pagetide.operators.events import by_bots, count_by, in_hours, retain_recent, union_all
 from pagetide.operators.ranking import leader_events, with_titles
 from pagetide.operators.reports import (
@@ -48,7 +48,7 @@ def as_domain_maps(counts: Column) -> Column:
 def last_six_hours(events: DataFrame, as_of: Time) -> DataFrame:
     """Report 1 as it is served: six rows, oldest first, empty hours included."""
     window = ReportWindow(as_of)
-    refreshes = _refresh_rows(events.sparkSession, [window.as_of])
+    refreshes = refresh_rows(events.sparkSession, [window.as_of])
     entry = _hourly_entry(F.col("event_hour"), F.col("counts")).alias("entry")
     slots = _hourly_slots(window.select(events), refreshes)
     return slots.select("place", entry).select("place", "entry.*")
@@ -69,17 +69,22 @@ def snapshot_at(events: DataFrame, as_of: Time) -> DataFrame:
     return _serialized(_reports_at(events, as_of))
 
 
-def snapshots_at(
-    events: DataFrame, refresh_hours: Sequence[datetime], live: bool = False
-) -> DataFrame:
-    """Three snapshot rows per refresh. With ``live`` they count only what had arrived in time."""
-    first, last = ReportWindow(min(refresh_hours)), ReportWindow(max(refresh_hours))
+def snapshots_at(events: DataFrame, refreshes: DataFrame, live: bool = False) -> DataFrame:
+    """Three snapshot rows for each of the distinct ``as_of`` hours of a non-empty table.
+
+    With ``live`` they count only what had arrived in time.
+    """
+    first, last = map(ReportWindow, time_span(refreshes, "as_of"))
     events = in_hours(events, first.start, last.end)
-    seconds = ", ".join(str(int(hour.timestamp())) for hour in refresh_hours)
-    windows = SlidingWindows(live, due=F.expr(f"unix_seconds(as_of) IN ({seconds})"))
+    windows = SlidingWindows(live, due=refreshes)
     counted = events.where(arrived_in_time()) if live else events
-    creators = windows.top_creators(events, len(refresh_hours))
-    return _serialized(_reports(counted, windows.spread(events), creators, refresh_hours))
+    creators = windows.top_creators(events, (last.as_of - first.as_of) // timedelta(hours=1) + 1)
+    return _serialized(_reports(counted, windows.spread(events), creators, refreshes))
+
+
+def refresh_rows(spark: SparkSession, refresh_hours: Sequence[datetime]) -> DataFrame:
+    """A few refresh hours as a table."""
+    return spark.createDataFrame(pa.table({"as_of": list(refresh_hours)}))
 
 
 def buffer_snapshot(records: DataFrame, as_of: Time) -> DataFrame:
@@ -143,14 +148,13 @@ def _reports_at(events: DataFrame, as_of: Time) -> dict[int, DataFrame]:
 def _reports_of_one_hour(events: DataFrame, as_of: datetime) -> dict[int, DataFrame]:
     events = events.withColumn("as_of", F.lit(as_of))
     creators = with_titles(leader_events(events, ["as_of"], groups=1), ["as_of"])
-    return _reports(events, events, creators, [as_of])
+    return _reports(events, events, creators, refresh_rows(events.sparkSession, [as_of]))
 
 
 def _reports(
-    counted: DataFrame, windowed: DataFrame, creators: DataFrame, refresh_hours: Sequence[datetime]
+    counted: DataFrame, windowed: DataFrame, creators: DataFrame, refreshes: DataFrame
 ) -> dict[int, DataFrame]:
     """``(as_of, report)`` by rid: 1 from ``counted``, 2 from ``windowed``, 3 from ``creators``."""
-    refreshes = _refresh_rows(counted.sparkSession, refresh_hours)
     bots = count_by(by_bots(windowed), "as_of", "domain")
     bot_entry = F.struct("domain", F.col("amount").alias("created_by_bots"))
     creator_entry = F.struct("user_name", "user_id", "amount", "titles")
@@ -168,10 +172,6 @@ def _serialized(reports: dict[int, DataFrame]) -> DataFrame:
     )
 
 
-def _refresh_rows(spark: SparkSession, refresh_hours: Sequence[datetime]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"as_of": list(refresh_hours)}))
-
-
 def _hourly_slots(events: DataFrame, refreshes: DataFrame) -> DataFrame:
     """The six hours of each refresh, with their ``place`` and their ``counts``."""
     start, end = report_bounds(F.col("as_of"))

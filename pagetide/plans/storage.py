@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time
 from pagetide.functions.values import title_from_uri
-from pagetide.jobs import loading, reporting
+from pagetide.jobs import answering, loading, repairing, reporting
+from pagetide.operators.requests import KEYED_QUESTIONS
 from pagetide.plans.defaults import BUFFER_RESTARTED_AT, BUFFER_SAVED_AT, RANGE_END, RANGE_START
 from pagetide.sources.buffer_csv import unpack_files
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.event_table import EventTable, history_rows, numbered_events
-from pagetide.sources.lookups import open_lookup, with_outcome
+from pagetide.sources.lookups import create_lookups, open_lookup, with_outcome
 from pagetide.sources.quarantine import rejected_csv_records
 from pagetide.sources.report_tables import snapshot_table
+from pagetide.sources.store import Store
 from pagetide.workspace import new_target
 
 
@@ -36,6 +38,24 @@ def upsert_user_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(_upsert(spark, data_dir, "user_dates"))
 
 
+def keyed_lookup_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the events into the stored sets in increments, then look up every requested key."""
+    data = Dataset(spark, data_dir)
+    stored = {name: data.table(f"stored_{name}") for name, _ in KEYED_QUESTIONS.values()}
+    tables = create_lookups(spark, new_target(spark, "lookups"), stored)
+    for increment in loading.in_increments(data.events()):
+        loading.load_lookups(increment, [tables[name] for name in stored])
+    return answering.look_up_requested(data.table("api_requests"), tables)
+
+
+def lookup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the stored lookup tables; the rows added and the gaps that stay open."""
+    data = Dataset(spark, data_dir)
+    store = Store(spark, new_target(spark, "lookups"))
+    create_lookups(spark, store.folder, data.stored_lookups())
+    return repairing.repair_lookups(data.events(), store)
+
+
 def stored_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable titles for the stored pages, of which only the encoded addresses are kept."""
     pages = Dataset(spark, data_dir).table("stored_domain_pages")

@@ -5,6 +5,7 @@ from pagetide.plans.shared_sql import (
     EVENT_COLUMNS,
     EVENTS,
     IN_RANGE,
+    REQUESTS,
     STORED_DATES,
     entries,
     parsed_time,
@@ -82,3 +83,45 @@ _SAVED_BUFFER = f"""(
 BUFFER_REPORTS = f"""
 SELECT rid, response
 FROM {snapshot_rows(f"(SELECT {_SAVED_AT} AS as_of)", _SAVED_BUFFER, _SAVED_BUFFER)}"""
+
+KEYED_LOOKUP_STORE = f"""
+WITH pairs AS (
+    SELECT 2 AS query_number, user_id::VARCHAR AS lookup_key, uri FROM stored_user_pages
+    UNION SELECT 3, domain, uri FROM stored_domain_pages
+    UNION SELECT 4, page_id::VARCHAR, uri FROM stored_page_uris
+    UNION SELECT 2, user_id::VARCHAR, uri FROM {EVENTS}
+    UNION SELECT 3, domain, uri FROM page_creates
+    UNION SELECT 4, page_id::VARCHAR, uri FROM page_creates
+), asked AS (
+    SELECT DISTINCT query_number, CASE query_number
+        WHEN 2 THEN user_id::VARCHAR WHEN 3 THEN domain WHEN 4 THEN page_id::VARCHAR
+    END AS lookup_key
+    FROM {REQUESTS} WHERE lookup_key IS NOT NULL
+)
+SELECT DISTINCT query_number, lookup_key,
+    if(query_number = 3, 0, count(pairs.uri) OVER (own ORDER BY pairs.uri)) AS place,
+    if(query_number = 3, NULL, pairs.uri) AS uri, count(pairs.uri) OVER own AS page_count
+FROM asked LEFT JOIN pairs USING (query_number, lookup_key)
+WINDOW own AS (PARTITION BY query_number, lookup_key)"""
+
+LOOKUP_REPAIR = f"""
+WITH present AS (
+    SELECT 'domain_pages' AS table_name, uri FROM stored_domain_pages
+    UNION SELECT 'user_pages', uri FROM stored_user_pages
+    UNION SELECT 'page_uris', uri FROM stored_page_uris
+    UNION SELECT 'user_dates', uri FROM stored_user_dates
+), gaps AS (
+    SELECT unnest(['domain_pages', 'user_pages', 'page_uris', 'user_dates']) AS table_name, uri
+    FROM present EXCEPT FROM present
+), known AS (
+    SELECT 'user_dates' AS table_name, user_id::VARCHAR AS lookup_key, uri, event_time, user_name
+    FROM {entries(EVENTS)}
+    UNION SELECT 'domain_pages', domain, uri, NULL, NULL FROM page_creates
+    UNION SELECT 'page_uris', page_id::VARCHAR, uri, NULL, NULL FROM page_creates
+    UNION SELECT 'user_pages', user_id::VARCHAR, uri, NULL, NULL FROM {EVENTS}
+    UNION SELECT 'user_pages', user_id::VARCHAR, uri, NULL, NULL FROM stored_user_dates
+    UNION SELECT 'domain_pages', split_part(uri, '/', 3), uri, NULL, NULL FROM gaps
+        WHERE uri LIKE 'https://%/%' AND split_part(uri, '/', 3) != ''
+)
+SELECT table_name, lookup_key, uri, event_time, user_name, lookup_key IS NOT NULL AS repaired
+FROM gaps LEFT JOIN known USING (table_name, uri)"""

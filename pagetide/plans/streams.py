@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pagetide.sources import report_tables
 from pagetide.sources.dataset import Dataset
+from pagetide.sources.lookups import create_lookups
 from pagetide.sources.rolling_buffer import RollingBuffer
+from pagetide.sources.store import Store
 from pagetide.streaming import delivery, refresh, requests, tables, windows
 from pagetide.streaming.runner import Progress
 from pagetide.workspace import new_target
@@ -15,7 +17,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1 as a stream: each hour is emitted once, an hour after it ends."""
     target, progress = _locations(spark)
     windows.count_hours(Dataset(spark, data_dir).event_stream(), target, progress)
-    return report_tables.hourly_counts_table(spark, target).read()
+    return report_tables.hourly_counts_table(spark, target).create().read()
 
 
 def stream_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def stream_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2 as a stream: bot pages per domain in a six-hour window that advances hourly."""
     target, progress = _locations(spark)
     windows.count_bots(Dataset(spark, data_dir).event_stream(), target, progress)
-    return report_tables.bot_counts_table(spark, target).read()
+    return report_tables.bot_counts_table(spark, target).create().read()
 
 
 def stream_top_creators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def stream_domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions 1 and 3 kept current: every domain with its number of distinct pages."""
     target, progress = _locations(spark)
     tables.count_domain_pages(Dataset(spark, data_dir).event_stream(), target, progress)
-    return tables.page_count_table(spark, target).read()
+    return tables.page_count_table(spark, target).read().drop("batch_id")
 
 
 def stream_creator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,23 @@ def stream_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of page-by-id requests from the stored lookup table."""
     data = Dataset(spark, data_dir)
     target, progress = _locations(spark)
-    page_uris = data.table("stored_page_uris")
-    requests.answer_page_requests(data.stream("api_requests"), page_uris, target, progress)
+    store = Store(spark, f"{target}-store")
+    create_lookups(spark, store.folder, {"page_uris": data.table("stored_page_uris")})
+    requests.answer_page_requests(data.stream("api_requests"), store, target, progress)
     return requests.page_answers(spark, target).read()
 
 
+def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a stream of requests from the stored tables; the full answer to each question asked."""
+    data = Dataset(spark, data_dir)
+    target, progress = _locations(spark)
+    store = Store(spark, f"{target}-store")
+    create_lookups(spark, store.folder, data.stored_lookups())
+    store.snapshots().seed(data.table("report_snapshots"))
+    requests.serve_requests(data.stream("api_requests"), store, target, progress)
+    return requests.latest_answers(spark, target)
+
+
 def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each settled feed event's number of matches on the topic; 0 means the producer lost it."""
     data = Dataset(spark, data_dir)

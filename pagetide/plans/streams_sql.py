@@ -3,7 +3,10 @@
 from pagetide.plans.shared_sql import (
     EVENTS,
     FEED_EVENTS,
+    LABEL,
     REQUESTS,
+    SNAPSHOTS,
+    STORED_DATES,
     TOPIC_EVENTS,
     live_snapshot_rows,
     sliding,
@@ -82,3 +85,37 @@ SELECT line_id, f.uri, f.event_time, count(msg_offset) AS matches
 FROM {FEED_EVENTS} f LEFT JOIN sent t ON t.uri = f.uri AND t.event_time = f.event_time
     AND msg_time BETWEEN received_at - INTERVAL 60 SECOND AND received_at + INTERVAL 60 SECOND
 WHERE received_at < (SELECT max(msg_time) FROM sent) - INTERVAL 60 SECOND GROUP BY ALL"""
+
+STREAM_ANSWER_REQUESTS = f"""
+WITH requests AS (
+    SELECT *, CASE query_number
+        WHEN 1 THEN '' WHEN 2 THEN user_id::VARCHAR WHEN 3 THEN domain WHEN 4 THEN page_id::VARCHAR
+        WHEN 5 THEN strftime(start_time, {LABEL}) || '/' || strftime(end_time, {LABEL})
+        WHEN 6 THEN '' END AS argument
+    FROM {REQUESTS}
+), addresses AS (
+    SELECT 2 AS query_number, user_id::VARCHAR AS argument, uri AS item FROM stored_user_pages
+    UNION SELECT 4, page_id::VARCHAR, uri FROM stored_page_uris
+), items AS (
+    SELECT DISTINCT 1 AS query_number, '' AS argument, domain AS item FROM stored_domain_pages
+    UNION ALL BY NAME
+    SELECT *, row_number() OVER (PARTITION BY query_number, argument ORDER BY item) AS place
+    FROM addresses
+    UNION ALL BY NAME
+    SELECT 3 AS query_number, domain AS argument, domain AS item, count(DISTINCT uri) AS page_count
+    FROM (SELECT DISTINCT domain FROM requests) LEFT JOIN stored_domain_pages USING (domain)
+    GROUP BY domain
+    UNION ALL BY NAME
+    SELECT 5 AS query_number, argument, user_id::VARCHAR AS item, count(*) AS page_count,
+        first(user_name ORDER BY event_time, uri) AS user_name
+    FROM (SELECT DISTINCT argument, start_time, end_time FROM requests WHERE query_number = 5)
+    JOIN (SELECT DISTINCT * FROM {STORED_DATES}) ON event_time BETWEEN start_time AND end_time
+    GROUP BY argument, user_id
+    UNION ALL BY NAME
+    SELECT 6 AS query_number, '' AS argument, rid::VARCHAR AS item,
+        first(response ORDER BY as_of DESC) AS response
+    FROM {SNAPSHOTS} GROUP BY rid
+)
+SELECT query_number, argument, request_count, item, place, page_count, user_name, response
+FROM (SELECT query_number, argument, count(*) AS request_count FROM requests GROUP BY ALL)
+JOIN items USING (query_number, argument)"""

@@ -10,7 +10,8 @@ from pagetide.schemas import INPUT_TABLES
 from pagetide.session import configure
 
 # Jobs cache their micro-batch, so a long backlog is taken in parts of at most this size.
-BOUNDED_BATCHES = {"maxBytesPerTrigger": 64 * 1024**3}
+BATCH_BYTES = 64 * 1024**3
+BOUNDED_BATCHES = {"maxBytesPerTrigger": BATCH_BYTES}
 
 
 def stream_parquet(
@@ -45,9 +46,8 @@ class Dataset:
         return from_history(self.table("page_creates"))
 
     def event_stream(self) -> DataFrame:
-        """The history as a stream. Files may be out of arrival order, so a batch takes them all."""
-        path, schema = self.path("page_creates"), INPUT_TABLES["page_creates"]
-        return from_history(stream_parquet(self.spark, path, schema, limits={}))
+        """The history as a stream, whose batches need not be in arrival order."""
+        return from_history(self.stream("page_creates"))
 
     def stored_lookups(self) -> dict[str, DataFrame]:
         """The four lookup tables as an earlier run left them, by name."""

@@ -3,22 +3,29 @@
 A table has one row per key, and writing a key again replaces its row. There are two ways to write:
 
 * :meth:`LookupTable.upsert` compares with the stored rows, so it adds no key twice.
-* :meth:`LookupTable.put` only appends, so a micro-batch costs the same however long the history
-  is. Repeated keys are resolved on reading, until :meth:`LookupTable.compact` drops them.
+* :meth:`LookupTable.put` compares only when it is given events again. Otherwise it appends, so a
+  micro-batch costs the same however long the history is. A key that comes back in a new event is
+  resolved on reading, until :meth:`LookupTable.compact` drops the repeat.
+
+The three sets lie in buckets by the hash of the key that they are asked by, and the dated pages lie
+in days. A busy bucket is split over many tasks and files.
 
 A row remembers whether the table was started with its key, so telling what is new takes no join.
 """
 
+import json
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import schemas
-from pagetide.operators.events import EVENT_KEY, stored_seq
+from pagetide.files import Location
+from pagetide.operators.events import EVENT_KEY, stored_seq, union_all
 from pagetide.session import in_parallel
-from pagetide.sources.tables import ParquetTable, by_day
+from pagetide.sources.tables import KeyLayout, ParquetTable, by_day
 
 _SETS = {
     "domain_pages": (schemas.DOMAIN_PAGES, ("domain", "uri")),
@@ -27,18 +34,22 @@ _SETS = {
 }
 LOOKUP_NAMES = (*_SETS, "user_dates")
 
+# A new table gets a bucket for each core of the cluster that starts it, and at least so many.
+MIN_BUCKETS = 8
+
 
 class LookupTable:
-    """A set of keys. Files are sorted by key, so asking for one skips most of each."""
+    """A set of keys. Asking for one opens only its bucket, whose files are sorted by key."""
 
     def __init__(self, files: ParquetTable):
         self.files = files
         self.key = files.key
+        self._offsets = Location(files.spark, f"{files.folder.path}.offsets")
 
     def seed(self, stored: DataFrame, keep_repeats: bool = False) -> None:
         """Start a new table from stored rows. A table that was started before is left alone.
 
-        ``keep_repeats`` saves a shuffle where :meth:`put` is going to add repeats anyway.
+        ``keep_repeats`` saves a shuffle, and leaves repeated rows to be resolved on reading.
         """
         self.files.seed(self._seed_rows(stored if keep_repeats else stored.distinct()))
 
@@ -46,16 +57,35 @@ class LookupTable:
         self.files.append_missing(self._one_per_key(self._rows_of(events)))
 
     def put(self, events: DataFrame) -> None:
-        self.files.append(self._rows_of(events))
+        if self._note_offsets(events):
+            self.upsert(events)
+        else:
+            self.files.append(self._one_per_key(self._rows_of(events)))
 
     def read(self) -> DataFrame:
         """One row per key. A filter on key columns is applied before the repeats are resolved."""
         return self._one_per_key(self.files.read())
 
-    def compact(self) -> None:
-        """Rewrite the files with one row per key, each file covering its own range of keys."""
-        if self.files.has_rows():
-            self.files.rewrite(self._one_per_key, arrange=self.files.clustered)
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """As :meth:`read`, from just the buckets that can hold ``keys``."""
+        return self._one_per_key(self.files.read_matching(keys))
+
+    def compact(self) -> list[str]:
+        """Rewrite the partitions that have too many files with one row per key, and name them."""
+        return self.files.compact(transform=self._one_per_key)
+
+    def _note_offsets(self, events: DataFrame) -> bool:
+        """Note how far ``events`` reach in each source partition. True if they go back on it."""
+        seq = stored_seq(events)
+        spans = events.groupBy(seq["partition"].cast("string")).agg(
+            F.min(seq["offset"]), F.max(seq["offset"])
+        )
+        reached, is_replay = json.loads(self._offsets.read_text() or "{}"), False
+        for partition, first, last in spans.collect():
+            is_replay |= partition in reached and first <= reached[partition]
+            reached[partition] = max(last, reached.get(partition, last))
+        self._offsets.write_text(json.dumps(reached))
+        return is_replay
 
     def _seed_rows(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn("is_new", F.lit(False))
@@ -80,6 +110,10 @@ class UserDates(LookupTable):
 
         self.files.merge(self._rows_of(events), newest)
 
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """As :meth:`read`, from just the days that overlap a time range."""
+        return self._one_per_key(self.files.read_between(start, end))
+
     def _seed_rows(self, stored: DataFrame) -> DataFrame:
         unknown = F.struct(F.lit(None), F.lit(None), F.lit(None)).cast(schemas.STORED_SEQ)
         own = {"seq": unknown, "seeded_name": F.col("user_name")}
@@ -108,12 +142,25 @@ def with_outcome(user_dates: DataFrame) -> DataFrame:
     return user_dates.select("user_id", "event_time", "uri", "user_name", outcome.alias("outcome"))
 
 
+def in_one_shape(lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all four tables, each with its ``table_name`` and its ``lookup_key`` as text."""
+    parts = [
+        rows.withColumn("table_name", F.lit(name)).withColumn(
+            "lookup_key", F.col(_SETS[name][1][0] if name in _SETS else "user_id").cast("string")
+        )
+        for name, rows in lookups.items()
+    ]
+    return union_all(*parts).select("table_name", "lookup_key", "uri", "event_time", "user_name")
+
+
 def open_lookup(spark: SparkSession, folder: str, name: str) -> LookupTable:
     """The lookup table ``name`` under ``folder``."""
     path = f"{folder}/{name}"
     if name in _SETS:
         schema, key = _SETS[name]
-        return LookupTable(ParquetTable(spark, path, f"{schema}, is_new boolean", key, sort_by=key))
+        buckets = max(spark.sparkContext.defaultParallelism, MIN_BUCKETS)
+        layout = KeyLayout.of(Location(spark, path), key[:1], buckets)
+        return LookupTable(ParquetTable(spark, path, f"{schema}, is_new boolean", key, layout, key))
     schema = f"{schemas.USER_DATES}, seq {schemas.STORED_SEQ}, seeded_name string, is_new boolean"
     layout = by_day("event_time")
     return UserDates(ParquetTable(spark, path, schema, EVENT_KEY, layout, sort_by=["event_time"]))

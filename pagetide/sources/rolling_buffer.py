@@ -1,16 +1,25 @@
-"""The report buffer: the events of the last eight hours, kept as files."""
+"""The report buffer: the events of the last eight hours."""
 
-from datetime import datetime, timedelta, timezone
-from functools import cached_property
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.files import Location, OwnFolder
-from pagetide.operators.events import BUFFER_HOURS, retain_recent, stored_seq
+from pagetide.files import Location
+from pagetide.functions.stream_state import FASTEST_WATERMARK, STATE_ON_DISK, due_by_arrival_clock
+from pagetide.functions.times import hours
+from pagetide.operators.events import BUFFER_HOURS, stored_seq
 from pagetide.schemas import STORED_SEQ
 from pagetide.session import configure
-from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable, period_start
+from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable
+
+# For a stream that holds a buffer. Old versions of the state hold expired hours, so few are kept.
+BUFFER_SETTINGS = {
+    **FASTEST_WATERMARK,
+    **STATE_ON_DISK,
+    "spark.sql.streaming.minBatchesToRetain": "4",
+}
 
 _SCHEMA = (
     f"seq {STORED_SEQ}, arrived_at timestamp, event_time timestamp, domain string, "
@@ -20,60 +29,70 @@ _SCHEMA = (
 _CLOCK_FORMAT = "%Y-%m-%d/%H"
 
 
+def buffer_rows(events: DataFrame) -> DataFrame:
+    """``events`` with just the columns that a buffer keeps."""
+    return events.withColumn("seq", stored_seq(events)).select(StructType.fromDDL(_SCHEMA).names)
+
+
+def buffer_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A buffer written as files by hour, from which nothing expires."""
+    return ParquetTable(spark, path, _SCHEMA, ["seq"], BY_EVENT_HOUR)
+
+
 class RollingBuffer:
-    """Events in folders ``run=<id>/event_hour=<hour>``, and the hour that the clock has reached.
+    """Events in the state store of a stream, which drops each hour when it expires.
 
-    Expiring an hour deletes its folder and rewrites nothing. Each run writes under an id of its
-    own and deletes only there. What a stopped run left is read until it expires and ignored from
-    then on; :meth:`leftovers` names it for whoever cleans the storage.
+    The state is saved with the stream's progress, so it also expires across restarts. The folder
+    ``path`` only notes where that is, and the hour for which reports were last made.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
-        self.folder = Location(spark, path).make_folder()
-        self._clock = self.folder / "_clock"
+        self._clock = Location(spark, path) / "clock"
+        self._checkpoint = Location(spark, path) / "checkpoint-path"
+
+    def hold(self, events: DataFrame, checkpoint: str) -> DataFrame:
+        """The stream that keeps ``events``, to be run in update mode with ``BUFFER_SETTINGS``.
+
+        Its batches hold the new events, and a row without ``seq`` for each hour of their arrival.
+        """
+        if self._checkpoint.read_text() != checkpoint:
+            self._checkpoint.write_text(checkpoint)
+        rows = buffer_rows(events).withColumn("expiry", F.col("event_hour") + hours(BUFFER_HOURS))
+        # Unlike a stream's deduplication, an aggregate merges ticks and copies before the shuffle.
+        held = due_by_arrival_clock(rows, "expiry", events).groupBy(rows.columns).count()
+        return held.withColumn("arrived_at", F.coalesce("arrived_at", "expiry"))
+
+    def read(self) -> DataFrame:
+        """The events that the state holds after the last finished batch."""
+        checkpoint = self._checkpoint.read_text()
+        if not (checkpoint and Location(self.spark, f"{checkpoint}/commits").holds("[0-9]*")):
+            return self.spark.createDataFrame([], _SCHEMA)
+        return _events_among(self._state())
+
+    def with_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The events of a running batch of :meth:`hold`, and those held before it, each once."""
+        new = _events_among(rows)
+        if not batch_id:
+            return new
+        return new.unionByName(_events_among(self._state(batchId=batch_id - 1))).distinct()
 
     def hour(self) -> datetime | None:
-        """The latest hour that the buffer was advanced to."""
+        """The latest hour that the clock was advanced to."""
         for day in reversed(self._clock.names("[0-9]*")):
-            if hours := (self._clock / day).names("[0-9]*"):
-                latest = datetime.strptime(f"{day}/{hours[-1]}", _CLOCK_FORMAT)
+            if marked := (self._clock / day).names("[0-9]*"):
+                latest = datetime.strptime(f"{day}/{marked[-1]}", _CLOCK_FORMAT)
                 return latest.replace(tzinfo=timezone.utc)
         return None
 
-    def read(self) -> DataFrame:
-        """The events that have not expired."""
-        rows = self.spark.read.schema(f"{_SCHEMA}, run string").parquet(self.folder.path)
-        hour = self.hour()
-        return (retain_recent(rows, hour) if hour else rows).drop("run")
-
-    def as_rows(self, events: DataFrame) -> DataFrame:
-        """``events`` with just the columns that the buffer keeps."""
-        columns = StructType.fromDDL(_SCHEMA).names
-        return events.withColumn("seq", stored_seq(events)).select(columns)
-
-    def add(self, events: DataFrame) -> None:
-        self._table(self._own_folder).append(self.as_rows(events))
-
     def advance(self, hour: datetime) -> None:
-        """Move the clock to ``hour`` and drop the hours that expire by it."""
+        """Note that the reports up to ``hour`` have been made."""
         (self._clock / hour.strftime(_CLOCK_FORMAT)).mark()
-        self._own_folder.remove_entries(self._expired(self._own_folder, hour))
-
-    def leftovers(self) -> list[str]:
-        """The expired hour folders of earlier runs, which nothing reads any more."""
-        hour = self.hour()
-        runs = [self.folder / name for name in self.folder.names("run=*")] if hour else []
-        return [(run / name).path for run in runs for name in self._expired(run, hour)]
 
-    @cached_property
-    def _own_folder(self) -> OwnFolder:
-        return OwnFolder(self.folder, "run=")
+    def _state(self, **options: int) -> DataFrame:
+        state = self.spark.read.load(self._checkpoint.read_text(), "statestore", **options)
+        return state.select("key.*")
 
-    def _table(self, run: Location) -> ParquetTable:
-        return ParquetTable(self.spark, run.path, _SCHEMA, ["seq"], BY_EVENT_HOUR)
 
-    def _expired(self, run: Location, hour: datetime) -> list[str]:
-        horizon = hour - timedelta(hours=BUFFER_HOURS)
-        periods = self._table(run).periods()
-        return [name for period, name in periods.items() if period_start(period) <= horizon]
+def _events_among(held: DataFrame) -> DataFrame:
+    return buffer_rows(held.where(F.col("seq").isNotNull()))

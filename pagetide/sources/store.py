@@ -7,9 +7,9 @@ from pagetide.operators.events import union_all
 from pagetide.operators.snapshots import latest_reports
 from pagetide.sources import quarantine
 from pagetide.sources.event_table import EventTable
-from pagetide.sources.lookups import LookupTable, open_lookups
+from pagetide.sources.lookups import LookupTable, in_one_shape, open_lookups
 from pagetide.sources.report_tables import snapshot_table
-from pagetide.sources.rolling_buffer import RollingBuffer
+from pagetide.sources.rolling_buffer import RollingBuffer, buffer_table
 from pagetide.sources.tables import ParquetTable
 
 
@@ -29,6 +29,13 @@ class Store:
     def buffer(self) -> RollingBuffer:
         return RollingBuffer(self.spark, f"{self.folder}/buffer")
 
+    def written_buffer(self) -> ParquetTable:
+        return buffer_table(self.spark, f"{self.folder}/written_buffer")
+
+    def open_gaps(self) -> ParquetTable:
+        schema, key = "table_name string, uri string", ["table_name", "uri"]
+        return ParquetTable(self.spark, f"{self.folder}/open_gaps", schema, key)
+
     def snapshots(self) -> ParquetTable:
         return snapshot_table(self.spark, f"{self.folder}/report_snapshots")
 
@@ -47,14 +54,7 @@ class Store:
 
     def lookup_rows(self) -> DataFrame:
         """The rows of all four lookup tables in one shape."""
-        parts = [
-            table.read()
-            .withColumn("table_name", F.lit(name))
-            .withColumn("lookup_key", F.col(table.files.columns[0]).cast("string"))
-            for name, table in self.lookups().items()
-        ]
-        columns = ["table_name", "lookup_key", "uri", "event_time", "user_name"]
-        return union_all(*parts).select(columns)
+        return in_one_shape({name: table.read() for name, table in self.lookups().items()})
 
     def status(self) -> DataFrame:
         """A consumer's state: a ``row_count`` per table and the ``response`` of each report."""

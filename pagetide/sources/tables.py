@@ -19,6 +19,8 @@ from pagetide.workspace import cached
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
+_BUCKET_PREFIX = "bucket_of_"
+
 Transform = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,6 +38,40 @@ class TimeLayout:
         return F.col(self.source).cast(self.data_type)
 
 
+@dataclass(frozen=True)
+class KeyLayout:
+    """Folders named ``bucket_of_<buckets>=<bucket>``, filled by a hash of the columns ``key``.
+
+    With the column ``hour``, every hour has buckets of its own.
+    """
+
+    key: Sequence[str]
+    buckets: int
+    hour: str | None = None
+
+    data_type = "string"
+
+    @classmethod
+    def of(
+        cls, folder: Location, key: Sequence[str], buckets: int, hour: str | None = None
+    ) -> "KeyLayout":
+        """The layout of the table in ``folder``. ``buckets`` counts only if it has no rows yet."""
+        stored = folder.any_name(f"{_BUCKET_PREFIX}*=*")
+        if stored:
+            buckets = int(stored.removeprefix(_BUCKET_PREFIX).partition("=")[0])
+        return cls(key, buckets, hour)
+
+    @property
+    def column(self) -> str:
+        return f"{_BUCKET_PREFIX}{self.buckets}"
+
+    def value(self) -> Column:
+        # Hashing text gives a key the same bucket whichever type of number it comes in.
+        bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.key)), self.buckets)
+        hour = [F.date_format(self.hour, "yyyy-MM-dd-HH")] if self.hour else []
+        return F.concat_ws("_", *hour, bucket.cast("string"))
+
+
 BY_EVENT_HOUR = TimeLayout("event_hour", "timestamp", timedelta(hours=1), "event_hour")
 
 
@@ -49,7 +85,10 @@ def period_start(period: str) -> datetime:
 
 
 class ParquetTable:
-    """A table whose rows are identified by ``key``, optionally laid out by time."""
+    """A table whose rows are identified by ``key``, optionally laid out by time or by key.
+
+    A partition, of either layout, is called a period.
+    """
 
     def __init__(
         self,
@@ -57,7 +96,7 @@ class ParquetTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        layout: TimeLayout | None = None,
+        layout: TimeLayout | KeyLayout | None = None,
         sort_by: Sequence[str] = (),
     ):
         self.spark = configure(spark)
@@ -98,6 +137,10 @@ class ParquetTable:
 
         return self._read(overlaps)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` would fall in. No other folder is even listed."""
+        return self._read_periods(self._periods_of(rows) if self.layout else None)
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless a write to it has ever been completed."""
         if not ((self.folder / "_SUCCESS").exists() or self._pending.exists()):
@@ -114,36 +157,41 @@ class ParquetTable:
         """
         self._finish_rewrite()
         if self.has_rows():
-            stored = self._read_periods(self._periods_of(rows) if self.layout else None)
+            stored = self.read_matching(rows)
             known = stored.select(*key).distinct() if key else stored.select(self.key)
             rows = rows.join(known, known.columns, "left_anti")
         self.append(rows)
 
-    def merge(self, rows: DataFrame, combine: Combine, on: Sequence[str] | None = None) -> None:
-        """Make the table ``combine(stored, rows)``, where only rows equal ``on`` the key interact.
+    def merge(self, rows: DataFrame, combine: Combine, affected: DataFrame | None = None) -> None:
+        """Make the table ``combine(stored, rows)``, which touches only rows with a key in ``rows``.
 
+        ``affected`` names the touched rows instead, by the values of any columns.
         A partition is rewritten only if a stored row meets a new one in it. Everywhere else the
         new rows are appended. ``rows`` are read several times, so they should be cheap or cached.
         """
         self._finish_rewrite()
-        clashing = self._clashing_periods(rows, list(on or self.key))
+        probe, on = (rows, self.key) if affected is None else (affected, affected.columns)
+        clashing = self._clashing_periods(probe, on)
         clashes = self._in_periods(clashing)
         if clashing:
             self.rewrite(lambda stored: combine(stored, rows.where(clashes)), clashing)
         self.append(combine(self._read_periods(()).limit(0), rows.where(~clashes)))
 
-    def replace(self, rows: DataFrame, time_column: str) -> None:
-        """Replace all stored rows of the times that occur in ``rows``, and keep the others."""
-
-        def newer(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            covered = fresh.select(time_column).distinct()
-            return stored.join(covered, time_column, "left_anti").unionByName(fresh)
+    def replace(self, rows: DataFrame, column: str, covered: DataFrame | None = None) -> None:
+        """Replace the stored rows whose ``column`` has a value in ``rows``, and keep the others.
 
+        ``covered`` lists the values to replace, if some of them may have no new rows.
+        """
         if not self.has_rows():
             self.append(rows)
             return
         with cached(rows.select(self.columns)) as replacement:
-            self.merge(replacement, newer, [time_column])
+            values = (replacement if covered is None else covered).select(column).distinct()
+
+            def newer(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+                return stored.join(values, column, "left_anti").unionByName(fresh)
+
+            self.merge(replacement, newer, values)
 
     def rewrite(
         self,
@@ -161,18 +209,20 @@ class ParquetTable:
         self._require_own_files()
         staged = OwnFolder(self._staging, "rows-")
         self._conform(transform(self._read_periods(periods))).write.parquet(staged.path, "append")
-        self._pending.write_text(staged.name)
+        self._pending.write_text("\n".join([staged.name, *(periods or ())]))
         self._finish_rewrite(arrange)
         staged.remove()
 
-    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    def compact(
+        self, target_file_bytes: int = TARGET_FILE_BYTES, transform: Transform = lambda rows: rows
+    ) -> list[str]:
         """Rewrite the partitions that have more files than their size calls for, and name them."""
         self._finish_rewrite()
         if not self.has_rows():
             return []
         period = F.col(self.layout.column).cast(self.layout.data_type)
         listing = self.spark.read.format("binaryFile").load(self.folder.path)
-        # One row per partition folder, so the calendar bounds what is fetched and broadcast.
+        # One row per partition folder, so the layout bounds what is fetched and broadcast.
         crowded = (
             listing.groupBy(period.alias(self.layout.column))
             .agg(
@@ -191,17 +241,13 @@ class ParquetTable:
 
         periods = sorted(crowded["period"].to_pylist())
         if periods:
-            self.rewrite(lambda rows: rows, set(periods), into_wanted_files)
+            self.rewrite(transform, set(periods), into_wanted_files)
         return periods
 
     def has_rows(self) -> bool:
         pattern = f"{self.layout.column}=*" if self.layout else "*.parquet"
         return self.folder.holds(pattern) or bool(self._pending.read_text())
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that each file covers its own range of the table's sort order."""
-        return rows.repartitionByRange(*dict.fromkeys([*self._sort_by, *self.key]))
-
     def _read_periods(self, periods: Collection[str] | None) -> DataFrame:
         return self._read(None if periods is None else periods.__contains__)
 
@@ -212,7 +258,7 @@ class ParquetTable:
         if not self.layout:
             return staged.select(self.columns)
         wanted = wanted or (lambda period: True)
-        replaced = self._periods_of(staged)
+        replaced = self._periods_of(staged) | self._pending_periods()
         kept = self._scan(lambda period: wanted(period) and period not in replaced)
         staged = staged.where(self._in_periods(list(filter(wanted, replaced))))
         return kept.unionByName(staged).select(self.columns)
@@ -226,16 +272,29 @@ class ParquetTable:
         return reader.option("basePath", root).parquet(*paths) if paths else reader.parquet()
 
     def _pending_rows(self) -> DataFrame | None:
-        name = self._pending.read_text()
+        name = self._pending.read_text().partition("\n")[0]
         if not name:
             return None
-        return self.spark.read.schema(self._schema).parquet(f"{self._staging.path}/{name}")
+        reader = self.spark.read.schema(self._schema)
+        return self._conform(reader.parquet((self._staging / name).path))
+
+    def _pending_periods(self) -> set[str]:
+        return set(self._pending.read_text().splitlines()[1:])
 
     def _finish_rewrite(self, arrange: Transform | None = None) -> None:
         staged = self._pending_rows()
-        if staged is not None:
-            self._write((arrange or self._balanced)(staged), "overwrite")
-            self._pending.write_text("")
+        if staged is None:
+            return
+        self._write((arrange or self._balanced)(staged), "overwrite")
+        # That write passes over a partition whose new content is no rows at all.
+        replaced = self._pending_periods()
+        emptied = replaced and replaced - self._periods_of(staged)
+        for period, name in self.periods().items() if emptied else ():
+            if period in emptied:
+                (self.folder / name).require_only(["part-*.parquet"])
+                nothing = staged.drop(self.layout.column).limit(0)
+                nothing.write.parquet((self.folder / name).path, "overwrite")
+        self._pending.write_text("")
 
     def _require_own_files(self) -> None:
         self.folder.require_only([f"{self.layout.column}=*" if self.layout else "part-*.parquet"])
@@ -248,12 +307,12 @@ class ParquetTable:
         # Hashes keep the join narrow. A collision costs a needless rewrite and nothing else.
         key_hash = F.xxhash64(*on).alias("key_hash")
         new = rows.where(self._in_periods(shared)).select(key_hash).distinct()
-        known = self._read_periods(shared).select(self.layout.source, key_hash)
-        return self._periods_of(known.join(new, "key_hash", "left_semi"))
+        known = self._read_periods(shared).withColumn("key_hash", key_hash)
+        located = known.select(self.layout.value().alias("period"), "key_hash")
+        return _distinct_periods(located.join(new, "key_hash", "left_semi"))
 
     def _periods_of(self, rows: DataFrame) -> set[str]:
-        values = rows.select(self.layout.value().alias("period")).distinct()
-        return {row[0] for row in values.select(F.col("period").cast("string")).collect()}
+        return _distinct_periods(rows.select(self.layout.value().alias("period")))
 
     def _in_periods(self, periods: Collection[str]) -> Column:
         values = [F.lit(period).cast(self.layout.data_type) for period in periods]
@@ -277,3 +336,8 @@ class ParquetTable:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, mode, self._partition_by)
         )
+
+
+def _distinct_periods(rows: DataFrame) -> set[str]:
+    periods = rows.select("period").distinct().select(F.col("period").cast("string"))
+    return {period for (period,) in periods.collect()}

@@ -8,25 +8,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import time_span
+from pagetide.functions.arguments import require_hour
+from pagetide.functions.times import floor_to_hour, time_span
 from pagetide.operators.messages import RECORD_KEY, decode_records, rejected, topic_events
 from pagetide.session import in_parallel
 from pagetide.sources.event_table import topic_rows
 from pagetide.sources.lookups import LookupTable, create_lookups
+from pagetide.sources.rolling_buffer import BUFFER_SETTINGS, buffer_rows
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable, by_day
-from pagetide.streaming.refresh import buffering, rolling, snapshot_publisher
-from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
-from pagetide.workspace import cached, staged
+from pagetide.streaming.refresh import rolling, snapshot_publisher
+from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch, side_by_side
+from pagetide.workspace import cached, materialize
 
-_CONSUMED = "msg_partition int, msg_offset bigint, msg_time timestamp, batch_id bigint"
+# The records consumed so far, as one bit each in the ``offsets`` of their block.
+_CONSUMED = "partition int, block bigint, offsets bigint, hour timestamp, batch_id bigint"
+_BLOCK = ("partition", "block", "hour", "batch_id")
 
 Stored = Mapping[str, DataFrame] | None
 
 
 def ingest(records: DataFrame, store: Store, progress: Progress) -> None:
     """Append every valid event of a stream of records to the event table, however late."""
-    consume(records, [_archiving(store)], store, progress)
+    storing = _storing([_archiving(store)], store, progress)
+    for_each_batch(decode_records(records), storing, progress)
 
 
 def fan_out(
@@ -37,8 +42,9 @@ def fan_out(
     arrival_order: Column | None = None,
 ) -> None:
     """Send every event to the buffer and the four lookup tables, which start from ``stored``."""
-    steps = [buffering(store.buffer()), *_upserting(store, stored)]
-    consume(records, steps, store, progress, arrival_order)
+    steps = [_buffering(store), *_upserting(store, stored)]
+    storing = _storing(steps, store, progress, arrival_order)
+    for_each_batch(decode_records(records), storing, progress)
 
 
 def run_consumer(
@@ -52,21 +58,20 @@ def run_consumer(
 
     With ``keep_events`` the event table is kept as well, so that reports can be rebuilt later.
     """
-    publish = snapshot_publisher(store.snapshots().create())
-    steps = [rolling(store.buffer(), publish), *_upserting(store, stored)]
+    steps = _upserting(store, stored)
     if keep_events:
         steps.append(_archiving(store))
-    consume(records, steps, store, progress)
+    decoded, buffer = decode_records(records), store.buffer()
+    held = buffer.hold(topic_events(decoded), progress.checkpoint)
+    reporting = rolling(buffer, snapshot_publisher(store.snapshots().create()))
+    stream, step = side_by_side([(decoded, _storing(steps, store, progress)), (held, reporting)])
+    for_each_batch(stream, step, progress, "update", BUFFER_SETTINGS)
 
 
-def consume(
-    records: DataFrame,
-    steps: Sequence[Step],
-    store: Store,
-    progress: Progress,
-    arrival_order: Column | None = None,
-) -> None:
-    """Decode each record once, quarantine the invalid ones and hand the events to every step.
+def _storing(
+    steps: Sequence[Step], store: Store, progress: Progress, arrival_order: Column | None = None
+) -> Step:
+    """The step for decoded records: quarantine the invalid ones, hand the events to all ``steps``.
 
     A record that is read twice counts once. Its copies share their ``msg_time``, so each batch is
     checked only against the records consumed for its own span of time. That is exact, and unlike
@@ -74,43 +79,63 @@ def consume(
 
     ``arrival_order`` replaces the order by time, partition and offset.
     """
-    spark = records.sparkSession
+    spark = store.spark
     rejects = store.rejected_records().create()
     path = f"{progress.folder}/consumed"
-    consumed = ParquetTable(spark, path, _CONSUMED, RECORD_KEY, by_day("msg_time"))
+    consumed = ParquetTable(spark, path, _CONSUMED, _BLOCK, by_day("hour"))
 
     def process(batch: MicroBatch) -> None:
         with _new_records(batch, consumed) as new:
             events = topic_events(new)
             if arrival_order is not None:
                 events = events.withColumn("seq", arrival_order)
-            stamped = new.withColumn("batch_id", F.lit(batch.id).cast("bigint"))
             writes = [
                 *(partial(step, replace(batch, rows=events)) for step in steps),
                 partial(batch.append_once, rejects, rejected(new)),
-                partial(consumed.append, stamped),
+                partial(consumed.append, _as_blocks(new, batch.id)),
             ]
             in_parallel(spark, writes)
 
-    for_each_batch(decode_records(records), process, progress)
+    return process
 
 
 @contextmanager
 def _new_records(batch: MicroBatch, consumed: ParquetTable) -> Iterator[DataFrame]:
     """The batch's records that no earlier batch had, each once and ready to be read many times."""
-    key = list(RECORD_KEY)
     with cached(batch.rows.distinct()) as records:
         first, last = time_span(records, "msg_time")
         if first is not None and consumed.has_rows():
-            earlier = (F.col("batch_id") < batch.id) & F.col("msg_time").between(first, last)
-            seen = consumed.read_between(first, last).where(earlier)
-            if not records.select(key).join(seen, key, "left_semi").isEmpty():
-                with staged(records.join(seen, key, "left_anti"), "new-records") as new:
-                    yield new
+            in_span = F.col("hour").between(require_hour(first), last)
+            seen = consumed.read_between(first, last).where(in_span).where(f"batch_id < {batch.id}")
+            partition, block, bit = _place_in_blocks()
+            same_block = (partition == F.col("partition")) & (block == F.col("block"))
+            is_seen = same_block & (bit.bitwiseAND(F.col("offsets")) != 0)
+            if not records.select(*RECORD_KEY).join(seen, is_seen, "left_semi").isEmpty():
+                yield materialize(records.join(seen, is_seen, "left_anti"), "new-records")
                 return
         yield records
 
 
+def _place_in_blocks() -> tuple[Column, Column, Column]:
+    """A record's partition, its block of 64 offsets, and its bit in that block."""
+    offset = F.col("msg_offset")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(offset, 64).cast("int"))
+    return F.col("msg_partition"), F.shiftright(offset, 6), bit
+
+
+def _as_blocks(records: DataFrame, batch_id: int) -> DataFrame:
+    partition, block, bit = _place_in_blocks()
+    keys = partition.alias("partition"), block.alias("block")
+    hourly = records.groupBy(*keys, floor_to_hour("msg_time").alias("hour"))
+    blocks = hourly.agg(F.bit_or(bit).alias("offsets"))
+    return blocks.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _buffering(store: Store) -> Step:
+    table = store.written_buffer().create()
+    return lambda batch: batch.append_once(table, buffer_rows(batch.rows))
+
+
 def _archiving(store: Store) -> Step:
     table = store.events().create()
     return lambda batch: batch.append_once(table, topic_rows(batch.rows))

@@ -9,20 +9,19 @@ as a lagging partition may, the current snapshot is corrected but older ones sta
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import floor_to_hour
-from pagetide.operators.events import retain_recent
 from pagetide.operators.reports import SlidingWindows
-from pagetide.operators.snapshots import snapshots_at
-from pagetide.session import in_parallel
+from pagetide.operators.snapshots import refresh_rows, snapshots_at
 from pagetide.sources.report_tables import snapshot_table, top_creators_table
-from pagetide.sources.rolling_buffer import RollingBuffer
+from pagetide.sources.rolling_buffer import BUFFER_SETTINGS, RollingBuffer, buffer_rows
 from pagetide.sources.tables import ParquetTable
+from pagetide.streaming.backlog import in_arrival_order
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
+from pagetide.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -49,32 +48,22 @@ class Arrivals:
 Publisher = Callable[[MicroBatch, Arrivals], None]
 
 
-def buffering(buffer: RollingBuffer) -> Step:
-    """A step that adds every event to the buffer and expires nothing."""
-    return lambda batch: buffer.add(_unbuffered(batch, buffer))
-
-
 def rolling(buffer: RollingBuffer, publish: Publisher | None = None) -> Step:
-    """A step that buffers events, lets ``publish`` report on them, and expires old hours.
+    """The step for the stream that holds ``buffer``: let ``publish`` report on each new hour.
 
-    The clock moves last, so a retry finds the buffer as the failed attempt did.
+    The clock moves last, so a retry finds it as the failed attempt did.
     """
 
     def step(batch: MicroBatch) -> None:
-        arrival_hours = batch.rows.select(floor_to_hour("arrived_at")).distinct()
-        hours = sorted(arrival_hours.toArrow()[0].to_pylist())
-        if not hours:
-            return
-        before = buffer.hour()
-        now = max(hours[-1], before or hours[-1])
-        fresh = _unbuffered(batch, buffer)
-        writes = [lambda: buffer.add(retain_recent(fresh, now))]
-        if publish and hours != [before]:
-            arrivals = Arrivals(before, hours, fresh.unionByName(buffer.read()))
-            writes.append(lambda: publish(batch, arrivals))
-        in_parallel(buffer.spark, writes)
-        if now != before:
-            buffer.advance(now)
+        with cached(batch.rows) as rows:
+            arrival_hours = rows.select(floor_to_hour("arrived_at")).distinct()
+            hours, before = sorted(arrival_hours.toArrow()[0].to_pylist()), buffer.hour()
+            if not hours or hours == [before]:
+                return
+            if publish:
+                with cached(buffer.with_batch(rows, batch.id)) as events:
+                    publish(batch, Arrivals(before, hours, events))
+        buffer.advance(hours[-1])
 
     return step
 
@@ -83,7 +72,9 @@ def snapshot_publisher(snapshots: ParquetTable) -> Publisher:
     """Publish the three reports for each new hour in which something arrived."""
 
     def publish(batch: MicroBatch, arrivals: Arrivals) -> None:
-        reports_at = partial(snapshots_at, arrivals.events, live=True)
+        def reports_at(hours: list[datetime]) -> DataFrame:
+            return snapshots_at(arrivals.events, refresh_rows(snapshots.spark, hours), live=True)
+
         if arrivals.has_stragglers:
             snapshots.replace(reports_at([arrivals.before]), "as_of")
         if arrivals.new_hours:
@@ -112,13 +103,14 @@ def keep_buffer(
 ) -> None:
     """Keep the last eight hours of a stream of events."""
     buffer = RollingBuffer(events.sparkSession, buffer_path)
-    for_each_batch(buffer.as_rows(events), rolling(buffer, publish), progress)
+    held = buffer.hold(events, progress.checkpoint)
+    for_each_batch(held, rolling(buffer, publish), progress, "update", BUFFER_SETTINGS)
 
 
 def refresh_reports(events: DataFrame, target: str, progress: Progress) -> None:
     """Append three snapshot rows to ``target`` whenever the stream's clock enters a new hour."""
     publish = snapshot_publisher(snapshot_table(events.sparkSession, target).create())
-    keep_buffer(events, f"{progress.folder}/buffer", progress, publish)
+    _report_from_buffer(events, publish, target, progress)
 
 
 def report_top_creators(events: DataFrame, target: str, progress: Progress) -> None:
@@ -127,10 +119,13 @@ def report_top_creators(events: DataFrame, target: str, progress: Progress) -> N
     Titles wait once in the buffer, not six times in the state of every window and name.
     """
     publish = top_creators_publisher(top_creators_table(events.sparkSession, target).create())
-    keep_buffer(events, f"{progress.folder}/buffer", progress, publish)
+    _report_from_buffer(events, publish, target, progress)
+
 
+def _report_from_buffer(
+    events: DataFrame, publish: Publisher, target: str, progress: Progress
+) -> None:
+    def report(ordered: DataFrame, one_run: Progress) -> None:
+        keep_buffer(ordered, f"{progress.folder}/buffer", one_run, publish)
 
-def _unbuffered(batch: MicroBatch, buffer: RollingBuffer) -> DataFrame:
-    """The batch's events, less those that a failed attempt has buffered already."""
-    rows = buffer.as_rows(batch.rows)
-    return rows.join(buffer.read().select("seq"), "seq", "left_anti") if batch.is_retry else rows
+    in_arrival_order(buffer_rows(events), report, target, progress)

@@ -1,12 +1,33 @@
-"""Answering requests as they come in."""
+"""Answering requests as they come in.
+
+Each batch opens the store's tables anew, and of them only the buckets and days that it asks about.
+So a consumer may go on adding to them, and later requests see the new rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.operators.requests import requested_page_uris
-from pagetide.sources.tables import ParquetTable
+from pagetide.functions.times import time_span
+from pagetide.jobs.answering import asked_lookups
+from pagetide.operators.joins import join_summary
+from pagetide.operators.requests import (
+    OK,
+    Question,
+    answer_items,
+    distinct_asks,
+    full_answers,
+    identify_requests,
+    requested_page_uris,
+)
+from pagetide.sources.lookups import create_lookups
+from pagetide.sources.store import Store
+from pagetide.sources.tables import ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
 from pagetide.workspace import cached
 
+_QUESTION = ("query_number", "argument")
+_ANSWER = ("item", "place", "page_count", "user_name", "response")
+
 
 def page_answers(spark: SparkSession, path: str) -> ParquetTable:
     """One row per answered page-by-id request."""
@@ -15,16 +36,73 @@ def page_answers(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def answer_page_requests(
-    requests: DataFrame, page_uris: DataFrame, target: str, progress: Progress
+    requests: DataFrame, store: Store, target: str, progress: Progress
 ) -> None:
     """Append the answer to each page-by-id request of a stream to ``target``, once."""
     answers = page_answers(requests.sparkSession, target).create()
 
     def answer(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
-            # Once Spark knows the batch's size, it sends a small batch to the lookup table's
-            # scan instead of shuffling the table.
-            rows.count()
+            asked = distinct_asks(rows, Question.PAGE_BY_ID)
+            page_uris = store.lookups()["page_uris"].files.read_matching(asked)
             batch.append_once(answers, requested_page_uris(rows, page_uris))
 
     for_each_batch(requests, answer, progress)
+
+
+def request_log(spark: SparkSession, target: str) -> ParquetTable:
+    """Every request that was served, with its status, its question and the batch that took it."""
+    schema = (
+        "request_id bigint, received_at timestamp, status string, query_number int, "
+        "argument string, batch_id bigint"
+    )
+    return ParquetTable(spark, f"{target}/requests", schema, ["request_id"], by_day("received_at"))
+
+
+def answer_log(spark: SparkSession, target: str) -> ParquetTable:
+    """Each batch's answers to its distinct questions, one item per row."""
+    schema = (
+        "batch_id bigint, asked_at timestamp, query_number int, argument string, item string, "
+        "place bigint, page_count bigint, user_name string, response string"
+    )
+    key = ["batch_id", *_QUESTION, "item"]
+    return ParquetTable(spark, f"{target}/answers", schema, key, by_day("asked_at"))
+
+
+def serve_requests(requests: DataFrame, store: Store, target: str, progress: Progress) -> None:
+    """Answer all six questions for a stream of requests, and record every request once.
+
+    A request's answer is the rows of :func:`answer_log` with its batch and question.
+    """
+    served = request_log(store.spark, target).create()
+    answers = answer_log(store.spark, target).create()
+
+    def serve(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            _, asked_at = time_span(rows, "received_at")
+            if asked_at is None:
+                return
+            stamp = {"batch_id": F.lit(batch.id).cast("bigint"), "asked_at": F.lit(asked_at)}
+            lookups = asked_lookups(rows, create_lookups(store.spark, store.folder))
+            found = full_answers(rows, lookups, store.snapshots().create().read())
+            items = answer_items(found).withColumns(stamp)
+            if batch.is_retry:
+                # The tables may have grown since the failed attempt, so its answers are replaced.
+                attempt = store.spark.range(1).withColumns(stamp).drop("id")
+                others = F.col("batch_id") != batch.id
+                answers.merge(items, lambda old, new: old.where(others).unionByName(new), attempt)
+            else:
+                answers.append(items)
+            batch.append_once(served, identify_requests(rows).withColumns(stamp))
+
+    for_each_batch(requests, serve, progress)
+
+
+def latest_answers(spark: SparkSession, target: str) -> DataFrame:
+    """The last answer to each question that was served, with the number of requests for it."""
+    valid = request_log(spark, target).read().where(F.col("status") == OK)
+    questions = valid.groupBy(*_QUESTION).agg(
+        F.count("*").alias("request_count"), F.max("batch_id").alias("batch_id")
+    )
+    latest = join_summary(answer_log(spark, target).read(), questions, [*_QUESTION, "batch_id"])
+    return latest.select(*_QUESTION, "request_count", *_ANSWER)

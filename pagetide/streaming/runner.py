@@ -1,14 +1,19 @@
 """Running a stream from saved progress, with micro-batches that are safe to repeat."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide.files import Location
-from pagetide.session import configure, overridden
+from pagetide.operators.events import union_all
+from pagetide.session import configure, in_parallel, overridden
+from pagetide.sources.dataset import BATCH_BYTES
 from pagetide.sources.tables import ParquetTable
+from pagetide.workspace import cached, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -16,11 +21,17 @@ class Progress:
     """Where a stream saves its progress, and how long it runs.
 
     With an interval such as ``every="1 minute"`` it runs until it is stopped. Without one it takes
-    the input that is there and ends.
+    the input that is there and ends. A job that puts its backlog in order then works through it in
+    batches of ``batch_bytes``.
     """
 
     folder: str
     every: str | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
 
 
 @dataclass(frozen=True)
@@ -50,7 +61,7 @@ def run_stream(
 ) -> None:
     """Start a stream with ``settings`` of its own and wait for it to end."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{progress.folder}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger)
     with overridden(configure(spark), settings or {}):
         query = writer.start()
     try:
@@ -73,7 +84,24 @@ def for_each_batch(
         is_retry = started.read_text() == str(batch_id)
         if not is_retry:
             started.write_text(str(batch_id))
-        step(MicroBatch(rows, batch_id, is_retry))
+        with temporary_tables():
+            step(MicroBatch(rows, batch_id, is_retry))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     run_stream(stream.sparkSession, writer, progress, settings)
+
+
+def side_by_side(branches: Sequence[tuple[DataFrame, Step]]) -> tuple[DataFrame, Step]:
+    """Several streams, each with its step, as one stream and step that share their progress."""
+    names = [f"branch_{number}" for number in range(len(branches))]
+    streams, steps = zip(*branches)
+
+    def run_all(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            # A stateful branch must be computed once, not by several jobs at the same time.
+            rows.count()
+            own = [replace(batch, rows=rows.dropna(subset=n).select(f"{n}.*")) for n in names]
+            in_parallel(rows.sparkSession, list(map(partial, steps, own)))
+
+    nested = (stream.select(F.struct("*").alias(name)) for stream, name in zip(streams, names))
+    return union_all(*nested), run_all

@@ -1,12 +1,12 @@
 """Tables that a stream of events keeps current. No event is too late for them."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.files import Location
+from pagetide.functions.stream_state import STATE_ON_DISK
 from pagetide.functions.times import time_span
 from pagetide.operators.events import EVENT_KEY, union_all
 from pagetide.operators.reports import late_events
@@ -14,17 +14,13 @@ from pagetide.operators.sessions import SESSION_GAP, as_fragments, merge_session
 from pagetide.schemas import USER_DATES
 from pagetide.session import in_parallel
 from pagetide.sources.event_table import EventTable, history_rows
-from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable, by_day
+from pagetide.sources.tables import KeyLayout, ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
 from pagetide.workspace import cached
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# The deduplicated table gets a bucket per hour for so many cores, and at least two.
+_CORES_PER_BUCKET = 16
+
 _SESSION = ["user_name", "session_start", "session_end"]
 _AMOUNTS = ["amount", "bot_amount"]
 
@@ -56,14 +52,16 @@ def route_late_events(events: DataFrame, target: str, late_target: str, progress
 def deduplicated_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per event, stamped with the last batch that delivered it."""
     details = "last_seq bigint, deliveries bigint, batch_id bigint, event_hour timestamp"
-    return ParquetTable(spark, path, f"{USER_DATES}, {details}", EVENT_KEY, BY_EVENT_HOUR)
+    buckets = max(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, 2)
+    layout = KeyLayout.of(Location(spark, path), ["uri"], buckets, "event_hour")
+    return ParquetTable(spark, path, f"{USER_DATES}, {details}", EVENT_KEY, layout)
 
 
 def deduplicate(events: DataFrame, target: str, progress: Progress) -> None:
     """Keep one row per event, with its last name and its number of deliveries.
 
     The table is the only state. The event's time is part of its key, so a redelivery is looked
-    for in one hour's partition, however much later it comes.
+    for in one bucket of one hour, however much later it comes, and only that bucket is rewritten.
     """
     table = deduplicated_table(events.sparkSession, target).create()
 
@@ -91,8 +89,11 @@ def _add_deliveries(stored: DataFrame, fresh: DataFrame, batch_id: int) -> DataF
 
 
 def page_count_table(spark: SparkSession, path: str) -> ParquetTable:
-    """One row per domain, with its number of distinct pages."""
-    schema = "domain string, page_count bigint, first_seen timestamp, last_seen timestamp"
+    """One row per domain, with its number of distinct pages up to the batch ``batch_id``."""
+    schema = (
+        "domain string, page_count bigint, first_seen timestamp, last_seen timestamp, "
+        "batch_id bigint"
+    )
     return ParquetTable(spark, path, schema, ["domain"])
 
 
@@ -100,35 +101,37 @@ def count_domain_pages(events: DataFrame, target: str, progress: Progress) -> No
     """Keep every domain's exact number of distinct pages.
 
     An exact count must remember every page. That state is keyed by page, so a busy domain spreads
-    over all partitions, and it lives in RocksDB, where a batch touches only its own keys.
+    over all partitions, and it lives in RocksDB, where a batch touches only its own keys. It is an
+    aggregate, which unlike a stream's deduplication merges copies before the shuffle.
     """
     table = page_count_table(events.sparkSession, target).create()
-    new_pages = _thinned(events.select("domain", "uri")).dropDuplicates()
-    counts = (
-        union_all(new_pages, events.select("domain", "arrived_at"))
-        .groupBy("domain")
-        .agg(
-            F.count("uri").alias("page_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
+    # All rows of a batch get the same time, also on a retry. So a new page has seen only one.
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    touched_pages = stamped.groupBy("domain", "uri").agg(
+        (F.min("batch_time") == F.max("batch_time")).cast("bigint").alias("page_count"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
     )
 
     def update(batch: MicroBatch) -> None:
-        table.rewrite(lambda outdated: batch.rows)
-
-    for_each_batch(counts, update, progress, "complete", _STATE_ON_DISK)
-
+        table.rewrite(partial(_add_pages, pages=batch.rows, batch_id=batch.id))
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop nearby repeats in each task, since a stream's deduplication would shuffle them all."""
+    for_each_batch(touched_pages, update, progress, "update", STATE_ON_DISK)
 
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_rows, rows.schema)
+def _add_pages(stored: DataFrame, pages: DataFrame, batch_id: int) -> DataFrame:
+    # A stored row with the batch's own stamp comes from a failed attempt and holds the sum already.
+    counted = F.max(F.when(F.col("batch_id") == batch_id, F.col("page_count")))
+    return (
+        union_all(stored, pages)
+        .groupBy("domain")
+        .agg(
+            F.coalesce(counted, F.sum("page_count")).alias("page_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
 
 
 def session_changes(spark: SparkSession, path: str) -> ParquetTable:

@@ -4,12 +4,14 @@ Each window is appended to the target once, when the watermark closes it, and it
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.files import Location
-from pagetide.functions.times import floor_to_hour, hours
+from pagetide.functions.stream_state import FASTEST_WATERMARK, due_by_arrival_clock
+from pagetide.functions.times import hours
 from pagetide.operators.events import by_bots, count_by
 from pagetide.operators.reports import (
     FIRST_REPORT_DELAY,
@@ -20,10 +22,10 @@ from pagetide.operators.reports import (
     first_report_time,
 )
 from pagetide.session import configure
+from pagetide.streaming.backlog import in_arrival_order
 from pagetide.streaming.runner import Progress, run_stream
 
-_NEVER = "3650000 days"
-_FASTEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+_COUNTED_COLUMNS = ("seq", "arrived_at", "event_hour", "domain")
 
 # The state is one count per open window and domain, so few partitions serve many cores.
 _CORES_PER_STATE_PARTITION = 8
@@ -31,17 +33,14 @@ _CORES_PER_STATE_PARTITION = 8
 
 def count_hours(events: DataFrame, target: str, progress: Progress) -> None:
     """Report 1: emit each hour's counts when the arrival clock is an hour past its end."""
-    counted = events.where(arrived_in_time()).withColumn("as_of", first_report_time())
-    counts = _count_until_due(counted, events)
-    series = counts.withColumn("event_hour", F.col("as_of") - hours(FIRST_REPORT_DELAY))
-    _append_closed(as_hourly_series(series), "time_start", target, progress, _FASTEST_WATERMARK)
+    needed = events.select(*_COUNTED_COLUMNS)
+    in_arrival_order(needed, partial(_count_hours, target), target, progress)
 
 
 def count_bots(events: DataFrame, target: str, progress: Progress) -> None:
     """Report 2: emit the bot counts of a sliding window at every hour of the arrival clock."""
-    counts = _count_until_due(SlidingWindows(live=True).spread(by_bots(events)), events)
-    report = counts.withColumnRenamed("amount", "created_by_bots")
-    _append_closed(report, "as_of", target, progress, _FASTEST_WATERMARK)
+    needed = events.select(*_COUNTED_COLUMNS, "is_bot")
+    in_arrival_order(needed, partial(_count_bots, target), target, progress)
 
 
 def count_hours_by_event_time(events: DataFrame, target: str, progress: Progress) -> None:
@@ -77,18 +76,23 @@ def replay_daily(events: DataFrame, target: str, progress_folder: str) -> None:
         count_hours_by_event_time(arrivals, target, progress)
 
 
-def _count_until_due(counted: DataFrame, clock: DataFrame) -> DataFrame:
-    """Count per ``as_of`` and domain, closing each ``as_of`` when the arrival clock reaches it.
+def _count_hours(target: str, events: DataFrame, progress: Progress) -> None:
+    counted = events.where(arrived_in_time()).withColumn("as_of", first_report_time())
+    counts = _count_until_due(counted, events)
+    series = counts.withColumn("event_hour", F.col("as_of") - hours(FIRST_REPORT_DELAY))
+    _append_closed(as_hourly_series(series), "time_start", target, progress, FASTEST_WATERMARK)
 
-    Windows follow event time while the clock follows arrival time. So the counted rows get a
-    watermark that never advances, and every arrival adds a tick without a domain that does. A
-    tick lies just after its hour began, so that it is not itself late.
-    """
-    tick = floor_to_hour("arrived_at") + F.expr("INTERVAL 1 SECOND")
-    ticks = clock.select(tick.alias("as_of"), F.lit(None).cast("string").alias("domain"))
-    rows = counted.select("as_of", "domain").withWatermark("as_of", _NEVER)
+
+def _count_bots(target: str, events: DataFrame, progress: Progress) -> None:
+    counts = _count_until_due(SlidingWindows(live=True).spread(by_bots(events)), events)
+    report = counts.withColumnRenamed("amount", "created_by_bots")
+    _append_closed(report, "as_of", target, progress, FASTEST_WATERMARK)
+
+
+def _count_until_due(counted: DataFrame, clock: DataFrame) -> DataFrame:
+    """Count per ``as_of`` and domain, closing each ``as_of`` when the arrival clock reaches it."""
     return (
-        rows.unionByName(ticks.withWatermark("as_of", "1 second"))
+        due_by_arrival_clock(counted.select("as_of", "domain"), "as_of", clock)
         .groupBy("as_of", "domain")
         .agg(F.count("domain").alias("amount"))
         .where(F.col("amount") > 0)

@@ -42,6 +42,9 @@ def store(spark, tmp_path_factory):
         (["page-count", "--domain", "a.example"], "page_count", [1]),
         (["page", "--page-id", "1"], "uri", ["/wiki/A", "/wiki/B"]),
         (["activity", "--start", "2024-01-01 05:30:00", "--end", AS_OF[1]], "user_id", [8]),
+        (["look-up", "--question", "3", "--key", "a.example"], "page_count", [1]),
+        (["look-up", "--question", "4", "--key", "01"], "place", [1, 2]),
+        (["repair"], "uri", []),
         (["latest-reports"], "rid", [1, 2, 3]),
         (["hourly-counts", *AS_OF], "amount", [1, 2]),
         (["bot-pages", *AS_OF], "domain", ["b.example"]),
@@ -63,7 +66,10 @@ def test_a_loaded_history_is_backfilled_and_answers_a_request_log(spark, odd_dat
     main(["backfill", *store, "--target", f"{tmp_path}/reports"])
     requests = ["--requests", f"{odd_data}/api_requests.parquet"]
     main(["answer", *store, *requests, "--target", f"{tmp_path}/answers"])
+    served = ["--target", f"{tmp_path}/served", "--progress", f"{tmp_path}/progress"]
+    main(["serve", *store, *requests, *served])
 
+    assert spark.read.parquet(f"{tmp_path}/served/requests").count() == 400
     assert spark.read.parquet(f"{tmp_path}/reports/top_creators").count() == 2 * 6
     assert exported(tmp_path / "answers/query_number=2", "uri") == ["/wiki/A"]
     assert exported(tmp_path / "answers/query_number=6", "as_of") == ["2024-01-01 09:00:00"] * 3

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide import workspace
-from pagetide.jobs import answering
+from pagetide.files import Location
+from pagetide.jobs import answering, loading
 from pagetide.operators import messages
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources import buffer_csv, exports, feed, topic
 from pagetide.sources.dataset import Dataset
+from pagetide.sources.quarantine import rejected_csv_records
 from tests.comparing import as_tuples, assert_same_rows
 
 
@@ -47,18 +49,37 @@ def test_a_broker_address_subscribes_to_the_whole_topic_from_its_start(spark):
         "subscribe": "pages",
         "startingOffsets": "earliest",
     }
+    assert broker.limits == {"maxOffsetsPerTrigger": topic.BATCH_RECORDS}
 
 
 def test_a_saved_buffer_reads_back_without_loss(spark, events, tmp_path):
-    buffer = events.where("domain != '' AND user_name != ''").select(*buffer_csv.RECORD_COLUMNS)
+    untitled = events.where("seq < 100").withColumn("page_title", F.lit(""))
+    buffer = events.union(untitled).select(*buffer_csv.RECORD_COLUMNS)
     buffer_csv.save_buffer(buffer.limit(3), str(tmp_path))
     buffer_csv.save_buffer(buffer, str(tmp_path))
     header = "time,domain,page_title,user_name,user_id,is_bot,interval\n"
     assert all(file.read_text().startswith(header) for file in tmp_path.glob("*.csv"))
-    records = buffer_csv.good_records(buffer_csv.read_records(spark, str(tmp_path)))
+    records = buffer_csv.good_records(buffer_csv.read_records(spark, str(tmp_path), own_save=True))
     assert_same_rows(records.drop("file_id"), buffer)
 
 
+def test_a_later_restart_loads_what_a_restart_saved(data, events, tmp_path):
+    saved, rejects = f"{tmp_path}/saved", rejected_csv_records(data.spark, f"{tmp_path}/rejects")
+    buffer = loading.restore_buffer(events.limit(0), events, "2024-01-24 03:00:00", saved)
+    loaded = loading.load_buffer(data.spark, saved, rejects, own_save=True)
+    assert not buffer.where("domain = ''").isEmpty()
+    assert_same_rows(loaded.drop("file_id"), buffer.drop("origin"))
+
+
+def test_a_very_wide_record_affects_no_other(spark, tmp_path):
+    good = "2024-01-23 17:10:00,a.example,Title,Ann,7,False,2024-01-23 17:00:00"
+    # Made-up damage: 60,000 fields, spread over many lines by quoted line breaks.
+    wide = ",".join(["x", '"two\nlines"'] * 30_000)
+    (tmp_path / "buffer.csv").write_text("\n".join(["header", good, wide, good]))
+    reasons = buffer_csv.read_records(spark, str(tmp_path)).select("reason")
+    assert_same_rows(reasons, [(None,), ("wrong_field_count",), (None,)])
+
+
 def test_bad_csv_records_are_found_whichever_columns_are_asked_for(spark, tmp_path):
     good = "2024-01-23 17:10:00,a.example,Title,Ann,7,False,2024-01-23 17:00:00"
     unreadable = good.replace("False", "no")
@@ -105,8 +126,18 @@ def test_answers_are_written_whole_and_replace_those_of_the_run_before(data, odd
 
     for_seven = requests.where("query_number = 2 AND params.user_id IN ('7', '007')")
     assert answer(for_seven) == ["query_number=2"]
-    written = [(line["user_id"], line["uri"]) for line in json_lines(tmp_path / "query_number=2")]
-    assert sorted(written) == sorted(row for row in odd_rows["stored_user_pages"] if row[0] == 7)
+    lines = json_lines(tmp_path / "query_number=2")
+    written = [(line["place"], (line["user_id"], line["uri"])) for line in lines]
+    stored = sorted(row for row in odd_rows["stored_user_pages"] if row[0] == 7)
+    assert sorted(written) == list(enumerate(stored, 1))
+
+
+def test_only_the_tables_made_inside_a_block_are_removed_with_it(spark):
+    kept = workspace.materialize(spark.range(3), "kept")
+    with workspace.temporary_tables():
+        files = workspace.materialize(kept, "temporary").inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert kept.count() == 3
 
 
 def test_a_cluster_session_without_a_shared_folder_is_refused():

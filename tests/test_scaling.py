@@ -1,10 +1,20 @@
 """Properties of the physical plans that matter on large data."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from pagetide.jobs import reporting
+from pagetide.operators import ordering, questions
 from pagetide.operators.events import count_by
 from pagetide.operators.joins import join_summary
 from pagetide.plans.catalog import all_plans
+from pagetide.sources.dataset import Dataset
+from pagetide.sources.report_tables import snapshot_table
+from pagetide.workspace import materialize
+from tests.comparing import assert_matches_sql, plan_sql
+from tests.odd_tables import at, write_tables
 
 
 @pytest.fixture
@@ -23,8 +33,7 @@ def physical_plan(spark, odd_data, capsys):
         ("bot_pages_by_domain", "EqualTo(is_bot,true)"),
         ("top_creators", "LessThan(event_time"),
         ("user_activity", "LessThanOrEqual(event_time"),
-        ("pages_by_user", "In(user_id"),
-        ("page_by_id", "EqualTo(page_id,101)"),
+        ("retain_recent", "GreaterThanOrEqual(event_time,2024-01-30 17:00"),
         ("domain_page_count", "In(domain"),
         ("sse_decode", "StringStartsWith(line_text,data:)"),
     ],
@@ -34,6 +43,70 @@ def test_filters_reach_every_scan(physical_plan, name, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
+def history_filters(explained):
+    """The pushed filters of each scan of the event history in formatted plans."""
+    return re.findall(r"Location: .*page_creates.*\nPushedFilters: (.*)", explained)
+
+
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """A function that makes a module print the plan of every table that it materializes."""
+
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    return lambda module: monkeypatch.setattr(module, "materialize", explained)
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"), [("pages_by_user", "In(user_id"), ("page_by_id", "EqualTo(page_id,101)")]
+)
+def test_a_hot_id_is_answered_from_one_filtered_scan(
+    physical_plan, staged_plans, monkeypatch, name, pushed
+):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 8)
+    staged_plans(questions)
+    explained = physical_plan(name)
+    (filters,) = history_filters(explained)
+    assert pushed in filters and explained.count("page_creates") == 1
+    assert "BroadcastHashJoin" in explained, "the id should have been cut into blocks"
+
+
+def test_a_restart_reads_only_the_unexpired_history(physical_plan):
+    (filters,) = history_filters(physical_plan("buffer_restore"))
+    assert "GreaterThanOrEqual(event_time,2024-01-23 20:00" in filters
+
+
+def test_requested_ranges_and_their_gaps_reach_the_scan(spark, odd_rows, tmp_path, capsys):
+    ranges = [("2024-01-24 00:00:00", "2024-01-24 01:00:00"), ("2024-01-28 00:00:00",) * 2]
+    asked = [dict(zip(("start_time", "end_time"), bounds)) for bounds in ranges]
+    requests = [(number, at("30 00:00"), 5, params) for number, params in enumerate(asked)]
+    folder = write_tables(tmp_path, odd_rows | {"api_requests": requests})
+    answer = all_plans()["requested_user_activity"](spark, str(folder))
+    answer.explain("formatted")
+    (filters,) = history_filters(capsys.readouterr().out)
+    for start, end in ranges:
+        assert f"GreaterThanOrEqual(event_time,{start}" in filters
+        assert f"LessThanOrEqual(event_time,{end}" in filters
+    assert_matches_sql(answer, plan_sql("requested_user_activity"), folder)
+
+
+def test_the_plan_for_missed_refreshes_does_not_grow_with_the_history(
+    spark, odd_data, tmp_path, staged_plans, capsys
+):
+    def fill(events, name):
+        table = snapshot_table(spark, f"{tmp_path}/{name}")
+        reporting.fill_missed_refreshes(events, table)
+        return len(capsys.readouterr().out), table.read().count()
+
+    staged_plans(reporting)
+    events = Dataset(spark, str(odd_data)).events()
+    stray = events.limit(1).withColumn("arrived_at", F.lit(at("31 00:00").replace(year=2022)))
+    (usual_plan, _), (long_plan, rows) = fill(events, "usual"), fill(events.union(stray), "long")
+    assert rows == 3 * (2 * 365 * 24 + 1) and long_plan < 2 * usual_plan
+
+
 def test_the_hourly_report_reads_two_columns(physical_plan):
     assert "struct<event_time:timestamp,domain:string>" in physical_plan("hourly_domain_counts")
 

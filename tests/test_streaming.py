@@ -5,21 +5,20 @@ from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 from unittest import mock
-from urllib.parse import unquote
 
 import pytest
 
+from pagetide.functions.arguments import require_hour
+from pagetide.functions.times import time_span
 from pagetide.operators.events import from_history
 from pagetide.plans import ingest, streams
 from pagetide.plans.catalog import all_plans
-from pagetide.schemas import PAGE_CREATES
-from pagetide.sources.dataset import stream_parquet
-from pagetide.sources.rolling_buffer import RollingBuffer
+from pagetide.schemas import API_REQUESTS, PAGE_CREATES
+from pagetide.sources.dataset import Dataset, stream_parquet
 from pagetide.sources.store import Store
-from pagetide.sources.tables import period_start
-from pagetide.streaming import refresh, windows
+from pagetide.streaming import consumer, refresh, requests, windows
 from pagetide.streaming.runner import Progress
-from tests.comparing import assert_matches_sql, plan_sql, run_sql
+from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, plan_sql, run_sql
 from tests.failures import stopping_at_write
 from tests.odd_tables import at, write_rows, write_tables
 from tests.side_by_side import started
@@ -38,13 +37,14 @@ IN_ARRIVAL_ORDER = [
     "stream_top_creators",
     "stream_report_refresh",
     "stream_late_events",
-    "stream_domain_page_counts",
     "stream_page_requests",
+    "stream_answer_requests",
 ]
 IN_ANY_ORDER = [
     "consumer_run",
     "stream_state_expiry",
     "stream_dedup",
+    "stream_domain_page_counts",
     "stream_creator_sessions",
     "stream_feed_topic_match",
 ]
@@ -145,12 +145,16 @@ def test_a_stop_between_buffering_and_publishing_loses_no_refresh(spark, arrival
 def test_a_stop_between_two_writes_leaves_each_event_in_all_outputs(spark, arrivals, workspace):
     run_with_a_stop(spark, "fanout_write", arrivals, "user_pages")
     store = Store(spark, str(workspace))
-    outputs = {"stream_ingest": store.buffer(), "topic_rejects": store.rejected_records()}
+    outputs = {"stream_ingest": store.written_buffer(), "topic_rejects": store.rejected_records()}
     for name, table in outputs.items():
         assert table.read().count() == run_sql(plan_sql(name), arrivals.folder).num_rows
 
 
-def test_expired_hours_leave_the_disk_while_the_stream_runs(spark, arrivals, workspace):
+def state_of(spark, checkpoint, **options):
+    return spark.read.load(str(checkpoint), "statestore", **options).select("key.*")
+
+
+def test_expired_hours_leave_the_buffer_while_the_stream_runs(spark, arrivals, workspace):
     for load in range(3):
         arrivals.deliver(load)
     history = f"{arrivals.folder}/page_creates.parquet"
@@ -158,19 +162,72 @@ def test_expired_hours_leave_the_disk_while_the_stream_runs(spark, arrivals, wor
     progress = Progress(f"{workspace}/progress")
     refresh.keep_buffer(from_history(source), f"{workspace}/buffer", progress)
 
-    horizon = RollingBuffer(spark, f"{workspace}/buffer").hour() - timedelta(hours=8)
-    kept = [unquote(hour.name.split("=")[1]) for hour in workspace.glob("buffer/*/event_hour=*")]
-    assert min(map(period_start, kept)) == horizon + timedelta(hours=1)
+    assert time_span(state_of(spark, progress.checkpoint, batchId=2), "event_hour")[0] > CUTS[0]
+    assert time_span(state_of(spark, progress.checkpoint), "event_hour")[0] == at("30 17:00")
+
+
+@pytest.mark.parametrize("name", ["stream_state_expiry", "consumer_run"])
+def test_hours_of_earlier_runs_expire_too(spark, arrivals, workspace, name):
+    for load in range(3):
+        arrivals.deliver(load)
+        all_plans()[name](spark, str(arrivals.folder))
+        held = state_of(spark, workspace / "progress/checkpoint")
+        oldest, clock = time_span(held, "event_hour")[0], time_span(held, "arrived_at")[1]
+        assert oldest > require_hour(clock) - timedelta(hours=8)
+
+
+@pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_bot_counts"])
+def test_no_state_is_kept_for_closed_windows(spark, odd_data, workspace, name):
+    all_plans()[name](spark, str(odd_data))
+    earliest, _ = time_span(state_of(spark, workspace / "progress/checkpoint"), "as_of")
+    assert earliest > at("31 00:00")
+
+
+def test_replaying_the_topic_does_not_grow_the_lookup_tables(spark, odd_data, tmp_path):
+    data, store = Dataset(spark, str(odd_data)), Store(spark, str(tmp_path))
 
+    def sizes_after(run):
+        progress = Progress(f"{tmp_path}/progress-{run}")
+        consumer.fan_out(data.stream("topic_records"), store, progress, data.stored_lookups())
+        return [table.files.read().count() for table in store.lookups().values()]
+
+    assert all(0 < again <= first for first, again in zip(sizes_after(0), sizes_after(1)))
+
+
+def test_a_redelivery_rewrites_one_bucket_of_one_hour(spark, arrivals, odd_rows, workspace):
+    def files_after_a_run():
+        streams.stream_dedup(spark, str(arrivals.folder))
+        return set(workspace.glob("output/*/*.parquet"))
 
-def test_expired_hours_of_an_earlier_run_are_named_but_not_deleted(spark, arrivals, workspace):
-    run = partial(streams.stream_state_expiry, spark, str(arrivals.folder))
     arrivals.deliver(0)
-    run()
-    earlier = sorted(map(str, workspace.glob("output/*/event_hour=*")))
-    arrivals.deliver(2)
-    run()
-    assert earlier and RollingBuffer(spark, f"{workspace}/output").leftovers() == earlier
+    before = files_after_a_run()
+    first = min(odd_rows["page_creates"], key=lambda row: row[1])
+    again = arrivals.folder / "page_creates.parquet/again.parquet"
+    write_rows(again, "page_creates", [(10**6, *first[1:])])
+    (bucket,) = {file.parent.name for file in before ^ files_after_a_run()}
+    assert f"={first[2]:%Y-%m-%d-%H}_" in bucket
+
+
+def test_later_requests_see_rows_that_were_added_meanwhile(spark, odd_data, tmp_path):
+    events, store = Dataset(spark, str(odd_data)).events(), Store(spark, f"{tmp_path}/store")
+    on_site, target = events.where("domain = 'a.example'"), f"{tmp_path}/served"
+
+    def ask(request_id):
+        rows = [(request_id, at("30 12:00"), 3, {"domain": "a.example"})]
+        rows.append((-request_id, at("30 12:00"), 9, None))
+        write_rows(tmp_path / f"requests/{request_id}.parquet", "api_requests", rows)
+        asked = stream_parquet(spark, f"{tmp_path}/requests", API_REQUESTS)
+        requests.serve_requests(asked, store, target, Progress(f"{tmp_path}/progress"))
+        answers = requests.latest_answers(spark, target)
+        return as_tuples(answers.select("request_count", "page_count"))
+
+    assert ask(1) == [(1, 0)]
+    store.lookups()["domain_pages"].put(on_site)
+    assert ask(2) == [(2, on_site.select("uri").distinct().count())]
+    assert_same_rows(
+        requests.request_log(spark, target).read().select("request_id", "status", "argument"),
+        [(n, "ok", "a.example") for n in (1, 2)] + [(n, "unknown_query", None) for n in (-1, -2)],
+    )
 
 
 def test_a_stopped_daily_replay_goes_on_with_the_load_that_it_was_given(spark, odd_data, workspace):

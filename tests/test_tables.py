@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.jobs import loading, reporting
+from pagetide.jobs import answering, loading, repairing, reporting
+from pagetide.sources import lookups
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.event_table import history_rows
 from pagetide.sources.lookups import open_lookup
@@ -107,6 +108,49 @@ def test_a_second_backfill_replaces_the_hours_that_it_covers(data, tmp_path):
     assert_same_rows(table, run_sql(plan_sql("backfill_hourly_counts"), data.folder))
 
 
+@pytest.mark.parametrize("cleared_from", ["27 00:00", "28 02:00"], ids=["whole day", "some hours"])
+def test_a_second_backfill_clears_the_hours_that_no_longer_have_bots(data, tmp_path, cleared_from):
+    is_cleared = F.col("event_time").between(at(cleared_from), at("29 00:00"))
+    corrected = data.events().withColumn("is_bot", F.col("is_bot") & ~is_cleared)
+    stale = reporting.backfill_bot_counts(data.events(), f"{tmp_path}/again").count()
+    again = reporting.backfill_bot_counts(corrected, f"{tmp_path}/again")
+    assert again.count() < stale
+    assert_same_rows(again, reporting.backfill_bot_counts(corrected, f"{tmp_path}/fresh"))
+
+
+def test_a_lookup_opens_only_its_own_bucket_also_after_further_loads(data, tmp_path, monkeypatch):
+    for increment in [*loading.in_increments(data.events()), data.events()]:
+        open_lookup(data.spark, str(tmp_path), "user_pages").upsert(increment)
+        # A table keeps its buckets, even if a later cluster would have started it with more.
+        monkeypatch.setattr(lookups, "MIN_BUCKETS", 1000)
+    table = open_lookup(data.spark, str(tmp_path), "user_pages")
+    pairs = data.events().select("user_id", "uri").distinct()
+    assert_same_rows(table.files.read().drop("is_new"), pairs)
+
+    opened = table.read_keys(data.spark.sql("SELECT 7 AS user_id")).inputFiles()
+    assert len({file.split("/")[-2] for file in opened}) == 1
+    assert len(opened) < len(table.files.read().inputFiles()) / 4
+    uris = sorted(uri for user_id, uri in as_tuples(pairs) if user_id == 7)
+    expected = [(2, "7", place, uri, len(uris)) for place, uri in enumerate(uris, 1)]
+    assert_same_rows(answering.look_up(data.spark, str(tmp_path), 2, " 007"), expected)
+    assert_same_rows(answering.look_up(data.spark, str(tmp_path), 2, 55), [(2, "55", 0, None, 0)])
+
+
+def test_repairing_again_after_a_stop_gives_the_tables_of_one_repair(data, store):
+    lookups.create_lookups(data.spark, store.folder, data.stored_lookups())
+    stored = as_tuples(store.lookup_rows())
+    with stopping_at_write("user_pages"):
+        repairing.repair_lookups(data.events(), store)
+    repairing.repair_lookups(data.events(), store)
+
+    outcome = as_tuples(run_sql(plan_sql("lookup_repair"), data.folder))
+    added, still_open = ([row for row in outcome if row[-1] is flag] for flag in (True, False))
+    assert added and still_open
+    assert_same_rows(repairing.repair_lookups(data.events(), store), still_open)
+    assert_same_rows(store.lookup_rows(), stored + [row[:-1] for row in added])
+    assert_same_rows(store.open_gaps().read(), [(row[0], row[2]) for row in still_open])
+
+
 @pytest.mark.parametrize(
     ("load", "source", "quarantine"),
     [
