@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet to the cluster's shared folder and read again, so that a lost executor costs
-only tasks of the running stage. All stages but the last return the columns that they were given.
-Cheap filters come first, so that the stages that shuffle see less.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet to the cluster's shared folder and read again, so that a lost executor
+costs only tasks of the running stage. All stages but the last return the columns that they were
+given. The filters come first, so that the stages that shuffle see less.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pagetide.llm.quality_rules import fit_references, keep_well_formed
 from pagetide.llm.simhash import drop_near_duplicates
 from pagetide.llm.substring_dedup import remove_repeated_passages
 from pagetide.session import configure
-from pagetide.workspace import materialize
+from pagetide.workspace import new_target, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that an earlier document has, and recount ``n_chars``."""
+    """Cut out passages of 50 words or more that an earlier document has; recount ``n_chars``."""
     configure(spark)
     cut = remove_repeated_passages(docs)
     if "n_chars" not in docs.columns:
@@ -65,5 +65,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        target = new_target(spark, name)
+        with temporary_tables():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(target)
+        docs = spark.read.schema(result.schema).parquet(target)
     return docs
