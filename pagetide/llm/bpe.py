@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
-from pagetide.llm.corpus import doc_id, document_key, text_or_empty
+from pagetide.llm.corpus import decodable_text, doc_id, document_key
 from pagetide.llm.tasks import batch_udf, map_rows
 from pagetide.llm.vocabulary import TOKEN, Vocabulary
 
@@ -52,8 +52,8 @@ def encode_documents(
             whole = concatenate(vocabulary, list(leaves.values())).tobytes()
             yield from ((document, whole) for _ in range(repeats))
 
-    is_long = F.length(text_or_empty()) > leaf_chars
-    long = docs.where(is_long).select(document_key(), "text").select("document.*", "text")
+    is_long = F.length(decodable_text()) > leaf_chars
+    long = docs.where(is_long).select(document_key(), decodable_text()).select("document.*", "text")
     encoded_leaves = (
         map_rows(long, split, f"{_LEAVES}, text string")
         .hint("rebalance", "doc_id", "version", "leaf")
@@ -61,7 +61,7 @@ def encode_documents(
         .repartition("doc_id", "version")
         .sortWithinPartitions("doc_id", "version", "leaf")
     )
-    short = docs.where(~is_long).select(doc_id(), encode(text_or_empty()).alias("ids"))
+    short = docs.where(~is_long).select(doc_id(), encode(decodable_text()).alias("ids"))
     return short.unionByName(map_rows(encoded_leaves, assemble, "doc_id bigint, ids binary"))
 
 

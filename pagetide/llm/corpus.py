@@ -23,6 +23,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def decodable_text() -> Column:
+    """As :func:`text_or_empty`, for Python: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def document_key() -> Column:
     """Tells documents apart where ids are null or repeated. Only repeated rows share a key."""
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("version")).alias("document")

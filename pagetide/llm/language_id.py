@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
-from pagetide.llm.corpus import doc_id, text_or_empty, uniform_draw
+from pagetide.llm.corpus import decodable_text, doc_id, uniform_draw
 from pagetide.llm.subword_model import BAG_SIZE, Settings, SubwordModel, Subwords
 from pagetide.llm.tasks import batch_udf
 
@@ -23,7 +23,7 @@ def train_language_model(
     language or a letter teach nothing. Over ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
     require_positive(max_training_rows=max_training_rows)
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty()).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), decodable_text()).dropna()
     sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -66,4 +66,4 @@ def keep_identified(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _prediction(model: SubwordModel) -> Column:
     fields = "lang_pred: string, score: double, accepted: boolean"
-    return batch_udf(model.predict, f"struct<{fields}>")(text_or_empty())
+    return batch_udf(model.predict, f"struct<{fields}>")(decodable_text())

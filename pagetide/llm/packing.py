@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
-from pagetide.llm.corpus import doc_id, text_or_empty
+from pagetide.llm.corpus import decodable_text, doc_id
 from pagetide.llm.tasks import map_rows
 from pagetide.llm.vocabulary import TOKEN, Vocabulary
 from pagetide.workspace import materialize
@@ -136,7 +136,7 @@ def pack_documents(
             yield from _numbered(lane, _pack_to_the_end(pieces, capacity, open_windows))
 
     # Each packer numbers its sequences in a lane of its own: even for partitions, odd for merges.
-    texts = docs.select(2 * F.spark_partition_id(), doc_id(), text_or_empty())
+    texts = docs.select(2 * F.spark_partition_id(), doc_id(), decodable_text())
     placed = materialize(map_rows(texts, pack_partition, _PIECES), "pieces")
     is_leftover = F.col("sequence_id").isNull()
     merge_lane = 2 * F.floor(F.col("lane") / (2 * PARTITIONS_PER_MERGE)) + 1

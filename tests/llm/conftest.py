@@ -31,7 +31,8 @@ def sample_quality(sample_dir) -> dict[int, int]:
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    return with_clashing_columns(documents(spark, ODD_DOCUMENTS))
+    unknown = "cast(NULL AS string) AS source", "cast(NULL AS bigint) AS n_chars"
+    return with_clashing_columns(documents(spark, ODD_DOCUMENTS).selectExpr("*", *unknown))
 
 
 @pytest.fixture(scope="session")
