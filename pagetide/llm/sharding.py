@@ -13,7 +13,7 @@ put below it, instead of doubling the whole. Directories stay on the cluster.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 def write_shards(docs: DataFrame, target: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write :func:`assign_shards` as one Parquet folder per shard, and return what was written.
 
-    ``target`` must not exist yet.
+    ``target`` must not exist yet. A shard that several tasks wrote has several files.
     """
     assigned = assign_shards(docs, shard_bytes)
     writer = assigned.hint("rebalance", SHARD_COLUMN).write.partitionBy(SHARD_COLUMN)
@@ -88,6 +88,20 @@ def write_shards(docs: DataFrame, target: str, shard_bytes: int = SHARD_BYTES) -
     return docs.sparkSession.read.schema(assigned.schema).parquet(target)
 
 
+def shard_sizes(assigned: DataFrame) -> DataFrame:
+    """``(shard, documents, bytes)``: a manifest from which a reader can plan its work."""
+    sizes = F.count("*").alias("documents"), F.sum(document_bytes()).alias("bytes")
+    return assigned.groupBy(SHARD_COLUMN).agg(*sizes)
+
+
+def find_document(spark: SparkSession, target: str, wanted_id: int) -> DataFrame:
+    """The rows with one id, read from only the shards under ``target`` that its hash points to."""
+    (bits,) = spark.range(1).select(F.lit(wanted_id).alias("doc_id")).select(hash_bits()).first()
+    prefix = F.substring_index(SHARD_COLUMN, "-", 1)
+    shards = spark.read.parquet(target).where(F.lit(bits).startswith(prefix))
+    return shards.where(F.col("doc_id") == wanted_id)
+
+
 def _hash() -> Column:
     """The id's hash behind a leading 1, which lets prefixes of all lengths be told apart."""
     return F.shiftrightunsigned(F.xxhash64(doc_id()), 64 - _HASH_BITS) + (1 << _HASH_BITS)

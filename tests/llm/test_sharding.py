@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pagetide.llm import plans
-from pagetide.llm.sharding import assign_shards, document_bytes, hash_bits, write_shards
+from pagetide.llm.sharding import assign_shards, find_document, hash_bits, shard_sizes, write_shards
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpora import documents
 
@@ -31,10 +31,12 @@ def shards_of(docs, limit):
 
 def assert_within(assigned, limit):
     sizes = defaultdict(list)
-    for shard, size in as_tuples(assigned.select("shard", document_bytes())):
-        sizes[shard].append(size)
+    for shard, text in as_tuples(assigned.select("shard", "text")):
+        sizes[shard].append(8 + len((text or "").encode()))
     assert None not in sizes
     assert all(sum(own) <= limit or len(own) == 1 for own in sizes.values())
+    manifest = [(shard, len(own), sum(own)) for shard, own in sizes.items()]
+    assert_same_rows(shard_sizes(assigned), manifest)
 
 
 @pytest.mark.parametrize("limit", [10**9, 9000, 3000, 100])
@@ -73,6 +75,16 @@ def test_odd_rows_are_written_whole_and_only_to_a_new_folder(odd_docs, tmp_path)
         write_shards(docs, str(target))
 
 
+def test_a_document_is_found_without_opening_other_shards(spark, tmp_path):
+    target, shards = tmp_path / "shards", dict(plain_shards(UNEVEN, 9000))
+    write_shards(documents(spark, UNEVEN), str(target), 9000)
+    found = find_document(spark, str(target), 123)
+    for file in target.glob("shard=*/*.parquet"):
+        if file.parent.name != f"shard={shards[123]}":
+            file.unlink()
+    assert_same_rows(found.select("doc_id", "text"), [UNEVEN[123]])
+
+
 def test_the_sample_is_read_back_whole(spark, sample_dir, sample_texts):
     listed = plans.hash_sharding(spark, sample_dir).select("doc_id", "n_bytes")
     assert_same_rows(listed, [(doc, 8 + len(text.encode())) for doc, text in sample_texts])
