@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.union_find import lowest_connected
 from pagetide.operators.graphs import connected_components
+from pagetide.operators.joins import join_summary
 
 
 class SpanningForest:
@@ -40,7 +41,7 @@ def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links)
     members = components.join(nodes, "node")
     least = members.groupBy("component").agg(F.min("first_id").alias("least"))
-    return nodes.join(components.join(least, "component"), "node", "left").select(
+    return nodes.join(join_summary(components, least, ["component"]), "node", "left").select(
         *nodes.columns,
         F.coalesce("component", "node").alias("component"),
         F.coalesce("least", "first_id").alias("component_id"),

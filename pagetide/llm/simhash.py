@@ -25,6 +25,7 @@ from pagetide.llm.components import SpanningForest, with_component_id
 from pagetide.llm.corpus import document_key, text_or_empty
 from pagetide.llm.tasks import batch_udf, chunks
 from pagetide.llm.words import word_windows
+from pagetide.operators.joins import join_summary
 from pagetide.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -131,7 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows:
     nodes = hashed.groupBy("node").agg(F.min("document.doc_id").alias("first_id"))
     nodes = materialize(nodes, "distinct-fingerprints")
     links = spanning_links(nodes, max_distance, block_rows)
-    return hashed.join(with_component_id(nodes, links), "node", "left")
+    return join_summary(hashed, with_component_id(nodes, links), ["node"], "left")
 
 
 def _segments(count: int) -> Column:
