@@ -82,6 +82,7 @@ def _for_one_machine(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     }

@@ -14,11 +14,11 @@ from pagetide.schemas import STORED_SEQ
 from pagetide.session import configure
 from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable
 
-# For a stream that holds a buffer. Old versions of the state hold expired hours, so few are kept.
-BUFFER_SETTINGS = {
-    **FASTEST_WATERMARK,
-    **STATE_ON_DISK,
-    "spark.sql.streaming.minBatchesToRetain": "4",
+# Spark cleans old state files once a minute, which a short scheduled run does not live to see.
+_CLEAN_ON_COMMIT = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
 
 _SCHEMA = (
@@ -29,6 +29,12 @@ _SCHEMA = (
 _CLOCK_FORMAT = "%Y-%m-%d/%H"
 
 
+def buffer_settings(keeps_running: bool) -> dict[str, str]:
+    """For a stream that holds a buffer. Old versions of its state have expired hours; few stay."""
+    settings = FASTEST_WATERMARK | STATE_ON_DISK | {"spark.sql.streaming.minBatchesToRetain": "4"}
+    return settings if keeps_running else settings | _CLEAN_ON_COMMIT
+
+
 def buffer_rows(events: DataFrame) -> DataFrame:
     """``events`` with just the columns that a buffer keeps."""
     return events.withColumn("seq", stored_seq(events)).select(StructType.fromDDL(_SCHEMA).names)
@@ -52,7 +58,7 @@ class RollingBuffer:
         self._checkpoint = Location(spark, path) / "checkpoint-path"
 
     def hold(self, events: DataFrame, checkpoint: str) -> DataFrame:
-        """The stream that keeps ``events``, to be run in update mode with ``BUFFER_SETTINGS``.
+        """The stream that keeps ``events``, to be run in update mode with :func:`buffer_settings`.
 
         Its batches hold the new events, and a row without ``seq`` for each hour of their arrival.
         """

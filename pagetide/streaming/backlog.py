@@ -10,9 +10,11 @@ their progress after every batch.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.files import Location, OwnFolder
 from pagetide.functions.times import hour_number
@@ -24,7 +26,7 @@ from pagetide.sources.tables import ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
 
 # Spark's readers skip a folder whose name starts with an underscore.
-_WAITING = "_waiting"
+_WAITING, _LOADING = "_waiting", "_loading"
 # An hour is read however long it has waited.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -49,26 +51,27 @@ def in_arrival_order(events: DataFrame, report: Report, target: str, progress: P
     reader = spark.readStream.options(maxBytesPerTrigger=progress.batch_bytes, **_ANY_AGE)
     ordered = reader.schema(events.schema).parquet(backlog.folder.path, recursiveFileLookup=True)
 
-    def run_report() -> None:
-        report(ordered, replace(progress, every=None))
-
     def take_in(batch: MicroBatch) -> None:
         if not (batch.is_retry and backlog.has_batch(batch.id)):
             if (clock := backlog.clock()) is not None:
                 batch.append_once(missed, _missed_by(batch.rows, clock))
             backlog.add(batch)
 
-    def keep_up(batch: MicroBatch) -> None:
-        take_in(batch)
-        backlog.drain(run_report, progress.batch_bytes)
+    def keep_up(running: StreamingQuery) -> None:
+        def hand_on(batch: MicroBatch) -> None:
+            take_in(batch)
+            backlog.drain(running.processAllAvailable, progress.batch_bytes)
+
+        for_each_batch(events, hand_on, replace(progress, folder=intake_folder))
 
     missed.create()
-    intake = replace(progress, folder=f"{progress.folder}/intake")
+    intake_folder = f"{progress.folder}/intake"
+    run_report = partial(report, ordered, Progress(progress.folder))
     backlog.finish_load(run_report)
-    for_each_batch(events, take_in, replace(intake, every=None))
+    for_each_batch(events, take_in, Progress(intake_folder))
     backlog.drain(run_report, progress.batch_bytes)
     if progress.every:
-        for_each_batch(events, keep_up, intake)
+        report(ordered, Progress(progress.folder, every="1 second", wait=keep_up))
 
 
 def _missed_by(events: DataFrame, clock: int) -> DataFrame:
@@ -80,7 +83,7 @@ def _missed_by(events: DataFrame, clock: int) -> DataFrame:
 
 
 class _Backlog:
-    """Folders ``batch-<id>-*/_waiting/hour=<number>``. Moving an hour up one level hands it on."""
+    """Folders ``batch-<id>-*/_waiting/hour=<number>``. Moving an hour out of hiding hands it on."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path).make_folder()
@@ -120,7 +123,11 @@ class _Backlog:
         self._clock.write_text(str(last_hour if clock is None else max(last_hour, clock)))
         for batch, name, hour in self._waiting():
             if hour <= last_hour:
-                (batch / _WAITING / name).move_to(batch / name)
+                (batch / _WAITING / name).move_to((batch / _LOADING).make_folder() / name)
+        # A running report must see a batch's hours all at once, so one move shows them together.
+        for batch in self._batches("*"):
+            if (batch / _LOADING).exists():
+                (batch / _LOADING).move_to(batch / f"until-{last_hour}")
         run_report()
         self._unfinished.write_text("")
 

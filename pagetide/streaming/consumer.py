@@ -14,7 +14,7 @@ from pagetide.operators.messages import RECORD_KEY, decode_records, rejected, to
 from pagetide.session import in_parallel
 from pagetide.sources.event_table import topic_rows
 from pagetide.sources.lookups import LookupTable, create_lookups
-from pagetide.sources.rolling_buffer import BUFFER_SETTINGS, buffer_rows
+from pagetide.sources.rolling_buffer import buffer_rows, buffer_settings
 from pagetide.sources.store import Store
 from pagetide.sources.tables import ParquetTable, by_day
 from pagetide.streaming.refresh import rolling, snapshot_publisher
@@ -65,7 +65,7 @@ def run_consumer(
     held = buffer.hold(topic_events(decoded), progress.checkpoint)
     reporting = rolling(buffer, snapshot_publisher(store.snapshots().create()))
     stream, step = side_by_side([(decoded, _storing(steps, store, progress)), (held, reporting)])
-    for_each_batch(stream, step, progress, "update", BUFFER_SETTINGS)
+    for_each_batch(stream, step, progress, "update", buffer_settings(bool(progress.every)))
 
 
 def _storing(

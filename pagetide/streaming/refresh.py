@@ -2,8 +2,8 @@
 
 The clock is the greatest ``arrived_at`` so far, so a replay publishes just what a live run would
 have. The order of rows inside a micro-batch does not matter, and one batch may span any number of
-hours. Batches should come in arrival order; if one brings events from before the current hour,
-as a lagging partition may, the current snapshot is corrected but older ones stay as published.
+hours. A backlog is put in arrival order first. If a batch still brings events from before the
+current hour, as a lagging partition may, the current snapshot is corrected but older ones stay.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from pagetide.functions.times import floor_to_hour
 from pagetide.operators.reports import SlidingWindows
 from pagetide.operators.snapshots import refresh_rows, snapshots_at
 from pagetide.sources.report_tables import snapshot_table, top_creators_table
-from pagetide.sources.rolling_buffer import BUFFER_SETTINGS, RollingBuffer, buffer_rows
+from pagetide.sources.rolling_buffer import RollingBuffer, buffer_rows, buffer_settings
 from pagetide.sources.tables import ParquetTable
 from pagetide.streaming.backlog import in_arrival_order
 from pagetide.streaming.runner import MicroBatch, Progress, Step, for_each_batch
@@ -104,7 +104,8 @@ def keep_buffer(
     """Keep the last eight hours of a stream of events."""
     buffer = RollingBuffer(events.sparkSession, buffer_path)
     held = buffer.hold(events, progress.checkpoint)
-    for_each_batch(held, rolling(buffer, publish), progress, "update", BUFFER_SETTINGS)
+    settings = buffer_settings(bool(progress.every))
+    for_each_batch(held, rolling(buffer, publish), progress, "update", settings)
 
 
 def refresh_reports(events: DataFrame, target: str, progress: Progress) -> None:

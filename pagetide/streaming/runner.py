@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.files import Location
 from pagetide.operators.events import union_all
@@ -22,12 +22,13 @@ class Progress:
 
     With an interval such as ``every="1 minute"`` it runs until it is stopped. Without one it takes
     the input that is there and ends. A job that puts its backlog in order then works through it in
-    batches of ``batch_bytes``.
+    batches of ``batch_bytes``. The stream is stopped when ``wait``, which is given it, returns.
     """
 
     folder: str
     every: str | None = None
     batch_bytes: int = BATCH_BYTES
+    wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
 
     @property
     def checkpoint(self) -> str:
@@ -65,7 +66,7 @@ def run_stream(
     with overridden(configure(spark), settings or {}):
         query = writer.start()
     try:
-        query.awaitTermination()
+        progress.wait(query)
     finally:
         query.stop()
 

@@ -9,7 +9,7 @@ import pytest
 from pagetide.operators.events import from_history
 from pagetide.schemas import PAGE_CREATES
 from pagetide.sources import report_tables
-from pagetide.sources.dataset import stream_parquet
+from pagetide.sources.dataset import Dataset, stream_parquet
 from pagetide.streaming import refresh, windows
 from pagetide.streaming.backlog import missed_table
 from pagetide.streaming.runner import Progress
@@ -73,6 +73,27 @@ def test_a_stop_in_the_middle_of_a_backlog_loses_nothing(spark, odd_rows, tmp_pa
         assert_matches_sql(run_file_by_file(spark, name, tmp_path), plan_sql(name), tmp_path)
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_top_creators"])
+def test_a_report_that_keeps_running_takes_the_backlog_and_then_new_files(
+    spark, odd_rows, tmp_path, name
+):
+    history, (job, table, _) = odd_rows["page_creates"], REPORTS[name]
+    deal_into_files(tmp_path, [row for row in history if row[1] < at("28 00:00")])
+
+    def add_the_rest(intake):
+        rest = [row for row in history if row[1] >= at("28 00:00")]
+        write_rows(tmp_path / "rest.parquet", "page_creates", rest)
+        (tmp_path / "rest.parquet").rename(tmp_path / "page_creates.parquet/rest.parquet")
+        # The first wait may end with a listing that began before the file was there.
+        intake.processAllAvailable()
+        intake.processAllAvailable()
+
+    progress = Progress(f"{tmp_path}/progress", every="1 second", wait=add_the_rest)
+    job(Dataset(spark, str(tmp_path)).event_stream(), f"{tmp_path}/report", progress)
+    assert not spark.streams.active
+    assert_matches_sql(table(spark, f"{tmp_path}/report").read(), plan_sql(name), tmp_path)
+
+
 def test_an_event_that_comes_after_its_report_goes_to_the_side_table(spark, tmp_path):
     def deliver(*events):
         rows = [

@@ -10,11 +10,14 @@ import pytest
 
 from pagetide.functions.arguments import require_hour
 from pagetide.functions.times import time_span
+from pagetide.jobs import answering
 from pagetide.operators.events import from_history
+from pagetide.operators.requests import ANSWER_ROWS, answer_items
 from pagetide.plans import ingest, streams
 from pagetide.plans.catalog import all_plans
 from pagetide.schemas import API_REQUESTS, PAGE_CREATES
 from pagetide.sources.dataset import Dataset, stream_parquet
+from pagetide.sources.exports import read_export
 from pagetide.sources.store import Store
 from pagetide.streaming import consumer, refresh, requests, windows
 from pagetide.streaming.runner import Progress
@@ -176,6 +179,29 @@ def test_hours_of_earlier_runs_expire_too(spark, arrivals, workspace, name):
         assert oldest > require_hour(clock) - timedelta(hours=8)
 
 
+def test_the_files_of_the_buffer_stay_bounded_over_seven_runs(spark, odd_rows, tmp_path, workspace):
+    history, files = sorted(odd_rows["page_creates"], key=lambda row: row[1]), []
+    (workspace / "output").mkdir(parents=True)
+    (workspace / "output/notes.txt").write_text("keep me")
+    for run in range(7):
+        load = history[100 * run : 100 * (run + 1)]
+        write_rows(tmp_path / f"page_creates.parquet/{run}.parquet", "page_creates", load)
+        buffer = streams.stream_state_expiry(spark, str(tmp_path))
+        files.append(set(workspace.glob("progress/checkpoint/state/**/*.sst")))
+    assert_matches_sql(buffer, plan_sql("stream_state_expiry"), tmp_path)
+    assert files[2] and not files[2] & files[6]
+    assert (workspace / "output/notes.txt").read_text() == "keep me"
+
+
+def test_streamed_answers_agree_with_those_of_the_batch_job(spark, data_root, tmp_path, workspace):
+    data, target = Dataset(spark, str(data_root / "sf0.01")), f"{tmp_path}/answers"
+    sources = data.stored_lookups(), data.table("report_snapshots")
+    answering.answer_requests(data.table("api_requests"), *sources, target)
+    streamed = streams.stream_answer_requests(spark, data.folder).drop("request_count")
+    assert streamed.select("query_number").distinct().count() == 6
+    assert_same_rows(streamed, answer_items(read_export(spark, target, ANSWER_ROWS)))
+
+
 @pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_bot_counts"])
 def test_no_state_is_kept_for_closed_windows(spark, odd_data, workspace, name):
     all_plans()[name](spark, str(odd_data))
