@@ -15,23 +15,24 @@ counts a whole stretch of windows and the sketch is about a hundredth of the tex
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
-from pagetide.llm.corpus import document_key, text_or_empty
+from pagetide.functions.columns import with_evaluated
+from pagetide.llm.corpus import document_key
 from pagetide.llm.count_min import PARTIAL_SCHEMA, CountMin
 from pagetide.llm.tasks import batch_udf, chunks, map_rows, rows_of
 from pagetide.llm.words import WORD_PATTERN, word_offsets, word_windows
+from pagetide.workspace import materialize
 
 WINDOW_WORDS = 50
-MAX_BROADCAST_BYTES = 128 * 1024**2
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 _BYTES_PER_WORD = 6
 _WINDOWS_AT_ONCE = 1 << 19
@@ -40,7 +41,8 @@ _LAST_ID = 2**63 - 1
 _SIGHTINGS = (
     "high bigint, low bigint, rank bigint, version bigint, starts array<int>, settled boolean"
 )
-_CUT = "struct<text: binary, spans: array<struct<start: bigint, end: bigint>>>"
+# About what a document's list of removed ranges takes in a broadcast, and each range in it.
+_BYTES_PER_LIST, _BYTES_PER_RANGE = 80, 32
 
 
 class _Suspects(NamedTuple):
@@ -62,13 +64,13 @@ def find_repeated_passages(
     within one document, or between rows with the same id, stay. A null id ranks last. Null and
     short texts are returned as they are, and further columns are ignored.
 
-    A sketch within ``max_broadcast_bytes`` is sent to the documents. For a larger one the anchors
-    are sent to its shards instead, which costs more shuffling and gives the same result.
+    The sketch, and then the list of ranges to remove, are each sent to the documents if they are
+    within ``max_broadcast_bytes``. Larger ones are joined by a shuffle, with the same result.
     """
     cut = _with_cuts(docs.select("doc_id", "text"), window, max_broadcast_bytes)
     lengths = F.transform("removed", lambda span: span["end"] - span["start"])
     n_removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
-    return cut.select("document.doc_id", "text", "removed", n_removed.alias("n_removed"))
+    return cut.select("row.doc_id", "text", "removed", n_removed.alias("n_removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -86,26 +88,43 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 def _with_cuts(docs: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
     require_positive(window=window)
-    keyed = docs.select(
-        document_key(), text_or_empty().cast("binary").alias("utf8"), F.struct("*").alias("row")
-    ).select("*", F.coalesce("document.doc_id", F.lit(_LAST_ID)).alias("rank"), "document.version")
-    sightings = _sightings(keyed.select("rank", "version", "utf8"), window, max_broadcast_bytes)
-    repeats = (
+    keyed = docs.select(document_key(), F.struct("*").alias("row")).select(
+        F.coalesce("document.doc_id", F.lit(_LAST_ID)).alias("rank"), "document.version", "row"
+    )
+    utf8 = F.col("row.text").cast("binary")
+    texts = keyed.select("rank", "version", F.coalesce(utf8, F.lit(b"")).alias("utf8"))
+    sightings = _sightings(texts, window, max_broadcast_bytes)
+    ranges = materialize(_removed_ranges(sightings, window), "removed-ranges")
+    size = ranges.agg(F.sum(_BYTES_PER_LIST + _BYTES_PER_RANGE * F.size("removed"))).first()[0]
+    if (size or 0) <= max_broadcast_bytes:
+        ranges = F.broadcast(ranges)
+    rest = batch_udf(_cut_out, "binary")(F.when(F.col("removed").isNotNull(), utf8), "removed")
+    return with_evaluated(keyed.join(ranges, ["rank", "version"], "left"), "rest", rest).select(
+        "row",
+        F.coalesce(F.col("rest").cast("string"), "row.text").alias("text"),
+        F.coalesce("removed", F.array()).alias("removed"),
+    )
+
+
+def _removed_ranges(sightings: DataFrame, window: int) -> DataFrame:
+    """Per document, the word ranges covered by windows that a document of lower rank also has."""
+    starts = F.col("starts")
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later - earlier > window, F.lit(True))
+
+    def as_range(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + window).alias("end"))
+
+    firsts = F.filter(starts, lambda start, index: apart(F.get(starts, index - 1), start))
+    lasts = F.filter(starts, lambda start, index: apart(start, F.get(starts, index + 1)))
+    return (
         sightings.withColumn("first", F.min("rank").over(Window.partitionBy("high", "low")))
         .where(F.col("settled") | (F.col("rank") > F.col("first")))
         .select("rank", "version", F.explode("starts").alias("start"))
         .groupBy("rank", "version")
-        .agg(F.collect_set("start").alias("starts"))
-    )
-    affected = F.when(F.col("starts").isNotNull(), F.col("utf8"))
-    cut = batch_udf(partial(_cut_out, window=window), _CUT)(affected, "starts")
-    # Filters on the result cannot pass the generator, and so do not run the cut a second time.
-    joined = keyed.join(repeats, ["rank", "version"], "left")
-    return joined.select("document", "row", F.explode(F.array(cut)).alias("cut")).select(
-        "document",
-        "row",
-        F.coalesce(F.col("cut.text").cast("string"), "row.text").alias("text"),
-        F.coalesce("cut.spans", F.array()).alias("removed"),
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+        .select("rank", "version", F.zip_with(firsts, lasts, as_range).alias("removed"))
     )
 
 
@@ -225,15 +244,10 @@ def _as_sightings(found: np.ndarray, settled: bool) -> pa.RecordBatch:
     return pa.record_batch(columns | {"starts": starts, "settled": np.full(len(firsts), settled)})
 
 
-def _cut_out(text: bytes | None, starts: list[int] | None, window: int) -> dict:
-    """The text without the windows at ``starts``, and the word ranges that they cover."""
+def _cut_out(text: bytes | None, removed: list[dict] | None) -> bytes | None:
+    """The text without the ranges of words ``removed`` and the white space that follows each."""
     if text is None:
-        return {}
-    ordered = np.sort(starts)
-    gaps = np.flatnonzero(np.diff(ordered) > window)
-    firsts = ordered[np.append(0, gaps + 1)].tolist()
-    ends = (ordered[np.append(gaps, -1)] + window).tolist()
+        return None
     offsets = word_offsets(text)
-    kept = zip([0, *(offsets[end] for end in ends)], [*(offsets[at] for at in firsts), len(text)])
-    rest = b"".join(text[low:high] for low, high in kept)
-    return {"text": rest, "spans": list(zip(firsts, ends))}
+    borders = [0, *(offsets[span[side]] for span in removed for side in ("start", "end")), None]
+    return b"".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))
