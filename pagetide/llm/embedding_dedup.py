@@ -7,7 +7,9 @@ the triangle inequality this step loses nothing. Candidates are reranked by thei
 only pairs missed are those of which neither end probes the other's list.
 
 A list is searched in tiles of bounded size, and a tile returns a count of links and a spanning
-forest, never pairs. So a huge group of near copies is shared by many tasks and stays small.
+forest, never pairs. A huge group of near copies draws a centroid to itself and becomes that list's
+*core*: the members within half the threshold's angle of the centroid. Any two of those provably
+link, so they are counted instead of compared, and the group costs no more than as many other rows.
 """
 
 import math
@@ -23,16 +25,19 @@ from pagetide.functions.arguments import require_positive
 from pagetide.llm.components import SpanningForest, with_component_id
 from pagetide.llm.corpus import bounded_sample
 from pagetide.llm.product_quantizer import SUBSPACE_DIMENSIONS, ProductQuantizer, unit_vectors
+from pagetide.operators.joins import join_summary
 from pagetide.workspace import materialize
 
 THRESHOLD = 0.9
 RECALL = 0.99
-MAX_TRAINING_ROWS = 32_768
+MAX_TRAINING_ROWS = 131_072
 TILE_ROWS = 4096
 
+_TRAINING_ROWS_PER_LIST = 64
 _ROWS_AT_ONCE = 512
 # Room for the rounding of distances, which are looked up in single precision.
 _ROUNDING = 1e-3
+_ENTRY = "probes array<int>, codes binary, error double, in_core boolean"
 _FINDINGS = "node string, links bigint, root string"
 
 
@@ -80,15 +85,11 @@ def near_duplicate_vectors(
     # Unusable rows get keys that match nothing and, unlike null, spread over all tasks.
     spread = F.coalesce("node", F.col("vec_id").cast("string")).alias("node")
     component_id = F.coalesce("component_id", "vec_id")
-    return (
-        rows.select("vec_id", spread)
-        .join(labelled, "node", "left")
-        .select(
-            "vec_id",
-            F.coalesce("links", F.lit(0)).alias("n_links"),
-            component_id.alias("component_id"),
-            component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
+    return join_summary(rows.select("vec_id", spread), labelled, ["node"], "left").select(
+        "vec_id",
+        F.coalesce("links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
@@ -103,20 +104,35 @@ def _node(vector: Column) -> Column:
 def _search(
     vectors: DataFrame, threshold: float, recall: float, max_training_rows: int, tile_rows: int
 ) -> DataFrame:
-    """``_FINDINGS``: per tile, each linked vector's number of links and its root in a forest."""
+    """``_FINDINGS``: per tile or core, each linked vector's number of links and its root."""
     count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], _FINDINGS)
     width = math.ceil(longest / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
-    sample = _units(bounded_sample(vectors, "node", max_training_rows).toArrow(), width)
-    quantizer = ProductQuantizer.fit(sample, math.isqrt(count), threshold, recall)
-
-    vectors = vectors.select("node", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, probes array<int>, codes binary, error double"
-    index = materialize(vectors.mapInArrow(partial(_encode, quantizer), schema), "vector-index")
+    lists = math.isqrt(count)
+    training_rows = min(lists * _TRAINING_ROWS_PER_LIST, max_training_rows)
+    sample = bounded_sample(vectors, "node", training_rows)
+    blocks = sample.select("embedding").toArrow().to_batches(_ROWS_AT_ONCE)
+    units = np.vstack([_units(block, width).astype(np.float32) for block in blocks])
+    quantizer = ProductQuantizer.fit(units, lists, threshold, recall)
+
+    vectors = vectors.select("node", "copies", "embedding", F.size("embedding").alias("length"))
+    encoded = vectors.mapInArrow(
+        partial(_encode, quantizer, threshold), f"{vectors.schema.toDDL()}, {_ENTRY}"
+    )
+    index = materialize(encoded, "vector-index").withColumn("home", F.col("probes")[0])
     tiles = _tiles(index, tile_rows).groupBy("list", "length", "member_block", "query_block")
     findings = tiles.applyInArrow(lambda tile: _search_tile(tile, quantizer, threshold), _FINDINGS)
-    return materialize(findings, "vector-links")
+    return materialize(findings.unionByName(_within_cores(index)), "vector-links")
+
+
+def _within_cores(index: DataFrame) -> DataFrame:
+    members = index.where("in_core").select("node", "copies", "home", "length")
+    cores = members.groupBy("home", "length").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("root")
+    )
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return join_summary(members, cores, ["home", "length"]).select("node", links, "root")
 
 
 def _units(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
@@ -124,8 +140,10 @@ def _units(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _encode(
-    quantizer: ProductQuantizer, batches: Iterator[pa.RecordBatch]
+    quantizer: ProductQuantizer, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Add the columns of ``_ENTRY``."""
+    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
@@ -133,37 +151,45 @@ def _encode(
             probes = quantizer.nearest_lists(units)
             codes = quantizer.encode(units, probes[:, 0])
             errors = np.linalg.norm(units - quantizer.decode(codes, probes[:, 0]), axis=1)
+            centres = quantizer.centroids[probes[:, 0]].astype(float)
+            in_core = (units * centres).sum(axis=1) > core_cosine * np.linalg.norm(centres, axis=1)
             yield (
                 rows.append_column("probes", pa.array(list(probes)))
                 .append_column("codes", pa.array([code.tobytes() for code in codes]))
                 .append_column("error", pa.array(errors))
+                .append_column("in_core", pa.array(in_core))
             )
 
 
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each list's members and queries into blocks, and send every two blocks to one tile."""
-    visits = index.select(
-        "*",
-        F.size("embedding").alias("length"),
-        F.col("probes")[0].alias("home"),
-        F.explode("probes").alias("list"),
-    )
-    at_home = F.col("list") == F.col("home")
-    blocks = visits.groupBy("list").agg(
-        F.ceil(F.count_if(at_home) / tile_rows).alias("member_blocks"),
-        F.ceil(F.count("*") / tile_rows).alias("query_blocks"),
-    )
-    # One row per list, and there are fewer lists than training rows.
-    visits = visits.join(F.broadcast(blocks.where(F.col("member_blocks") > 0)), "list")
+    """Deal each list's members and queries into blocks, and send every two blocks to one tile.
+
+    The core has blocks of its own, numbered below zero, and two of those never meet.
+    """
+    at_home, in_core = F.col("list") == F.col("home"), F.col("in_core")
+    visits = index.withColumn("list", F.explode("probes")).withColumn("in_core", in_core & at_home)
+
+    def block_counts(counted: Column) -> Column:
+        core, rest = (F.count_if(counted & kind) / tile_rows for kind in (in_core, ~in_core))
+        return F.struct(F.ceil(core).alias("core"), F.ceil(rest).alias("rest"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        return rows.withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s")).withColumn(other, every)
+        ours, theirs, draw = F.col(f"{own}s"), F.col(f"{other}s"), F.xxhash64("node")
+        block = F.when(in_core, -1 - F.pmod(draw, ours.core)).otherwise(F.pmod(draw, ours.rest))
+        first = F.when(in_core, 0).otherwise(-theirs.core)
+        partners = F.when(first < theirs.rest, F.sequence(first, theirs.rest - 1))
+        return rows.withColumn(own, block).withColumn(other, F.explode(partners))
 
+    blocks = visits.groupBy("list").agg(
+        block_counts(at_home).alias("member_blocks"),
+        block_counts(F.lit(True)).alias("query_blocks"),
+    )
+    # One row per list, and there are fewer lists than training rows.
+    visits = visits.join(F.broadcast(blocks), "list")
     members = dealt(visits.where(at_home), "member_block", "query_block")
     queries = dealt(visits.drop("probes", "codes", "error"), "query_block", "member_block")
     both = members.unionByName(queries, allowMissingColumns=True)
-    return both.drop("member_blocks", "query_blocks")
+    return both.drop("member_blocks", "query_blocks", "in_core")
 
 
 def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
@@ -191,14 +217,23 @@ def _linked_pairs(
     exact = _units(members, quantizer.width)
     codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(exact), -1)
     reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()[:, None] + _ROUNDING
-    probed = np.zeros((len(exact), len(quantizer.centroids)), bool)
-    np.put_along_axis(probed, np.stack(members["probes"].to_numpy()), True, axis=1)
+    probes = np.stack(members["probes"].to_numpy())
     for some in queries.to_batches(_ROWS_AT_ONCE):
         units, numbers = _units(some, quantizer.width), some["number"].to_numpy()
         # Where two vectors probe each other's lists, the pair counts only for the lower query.
-        counts_here = ~probed[:, some["home"].to_numpy()] | (numbers < member_numbers[:, None])
+        mutual = _probe_each(probes, some["home"].to_numpy())
+        counts_here = ~mutual | (numbers < member_numbers[:, None])
         candidates = counts_here & (quantizer.asymmetric_distances(codes, home, units) <= reach)
         rows, columns = (np.flatnonzero(candidates.any(axis=axis)) for axis in (1, 0))
         confirmed = exact[rows] @ units[columns].T >= threshold
         ones, others = np.nonzero(confirmed & candidates[np.ix_(rows, columns)])
         yield member_numbers[rows[ones]], numbers[columns[others]]
+
+
+def _probe_each(probes: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """Whether each row of ``probes`` (rows) has each of ``lists`` (columns)."""
+    distinct, columns = np.unique(lists, return_inverse=True)
+    rows, places = np.nonzero(np.isin(probes, distinct))
+    found = np.zeros((len(probes), len(distinct)), bool)
+    found[rows, np.searchsorted(distinct, probes[rows, places])] = True
+    return found[:, columns]

@@ -13,7 +13,7 @@ import numpy as np
 SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 256
 
-_MIN_ROWS_PER_LIST = 16
+_MIN_ROWS_PER_LIST = 4
 _CODEBOOK_ROWS = 4096
 _CALIBRATION_QUERIES = 2048
 _LLOYD_STEPS = 8
@@ -47,7 +47,7 @@ class ProductQuantizer:
         ``probes`` becomes the least number with which ``recall`` of the pairs meet, both of the
         sample's own pairs and of made-up ones at just the ``threshold`` cosine, the hardest case.
         """
-        sample = sample.astype(np.float32)
+        sample = sample.astype(np.float32, copy=False)
         lists = max(min(lists, len(sample) // _MIN_ROWS_PER_LIST), 1)
         centroids = _k_means(sample, _unlike_each_other(sample, lists, threshold))
         some = sample[:_CODEBOOK_ROWS]
@@ -61,9 +61,10 @@ class ProductQuantizer:
         return self.centroids.shape[1]
 
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists that each vector probes, nearest first. The first is its own."""
+        """The lists that each vector probes. The first is the nearest, and its own."""
         distances = _distances(vectors.astype(np.float32), self.centroids)
-        return np.argsort(distances, axis=1)[:, : self.probes].astype(np.int32)
+        nearest = np.argpartition(distances, (0, self.probes - 1), axis=1)
+        return nearest[:, : self.probes].astype(np.int32)
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
         """One byte per subspace for the residuals of vectors that lie in the lists ``homes``."""
@@ -150,9 +151,13 @@ def _probes_for(ones: np.ndarray, others: np.ndarray, centroids: np.ndarray, rec
     """The probes needed for one end of ``recall`` of the pairs to reach the other end's list."""
     if not len(ones):
         return 1
-    sides = _distances(ones, centroids), _distances(others, centroids)
-    places = [
-        (own <= np.take_along_axis(own, other.argmin(axis=1, keepdims=True), axis=1)).sum(axis=1)
-        for own, other in (sides, sides[::-1])
-    ]
-    return int(np.quantile(np.minimum(*places), recall, method="higher"))
+
+    def places(some: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Where each partner's list stands among all lists, by distance from its vector."""
+        distances = _distances(some, centroids)
+        to_partner = np.take_along_axis(distances, _nearest(partners, centroids)[:, None], axis=1)
+        return (distances <= to_partner).sum(axis=1)
+
+    pairs = zip(_blocks(ones), _blocks(others))
+    needed = np.concatenate([np.minimum(places(*ends), places(*ends[::-1])) for ends in pairs])
+    return int(np.quantile(needed, recall, method="higher"))

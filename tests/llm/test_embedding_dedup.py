@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pagetide.llm import plans
+from pagetide.llm import embedding_dedup, plans
 from pagetide.llm.embedding_dedup import near_duplicate_vectors
 from pagetide.llm.product_quantizer import ProductQuantizer, unit_vectors
 from tests.comparing import as_tuples, assert_same_rows
@@ -61,6 +61,23 @@ def test_a_third_of_all_rows_in_one_group_equals_brute_force(spark, tile_rows):
     assert search(spark, vectors, tile_rows=tile_rows) == expected
 
 
+@pytest.mark.parametrize("tile_rows", [4096, 150])
+def test_a_tight_group_is_counted_without_being_compared(spark, monkeypatch, tile_rows):
+    base, compared = random_units(6, 300), spark.sparkContext.accumulator(0)
+    layers = {0.999: 700, 0.976: 50, 0.973: 50, 0.9: 20}
+    group = [turned(np.tile(base[0], (size, 1)), c, int(c * 1000)) for c, size in layers.items()]
+    vectors, search_tile = np.vstack([base, *group, group[0][:5]]), embedding_dedup._search_tile
+
+    def counting(tile, *arguments):
+        compared.add(tile["codes"].null_count * (len(tile) - tile["codes"].null_count))
+        return search_tile(tile, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_search_tile", counting)
+    found = [row[1] for row in search(spark, vectors, tile_rows=tile_rows)]
+    assert found == true_links(vectors).sum(axis=1).tolist()
+    assert 0 < compared.value < 700**2
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + place, vector) for place, vector in enumerate(unusable * 2)]
