@@ -14,7 +14,7 @@ numbers. Parts are rendered by different tasks, each behind the last few turns b
 import hashlib
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
 from pagetide.llm.chat_templates import Template, Turn, marked_turns, parse_marked_turns, unescape
-from pagetide.llm.corpus import text_or_empty
-from pagetide.llm.tasks import chunks, map_rows
+from pagetide.llm.corpus import decodable_text
+from pagetide.llm.tasks import batch_udf, chunks, map_rows
 from pagetide.workspace import materialize
 
 PART_TURNS = 64
@@ -37,10 +37,10 @@ _PARTS = (
     "conv_id bigint, segment bigint, part bigint, text string,"
     " turns array<struct<role: string, start: bigint, end: bigint,"
     " text_start: bigint, text_end: bigint, loss: boolean>>,"
-    " rewrites_history boolean, needs_history boolean"
+    " whole boolean, rewrites_history boolean, needs_history boolean"
 )
 _AUDIT = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, rewrites_history boolean"
 )
 
@@ -72,10 +72,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows ``(conv_id, turn, role, text)``, giving one row per part.
 
-    A conversation of up to ``part_turns`` turns, numbered from 0, is usually one part. Otherwise
-    its ``text`` values follow each other in the order of ``(segment, part)``. ``turns`` holds each
-    turn's :class:`Span` and whether its text is under the ``loss`` mask. A part that
-    ``rewrites_history`` starts a new example and repeats the history in front of its spans.
+    A conversation of up to ``part_turns`` turns, numbered from 0, is usually one part, marked
+    ``whole``. Otherwise its ``text`` values follow each other in the order of ``(segment, part)``.
+    ``turns`` holds each turn's :class:`Span` and whether its text is under the ``loss`` mask. A
+    part that ``rewrites_history`` starts a new example and repeats the history before its spans.
     ``needs_history`` warns that the template looks back further than ``CONTEXT_TURNS``, so that a
     following part would differ from one long rendering; raise ``part_turns`` for such a template.
 
@@ -86,11 +86,14 @@ def format_conversations(
     require_positive(part_turns=part_turns)
 
     def render_segments(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, own in groupby(rows, itemgetter(0, 1)):
-            parts = _render_segment(template, (row[2:] for row in own), part_turns)
-            for number, (part, needs_history) in enumerate(parts):
+        for key, segment in groupby(rows, itemgetter(0, 1)):
+            first = next(segment)
+            parts = _render_segment(template, (r[2:] for r in chain([first], segment)), part_turns)
+            leading = list(islice(parts, 2))
+            whole = first[2] is True and len(leading) == 1
+            for number, (part, needs_history) in enumerate(chain(leading, parts)):
                 spans = [(*span, span.role in loss_roles) for span in part.spans]
-                yield *key, number, part.text, spans, part.rewrites_history, needs_history
+                yield *key, number, part.text, spans, whole, part.rewrites_history, needs_history
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -98,10 +101,10 @@ def format_conversations(
         F.lit(True).alias("own"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text_or_empty(),
+        decodable_text(),
     )
     ordered = (
-        rows.unionByName(_context_rows(rows))
+        rows.unionByName(_neighbour_rows(rows))
         .repartition("conv_id", "segment")
         .sortWithinPartitions("conv_id", "segment", "own", "turn", "role", "text")
     )
@@ -114,15 +117,24 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of each turn that the markers show.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. They equal the
     input's only if no text could pass for a marker and the mask is exact. A digest is sequential,
-    so one task streams through all parts of a conversation.
+    so the parts of a long conversation are streamed through one task. Others are not moved.
     """
 
-    def audit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            yield conv_id, *_audit(row[1:] for row in own)
+    def audit_whole(text: str | None, *details: object) -> tuple | None:
+        return None if text is None else _audit([(text, *details)])
 
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part")
-    return map_rows(ordered.select("conv_id", "text", "turns", "rewrites_history"), audit, _AUDIT)
+    def audit_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, audited), own in groupby(rows, itemgetter(0, 1)):
+            yield conv_id, *(audited.values() if audited else _audit(row[2:] for row in own))
+
+    whole, text, details = F.col("whole"), F.col("text"), ["turns", "rewrites_history"]
+    audited = batch_udf(audit_whole, f"struct<{_AUDIT}>")(F.when(whole, text), *details)
+    ordered = (
+        parts.select("conv_id", "segment", "part", audited, F.when(~whole, text), *details)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment", "part")
+    )
+    return map_rows(ordered.drop("segment", "part"), audit_rest, f"conv_id bigint, {_AUDIT}")
 
 
 def render_incrementally(
@@ -146,8 +158,12 @@ def render_incrementally(
     return [part for part in parts if part.spans]
 
 
-def _context_rows(rows: DataFrame) -> DataFrame:
-    """Copies of the last turns of each segment, moved to the conversation's next segment."""
+def _neighbour_rows(rows: DataFrame) -> DataFrame:
+    """What a segment needs to know of the others in its conversation.
+
+    It gets copies of the last turns before it, with ``own`` false, and a row with ``own`` null if
+    another segment follows.
+    """
     keyed = rows.withColumn("key", F.struct("conv_id", "segment"))
     following = F.lead("key.segment").over(Window.partitionBy("key.conv_id").orderBy("key.segment"))
     segments = keyed.select("key").distinct().withColumn("following", following)
@@ -160,15 +176,16 @@ def _context_rows(rows: DataFrame) -> DataFrame:
         .where(F.col("from_end") <= CONTEXT_TURNS)
         .withColumns({"segment": F.col("following"), "own": F.lit(False)})
         .select(rows.columns)
+        .unionByName(continued.select("key.*"), allowMissingColumns=True)
     )
 
 
 def _render_segment(
-    template: Template, rows: Iterable[tuple[bool, str, str]], part_turns: int
+    template: Template, rows: Iterable[tuple[bool | None, str, str]], part_turns: int
 ) -> Iterator[tuple[Part, bool]]:
     """The parts of rows ``(own, role, text)``, of which those that only give context come first."""
     context = []
-    for own, run in groupby(rows, itemgetter(0)):
+    for own, run in groupby((row for row in rows if row[0] is not None), itemgetter(0)):
         for turns in chunks((Turn(*row[1:]) for row in run), lambda _: 1, part_turns):
             if own:
                 needs_history = _looks_far_back(template, [*context, *turns])

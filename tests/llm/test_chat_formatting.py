@@ -125,6 +125,7 @@ def test_odd_rows_are_read_back_in_their_defined_order(spark):
         return conv, len(turns), digests[0], len(learned), digests[1], formatted_chars, False
 
     assert_same_rows(audit_conversations(parts), list(map(expected, conversations)))
+    assert_same_rows(parts.where("whole").select("conv_id"), [(3,)])
 
 
 def test_no_turns_give_no_rows(spark):
