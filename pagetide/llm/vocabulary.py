@@ -62,7 +62,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included. Broken UTF-8 becomes U+FFFD."""
-        return self._encoding.decode(ids.tolist())
+        return b"".join([self.tokens[token] for token in ids.tolist()]).decode(errors="replace")
 
     def starts_character(self, token: int) -> bool:
         """False for a token that begins in the middle of a multi-byte character."""
