@@ -58,9 +58,14 @@ def in_arrival_order(events: DataFrame, report: Report, target: str, progress: P
             backlog.add(batch)
 
     def keep_up(running: StreamingQuery) -> None:
+        def await_report() -> None:
+            # The first wait may end with a listing that began before the hours were handed on.
+            running.processAllAvailable()
+            running.processAllAvailable()
+
         def hand_on(batch: MicroBatch) -> None:
             take_in(batch)
-            backlog.drain(running.processAllAvailable, progress.batch_bytes)
+            backlog.drain(await_report, progress.batch_bytes)
 
         for_each_batch(events, hand_on, replace(progress, folder=intake_folder))
 
