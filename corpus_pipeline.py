@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 result is written as Parquet to the cluster's shared folder and read again, so that a lost executor
 costs only tasks of the running stage. All stages but the last return the columns that they were
 given. The filters come first, so that the stages that shuffle see less.
+
+Every stage takes any table with ``doc_id``, ``text`` and ``lang``. Nulls are allowed everywhere, a
+null text counts as empty, texts of any length are read whole, further columns pass through under
+any name, and an empty table gives an empty one. Repeated rows are treated alike by every stage but
+the third, which keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +31,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not clearly in one of the languages that ``lang`` names anywhere."""
+    """Drop texts that have no letter, or are not clearly in any language that ``lang`` names."""
     configure(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, the one with the smallest id."""
+    """Keep the smallest id of each group of near copies. Texts without words are one group."""
     configure(spark)
     return drop_near_duplicates(docs)
 
