@@ -19,7 +19,7 @@ def train_language_model(
     """Learn the languages of the rows ``(text, lang)``.
 
     At most ``max_training_rows`` distinct texts are used, chosen by their hashes and about equally
-    many for each language. Tasks reduce each to about a kilobyte for the driver. Rows without a
+    many for each language. Tasks reduce each to a kilobyte before it is fetched. Rows without a
     language or a letter teach nothing. Over ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
     require_positive(max_training_rows=max_training_rows)

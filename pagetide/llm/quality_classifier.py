@@ -27,7 +27,7 @@ def text_features(text: Column) -> Column:
             F.size(words).alias("words"),
             F.length(text).alias("chars"),
             statistics.lines_of(text).alias("lines"),
-            statistics.character_counts(text, words).alias("classes"),
+            statistics.character_counts(text).alias("classes"),
             statistics.repeat_count(words).alias("reused"),
             F.size(doubled).alias("doubled"),
             statistics.repeated_word_count(words).alias("in_repeats"),
@@ -58,7 +58,7 @@ def train_quality_classifier(
     """Learn ``(doc_id, quality)`` labels from the texts of ``(doc_id, text)``.
 
     At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, are measured
-    and brought to the driver. Labels other than 0 and 1, null ids and labels without a document are
+    and fetched for training. Labels other than 0 and 1, null ids and labels without a document are
     ignored. An id labelled both ways counts as 0. Without any labels every score is 0.5.
     """
     require_positive(max_training_rows=max_training_rows)

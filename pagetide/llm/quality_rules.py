@@ -68,7 +68,7 @@ def fit_references(
     text = F.col("text")
     texts = docs.select(F.col("lang").cast("string"), text_or_empty())
     texts = texts.where(F.col("lang").isNotNull() & (text != ""))
-    counts = statistics.character_counts(text, statistics.words_of(text))
+    counts = statistics.character_counts(text)
     # Rounding leaves an exact median at most 1,001 values to count, however large the corpus is.
     medians = [F.median(F.round(F.col("counts")[c] / F.col("size"), 3)) for c in CHARACTER_CLASSES]
     profiles = (
@@ -168,7 +168,7 @@ def _verdict(references: Sequence[Reference], limits: Limits) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(text).cast("long").alias("n_chars"),
-            statistics.character_counts(text, words).alias("classes"),
+            statistics.character_counts(text).alias("classes"),
             statistics.repeated_word_count(words).cast("long").alias("n_repeat_words"),
             statistics.tally(F.array_compact(F.transform(words, bin_of))).alias("uses"),
             has_reference.alias("has_reference"),

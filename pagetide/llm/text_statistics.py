@@ -13,20 +13,24 @@ from pagetide.llm.words import WORD_PATTERN
 
 REPEAT_WINDOW = 3
 
-# Character classes besides lower case, white space and "other". No character is in two of them.
+# In Java this is just the six ASCII characters that separate words.
+_SPACE = r"\s"
+
+# Character classes besides lower case and "other". No character is in two of them.
 _RARER_CLASSES = {
+    "space": _SPACE,
     "upper": r"[\p{Lu}\p{Lt}]",
     "uncased": r"[\p{Lo}\p{Lm}\p{M}]",
     "digit": r"\p{N}",
     "symbol": r"[#*$%&|<>]",
     "punctuation": r"[\p{P}&&[^#*%&]]",
 }
-CHARACTER_CLASSES = ("lower", "space", *_RARER_CLASSES, "other")
+CHARACTER_CLASSES = ("lower", *_RARER_CLASSES, "other")
 
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def lines_of(text: Column) -> Column:
@@ -39,49 +43,51 @@ def repeat_count(values: Column) -> Column:
     return let(values, lambda known: F.size(known) - F.size(F.array_distinct(known)))
 
 
-def character_counts(text: Column, words: Column) -> Column:
+def character_counts(text: Column) -> Column:
     """A struct with the number of code points in each of ``CHARACTER_CLASSES``."""
 
-    def rarer(rest: Column) -> Column:
+    def count_rarer(rest: Column) -> Column:
         counts = (
             (F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", ""))).alias(name)
             for name, pattern in _RARER_CLASSES.items()
         )
-        return F.struct(*counts, F.length(rest).alias("all"))
-
-    def complete(word_chars: Column, counts: Column) -> Column:
-        return F.struct(
-            (word_chars - counts["all"]).alias("lower"),
-            (F.length(text) - word_chars).alias("space"),
-            *(counts[name].alias(name) for name in _RARER_CLASSES),
-            (counts["all"] - sum(counts[name] for name in _RARER_CLASSES)).alias("other"),
-        )
+        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return F.struct(*counts, F.length(rest).alias("rest"), blanks.alias("blanks"))
 
-    def count(joined: Column) -> Column:
-        # Most of a text is lower case, so the other classes are counted in the little that is left.
-        counts = let(F.regexp_replace(joined, r"\p{Ll}+", ""), rarer)
-        return let(counts, lambda known: complete(F.length(joined), known))
+    def complete(counts: Column) -> Column:
+        found = {name: counts[name] for name in _RARER_CLASSES}
+        found["other"] = counts["rest"] - sum(found.values())
+        found["lower"] = F.length(text) - counts["rest"] - counts["blanks"]
+        found["space"] += counts["blanks"]
+        return F.struct(*(found[name].alias(name) for name in CHARACTER_CLASSES))
 
-    return let(F.concat_ws("", words), count)
+    # Most of a text is lower case and blanks, so all else is counted in the little that is left.
+    return let(let(F.regexp_replace(text, r"[\p{Ll} ]+", ""), count_rarer), complete)
 
 
 def repeated_word_count(words: Column) -> Column:
     """The number of words inside windows of three words that the text has twice or more."""
-    span = range(REPEAT_WINDOW)
+
+    def places(start: Column) -> list[Column]:
+        return [start, *(start + step for step in range(1, REPEAT_WINDOW))]
 
     def hashed(start: Column) -> Column:
-        digest = F.hash(*(words[start + step] for step in span)).cast("long")
-        return F.shiftleft(digest, 32) + start
+        digest = F.hash(*(words[place] for place in places(start))).cast("long")
+        return F.shiftleft(digest, 32).bitwiseOR(start)
 
     def spelled(key: Column) -> Column:
         start = key.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *(words[start + step] for step in span)), start)
+        phrase = F.concat_ws(" ", *(words[place] for place in places(start)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    def same_hash(key: Column, other: Column) -> Column:
+        return F.shiftright(key.bitwiseXOR(other), 32) == 0
 
     # Sorting numbers is cheap. Only windows whose hash recurs are then compared by their words.
     keys = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
-    suspects = F.transform(_recurring(keys, lambda key: F.shiftright(key, 32)), spelled)
-    starts = _recurring(suspects, lambda window: window["col1"])["col2"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + s for s in span))))
+    suspects = F.transform(_recurring(keys, same_hash), spelled)
+    starts = _recurring(suspects, lambda one, other: one["phrase"] == other["phrase"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(*places(start))))
     return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
 
@@ -104,14 +110,15 @@ def tally(values: Column) -> Column:
     return let(F.sort_array(values), count_runs)
 
 
-def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements that share their ``key`` with another. They must sort by that key first."""
+def _recurring(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The elements that are ``alike`` some other. Sorting must bring such elements together."""
 
     def among(ordered: Column) -> Column:
-        def has_twin(value: Column, index: Column) -> Column:
-            before, after = (key(F.get(ordered, index + side)) for side in (-1, 1))
-            return (key(value) == before) | (key(value) == after)
+        def repeats_previous(index: Column) -> Column:
+            return alike(F.get(ordered, index), F.get(ordered, index - 1))
 
-        return F.filter(ordered, has_twin)
+        seconds = F.filter(F.sequence(F.lit(0), F.size(ordered)), repeats_previous)
+        pairs = F.flatten(F.transform(seconds, lambda index: F.array(index - 1, index)))
+        return F.transform(F.array_distinct(pairs), lambda index: ordered[index])
 
     return let(F.sort_array(values), among)
