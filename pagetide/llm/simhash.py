@@ -187,14 +187,30 @@ def _join_on_tiles(
 
 
 def _verified_links(tiles: np.ndarray, nodes: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the 1st, 2nd, ... row after it, for as long as the tile is the same."""
-    forest, bits = SpanningForest(len(nodes)), nodes.view(np.uint64)
-    rows = np.arange(len(nodes))
-    followers = np.searchsorted(tiles, tiles, side="right") - rows - 1
-    for step in range(1, followers.max(initial=0) + 1):
-        rows = rows[followers[rows] >= step]
-        near = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= max_distance]
-        forest.link(near, near + step)
+    """A spanning forest of the pairs that share a tile and are within ``max_distance`` bits.
+
+    In a large corpus most of a tile's rows are unrelated. So the bits are dealt into one comb more
+    than may differ. A near pair agrees on a whole comb, and only pairs that do are compared.
+    """
+    sizes = np.unique(tiles, return_counts=True)[1]
+    shared = np.repeat(sizes > 1, sizes)
+    tiles, nodes = tiles[shared], nodes[shared]
+    forest, bits, combs = SpanningForest(len(nodes)), nodes.view(np.uint64), max_distance + 1
+    for first in range(combs):
+        comb = np.uint64(sum(1 << bit for bit in range(first, _BITS, combs)))
+        for ones, others in _equal_pairs(tiles.view(np.uint64) ^ (bits & comb)):
+            near = np.bitwise_count(bits[ones] ^ bits[others]) <= max_distance
+            forest.link(ones[near], others[near])
     links = np.stack([nodes, nodes[forest.roots()]])
     left, right = np.unique(links[:, links[0] != links[1]], axis=1)
     return pa.record_batch({"left": left, "right": right})
+
+
+def _equal_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs of equal keys: in sorted order, those 1 apart, 2 apart and so on."""
+    order = np.argsort(keys)
+    ordered, rows = keys[order], np.arange(len(keys))
+    followers = np.searchsorted(ordered, ordered, side="right") - rows - 1
+    for step in range(1, followers.max(initial=0) + 1):
+        rows = rows[followers[rows] >= step]
+        yield order[rows], order[rows + step]

@@ -70,6 +70,22 @@ def test_a_crowd_of_near_copies_is_not_listed_as_pairs(spark):
     assert len(nodes) - 1 <= links.count() <= 64 * len(nodes)
 
 
+def test_the_copies_of_one_text_are_split_over_tasks(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'same', hex(id)) AS text")
+    groups = simhash.near_duplicate_groups(docs)
+    assert sum(row["component_id"] == 0 for row in groups.collect()) == 15_000
+    groups.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_exactly_one_whole_row_of_each_group_stays(odd_docs):
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
