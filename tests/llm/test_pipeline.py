@@ -53,6 +53,15 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, request, table, ids
     assert {row["doc_id"] for row in pieces.collect()} == ids
 
 
+@pytest.mark.parametrize(
+    ("stage", "rows"),
+    [("quality_rules", 8), ("language_id", 16), ("simhash_dedup", 12), ("substring_dedup", 19)],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, odd_docs, stage, rows):
+    result = dict(corpus_pipeline.STAGES)[stage](spark, odd_docs, "unused")
+    assert result.dtypes == odd_docs.dtypes and len(result.collect()) == rows
+
+
 def test_the_sample_keeps_its_good_documents_and_loses_its_bad_ones(
     spark, sample_dir, sample_quality
 ):
