@@ -2,10 +2,10 @@
 
 Counters stop at two, and a key's estimate is the least of its counters, so a repeated key is never
 missed. All counters of a key lie in one shard of fixed size. The sketch therefore grows with the
-data by having more shards, and no task or driver ever needs to hold all of it.
+data by having more shards, and no single process ever needs to hold all of it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -24,8 +24,6 @@ SHARD_BYTES = SHARD_COUNTERS // 8
 # At this load about one in a hundred keys that were seen once is taken for repeated.
 KEYS_PER_SHARD = 1 << (WIDTH_BITS - 2)
 
-PARTIAL_SCHEMA = "shard bigint, counters binary, counts binary"
-
 _KEYS_AT_ONCE = 1 << 19
 # 2**64 divided by the golden ratio: multiplying by it spreads any keys over the upper bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -34,31 +32,26 @@ _ROWS = np.arange(DEPTH)[:, None]
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of a sketch, and the steps that fill, merge and query it."""
+    """The shape of a sketch, and the steps that fill, merge and query it.
+
+    Keys are given as a table with an array of them in each row, in the column ``keys``.
+    """
 
     shards: int
 
     @classmethod
-    def for_keys(cls, expected_keys: float) -> "CountMin":
-        return cls(int(expected_keys // KEYS_PER_SHARD) + 1)
+    def sized_for(cls, rows: DataFrame) -> "CountMin":
+        return cls((rows.agg(F.sum(F.size("keys"))).first()[0] or 0) // KEYS_PER_SHARD + 1)
 
     @property
     def merged_bytes(self) -> int:
         return self.shards * SHARD_BYTES
 
-    def sketch_partition(self, keys: Iterable[np.ndarray]) -> Iterator[tuple]:
-        """One partition's sketch, as ``PARTIAL_SCHEMA`` rows that list the counters above zero."""
-        for chunk in chunks(keys, lambda some: len(some) + 1, _KEYS_AT_ONCE):
-            places, counts = np.unique(self._places(np.concatenate(chunk)), return_counts=True)
-            shards, firsts = np.unique(places // SHARD_COUNTERS, return_index=True)
-            counters = np.split((places % SHARD_COUNTERS).astype(np.uint32), firsts[1:])
-            values = np.split(np.minimum(counts, 2).astype(np.uint8), firsts[1:])
-            yield from zip(shards.tolist(), map(bytes, counters), map(bytes, values))
-
-    def merge(self, partials: DataFrame) -> DataFrame:
-        """``(shard, repeated)``: the summed sketches, as a bit for each counter that reached 2."""
-        by_shard = partials.repartition("shard").sortWithinPartitions("shard")
-        return map_rows(by_shard, _add_up, "shard bigint, repeated binary")
+    def count(self, rows: DataFrame) -> DataFrame:
+        """``(shard, repeated)``: the sum of all partitions' sketches, as a bit per full counter."""
+        partials = _by_shard(rows, self._sketch, "counters binary, counts binary")
+        ordered = partials.repartition("shard").sortWithinPartitions("shard")
+        return map_rows(ordered, _add_up, "shard bigint, repeated binary")
 
     def load(self, merged: DataFrame) -> np.ndarray:
         """A merged sketch as one array of ``merged_bytes``, for callers that checked this size."""
@@ -72,17 +65,27 @@ class CountMin:
         places = self._places(keys)
         return (loaded[places >> 3] >> (places & 7) & 1).all(axis=0)
 
-    def repeated_keys(self, merged: DataFrame, keys: DataFrame) -> DataFrame:
-        """The distinct values of ``key`` estimated at two or more, each looked up at its shard."""
+    def repeated_keys(self, merged: DataFrame, rows: DataFrame) -> DataFrame:
+        """Each distinct ``key`` that is estimated at two or more, looked up where its shard is."""
 
         def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            keys = np.unique(np.frombuffer(b"".join(asked["keys"].to_pylist()), np.int64))
             bits = np.frombuffer(shard["repeated"][0].as_py(), np.uint8)
-            repeated = CountMin(shards=1).may_repeat(bits, asked["key"].to_numpy())
-            return asked.select(["key"]).filter(repeated)
+            return pa.table({"key": keys[CountMin(shards=1).may_repeat(bits, keys)]})
+
+        routed = _by_shard(rows, self._route, "keys binary").groupBy("shard")
+        return routed.cogroup(merged.groupBy("shard")).applyInArrow(look_up, "key bigint")
+
+    def _sketch(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The shard, number and value of each counter that ``keys`` raise above zero."""
+        places, counts = np.unique(self._places(keys), return_counts=True)
+        shards, counters = np.divmod(places, SHARD_COUNTERS)
+        return shards, counters.astype(np.uint32), np.minimum(counts, 2).astype(np.uint8)
 
-        routed = keys.select("key").distinct().withColumn("shard", F.pmod("key", self.shards))
-        paired = routed.groupBy("shard").cogroup(merged.groupBy("shard"))
-        return paired.applyInArrow(look_up, "key bigint")
+    def _route(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        distinct = np.unique(keys)
+        distinct = distinct[np.argsort(distinct % self.shards, kind="stable")]
+        return distinct % self.shards, distinct
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         """Where the counters of signed 64-bit keys lie in the whole sketch, one row per depth."""
@@ -91,6 +94,22 @@ class CountMin:
         return keys % self.shards * SHARD_COUNTERS + (_ROWS << WIDTH_BITS) + columns
 
 
+def _by_shard(
+    rows: DataFrame, summarize: Callable[[np.ndarray], tuple[np.ndarray, ...]], columns: str
+) -> DataFrame:
+    """Summarize each partition's keys as arrays in shard order, cut into a row per shard."""
+
+    def cut_by_shard(partition: Iterator[tuple]) -> Iterator[tuple]:
+        arrays = (np.array(keys, np.int64) for (keys,) in partition)
+        for chunk in chunks(arrays, lambda keys: len(keys) + 1, _KEYS_AT_ONCE):
+            shards, *values = summarize(np.concatenate(chunk))
+            present, firsts = np.unique(shards, return_index=True)
+            parts = (map(bytes, np.split(column, firsts[1:])) for column in values)
+            yield from zip(present.tolist(), *parts)
+
+    return map_rows(rows.select("keys"), cut_by_shard, f"shard bigint, {columns}")
+
+
 def _add_up(partials: Iterator[tuple]) -> Iterator[tuple]:
     for shard, parts in groupby(partials, itemgetter(0)):
         totals = np.zeros(SHARD_COUNTERS, np.uint8)

@@ -14,7 +14,7 @@ it. Equal windows have equal anchors, and neighbouring windows mostly share thei
 counts a whole stretch of windows and the sketch is about a hundredth of the text's size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,15 +26,14 @@ from pyspark.sql import functions as F
 from pagetide.functions.arguments import require_positive
 from pagetide.functions.columns import with_evaluated
 from pagetide.llm.corpus import document_key
-from pagetide.llm.count_min import PARTIAL_SCHEMA, CountMin
-from pagetide.llm.tasks import batch_udf, chunks, map_rows, rows_of
+from pagetide.llm.count_min import CountMin
+from pagetide.llm.tasks import batch_udf, chunks, rows_of
 from pagetide.llm.words import WORD_PATTERN, word_offsets, word_windows
 from pagetide.workspace import materialize
 
 WINDOW_WORDS = 50
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
-_BYTES_PER_WORD = 6
 _WINDOWS_AT_ONCE = 1 << 19
 # Rows without an id rank after all others.
 _LAST_ID = 2**63 - 1
@@ -67,10 +66,10 @@ def find_repeated_passages(
     The sketch, and then the list of ranges to remove, are each sent to the documents if they are
     within ``max_broadcast_bytes``. Larger ones are joined by a shuffle, with the same result.
     """
-    cut = _with_cuts(docs.select("doc_id", "text"), window, max_broadcast_bytes)
+    cut = _with_cuts(docs, window, max_broadcast_bytes)
     lengths = F.transform("removed", lambda span: span["end"] - span["start"])
     n_removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
-    return cut.select("row.doc_id", "text", "removed", n_removed.alias("n_removed"))
+    return cut.select("doc_id", "text", "removed", n_removed.alias("n_removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -87,25 +86,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 
 def _with_cuts(docs: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
+    """Each ``doc_id`` with its new ``text``, ``removed`` ranges and the rest of its ``row``."""
     require_positive(window=window)
-    keyed = docs.select(document_key(), F.struct("*").alias("row")).select(
-        F.coalesce("document.doc_id", F.lit(_LAST_ID)).alias("rank"), "document.version", "row"
-    )
-    utf8 = F.col("row.text").cast("binary")
-    texts = keyed.select("rank", "version", F.coalesce(utf8, F.lit(b"")).alias("utf8"))
-    sightings = _sightings(texts, window, max_broadcast_bytes)
-    ranges = materialize(_removed_ranges(sightings, window), "removed-ranges")
-    size = ranges.agg(F.sum(_BYTES_PER_LIST + _BYTES_PER_RANGE * F.size("removed"))).first()[0]
-    if (size or 0) <= max_broadcast_bytes:
-        ranges = F.broadcast(ranges)
-    rest = batch_udf(_cut_out, "binary")(F.when(F.col("removed").isNotNull(), utf8), "removed")
-    return with_evaluated(keyed.join(ranges, ["rank", "version"], "left"), "rest", rest).select(
+    without_text = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    keyed = docs.select(document_key(), F.col("text").cast("binary").alias("utf8"), without_text)
+    keyed = keyed.select("document.*", "utf8", "row")
+    anchors = materialize(_list_anchors(keyed, window), "anchors")
+    sketch = CountMin.sized_for(anchors)
+    if sketch.merged_bytes <= max_broadcast_bytes:
+        ranges = _removed_ranges(_sightings_by_broadcast(keyed, window, sketch, anchors), window)
+        ranges = _broadcast_if_within(materialize(ranges, "removed-ranges"), max_broadcast_bytes)
+    else:
+        # Left in one plan, this join and the next can read the same shuffle of the texts.
+        ranges = _removed_ranges(_sightings_by_shuffle(keyed, window, sketch, anchors), window)
+    affected = F.when(F.col("removed").isNotNull(), F.col("utf8"))
+    rest = batch_udf(_cut_out, "binary")(affected, "removed")
+    return with_evaluated(_join_by_rank(keyed, ranges, "left"), "rest", rest).select(
         "row",
-        F.coalesce(F.col("rest").cast("string"), "row.text").alias("text"),
+        "doc_id",
+        F.coalesce("rest", "utf8").cast("string").alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
 
 
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(_LAST_ID))
+
+
+def _join_by_rank(keyed: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+    found = per_document.withColumnRenamed("version", "found_version")
+    is_same = (_rank() == F.col("rank")) & (F.col("version") == F.col("found_version"))
+    return keyed.join(found, is_same, how)
+
+
+def _broadcast_if_within(ranges: DataFrame, max_bytes: int) -> DataFrame:
+    size = ranges.agg(F.sum(_BYTES_PER_LIST + _BYTES_PER_RANGE * F.size("removed"))).first()[0]
+    return F.broadcast(ranges) if (size or 0) <= max_bytes else ranges
+
+
 def _removed_ranges(sightings: DataFrame, window: int) -> DataFrame:
     """Per document, the word ranges covered by windows that a document of lower rank also has."""
     starts = F.col("starts")
@@ -128,64 +146,51 @@ def _removed_ranges(sightings: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _sightings(texts: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
-    """Both passes over ``(rank, version, utf8)``: where the windows that may repeat occur."""
-    total_bytes = texts.agg(F.sum(F.length("utf8"))).first()[0] or 0
-    windows_per_anchor = (window - _anchor_words(window) + 2) / 2
-    sketch = CountMin.for_keys(total_bytes / _BYTES_PER_WORD / windows_per_anchor)
+def _list_anchors(keyed: DataFrame, window: int) -> DataFrame:
+    """The first pass over the texts: each document's distinct anchors, as ``keys``."""
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        anchors = (_stretches(text.split(), window)[0] for (text,) in rows)
-        return sketch.sketch_partition(map(np.unique, anchors))
+    def anchors_of(text: bytes | None) -> np.ndarray:
+        return np.unique(_stretches((text or b"").split(), window)[0])
 
-    merged = sketch.merge(map_rows(texts.select("utf8"), count, PARTIAL_SCHEMA))
-    if sketch.merged_bytes <= max_broadcast_bytes:
-        return _sightings_by_broadcast(texts, window, sketch, merged)
-    return _sightings_by_shuffle(texts, window, sketch, merged)
+    keys = batch_udf(anchors_of, "array<bigint>")("utf8")
+    return keyed.select(_rank().alias("rank"), "version", keys.alias("keys"))
 
 
 def _sightings_by_broadcast(
-    texts: DataFrame, window: int, sketch: CountMin, merged: DataFrame
+    keyed: DataFrame, window: int, sketch: CountMin, anchors: DataFrame
 ) -> DataFrame:
-    loaded = texts.sparkSession.sparkContext.broadcast(sketch.load(merged))
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suspects]:
-        for rank, version, text in rows_of(batches):
-            words = text.split()
-            anchors, borders = _stretches(words, window)
-            flags = np.repeat(sketch.may_repeat(loaded.value, anchors), np.diff(borders))
-            yield _Suspects(rank, version, words, np.flatnonzero(flags))
-
-    return texts.mapInArrow(lambda batches: _group_locally(suspects(batches), window), _SIGHTINGS)
+    loaded = keyed.sparkSession.sparkContext.broadcast(sketch.load(sketch.count(anchors)))
+    texts = keyed.select(_rank(), "version", "utf8")
+    return _sightings(texts, window, lambda own: sketch.may_repeat(loaded.value, own))
 
 
 def _sightings_by_shuffle(
-    texts: DataFrame, window: int, sketch: CountMin, merged: DataFrame
+    keyed: DataFrame, window: int, sketch: CountMin, anchors: DataFrame
 ) -> DataFrame:
-    def list_anchors(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for rank, version, text in rows:
-            yield rank, version, np.unique(_stretches(text.split(), window)[0])
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suspects]:
-        for rank, version, text, keys in rows_of(batches):
-            words = text.split()
-            anchors, borders = _stretches(words, window)
-            flags = np.repeat(np.isin(anchors, keys), np.diff(borders))
-            yield _Suspects(rank, version, words, np.flatnonzero(flags))
-
-    listed = map_rows(texts, list_anchors, "rank bigint, version bigint, keys array<bigint>")
-    asked = listed.select("rank", "version", F.explode("keys").alias("key"))
     answers = (
-        asked.join(sketch.repeated_keys(merged, asked), "key", "left_semi")
+        anchors.select("rank", "version", F.explode("keys").alias("key"))
+        .join(sketch.repeated_keys(sketch.count(anchors), anchors), "key", "left_semi")
         .groupBy("rank", "version")
-        .agg(F.collect_set("key").alias("keys"))
+        .agg(F.collect_set("key").alias("repeated"))
     )
-    flagged = texts.join(answers, ["rank", "version"])
-    return flagged.mapInArrow(lambda batches: _group_locally(suspects(batches), window), _SIGHTINGS)
+    texts = _join_by_rank(keyed, answers, "inner").select(_rank(), "version", "utf8", "repeated")
+    return _sightings(texts, window, np.isin)
+
 
+def _sightings(texts: DataFrame, window: int, may_repeat: Callable[..., np.ndarray]) -> DataFrame:
+    """The second pass, over ``(rank, version, text, ...)``: where the suspect windows occur.
 
-def _anchor_words(window: int) -> int:
-    return (window + 1) // 2
+    ``may_repeat`` is given a document's anchors and the further values of its row.
+    """
+
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suspects]:
+        for rank, version, text, *further in rows_of(batches):
+            words = (text or b"").split()
+            anchors, borders = _stretches(words, window)
+            flags = np.repeat(may_repeat(anchors, *further), np.diff(borders))
+            yield _Suspects(rank, version, words, np.flatnonzero(flags))
+
+    return texts.mapInArrow(lambda batches: _group_locally(suspects(batches), window), _SIGHTINGS)
 
 
 def _stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +199,7 @@ def _stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]
         return np.empty(0, np.int64), np.zeros(1, np.int64)
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), out=sums[1:])
-    run = _anchor_words(window)
+    run = (window + 1) // 2
     least, covered, runs_per_window = sums[run:] - sums[:-run], 1, window - run + 1
     while covered < runs_per_window:
         step = min(covered, runs_per_window - covered)

@@ -7,7 +7,7 @@ import pytest
 
 from pagetide.llm import plans, plans_sql, substring_dedup
 from pagetide.llm.corpus import read_table
-from pagetide.llm.count_min import PARTIAL_SCHEMA, CountMin
+from pagetide.llm.count_min import CountMin
 from pagetide.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, run_on_documents, words_in
@@ -83,15 +83,23 @@ def test_no_documents_give_no_rows(no_docs, broadcast_bytes):
     assert find_repeated_passages(no_docs, max_broadcast_bytes=broadcast_bytes).isEmpty()
 
 
-@pytest.mark.parametrize(("expected_keys", "false_alarms"), [(100_000, 0.03), (1, 1.0)])
-def test_the_sketch_misses_no_repeat_however_full_it_is(spark, expected_keys, false_alarms):
+def test_without_broadcasts_the_texts_are_shuffled_only_once(spark, sample_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    docs = read_table(spark, sample_dir, "documents")
+    find_repeated_passages(docs, max_broadcast_bytes=0).explain("formatted")
+    assert capsys.readouterr().out.count("documents.parquet") == 1
+
+
+@pytest.mark.parametrize("is_overfull", [False, True])
+def test_the_sketch_misses_no_repeat_however_full_it_is(spark, is_overfull):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 100_000)
-    partitions = [[keys[:60_000], keys[:500]], [keys[59_000:], *[keys[-1:]] * 300]]
+    lists = [keys[:60_000], keys[:500], keys[:0], keys[59_000:], *[keys[-1:]] * 600]
     repeated = np.isin(keys, [*keys[:500], *keys[59_000:60_000], keys[-1]])
-    sketch = CountMin.for_keys(expected_keys)
-    partials = [row for partition in partitions for row in sketch.sketch_partition(partition)]
+    rows = spark.createDataFrame([(own.tolist(),) for own in lists], "keys array<bigint>")
+    sketch = CountMin(shards=1) if is_overfull else CountMin.sized_for(rows)
 
-    loaded = sketch.load(sketch.merge(spark.createDataFrame(partials, PARTIAL_SCHEMA)))
+    merged = sketch.count(rows.repartition(2))
+    estimated = sketch.may_repeat(sketch.load(merged), keys)
 
-    assert sketch.may_repeat(loaded, keys[repeated]).all()
-    assert sketch.may_repeat(loaded, keys[~repeated]).mean() <= false_alarms
+    assert estimated[repeated].all() and (estimated[~repeated].mean() > 0.03) == is_overfull
+    assert_same_rows(sketch.repeated_keys(merged, rows), [(key,) for key in keys[estimated]])
