@@ -11,6 +11,7 @@ Everything is done by built-in functions, and judging shuffles nothing.
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from pagetide.functions.columns import let, with_evaluated
 from pagetide.llm import text_statistics as statistics
 from pagetide.llm.corpus import doc_id, text_or_empty
 from pagetide.llm.text_statistics import CHARACTER_CLASSES
+from pagetide.workspace import staged
 
 COMMON_WORDS = 24
 MIN_REFERENCE_DOCUMENTS = 10
@@ -29,6 +31,11 @@ MAX_LANGUAGES = 512
 # The bin of the words that have neither a letter nor a digit. No word is spelled like this.
 MARKS = " "
 
+# A text is dominant if so many like it would fill its language, which also bounds their number.
+_MAX_DOMINANT_TEXTS = 200
+# Weights are whole numbers, so that their sums do not depend on the order of adding.
+_FULL_WEIGHT = 1000
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -61,30 +68,29 @@ def fit_references(
 ) -> list[Reference]:
     """A reference for each ``lang`` with at least ``min_documents`` texts, from all of its texts.
 
-    Junk among them does little harm: class shares are medians over documents, and only words made
-    of letters can be common words. Null languages and empty texts are left out. References become
-    constants of the plan, so more than ``MAX_LANGUAGES`` of them raise ``ValueError``.
+    Junk among them does little harm: class shares are medians over distinct texts, only words made
+    of letters can be common words, and a text with very many copies counts once. Null languages and
+    empty texts are left out. References become constants of the plan, so more than
+    ``MAX_LANGUAGES`` of them raise ``ValueError``.
     """
-    text = F.col("text")
     texts = docs.select(F.col("lang").cast("string"), text_or_empty())
-    texts = texts.where(F.col("lang").isNotNull() & (text != ""))
-    counts = statistics.character_counts(text)
-    # Rounding leaves an exact median at most 1,001 values to count, however large the corpus is.
-    medians = [F.median(F.round(F.col("counts")[c] / F.col("size"), 3)) for c in CHARACTER_CLASSES]
-    profiles = (
-        with_evaluated(texts.withColumn("size", F.length(text)), "counts", counts)
-        .groupBy("lang")
-        .agg(F.array(*medians).alias("medians"), F.count("*").alias("documents"))
-        .where((F.col("documents") >= min_documents) & (F.array_max("medians") > 0))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(profiles) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} frequent values")
-    shares = _common_word_shares(texts, [profile["lang"] for profile in profiles], common_words)
+    texts = texts.where("lang IS NOT NULL AND text != ''").withColumn("hash", F.xxhash64("text"))
+    with staged(_distinct_profiles(texts), "text-profiles") as profiles:
+        medians = F.array(*map(F.median, CHARACTER_CLASSES)).alias("medians")
+        languages = (
+            profiles.groupBy("lang")
+            .agg(medians, F.sum("copies").alias("rows"), F.count("*").alias("texts"))
+            .where((F.col("texts") >= min_documents) & (F.array_max("medians") > 0))
+            .orderBy("lang")
+            .take(MAX_LANGUAGES + 1)
+        )
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} frequent values")
+        rows = {language["lang"]: language["rows"] for language in languages}
+        shares = _common_word_shares(_weighted(texts, profiles, rows), common_words)
     return [
         Reference(lang, tuple(median / sum(medians) for median in medians), shares[lang])
-        for lang, medians, _ in profiles
+        for lang, medians, *_ in languages
     ]
 
 
@@ -123,14 +129,31 @@ def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
-def _common_word_shares(
-    texts: DataFrame, languages: Sequence[str], common_words: int
-) -> dict[str, dict[str, float]]:
+def _distinct_profiles(texts: DataFrame) -> DataFrame:
+    """Each distinct text's ``copies`` and its share of each of ``CHARACTER_CLASSES``."""
+    sized = texts.withColumn("size", F.length("text"))
+    counted = with_evaluated(sized, "counts", statistics.character_counts(F.col("text")))
+    # Rounding leaves an exact median at most 1,001 values to count, however large the corpus is.
+    shares = [F.round(F.col("counts")[c] / F.col("size"), 3).alias(c) for c in CHARACTER_CLASSES]
+    return counted.groupBy("lang", "hash", *shares).agg(F.count("*").alias("copies"))
+
+
+def _weighted(texts: DataFrame, profiles: DataFrame, rows: dict[str, int]) -> DataFrame:
+    """The texts of the languages in ``rows``. The copies of a dominant one share a ``weight``."""
+    rows_of = F.from_json(F.lit(json.dumps(rows)), "map<string, bigint>")[F.col("lang")]
+    dominant = profiles.where(F.col("copies") * _MAX_DOMINANT_TEXTS >= rows_of)
+    return (
+        texts.where(F.col("lang").isin(list(rows)))
+        .join(F.broadcast(dominant), ["lang", "hash"], "left")
+        .withColumn("weight", F.floor(_FULL_WEIGHT / F.coalesce("copies", F.lit(1))))
+    )
+
+
+def _common_word_shares(texts: DataFrame, common_words: int) -> dict[str, dict[str, float]]:
     counts = (
-        texts.where(F.col("lang").isin(list(languages)))
-        .select("lang", F.explode_outer(statistics.words_of(F.col("text"))).alias("word"))
+        texts.withColumn("word", F.explode_outer(statistics.words_of(F.col("text"))))
         .groupBy("lang", "word")
-        .agg(F.count("word").alias("uses"))
+        .agg(F.sum(F.when(F.col("word").isNotNull(), F.col("weight"))).alias("uses"))
     )
     marks = F.try_divide(F.sum(F.when(_is_marks(F.col("word")), F.col("uses"))), F.sum("uses"))
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"), marks.alias("marks"))
@@ -144,7 +167,7 @@ def _common_word_shares(
         .join(totals, "lang")
         .select("lang", "place", "spelling", F.try_divide("uses", "total"), "marks")
     )
-    shares = {lang: {} for lang in languages}
+    shares = defaultdict(dict)
     for lang, _, word, share, marks in sorted(common.collect()):
         shares[lang][MARKS] = marks or 0.0
         if word is not None:

@@ -118,6 +118,13 @@ def test_either_histogram_can_reject(verdicts):
     assert verdicts(rows) == [True, False, False]
 
 
+def test_junk_that_fills_a_language_with_copies_does_not_become_its_reference(spark):
+    junk = " ".join(f"{word}$$$ buy" for word in words_in(prose(1, 300)))
+    docs = documents(spark, CLEAN + [(doc, junk) for doc in range(90)])
+    kept = keep_well_formed(docs, fit_references(docs))
+    assert_same_rows(kept.select("doc_id", "text"), CLEAN)
+
+
 def test_histograms_of_short_texts_are_not_judged(verdicts):
     rows = [(1, prose(1, 15).upper()), (2, prose(1, 150).upper())]
     assert verdicts(rows, Limits(min_words=1)) == [True, False]
