@@ -115,8 +115,8 @@ def answers_by_key(pages: DataFrame, keys: DataFrame, question: Question) -> Dat
     _, key = KEYED_QUESTIONS[question]
     found = join_summary(pages.select(key, "uri"), keys, [key], "left_semi")
     if question == Question.DOMAIN_PAGE_COUNT:
-        rows = union_all(keys.join(count_by(found, key), key, "left"), found.limit(0))
-        rows = rows.withColumn("place", F.lit(None))
+        no_address = {"uri": F.lit(None).cast("string"), "place": F.lit(None).cast("bigint")}
+        rows = keys.join(count_by(found, key), key, "left").withColumns(no_address)
     else:
         found = numbered_uris(found, key)
         sizes = count_by(found, key)
@@ -124,7 +124,7 @@ def answers_by_key(pages: DataFrame, keys: DataFrame, question: Question) -> Dat
     return rows.select(
         F.lit(question.value).alias("query_number"),
         F.col(key).cast("string").alias("lookup_key"),
-        F.coalesce(F.col("place").cast("bigint"), F.lit(0)).alias("place"),
+        F.coalesce("place", F.lit(0)).alias("place"),
         "uri",
         F.coalesce("amount", F.lit(0)).alias("page_count"),
     )

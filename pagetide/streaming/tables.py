@@ -18,8 +18,9 @@ from pagetide.sources.tables import KeyLayout, ParquetTable, by_day
 from pagetide.streaming.runner import MicroBatch, Progress, for_each_batch
 from pagetide.workspace import cached
 
-# The deduplicated table gets a bucket per hour for so many cores, and at least two.
+# Each hour of a new deduplicated table gets a bucket for so many cores, and at least so many.
 _CORES_PER_BUCKET = 16
+_MIN_BUCKETS = 4
 
 _SESSION = ["user_name", "session_start", "session_end"]
 _AMOUNTS = ["amount", "bot_amount"]
@@ -52,7 +53,7 @@ def route_late_events(events: DataFrame, target: str, late_target: str, progress
 def deduplicated_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per event, stamped with the last batch that delivered it."""
     details = "last_seq bigint, deliveries bigint, batch_id bigint, event_hour timestamp"
-    buckets = max(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, 2)
+    buckets = max(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, _MIN_BUCKETS)
     layout = KeyLayout.of(Location(spark, path), ["uri"], buckets, "event_hour")
     return ParquetTable(spark, path, f"{USER_DATES}, {details}", EVENT_KEY, layout)
 

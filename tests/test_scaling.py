@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pagetide.jobs import reporting
 from pagetide.operators import ordering, questions
 from pagetide.operators.events import count_by
 from pagetide.operators.joins import join_summary
+from pagetide.operators.requests import full_answers
 from pagetide.plans.catalog import all_plans
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.report_tables import snapshot_table
@@ -43,9 +45,9 @@ def test_filters_reach_every_scan(physical_plan, name, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
-def history_filters(explained):
-    """The pushed filters of each scan of the event history in formatted plans."""
-    return re.findall(r"Location: .*page_creates.*\nPushedFilters: (.*)", explained)
+def pushed_filters(explained, table="page_creates"):
+    """The pushed filters of each scan of a table in formatted plans."""
+    return re.findall(rf"Location: .*{table}.*\nPushedFilters: (.*)", explained)
 
 
 @pytest.fixture
@@ -68,13 +70,13 @@ def test_a_hot_id_is_answered_from_one_filtered_scan(
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 8)
     staged_plans(questions)
     explained = physical_plan(name)
-    (filters,) = history_filters(explained)
+    (filters,) = pushed_filters(explained)
     assert pushed in filters and explained.count("page_creates") == 1
     assert "BroadcastHashJoin" in explained, "the id should have been cut into blocks"
 
 
 def test_a_restart_reads_only_the_unexpired_history(physical_plan):
-    (filters,) = history_filters(physical_plan("buffer_restore"))
+    (filters,) = pushed_filters(physical_plan("buffer_restore"))
     assert "GreaterThanOrEqual(event_time,2024-01-23 20:00" in filters
 
 
@@ -85,8 +87,12 @@ def test_requested_ranges_and_their_gaps_reach_the_scan(spark, odd_rows, tmp_pat
     folder = write_tables(tmp_path, odd_rows | {"api_requests": requests})
     answer = all_plans()["requested_user_activity"](spark, str(folder))
     answer.explain("formatted")
-    (filters,) = history_filters(capsys.readouterr().out)
-    for start, end in ranges:
+    data = Dataset(spark, str(folder))
+    stored = data.stored_lookups(), data.table("report_snapshots")
+    full_answers(data.table("api_requests"), *stored).explain("formatted")
+    explained = capsys.readouterr().out
+    for table, (start, end) in product(["page_creates", "stored_user_dates"], ranges):
+        (filters,) = pushed_filters(explained, table)
         assert f"GreaterThanOrEqual(event_time,{start}" in filters
         assert f"LessThanOrEqual(event_time,{end}" in filters
     assert_matches_sql(answer, plan_sql("requested_user_activity"), folder)
