@@ -44,16 +44,20 @@ class ProductQuantizer:
     ) -> "ProductQuantizer":
         """Learn from unit vectors in random order, whose width is a multiple of a subspace's.
 
-        ``probes`` becomes the least number with which ``recall`` of the pairs meet, both of the
-        sample's own pairs and of made-up ones at just the ``threshold`` cosine, the hardest case.
+        Some of them are held out. ``probes`` becomes the least number with which ``recall`` of
+        their pairs meet, and of pairs planted on them at just the ``threshold``, the hardest case.
         """
         sample = sample.astype(np.float32, copy=False)
-        lists = max(min(lists, len(sample) // _MIN_ROWS_PER_LIST), 1)
-        centroids = _k_means(sample, _unlike_each_other(sample, lists, threshold))
-        some = sample[:_CODEBOOK_ROWS]
+        held_out, training = np.split(sample, [min(len(sample) // 4, _CALIBRATION_QUERIES)])
+        lists = max(min(lists, len(training) // _MIN_ROWS_PER_LIST), 1)
+        centroids = _k_means(training, _unlike_each_other(training, lists, threshold))
+        some = training[:_CODEBOOK_ROWS]
         residuals = _subvectors(some - centroids[_nearest(some, centroids)])
         codebooks = np.stack([_k_means(part, part[:CODEWORDS]) for part in residuals])
-        pairs = (_planted_pairs(sample, threshold), _sampled_pairs(sample, threshold))
+        if len(centroids) == 1:
+            return cls(centroids, codebooks, probes=1)
+        varied = _unlike_each_other(held_out, len(held_out), threshold)
+        pairs = _planted_pairs(varied, threshold), _sampled_pairs(held_out, threshold)
         return cls(centroids, codebooks, max(_probes_for(*p, centroids, recall) for p in pairs))
 
     @property
@@ -125,26 +129,20 @@ def _unlike_each_other(sample: np.ndarray, count: int, threshold: float) -> np.n
     return chosen[:found]
 
 
-def _planted_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at the given cosine near sample vectors. The centroids have seen neither end."""
-    random = np.random.default_rng(0)
+def _planted_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the vectors, in turn, with a partner at the given cosine in a random direction."""
+    ones = vectors[np.arange(_CALIBRATION_QUERIES) % len(vectors)]
+    aside = np.random.default_rng(0).standard_normal(ones.shape, np.float32)
+    aside -= ones * (aside * ones).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return ones, cosine * ones + math.sqrt(1 - cosine**2) * aside
 
-    def turned(vectors: np.ndarray) -> np.ndarray:
-        aside = random.standard_normal(vectors.shape, np.float32)
-        aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
-        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-        return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
-    ones = turned(sample[np.arange(_CALIBRATION_QUERIES) % len(sample)])
-    return ones, turned(ones)
-
-
-def _sampled_pairs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded, even choice of the linked pairs among some of the sample."""
-    some = sample[-_CALIBRATION_QUERIES:]
-    ones, others = np.nonzero(np.triu(some @ some.T >= threshold, 1))
+def _sampled_pairs(vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded, even choice of the linked pairs among the vectors."""
+    ones, others = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
     stride = len(ones) // _CALIBRATION_QUERIES + 1
-    return some[ones[::stride]], some[others[::stride]]
+    return vectors[ones[::stride]], vectors[others[::stride]]
 
 
 def _probes_for(ones: np.ndarray, others: np.ndarray, centroids: np.ndarray, recall: float) -> int:
