@@ -14,9 +14,8 @@ from pagetide.schemas import STORED_SEQ
 from pagetide.session import configure
 from pagetide.sources.tables import BY_EVENT_HOUR, ParquetTable
 
-# Spark cleans old state files once a minute, which a short scheduled run does not live to see.
-_CLEAN_ON_COMMIT = {
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+# A short run may end before background work has compacted its state or replaced a log of changes.
+_SAVE_COMPACTED = {
     "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
@@ -32,7 +31,7 @@ _CLOCK_FORMAT = "%Y-%m-%d/%H"
 def buffer_settings(keeps_running: bool) -> dict[str, str]:
     """For a stream that holds a buffer. Old versions of its state have expired hours; few stay."""
     settings = FASTEST_WATERMARK | STATE_ON_DISK | {"spark.sql.streaming.minBatchesToRetain": "4"}
-    return settings if keeps_running else settings | _CLEAN_ON_COMMIT
+    return settings if keeps_running else settings | _SAVE_COMPACTED
 
 
 def buffer_rows(events: DataFrame) -> DataFrame:

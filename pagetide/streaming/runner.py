@@ -15,6 +15,9 @@ from pagetide.sources.dataset import BATCH_BYTES
 from pagetide.sources.tables import ParquetTable
 from pagetide.workspace import cached, temporary_tables
 
+# Spark cleans old state files once a minute, which a short scheduled run would not live to see.
+_PROMPT_CLEANING = {"spark.sql.streaming.stateStore.maintenanceInterval": "1s"}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -63,7 +66,8 @@ def run_stream(
     """Start a stream with ``settings`` of its own and wait for it to end."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger)
-    with overridden(configure(spark), settings or {}):
+    cleaning = {} if progress.every else _PROMPT_CLEANING
+    with overridden(configure(spark), {**cleaning, **(settings or {})}):
         query = writer.start()
     try:
         progress.wait(query)
