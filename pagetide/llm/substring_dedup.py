@@ -11,7 +11,7 @@ corpus. So there are two passes:
 
 The sketch hashes a window by its *anchor*, the least hash of any run of words that fills half of
 it. Equal windows have equal anchors, and neighbouring windows mostly share theirs, so one update
-counts a whole stretch of windows and the sketch is about a hundredth of the text's size.
+counts a whole stretch of windows and the sketch is under two percent of the text's size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
