@@ -7,32 +7,30 @@ template has rewritten history, as do those that drop the reasoning of earlier a
 far is then closed as one example and a new one begins, so each turn is learned once, in the very
 context in which it was written.
 
-Rendering every prefix takes quadratic time, so long conversations are cut into parts by their turn
-numbers. Parts are rendered by different tasks, each behind the last few turns before it.
+Rendering every prefix takes quadratic time, so long conversations are cut into segments of equally
+many turns. Segments are rendered by different tasks, each behind the last few turns before it.
 """
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import require_positive
 from pagetide.llm.chat_templates import Template, Turn, marked_turns, parse_marked_turns, unescape
 from pagetide.llm.corpus import decodable_text
-from pagetide.llm.tasks import batch_udf, chunks, map_rows
+from pagetide.llm.tasks import batch_udf, map_rows
 from pagetide.workspace import materialize
 
 PART_TURNS = 64
 CONTEXT_TURNS = 4
 LOSS_ROLES = ("assistant",)
 
-# Turns without a number come after all others.
-_LAST_SEGMENT = 2**63 - 1
 _PARTS = (
     "conv_id bigint, segment bigint, part bigint, text string,"
     " turns array<struct<role: string, start: bigint, end: bigint,"
@@ -72,8 +70,8 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows ``(conv_id, turn, role, text)``, giving one row per part.
 
-    A conversation of up to ``part_turns`` turns, numbered from 0, is usually one part, marked
-    ``whole``. Otherwise its ``text`` values follow each other in the order of ``(segment, part)``.
+    A conversation of up to ``part_turns`` turns, however they are numbered, is one part, marked
+    ``whole``, unless history is rewritten. Other parts follow each other by ``(segment, part)``.
     ``turns`` holds each turn's :class:`Span` and whether its text is under the ``loss`` mask. A
     part that ``rewrites_history`` starts a new example and repeats the history before its spans.
     ``needs_history`` warns that the template looks back further than ``CONTEXT_TURNS``, so that a
@@ -86,29 +84,26 @@ def format_conversations(
     require_positive(part_turns=part_turns)
 
     def render_segments(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, segment in groupby(rows, itemgetter(0, 1)):
-            first = next(segment)
-            parts = _render_segment(template, (r[2:] for r in chain([first], segment)), part_turns)
-            leading = list(islice(parts, 2))
-            whole = first[2] is True and len(leading) == 1
-            for number, (part, needs_history) in enumerate(chain(leading, parts)):
+        for (*key, uncut), segment in groupby(rows, itemgetter(0, 1, 2)):
+            context, own = [], []
+            for *_, is_own, role, text in segment:
+                (own if is_own else context).append(Turn(role, text))
+            parts = render_incrementally(template, own, context)
+            whole = uncut and len(parts) == 1
+            needs_history = _looks_far_back(template, [*context, *own])
+            for number, part in enumerate(parts):
                 spans = [(*span, span.role in loss_roles) for span in part.spans]
                 yield *key, number, part.text, spans, whole, part.rewrites_history, needs_history
 
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_SEGMENT)).alias("segment"),
-        F.lit(True).alias("own"),
-        "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        decodable_text(),
-    )
+    role = F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, decodable_text())
     ordered = (
-        rows.unionByName(_neighbour_rows(rows))
+        _in_segments(rows, part_turns)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "own", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "segment", *_turn_order())
+        .select("conv_id", "segment", "uncut", "own", "role", "text")
     )
-    return map_rows(ordered.drop("turn"), render_segments, _PARTS)
+    return map_rows(ordered, render_segments, _PARTS)
 
 
 def audit_conversations(parts: DataFrame) -> DataFrame:
@@ -158,40 +153,49 @@ def render_incrementally(
     return [part for part in parts if part.spans]
 
 
-def _neighbour_rows(rows: DataFrame) -> DataFrame:
-    """What a segment needs to know of the others in its conversation.
-
-    It gets copies of the last turns before it, with ``own`` false, and a row with ``own`` null if
-    another segment follows.
-    """
-    keyed = rows.withColumn("key", F.struct("conv_id", "segment"))
-    following = F.lead("key.segment").over(Window.partitionBy("key.conv_id").orderBy("key.segment"))
-    segments = keyed.select("key").distinct().withColumn("following", following)
-    # Few conversations have a second segment. Once that is known, the join need not move the texts.
-    continued = materialize(segments.where(F.col("following").isNotNull()), "chat-segments")
-    backwards = Window.partitionBy("key").orderBy(F.desc("turn"), F.desc("role"), F.desc("text"))
-    return (
-        keyed.join(continued, "key")
-        .withColumn("from_end", F.row_number().over(backwards))
-        .where(F.col("from_end") <= CONTEXT_TURNS)
-        .withColumns({"segment": F.col("following"), "own": F.lit(False)})
-        .select(rows.columns)
-        .unionByName(continued.select("key.*"), allowMissingColumns=True)
-    )
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
 
-def _render_segment(
-    template: Template, rows: Iterable[tuple[bool | None, str, str]], part_turns: int
-) -> Iterator[tuple[Part, bool]]:
-    """The parts of rows ``(own, role, text)``, of which those that only give context come first."""
-    context = []
-    for own, run in groupby((row for row in rows if row[0] is not None), itemgetter(0)):
-        for turns in chunks((Turn(*row[1:]) for row in run), lambda _: 1, part_turns):
-            if own:
-                needs_history = _looks_far_back(template, [*context, *turns])
-                for part in render_incrementally(template, turns, context):
-                    yield part, needs_history
-            context = [*context, *turns][-CONTEXT_TURNS:]
+def _in_segments(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn in its ``own`` segment, and again in those that need it as context."""
+    # Inside a struct, null ids match each other.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"))
+    # Few conversations are long. Once that is known, the joins need not move the texts.
+    long = materialize(sizes.where(F.col("size") > part_turns), "long-chats")
+    short = keyed.join(long, "key", "left_anti").withColumns(
+        {"segment": F.lit(0), "own": F.lit(True), "uncut": F.lit(True)}
+    )
+    home = F.floor(F.col("place") / part_turns)
+    last = F.floor(F.least(F.col("place") + CONTEXT_TURNS, F.col("size") - 1) / part_turns)
+    cut = (
+        _with_places(keyed.join(long, "key"))
+        .withColumn("segment", F.explode(F.sequence(home, last)))
+        .withColumns({"own": F.col("segment") == home, "uncut": F.lit(False)})
+    )
+    return short.unionByName(cut.select(short.columns))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, from 0, by a sort that many tasks share."""
+    order = [F.asc("conv_id"), *_turn_order()]
+    # Equal rows are told apart by the partition they come from, so even they fill several ranges.
+    ranges = (
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    ranges = materialize(ranges, "sorted-turns")
+    turns_so_far = F.sum("turns").over(Window.partitionBy("key").orderBy("range"))
+    shifts = (
+        ranges.groupBy("key", "range")
+        .agg(F.count("*").alias("turns"), F.max("serial").alias("last_serial"))
+        .select("key", "range", (turns_so_far - 1 - F.col("last_serial")).alias("shift"))
+    )
+    place = F.col("serial") + F.col("shift")
+    return ranges.join(shifts, ["key", "range"]).withColumn("place", place)
 
 
 def _looks_far_back(template: Template, turns: Sequence[Turn]) -> bool:

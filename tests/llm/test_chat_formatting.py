@@ -5,18 +5,21 @@ All conversations here are made up for the tests.
 
 import hashlib
 import json
+import math
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagetide.llm import chat_formatting
 from pagetide.llm.chat_formatting import (
     audit_conversations,
     format_conversations,
     render_incrementally,
 )
 from pagetide.llm.chat_templates import Turn, marked_turns, parse_marked_turns, unescape
+from pagetide.workspace import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -83,10 +86,11 @@ def test_parts_of_a_long_conversation_add_up_to_one_rendering(spark, part_turns)
     def template(turns):
         return "<s>" + " / ".join(f"{role}: {text}" for role, text in turns)
 
-    turns, table = long_conversation(spark, 200)
+    turns, table = long_conversation(spark, 400)
     parts = format_conversations(table, template, part_turns=part_turns)
     parts = parts.orderBy("segment", "part").collect()
-    assert len(parts) > 5 and "".join(part["text"] for part in parts) == template(turns)
+    assert len(parts) == math.ceil(len(turns) / part_turns) > 5
+    assert "".join(part["text"] for part in parts) == template(turns)
     assert not any(part["needs_history"] or part["rewrites_history"] for part in parts)
     learned = [
         part["text"][span["text_start"] : span["text_end"]]
@@ -97,6 +101,37 @@ def test_parts_of_a_long_conversation_add_up_to_one_rendering(spark, part_turns)
     assert learned == [turn.text for turn in turns[1::2]]
 
 
+def test_a_segment_gets_its_full_context_however_sparse_the_turn_numbers_are(spark):
+    def template(turns):
+        earlier = [""] * chat_formatting.CONTEXT_TURNS + [turn.text for turn in turns]
+        return "".join(f"{turn.text} (after {back});" for turn, back in zip(turns, earlier))
+
+    turns, table = long_conversation(spark, 20)
+    parts = format_conversations(table, template, part_turns=3).orderBy("segment", "part")
+    assert "".join(part["text"] for part in parts.collect()) == template(turns)
+
+
+def test_a_huge_conversation_of_tied_and_repeated_turns_is_split(spark, settings, monkeypatch):
+    def recording(rows, purpose):
+        return written.setdefault(purpose, materialize(rows, purpose))
+
+    written = {}
+    monkeypatch.setattr(chat_formatting, "materialize", recording)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = spark.range(0, 6400, 1, 8).selectExpr(
+        *("cast(NULL AS bigint) AS conv_id", "cast(NULL AS bigint) AS turn", "'user' AS role"),
+        "if(id % 4 = 0, string(id), 'again') AS text",
+    )
+    parts = format_conversations(table).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    turns = sorted(Turn(row["role"], row["text"]) for row in table.collect())
+    expected = [marked_turns(turns[start : start + 64]) for start in range(0, len(turns), 64)]
+    assert sorted((part["segment"], part["text"]) for part in parts) == list(enumerate(expected))
+    assert len({part["task"] for part in parts}) > 2
+    sorted_by_one_task = written["sorted-turns"].groupBy("range").count().collect()
+    assert max(row["count"] for row in sorted_by_one_task) < len(turns) / 2
+
+
 def test_a_template_that_counts_all_turns_is_reported(spark):
     def template(turns):
         return "".join(f"{number}. {turn.text}\n" for number, turn in enumerate(turns))
@@ -125,7 +160,7 @@ def test_odd_rows_are_read_back_in_their_defined_order(spark):
         return conv, len(turns), digests[0], len(learned), digests[1], formatted_chars, False
 
     assert_same_rows(audit_conversations(parts), list(map(expected, conversations)))
-    assert_same_rows(parts.where("whole").select("conv_id"), [(3,)])
+    assert_same_rows(parts.where("whole").select("conv_id"), [(1,), (2,), (3,), (None,)])
 
 
 def test_no_turns_give_no_rows(spark):
