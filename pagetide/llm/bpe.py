@@ -25,7 +25,7 @@ LEAF_CHARS = 32_768
 
 # A cut can move pre-token borders within 4 characters, or 16 tokens. Agreement must reach further.
 _AGREEING_TOKENS = 32
-_LEAVES = "doc_id bigint, version bigint, leaf int"
+_LEAVES = "doc_id bigint, version bigint, origin int, leaf int"
 
 
 def encode_documents(
@@ -44,7 +44,7 @@ def encode_documents(
             yield from ((*key, *leaf) for leaf in enumerate(halves(text, leaf_chars)))
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (document, _), own in groupby(rows, itemgetter(0, 1)):
+        for (document, *_), own in groupby(rows, itemgetter(0, 1, 2)):
             leaves, repeats = {}, 0
             for *_, leaf, ids in own:
                 leaves[leaf] = np.frombuffer(ids, TOKEN)
@@ -53,13 +53,16 @@ def encode_documents(
             yield from ((document, whole) for _ in range(repeats))
 
     is_long = F.length(decodable_text()) > leaf_chars
-    long = docs.where(is_long).select(document_key(), decodable_text()).select("document.*", "text")
+    long = docs.where(is_long).select(document_key(), decodable_text())
+    # A row that is repeated all over the input is assembled once per partition, not in one task.
+    long = long.select("document.*", F.spark_partition_id().alias("origin"), "text")
+    tree = ["doc_id", "version", "origin"]
     encoded_leaves = (
         map_rows(long, split, f"{_LEAVES}, text string")
-        .hint("rebalance", "doc_id", "version", "leaf")
-        .select("doc_id", "version", "leaf", encode("text"))
-        .repartition("doc_id", "version")
-        .sortWithinPartitions("doc_id", "version", "leaf")
+        .hint("rebalance", *tree, "leaf")
+        .select(*tree, "leaf", encode("text"))
+        .repartition(*tree)
+        .sortWithinPartitions(*tree, "leaf")
     )
     short = docs.where(~is_long).select(doc_id(), encode(decodable_text()).alias("ids"))
     return short.unionByName(map_rows(encoded_leaves, assemble, "doc_id bigint, ids binary"))

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagetide.llm import bpe, plans
 from pagetide.llm.vocabulary import TOKEN, Vocabulary
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_DOCUMENTS
+from tests.llm.corpora import ODD_DOCUMENTS, prose
 
 # Fragments whose tokens depend on their neighbours.
 FRAGMENTS = [" ", "\n", "\t", " ", "'", "s", "ll", "'re", "a", "the", "1", "!", "=", "é", "日"]
@@ -49,6 +50,16 @@ def test_odd_rows_equal_the_library_and_decode_back(odd_docs, vocabulary, librar
     assert_same_rows(encoded.select("*", bpe.decode("ids", vocabulary)), expected)
 
 
+def test_repeats_of_a_long_row_are_assembled_by_several_tasks(spark, vocabulary, library, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = prose(0, 200)
+    docs = spark.range(0, 40, 1, 8).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"))
+    encoded = bpe.encode_documents(docs, vocabulary, leaf_chars=300)
+    ids, tasks = zip(*encoded.select("ids", F.spark_partition_id()).collect())
+    assert list(ids) == [np.array(ids_by(library, text), TOKEN).tobytes()] * 40
+    assert len(set(tasks)) > 1
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(runs=st.lists(RUNS, max_size=40), leaf_chars=st.integers(5, 400))
 def test_cuts_anywhere_leave_no_trace(vocabulary, library, runs, leaf_chars):
