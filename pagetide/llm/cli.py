@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pagetide.llm.bpe import encode_documents
 from pagetide.llm.chat_formatting import format_conversations
 from pagetide.llm.embedding_dedup import near_duplicate_vectors
+from pagetide.llm.embedding_recall import QUERY_STRIDE, measure_recall
 from pagetide.llm.language_id import identify_languages, train_language_model
 from pagetide.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_documents
 from pagetide.llm.quality_classifier import score_documents, train_quality_classifier
@@ -57,6 +58,12 @@ def group_embeddings(embeddings: DataFrame, args: Arguments) -> DataFrame:
     return near_duplicate_vectors(embeddings)
 
 
+def check_recall(embeddings: DataFrame, args: Arguments) -> DataFrame:
+    """Measure by brute force which share of the true links group-embeddings found."""
+    groups = embeddings.sparkSession.read.parquet(args.groups)
+    return measure_recall(embeddings, groups, query_stride=args.query_stride)
+
+
 def tokenize(docs: DataFrame, args: Arguments) -> DataFrame:
     """Encode every document as token ids."""
     return encode_documents(docs, Vocabulary.load(args.tokenizer))
@@ -85,6 +92,10 @@ _COMMANDS = {
     drop_near_copies: {},
     cut_repeats: {"window": {"type": int, "default": WINDOW_WORDS, "help": "in words"}},
     group_embeddings: {},
+    check_recall: {
+        "groups": {"required": True, "help": "output of group-embeddings"},
+        "query-stride": {"type": int, "default": QUERY_STRIDE, "help": "divisor of the query ids"},
+    },
     tokenize: {"tokenizer": _TOKENIZER},
     pack: {"tokenizer": _TOKENIZER, "capacity": {"type": int, "default": SEQUENCE_TOKENS}},
     shard: {"shard-bytes": {"type": int, "default": SHARD_BYTES}},

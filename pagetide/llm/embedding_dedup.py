@@ -62,17 +62,7 @@ def near_duplicate_vectors(
     require_positive(max_training_rows=max_training_rows, tile_rows=tile_rows)
     if not (0 < threshold < 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", _node(F.col("embedding")))
-    distinct = (
-        rows.where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(
-            F.first("embedding").alias("embedding"),
-            F.count("*").alias("copies"),
-            F.min("vec_id").alias("first_id"),
-        )
-    )
-    distinct = materialize(distinct, "vectors")
+    distinct = distinct_vectors(embeddings)
     findings = _search(distinct, threshold, recall, max_training_rows, tile_rows)
     nodes = (
         distinct.select("node", "first_id", (F.col("copies") - 1).alias("links"))
@@ -82,6 +72,7 @@ def near_duplicate_vectors(
     )
     forest = findings.where(F.col("node") != F.col("root")).select("node", "root")
     labelled = with_component_id(nodes, forest.toDF("left", "right"))
+    rows = _named(embeddings)
     # Unusable rows get keys that match nothing and, unlike null, spread over all tasks.
     spread = F.coalesce("node", F.col("vec_id").cast("string")).alias("node")
     component_id = F.coalesce("component_id", "vec_id")
@@ -93,6 +84,25 @@ def near_duplicate_vectors(
     )
 
 
+def distinct_vectors(embeddings: DataFrame) -> DataFrame:
+    """``(node, embedding, copies, first_id)`` for each distinct vector that has a direction."""
+    distinct = (
+        _named(embeddings)
+        .where(F.col("node").isNotNull())
+        .groupBy("node")
+        .agg(
+            F.first("embedding").alias("embedding"),
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("first_id"),
+        )
+    )
+    return materialize(distinct, "vectors")
+
+
+def _named(embeddings: DataFrame) -> DataFrame:
+    return embeddings.select(F.col("vec_id").cast("long"), "embedding", _node(F.col("embedding")))
+
+
 def _node(vector: Column) -> Column:
     """A 128-bit name that equal vectors share; null for a vector that has no direction."""
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)

@@ -8,12 +8,12 @@ from tests.llm.corpora import documents, prose
 
 @pytest.fixture(scope="module")
 def table(spark, tmp_path_factory):
-    """Rows that serve as documents, labels, embeddings and turns."""
+    """Rows that serve as documents, labels, embeddings, their groups and turns."""
     # Made-up damage: a text with bytes that are not UTF-8.
     damaged = "if(doc_id = 0, concat(text, cast(X'20FFC3' AS string)), text) AS text"
     rows = documents(spark, [(doc, prose(doc, 100)) for doc in range(12)]).selectExpr(
         *("doc_id", damaged, "lang", "doc_id % 2 AS quality"),
-        *("doc_id AS vec_id", "array(cos(doc_id), sin(doc_id)) AS embedding"),
+        *("doc_id AS vec_id", "array(cos(doc_id), sin(doc_id)) AS embedding", "0L AS n_links"),
         *("doc_id div 2 AS conv_id", "doc_id % 2 AS turn", "'assistant' AS role"),
     )
     path = str(tmp_path_factory.mktemp("corpus") / "rows")
@@ -30,6 +30,7 @@ def table(spark, tmp_path_factory):
         ("drop-near-copies", "text", 12),
         ("cut-repeats --window 2", "text", 12),
         ("group-embeddings", "component_id", 12),
+        ("check-recall --groups {table} --query-stride 2", "recall", 1),
         ("tokenize", "ids", 12),
         ("pack --capacity 100000", "ids", 1),
         ("shard --shard-bytes 2000", "shard", 12),

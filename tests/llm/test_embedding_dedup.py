@@ -8,6 +8,7 @@ import pytest
 
 from pagetide.llm import embedding_dedup, plans
 from pagetide.llm.embedding_dedup import near_duplicate_vectors
+from pagetide.llm.embedding_recall import measure_recall
 from pagetide.llm.product_quantizer import ProductQuantizer, unit_vectors
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.corpora import least_reachable, with_clashing_columns
@@ -102,6 +103,34 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
     assert_same_rows(found, [(row["vec_id"], count) for row, count in zip(rows, counts)])
 
 
+def test_measured_recall_shows_what_too_few_probes_miss(spark):
+    base = random_units(7, 1000)
+    vectors = np.vstack([base, turned(base, 0.9001, 8), turned(base, 0.8999, 9), base[:100]])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    embeddings = spark.createDataFrame(table)
+    found = near_duplicate_vectors(embeddings, recall=0.3)
+
+    (measured,) = measure_recall(embeddings, found, query_stride=5, block_rows=400).collect()
+
+    true = true_links(vectors)[::5].sum()
+    claimed = sum(row["n_links"] for row in found.collect() if row["vec_id"] % 5 == 0)
+    assert claimed < true and tuple(measured) == (620, true, claimed, claimed / true)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([], (0, 0, 0, None)),
+        ([(0, None), (50, [0.0]), (100, [math.nan]), (1, [1.0])], (3, 0, 0, None)),
+        ([(0, [1.0]), (0, [1.0]), (None, [1e300]), (50, [1.0, 0.0])], (3, 4, 0, 0.0)),
+    ],
+)
+def test_recall_is_defined_for_odd_vectors(spark, rows, expected):
+    embeddings = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    nothing_found = embeddings.selectExpr("vec_id", "0L AS n_links")
+    assert as_tuples(measure_recall(embeddings, nothing_found)) == [expected]
+
+
 def test_table_lookups_give_the_distance_to_the_coded_point_and_rule_out_most_pairs():
     units = random_units(5, 3000)
     quantizer = ProductQuantizer.fit(units, lists=50, threshold=0.9, recall=0.99)
