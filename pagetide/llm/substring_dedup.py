@@ -212,7 +212,7 @@ def _group_locally(documents: Iterable[_Suspects], window: int) -> Iterator[pa.R
     """Fingerprint suspect windows, and settle those that an earlier document nearby also has.
 
     Only a window's first sighting in each chunk goes on to be grouped with other partitions', so
-    a passage that a third of all documents share is no hot key.
+    a passage that a third of all documents share is no hot key. Repeated rows count once.
     """
 
     def fingerprinted() -> Iterator[np.ndarray]:
@@ -223,8 +223,9 @@ def _group_locally(documents: Iterable[_Suspects], window: int) -> Iterator[pa.R
                 yield np.stack(np.broadcast_arrays(high, low, rank, version, starts))
 
     for chunk in chunks(fingerprinted(), lambda found: found.shape[1], _WINDOWS_AT_ONCE):
+        by_document = {(one[2, 0], one[3, 0]): one for one in chunk}
         # Sorting is stable, so the sightings of one window stay in the order of their documents.
-        found = np.hstack(sorted(chunk, key=lambda one: (one[2, 0], one[3, 0])))
+        found = np.hstack([by_document[document] for document in sorted(by_document)])
         order = np.lexsort(found[:2])
         ranks, opens = found[2, order], _changes(found[:2, order])
         later = ranks > ranks[opens][np.cumsum(opens) - 1]

@@ -69,6 +69,14 @@ def test_a_passage_goes_from_fifty_words_on_and_the_layout_stays(spark):
     assert_same_rows(find_repeated_passages(documents(spark, rows)), expected)
 
 
+def test_a_task_sends_no_more_for_many_repeats_of_a_row_than_for_one():
+    def sent(repeats):
+        row = substring_dedup._Suspects(1, 2, prose(1, 60).encode().split(), np.arange(11))
+        return [batch.to_pylist() for batch in substring_dedup._group_locally([row] * repeats, 50)]
+
+    assert sent(1000) == sent(1) and sum(map(len, sent(1))) == 11
+
+
 def test_removal_keeps_all_columns_and_drops_only_emptied_documents(odd_docs):
     cleaned = remove_repeated_passages(odd_docs)
     assert cleaned.columns == odd_docs.columns
