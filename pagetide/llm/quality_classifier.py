@@ -59,7 +59,8 @@ def train_quality_classifier(
 
     At most ``max_training_rows`` labelled documents, chosen by a hash of their ids, are measured
     and fetched for training. Labels other than 0 and 1, null ids and labels without a document are
-    ignored. An id labelled both ways counts as 0. Without any labels every score is 0.5.
+    ignored. An id labelled both ways counts as 0. An id on several rows gives one example, the one
+    with the fewest words, so it cannot crowd out the others. Without any labels every score is 0.5.
     """
     require_positive(max_training_rows=max_training_rows)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -68,8 +69,9 @@ def train_quality_classifier(
     labelled = docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
     examples = (
         with_evaluated(labelled, "features", text_features(F.col("text")))
-        .select("doc_id", "features", "label")
-        .orderBy(uniform_draw("doc_id"), "features")
+        .groupBy("doc_id", "label")
+        .agg(F.min("features").alias("features"))
+        .orderBy(uniform_draw("doc_id"), "doc_id")
         .limit(max_training_rows)
         .select("features.*", "label")
         .toArrow()

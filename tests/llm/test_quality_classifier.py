@@ -69,6 +69,14 @@ def test_training_rows_are_bounded_even_where_ids_repeat(spark, monkeypatch):
     assert train_quality_classifier(docs, labels, max_training_rows=10) == 10
 
 
+def test_an_id_on_very_many_rows_is_one_example(spark, monkeypatch):
+    monkeypatch.setattr(RuleEnsemble, "fit", lambda statistics, *_: sorted(statistics["n_words"]))
+    crowd = [(1, f"copy {copy}") for copy in range(200)]
+    docs = documents(spark, [(doc, "word " * doc) for doc in range(20)] + crowd)
+    labels = spark.createDataFrame([(doc, doc % 2) for doc in range(20)], LABELS)
+    assert train_quality_classifier(docs, labels, max_training_rows=20) == list(range(20))
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark, odd_docs):
     rows = [(doc, int(doc in (7, 8, 10, 13))) for doc in range(15)]
     rows += [(None, 1), (7, None), (7, 1), (8, 5), (11, 1), (99, 0)]
