@@ -115,9 +115,13 @@ def _search(
     vectors: DataFrame, threshold: float, recall: float, max_training_rows: int, tile_rows: int
 ) -> DataFrame:
     """``_FINDINGS``: per tile or core, each linked vector's number of links and its root."""
-    count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    vectors = vectors.select("node", "copies", "embedding", F.size("embedding").alias("length"))
+    shared_lengths = vectors.groupBy("length").count().where(F.col("count") > 1)
+    count, longest = shared_lengths.agg(F.sum("count"), F.max("length")).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], _FINDINGS)
+    # All vectors are padded to one width, which a stray long one without a partner must not set.
+    vectors = vectors.where(F.col("length") <= longest)
     width = math.ceil(longest / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
     lists = math.isqrt(count)
     training_rows = min(lists * _TRAINING_ROWS_PER_LIST, max_training_rows)
@@ -126,7 +130,6 @@ def _search(
     units = np.vstack([_units(block, width).astype(np.float32) for block in blocks])
     quantizer = ProductQuantizer.fit(units, lists, threshold, recall)
 
-    vectors = vectors.select("node", "copies", "embedding", F.size("embedding").alias("length"))
     encoded = vectors.mapInArrow(
         partial(_encode, quantizer, threshold), f"{vectors.schema.toDDL()}, {_ENTRY}"
     )

@@ -90,6 +90,19 @@ def test_odd_vectors_have_defined_results(spark):
     assert_same_rows(found, alone + linked)
 
 
+def test_a_stray_long_vector_does_not_widen_the_index(spark, monkeypatch):
+    def recording(sample, *arguments):
+        widths.append(sample.shape[1])
+        return fit(sample, *arguments)
+
+    widths, fit = [], ProductQuantizer.fit
+    monkeypatch.setattr(ProductQuantizer, "fit", recording)
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0] * 10_000), (4, [1.0] * 10_000)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)])
+    assert widths == [4]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_with_nothing_to_compare(spark, rows):
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
