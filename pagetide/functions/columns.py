@@ -15,6 +15,15 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def shared(aggregate: DataFrame) -> DataFrame:
+    """An aggregate whose shuffle several branches of one plan read, instead of a scan for each.
+
+    Spark reuses only identical shuffles. The generator keeps each branch's own filters and choice
+    of columns from being pushed below this one.
+    """
+    return aggregate.select(F.inline(F.array(F.struct("*"))))
+
+
 def let(costly: Column, use: Callable[[Column], Column]) -> Column:
     """``use(costly)``, with ``costly`` computed once even if an array function reads it."""
     return F.transform(F.array(costly), lambda value: use(value))[0]

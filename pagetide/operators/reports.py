@@ -62,6 +62,11 @@ class SlidingWindows:
     live: bool = False
     due: Column | DataFrame | None = None
 
+    def hour_keys(self) -> list[str | Column]:
+        """What decides which windows count an event, so that totals by it can stand for events."""
+        arrival = [floor_to_hour("arrived_at").alias("arrived_at")] if self.live else []
+        return ["event_hour", *arrival]
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Each row once for each ``as_of`` hour whose window counts it."""
         return self._counted(rows.withColumn("as_of", _report_delays_from("event_hour", +1)))
@@ -72,8 +77,7 @@ class SlidingWindows:
         Only hourly totals fan out to the windows, and they do so after the shuffle: a name has a
         few of them per hour at most, so one task can add up all its windows.
         """
-        arrival = [floor_to_hour("arrived_at").alias("arrived_at")] if self.live else []
-        hourly = creator_counts(events, "event_hour", *arrival).repartition("user_name")
+        hourly = creator_counts(events, *self.hour_keys()).repartition("user_name")
         return top_places(add_up_counts(self.spread(hourly), "as_of"), ["as_of"], k)
 
     def top_creators(self, events: DataFrame, max_windows: int, k: int = TOP_CREATORS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.arguments import Time
+from pagetide.functions.columns import shared
 from pagetide.functions.strict_json import with_parsed
 from pagetide.functions.times import format_time, hours, parse_time, time_span
 from pagetide.operators.events import by_bots, count_by, in_hours, retain_recent, union_all
@@ -36,8 +37,7 @@ _HOURLY_RESPONSE = (
 
 def domain_counts_by_hour(events: DataFrame) -> DataFrame:
     """Per ``event_hour``, the ``counts`` of its domains in ascending order of domain."""
-    counts = F.sort_array(F.collect_list(F.struct("domain", "amount")))
-    return hourly_counts(events).groupBy("event_hour").agg(counts.alias("counts"))
+    return _listed_by_hour(hourly_counts(events))
 
 
 def as_domain_maps(counts: Column) -> Column:
@@ -50,7 +50,7 @@ def last_six_hours(events: DataFrame, as_of: Time) -> DataFrame:
     window = ReportWindow(as_of)
     refreshes = refresh_rows(events.sparkSession, [window.as_of])
     entry = _hourly_entry(F.col("event_hour"), F.col("counts")).alias("entry")
-    slots = _hourly_slots(window.select(events), refreshes)
+    slots = _hourly_slots(hourly_counts(window.select(events)), refreshes)
     return slots.select("place", entry).select("place", "entry.*")
 
 
@@ -77,9 +77,10 @@ def snapshots_at(events: DataFrame, refreshes: DataFrame, live: bool = False) ->
     first, last = map(ReportWindow, time_span(refreshes, "as_of"))
     events = in_hours(events, first.start, last.end)
     windows = SlidingWindows(live, due=refreshes)
-    counted = events.where(arrived_in_time()) if live else events
+    totals = _domain_totals(events, *windows.hour_keys())
+    counted = totals.where(arrived_in_time()) if live else totals
     creators = windows.top_creators(events, (last.as_of - first.as_of) // timedelta(hours=1) + 1)
-    return _serialized(_reports(counted, windows.spread(events), creators, refreshes))
+    return _serialized(_reports(counted, windows.spread(totals), creators, refreshes))
 
 
 def refresh_rows(spark: SparkSession, refresh_hours: Sequence[datetime]) -> DataFrame:
@@ -148,18 +149,28 @@ def _reports_at(events: DataFrame, as_of: Time) -> dict[int, DataFrame]:
 def _reports_of_one_hour(events: DataFrame, as_of: datetime) -> dict[int, DataFrame]:
     events = events.withColumn("as_of", F.lit(as_of))
     creators = with_titles(leader_events(events, ["as_of"], groups=1), ["as_of"])
-    return _reports(events, events, creators, refresh_rows(events.sparkSession, [as_of]))
+    totals = _domain_totals(events, "as_of", "event_hour")
+    return _reports(totals, totals, creators, refresh_rows(events.sparkSession, [as_of]))
+
+
+def _domain_totals(events: DataFrame, *by: str | Column) -> DataFrame:
+    """The few counts from which reports 1 and 2 both follow, taken in a single scan."""
+    return shared(count_by(events, *by, "domain", "is_bot"))
+
+
+def _added_up(totals: DataFrame, by: str) -> DataFrame:
+    return totals.groupBy(by, "domain").agg(F.sum("amount").alias("amount"))
 
 
 def _reports(
     counted: DataFrame, windowed: DataFrame, creators: DataFrame, refreshes: DataFrame
 ) -> dict[int, DataFrame]:
     """``(as_of, report)`` by rid: 1 from ``counted``, 2 from ``windowed``, 3 from ``creators``."""
-    bots = count_by(by_bots(windowed), "as_of", "domain")
+    bots = _added_up(by_bots(windowed), "as_of")
     bot_entry = F.struct("domain", F.col("amount").alias("created_by_bots"))
     creator_entry = F.struct("user_name", "user_id", "amount", "titles")
     return {
-        HOURLY_COUNTS_RID: _hourly_reports(counted, refreshes),
+        HOURLY_COUNTS_RID: _hourly_reports(_added_up(counted, "event_hour"), refreshes),
         BOT_PAGES_RID: _window_reports(bots, bot_entry, "domain", refreshes),
         TOP_CREATORS_RID: _window_reports(creators, creator_entry, "place", refreshes),
     }
@@ -172,22 +183,27 @@ def _serialized(reports: dict[int, DataFrame]) -> DataFrame:
     )
 
 
-def _hourly_slots(events: DataFrame, refreshes: DataFrame) -> DataFrame:
+def _listed_by_hour(hourly: DataFrame) -> DataFrame:
+    counts = F.sort_array(F.collect_list(F.struct("domain", "amount")))
+    return hourly.groupBy("event_hour").agg(counts.alias("counts"))
+
+
+def _hourly_slots(hourly: DataFrame, refreshes: DataFrame) -> DataFrame:
     """The six hours of each refresh, with their ``place`` and their ``counts``."""
     start, end = report_bounds(F.col("as_of"))
     shown = F.posexplode(F.sequence(start, end - hours(1), hours(1))).alias("index", "event_hour")
     return (
         refreshes.select("as_of", shown)
-        .join(domain_counts_by_hour(events), "event_hour", "left")
+        .join(_listed_by_hour(hourly), "event_hour", "left")
         .withColumns({"place": F.col("index") + 1, "counts": F.coalesce("counts", F.array())})
     )
 
 
-def _hourly_reports(events: DataFrame, refreshes: DataFrame) -> DataFrame:
+def _hourly_reports(hourly: DataFrame, refreshes: DataFrame) -> DataFrame:
     # Maps cannot be sorted, so the hours are put in order before their counts become maps.
     slots = F.sort_array(F.collect_list(F.struct("event_hour", "counts")))
     report = F.transform(slots, lambda slot: _hourly_entry(slot["event_hour"], slot["counts"]))
-    return _hourly_slots(events, refreshes).groupBy("as_of").agg(report.alias("report"))
+    return _hourly_slots(hourly, refreshes).groupBy("as_of").agg(report.alias("report"))
 
 
 def _window_reports(rows: DataFrame, entry: Column, order: str, refreshes: DataFrame) -> DataFrame:

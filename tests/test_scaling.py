@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetide.jobs import reporting
-from pagetide.operators import ordering, questions
+from pagetide.operators import ordering, questions, snapshots
 from pagetide.operators.events import count_by
 from pagetide.operators.joins import join_summary
 from pagetide.operators.requests import full_answers
@@ -113,6 +113,16 @@ def test_the_plan_for_missed_refreshes_does_not_grow_with_the_history(
     assert rows == 3 * (2 * 365 * 24 + 1) and long_plan < 2 * usual_plan
 
 
+def test_reports_1_and_2_share_one_scan(spark, odd_data, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    events, hour = Dataset(spark, str(odd_data)).events(), at("31 00:00")
+    live = snapshots.snapshots_at(events, snapshots.refresh_rows(spark, [hour]), live=True)
+    for reports in (snapshots.snapshot_at(events, hour), live):
+        reports.explain("formatted")
+        columns = re.findall("ReadSchema: (.*)", capsys.readouterr().out)
+        assert len(columns) == 3 and sum("domain" in read for read in columns) == 1
+
+
 def test_the_hourly_report_reads_two_columns(physical_plan):
     assert "struct<event_time:timestamp,domain:string>" in physical_plan("hourly_domain_counts")
 
